@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime, timezone
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,7 @@ from spokeline.operators.projection import computed_once
 BAD_MESSAGE = "bad_message"
 
 # What `from_json` makes of a number that it has spelled anew.
-_RESPELLED_NUMBER = r'^(?:0|-?\d+\.\d+(?:E-?\d+)?|"?-?Infinity"?)\z'
+_RESPELLED_NUMBER = r'^(?:0|-?\d+\.\d+(?:E-?\d+)?|"-?Infinity")\z'
 
 
 def to_events(event_id: Column, payload: Column, clock: datetime | None = None) -> list[Column]:
@@ -40,7 +40,7 @@ def open_events(messages: DataFrame, cells: Sequence[str] = CORE_CELLS) -> DataF
 
 def parse_trips(messages: DataFrame, extra_cells: Sequence[str] = (), thousands_separator: str = "") -> DataFrame:
     """The messages that hold a valid trip, with `event_id`, the typed trip and any `extra_cells`."""
-    cells = _payload_cells(messages, [*CORE_CELLS, *extra_cells])
+    cells = _payload_cells(messages, (*CORE_CELLS, *extra_cells))
     return valid_trips(cells, thousands_separator).drop("has_payload", "start_time")
 
 
@@ -55,11 +55,19 @@ def judge_messages(messages: DataFrame, thousands_separator: str = "") -> DataFr
     ).drop("has_payload", "start_time")
 
 
-def _payload_cells(messages: DataFrame, cells: Sequence[str]) -> DataFrame:
-    """Read payload fields as text: scalars as written; null for missing fields, objects and arrays.
+def _payload_cells(messages: DataFrame, cells: tuple[str, ...]) -> DataFrame:
+    """Add `has_payload`, `event_id` and payload fields as text: null if missing, an object or an array."""
+    for name, value in _parsing_steps(cells):
+        messages = messages.withColumn(name, value)
+    return messages.selectExpr("* EXCEPT (plain, tagged, fields)", "inline(array(fields))")
 
-    One narrow parse settles nearly all messages. It cannot tell the string "{x}" from an object, and
-    it fails on an `event_id` of another type, so only such messages are parsed again with type tags.
+
+@cache
+def _parsing_steps(cells: tuple[str, ...]) -> tuple[tuple[str, Column], ...]:
+    """One narrow parse settles nearly all messages.
+
+    It cannot tell the string "{x}" from an object, and it fails on an `event_id` of another type.
+    Only such messages are parsed a second time, with type tags.
     """
     plain_fields = ", ".join(f"`{cell}`: STRING" for cell in cells)
     tagged_fields = ", ".join(f"`:{cell}`: STRING" for cell in cells)
@@ -68,22 +76,29 @@ def _payload_cells(messages: DataFrame, cells: Sequence[str]) -> DataFrame:
 
     plain, tagged = F.col("plain"), F.col("tagged")
     in_doubt = reduce(or_, [_may_not_be_text(cell, plain["payload"][cell]) for cell in cells], plain.isNull())
-    parsed = computed_once(messages, "plain", first).withColumn("plain", sole_object(plain))
-    parsed = computed_once(parsed, "tagged", F.when(in_doubt, second)).withColumn("tagged", sole_object(tagged))
-    as_parsed = F.struct(
+    from_plain = F.struct(
         plain["payload"].isNotNull().alias("has_payload"),
         plain["event_id"].alias("event_id"),
         *[plain["payload"][cell].alias(cell) for cell in cells],
     )
-    as_tagged = F.struct(
+    from_tagged = F.struct(
         tagged[":payload"].isNotNull().alias("has_payload"),
         tagged_integer(tagged[":event_id"]).alias("event_id"),
         *[tagged_text(tagged[":payload"][f":{cell}"]).alias(cell) for cell in cells],
     )
-    return parsed.select(*messages.columns, F.inline(F.array(F.when(tagged.isNull(), as_parsed).otherwise(as_tagged))))
+    return (
+        ("plain", first),
+        ("plain", sole_object(plain)),
+        ("tagged", F.when(in_doubt, second)),
+        ("tagged", sole_object(tagged)),
+        ("fields", F.when(tagged.isNull(), from_plain).otherwise(from_tagged)),
+    )
 
 
 def _may_not_be_text(cell: str, text: Column) -> Column:
     container = text.startswith("{") | text.startswith("[")
-    # A duration is read as a number and a start time never is one, so their spelling cannot matter.
-    return container if cell in ("tripduration", "start_time") else container | text.rlike(_RESPELLED_NUMBER)
+    if cell in ("tripduration", "start_time"):
+        # A duration is read as a number and a start time never is one, so their spelling cannot matter.
+        return container
+    # Numbers sort before letters, which spares most names the pattern.
+    return container | ((text < "A") & text.rlike(_RESPELLED_NUMBER))

@@ -5,10 +5,13 @@ The input has the text columns `start_time`, `tripduration`, `from_station_name`
 never trimmed or folded, and an unreadable duration counts as 0. All of this works on streams too.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeline.functions.cells import date_text, instant, is_filled, is_readable_time, read_duration
+from spokeline.functions.cells import is_filled, read_duration, read_time
+from spokeline.operators.projection import computed_once
 
 ROUTE = ("from_station_name", "to_station_name")
 CORE_CELLS = ("start_time", "tripduration", *ROUTE)
@@ -21,51 +24,59 @@ BLANK_FIELD = "blank_field"
 BAD_START_TIME = "bad_start_time"
 
 
-def is_valid() -> Column:
-    """Whether a row of raw cells is a valid trip."""
-    return _has_stations() & is_readable_time(F.col("start_time"))
-
-
-def reject_reason() -> Column:
-    """Why a row of raw cells is not a valid trip; null if it is one."""
-    start = F.col("start_time")
-    return F.when(~(_has_stations() & is_filled(start)), BLANK_FIELD).when(~is_readable_time(start), BAD_START_TIME)
+def valid_records(rows: DataFrame) -> DataFrame:
+    """The rows that are valid trips, with `event_time` added and all cells still as text."""
+    return computed_once(rows.where(_has_stations()), "event_time", _start()).where("event_time IS NOT NULL")
 
 
 def valid_trips(rows: DataFrame, thousands_separator: str = "") -> DataFrame:
     """The valid rows, with `date` and `event_time` added and `tripduration` turned into seconds."""
-    return rows.where(is_valid()).withColumns(_typed(thousands_separator))
+    return valid_records(rows).withColumns(_date_and_duration(thousands_separator))
 
 
 def timed_trips(rows: DataFrame) -> DataFrame:
     """The valid trips with a positive duration, read with commas removed and called `seconds`."""
-    trips = valid_trips(rows, thousands_separator=",").withColumnRenamed("tripduration", "seconds")
-    return trips.where(F.col("seconds") > 0)
+    trips = computed_once(valid_trips(rows, thousands_separator=","), "seconds", F.col("tripduration"))
+    return trips.where("seconds > 0").drop("tripduration")
 
 
 def judged_trips(rows: DataFrame, thousands_separator: str = "") -> DataFrame:
     """Every row with its `reject_reason`. The typed trip columns are null where there is a reason."""
-    accepted = F.col("reject_reason").isNull()
-    typed = _typed(thousands_separator) | {name: F.col(name) for name in ROUTE}
-    return rows.withColumn("reject_reason", reject_reason()).withColumns(
-        {name: F.when(accepted, value) for name, value in typed.items()}
+    return (
+        computed_once(computed_once(rows, "event_time", _start()), "reject_reason", _reject_reason())
+        .withColumns(_date_and_duration(thousands_separator))
+        .withColumns({name: F.expr(f"IF(reject_reason IS NULL, {name}, NULL)") for name in TRIP_COLUMNS})
     )
 
 
 def trip_ends(trips: DataFrame) -> DataFrame:
     """Two rows per trip, one for the `station` at each end; `departs` marks the start."""
-    origin, destination = (F.col(name) for name in ROUTE)
-    ends = F.stack(F.lit(2), origin, F.lit(True), destination, F.lit(False))
-    return trips.select("*", ends.alias("station", "departs"))
+    ends = trips.selectExpr("*", "explode(array(true, false)) AS departs")
+    return ends.selectExpr("*", "IF(departs, from_station_name, to_station_name) AS station")
+
+
+# Nearly every job starts with the expressions below, so they are built only once.
 
 
+@cache
 def _has_stations() -> Column:
     return is_filled(F.col("from_station_name")) & is_filled(F.col("to_station_name"))
 
 
-def _typed(thousands_separator: str) -> dict[str, Column]:
+@cache
+def _start() -> Column:
+    return read_time(F.col("start_time"))
+
+
+@cache
+def _reject_reason() -> Column:
+    complete = _has_stations() & is_filled(F.col("start_time"))
+    return F.when(~complete, BLANK_FIELD).when(F.col("event_time").isNull(), BAD_START_TIME)
+
+
+@cache
+def _date_and_duration(thousands_separator: str) -> dict[str, Column]:
     return {
-        "date": date_text(F.col("start_time")),
-        "event_time": instant(F.col("start_time")),
+        "date": F.substring("start_time", 1, 10),
         "tripduration": read_duration(F.col("tripduration"), thousands_separator),
     }

@@ -6,9 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A zone-less ISO date-time, with optional seconds and up to nine digits of fraction.
-LOCAL_TIME = r"^\d{4}-\d\d-\d\d[ Tt](?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d{0,9})?)?\z"
+LOCAL_TIME = r"^\d\d\d\d-\d\d-\d\d[ Tt]\d\d:\d\d(?::\d\d(?:\.\d{0,9})?)?\z"
 # A decimal number with optional sign, fraction, exponent and surrounding ASCII white space.
 DECIMAL = r"^\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
+# The usual spelling of a duration, too short to overflow.
+PLAIN_DECIMAL = r"^\d{1,15}+\.\d\z"
 
 
 def is_filled(cell: Column) -> Column:
@@ -18,30 +20,16 @@ def is_filled(cell: Column) -> Column:
     return cell.isNotNull() & (starts_with_content | cell.rlike(r"\P{javaWhitespace}"))
 
 
-def is_readable_time(cell: Column) -> Column:
-    """Whether the cell is a real date and time without zone or padding."""
-    return cell.isNotNull() & cell.rlike(LOCAL_TIME) & date_text(cell).try_cast("date").isNotNull()
-
-
-def date_text(readable_time: Column) -> Column:
-    """The yyyy-MM-dd part of a readable time."""
-    return F.substring(readable_time, 1, 10)
-
-
-def instant(readable_time: Column) -> Column:
-    """A readable time as a timestamp, cut to milliseconds."""
-    return F.replace(F.substring(readable_time, 1, 23), F.lit("t"), F.lit(" ")).try_cast("timestamp")
-
-
 def read_time(cell: Column) -> Column:
-    """The cell as a timestamp, or null if it is not a readable time."""
-    return F.when(cell.rlike(LOCAL_TIME), instant(cell))
+    """A real date and time without zone or padding, cut to milliseconds; null for anything else."""
+    millis = F.substring(cell, 1, 23)
+    return F.when(cell.rlike(LOCAL_TIME), F.coalesce(millis.try_cast("timestamp"), F.upper(millis).try_cast("timestamp")))
 
 
 def read_number(cell: Column) -> Column:
-    """The cell as a finite decimal number, or null."""
+    """The cell as a finite decimal number, or null. A bare cast would also take '1d' and '0x1p3'."""
     number = cell.try_cast("double")
-    return F.when(cell.rlike(DECIMAL) & (F.abs(number) < math.inf), number)
+    return F.when(cell.rlike(PLAIN_DECIMAL) | (cell.rlike(DECIMAL) & (F.abs(number) < math.inf)), number)
 
 
 def read_duration(cell: Column, thousands_separator: str = "") -> Column:

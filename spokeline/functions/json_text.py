@@ -9,7 +9,7 @@ _STRICT = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 # The inside of a JSON string, and a JSON number in the place of a value.
-_STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
+_STRING_BODY = r'[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u\p{XDigit}{4})[^"\\\x00-\x1f]*+)*+'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,\]}])"
 
 
@@ -56,7 +56,8 @@ def shape(text: Column) -> Column:
     Field names, value types and syntax errors all survive, so messages that differ only in their
     data have the same few shapes.
     """
-    return F.regexp_replace(text, rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}"|([1-9])\d++', "$1$2$2$3")
+    member = rf'("{_STRING_BODY}")(?:\s*+(:)\s*+(?:("){_STRING_BODY}"|(-?[1-9])\d*+))?'
+    return F.regexp_replace(text, member, "$1$2$3$3$4")
 
 
 def shape_type(value: Column) -> Column:

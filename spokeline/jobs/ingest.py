@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from spokeline.analytics.events import to_events
 from spokeline.analytics.fleet import TRIP_ORDER
-from spokeline.analytics.trips import is_valid
-from spokeline.functions.cells import instant
+from spokeline.analytics.trips import valid_records
 from spokeline.operators.ordered import with_row_number
 from spokeline.sources.csv_files import CsvFiles, read_lines
 from spokeline.sources.dataset import TRIP_CELLS
@@ -26,13 +25,15 @@ def ingest_csv(
     topics: Sequence[str] = EVENT_TOPICS,
     max_records: int = 0,
     clock: datetime | None = None,
+    multi_line: bool = False,
 ) -> int:
     """Publish every CSV record, valid or not, to each topic, and return the number of events sent.
 
     Events are numbered from 1 in order of file name and line. A positive `max_records` stops after
     that many. A missing input raises FileNotFoundError before anything is published.
     """
-    records = CsvFiles(read_lines(spark, input_path)).numbered_records(across_files=True, max_records=max_records)
+    files = CsvFiles(read_lines(spark, input_path, multi_line))
+    records = files.numbered_records(across_files=True, max_records=max_records)
     return publish_events(records.select(*to_events(F.col("record_no"), F.col("payload"), clock)), broker, topics)
 
 
@@ -43,8 +44,7 @@ def publish_archive(
 
     A zero-grace reader that follows the numbers finds no trip late. Returns the number of events.
     """
-    trips = rows.where(is_valid()).withColumn("event_time", instant(F.col("start_time")))
-    numbered = with_row_number(trips, "event_id", TRIP_ORDER)
+    numbered = with_row_number(valid_records(rows), "event_id", TRIP_ORDER)
     return publish_events(numbered.select(*to_events(F.col("event_id"), F.struct(*TRIP_CELLS), clock)), broker, topics)
 
 

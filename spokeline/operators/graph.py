@@ -151,46 +151,37 @@ def _merge_until_stable(
         # Size estimates multiply at every join and survive checkpoints, until planning chokes on them.
         links = checkpoint(merged) if len(levels) % _MERGES_PER_TABLE else stored(merged, "links")
 
-    # From the last level back, so that the largest tables are joined only once.
-    final = None
-    for moves in reversed(levels):
-        if final is None:
-            final = moves
-            continue
-        unmoved = final.rows.join(moves.hinted(), "node", "left_anti")
-        final = measured(_relabel(moves.rows, "group", final.hinted()).unionByName(unmoved))
-    return nodes if final is None else _relabel(nodes, "group", final.hinted())
+    for number, moves in enumerate(levels, start=1):
+        nodes = _relabel(nodes, "group", moves.hinted())
+        if number % (2 * _MERGES_PER_TABLE) == 0:
+            nodes = checkpoint(nodes)
+    return nodes
 
 
 def _relabel(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
     """Replace the names in a column by the groups that they have moved to."""
     joined = rows.join(moves.toDF(column, "moved_to"), column, "left")
-    return joined.withColumn(column, F.coalesce("moved_to", column)).select(*rows.columns)
+    return joined.selectExpr(f"* EXCEPT (`{column}`, moved_to)", f"coalesce(moved_to, `{column}`) AS `{column}`")
 
 
 def _summed(links: DataFrame) -> DataFrame:
-    return links.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
+    return links.groupBy("source", "target").agg(F.expr("sum(weight) AS weight"))
 
 
-def _extend(paths: DataFrame, edges: DataFrame) -> DataFrame:
+def _extend(paths: DataFrame, edges: DataFrame, *kept: str) -> DataFrame:
     """Lengthen paths that end at `node` by one edge each."""
-    step = edges.toDF("node", "next", "step_cost", "step_hops")
-    longer = {
-        "node": F.col("next"),
-        "cost": F.col("cost") + F.col("step_cost"),
-        "hops": F.col("hops") + F.col("step_hops"),
-    }
-    return paths.join(step, "node").withColumns(longer).select(*paths.columns)
+    longer = paths.join(edges.toDF("node", "next", "step_cost", "step_hops"), "node")
+    return longer.selectExpr(*kept, "next AS node", "cost + step_cost AS cost", "hops + step_hops AS hops")
 
 
 def _cheapest(paths: DataFrame, *key: str) -> DataFrame:
-    return paths.groupBy(*key).agg(F.min(F.struct("cost", "hops")).alias("path")).select(*key, "path.*")
+    return paths.groupBy(*key).agg(F.expr("min(struct(cost, hops)) AS path")).selectExpr(*key, "path.*")
 
 
 def _with_shortcuts(edges: DataFrame) -> Measured:
     """Add the two-edge paths among nodes with few edges. All edges stay, so no result can change."""
     few = edges.groupBy("source").count().where(F.col("count") <= _SHORTCUT_FAN_OUT)
     thin = edges.join(lookup(few), "source", "left_semi")
-    doubled = _extend(thin.withColumnRenamed("target", "node"), thin).withColumnRenamed("node", "target")
+    doubled = _extend(thin.withColumnRenamed("target", "node"), thin, "source").withColumnRenamed("node", "target")
     together = edges.unionByName(doubled.where(F.col("source") != F.col("target")))
     return measured(stored(_cheapest(together, "source", "target"), "shortcuts"))

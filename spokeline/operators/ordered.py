@@ -80,7 +80,7 @@ def with_running(
     The groups are measured first. If none exceeds `spark.spokeline.maxWindowRows`, a plain window
     does the work in a single shuffle.
     """
-    if group_by and _groups_fit_a_window(rows, group_by):
+    if _groups_fit_a_window(rows, group_by):
         group = Window.partitionBy(*group_by).orderBy(*order_by)
         return rows.withColumns({n: c.merge(c.over(c.value, group), F.lit(None)) for n, c in columns.items()})
 

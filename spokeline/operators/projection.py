@@ -6,4 +6,5 @@ from pyspark.sql import functions as F
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add an expensive column. Later filters read it, instead of each getting a copy of its formula."""
-    return rows.withColumn(name, F.explode(F.array(value)))
+    # Spark pushes a filter through a projection, but not through a generator whose output it uses.
+    return rows.withColumn(name, value).withColumn(name, F.expr(f"explode(array(`{name}`))"))

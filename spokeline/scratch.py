@@ -4,9 +4,11 @@ import tempfile
 import uuid
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+
+from spokeline.functions.sql_text import quoted
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_LIMIT_SETTING = "spark.spokeline.maxBroadcastBytes"
@@ -64,8 +66,8 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
 def measured(rows: DataFrame) -> Measured:
     """Checkpoint `rows` and measure them in the same pass."""
     size = Observation()
-    row_bytes = sum(_bytes(rows[field.name], field.dataType) for field in rows.schema)
-    metrics = F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes")
+    row_bytes = " + ".join(_bytes(quoted(field.name), field.dataType) for field in rows.schema)
+    metrics = F.expr("count(*) AS rows"), F.expr(f"sum({row_bytes}) AS bytes")
     saved = checkpoint(rows.observe(size, *metrics))
     return Measured(saved, size.get["rows"], size.get["bytes"] or 0)
 
@@ -79,14 +81,16 @@ def lookup(rows: DataFrame) -> DataFrame:
     return measured(rows).hinted()
 
 
-def _bytes(value: Column, kind: DataType) -> Column:
-    """A generous estimate of the room that a value takes in a row."""
-    slot = F.lit(_FIELD_BYTES).cast("long")
+def _bytes(value: str, kind: DataType) -> str:
+    """SQL for a generous estimate of the room that a value takes in a row."""
     if isinstance(kind, StringType | BinaryType):
-        return slot + F.coalesce(F.octet_length(value), F.lit(0))
-    if isinstance(kind, StructType):
-        return slot + sum(_bytes(value[field.name], field.dataType) for field in kind)
-    if isinstance(kind, ArrayType):
-        total = F.aggregate(value, slot, lambda size, item: size + _bytes(item, kind.elementType))
-        return F.coalesce(total, slot)
-    return slot
+        content = f"octet_length({value})"
+    elif isinstance(kind, StructType):
+        content = " + ".join(_bytes(f"{value}.{quoted(field.name)}", field.dataType) for field in kind)
+    elif isinstance(kind, ArrayType):
+        content = f"aggregate({value}, 0L, (size, item) -> size + {_bytes('item', kind.elementType)})"
+    elif isinstance(kind, MapType):
+        content = f"octet_length(to_json({value})) + {2 * _FIELD_BYTES} * size({value})"
+    else:
+        content = "0"
+    return f"{_FIELD_BYTES}L + coalesce({content}, 0)"

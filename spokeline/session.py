@@ -5,12 +5,19 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    # Streams checkpoint in every micro-batch; Spark should remove those files once they are unused.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of each column expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     app_name: str = "spokeline", master: str | None = None, config: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without `master`, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName(app_name).config(map=dict(config or {}))
+    builder = SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(config or {})})
     if master:
         builder = builder.master(master)
     return use_utc(builder.getOrCreate())

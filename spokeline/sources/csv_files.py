@@ -7,24 +7,35 @@ disk or from a Parquet table with those columns. No step gives a whole file to o
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokeline.functions.csv_text import split_cells
+from spokeline.functions.sql_text import literal, quoted
 from spokeline.operators.ordered import sum_before, with_running
 from spokeline.operators.projection import computed_once
 from spokeline.scratch import Measured, checkpoint, lookup, measured
 from spokeline.sources.folders import Folder
 
+LINE_COLUMNS = "file_name STRING, line_no BIGINT, line STRING"
 LINES_PER_BLOCK = 16_384
 
+# The zero-based place of the last header cell with a name, or null; and the record's cell at a place.
+_PLACE_IN_HEADER = "INT(size(header) - nullif(array_position(reverse(header), {0}), 0))"
+_CELL_AT = "IF({0} IS NULL, NULL, coalesce(get(cells, {0}), ''))"
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a UTF-8 CSV file, of a flat folder of such files, or of a `.parquet` table of lines."""
+
+def read_lines(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """The lines of a UTF-8 CSV file, of a flat folder of such files, or of a `.parquet` table of lines.
+
+    With `multi_line`, a quoted cell may hold line breaks.
+    """
     Folder(spark, path).require()
     if path.rstrip("/").endswith(".parquet"):
-        return spark.read.parquet(path).select("file_name", "line_no", "line")
-    return number_lines(with_origin(spark.read.text(path)))
+        lines = spark.read.schema(LINE_COLUMNS).parquet(path)
+    else:
+        lines = number_lines(with_origin(spark.read.text(path)))
+    return join_quoted_lines(lines) if multi_line else lines
 
 
 def with_origin(text: DataFrame) -> DataFrame:
@@ -51,26 +62,45 @@ def number_lines(tagged: DataFrame) -> DataFrame:
     )
 
 
+def join_quoted_lines(lines: DataFrame, max_lines: int = 1000) -> DataFrame:
+    """Join the lines of each record whose quoted cells hold line breaks, under its first line number.
+
+    Such a record opens and closes on a line with an odd number of quotes, so only those lines are put
+    in order. A record of more than `max_lines` points to a stray quote and fails the job.
+    """
+    odd = checkpoint(lines.where("regexp_count(line, '\"') % 2 = 1").selectExpr("file_name", "line_no", "1 AS one"))
+    paired = with_running(odd, ["file_name"], ["line_no"], earlier=sum_before("one"), opened=previous("line_no"))
+    too_long = F.raise_error(F.format_string("Unbalanced quote in %s, line %d", "file_name", "opened"))
+    span = F.when(F.col("line_no") - F.col("opened") < max_lines, F.sequence("opened", "line_no")).otherwise(too_long)
+    members = lookup(paired.where("earlier % 2 = 1").select("file_name", F.explode(span).alias("line_no"), "opened"))
+    joined = (
+        lines.join(members, ["file_name", "line_no"])
+        .groupBy("file_name", "opened")
+        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n").alias("line"))
+        .withColumnRenamed("opened", "line_no")
+    )
+    return lines.join(members, ["file_name", "line_no"], "left_anti").unionByName(joined)
+
+
 class CsvFiles:
     """The files held in a DataFrame of lines. A file's first non-empty line is its header."""
 
     def __init__(self, lines: DataFrame):
-        self._lines = lines
-        self._filled = lines.where(F.col("line") != "")
+        self._lines = lines.selectExpr("file_name", "line_no", "line", f"line_no div {LINES_PER_BLOCK} AS block")
 
     @property
     def headers(self) -> DataFrame:
         """One row per file: `header_line_no` and the `header` cells, both null if it has no header."""
-        return self._headers.rows.select("file_name", "header_line_no", "header")
+        return self._blocks.rows.where("is_first").select("file_name", "header_line_no", "header")
 
     def records(self, cells: Sequence[str] = ()) -> DataFrame:
-        """One row per record, that is per non-empty line after the header, without a shuffle.
+        """One row per record, that is per non-empty line after the header.
 
         Each name in `cells` becomes a column: null where the header lacks the name, and '' for an
         empty or missing cell. `payload` maps all header names to their cells. Of equal names the last
         wins. `surplus_cells` is the record's number of cells minus the header's.
         """
-        return self._split(self._filled, cells)
+        return self._split(self._lines.where("line <> ''"), cells)
 
     def numbered_records(
         self, cells: Sequence[str] = (), across_files: bool = False, max_records: int = 0
@@ -81,57 +111,49 @@ class CsvFiles:
         blocks of bounded size, and each block is shifted by the count of the records before it.
         """
         block = ["file_name", "block"]
-        lines = self._filled.withColumn("block", F.expr(f"line_no div {LINES_PER_BLOCK}"))
-        holds_header = F.col("block") == F.min("block").over(Window.partitionBy("file_name"))
-        sizes = (
-            lines.groupBy(*block)
-            .count()
-            .withColumn("headers", holds_header.cast("long"))
-            .withColumn("records", F.col("count") - F.col("headers"))
-            .where(F.col("records") > 0)
-        )
+        blocks = self._blocks.rows.where("records > 0").select(*block, "is_first", "records", "before")
         if across_files:
-            starts = with_running(sizes, [], block, before=sum_before("records"))
-        else:
-            so_far = F.sum("records").over(Window.partitionBy("file_name").orderBy("block"))
-            starts = sizes.withColumn("before", so_far - F.col("records"))
+            blocks = with_running(blocks.drop("before"), [], block, before=sum_before("records"))
         if max_records > 0:
-            starts = starts.where(F.col("before") < max_records)
+            blocks = blocks.where(F.col("before") < max_records)
+        shifts = self._blocks.hinted(blocks.selectExpr(*block, "before - INT(is_first) AS shift"))
 
-        shifts = lookup(starts.select(*block, (F.col("before") - F.col("headers")).alias("shift")))
-        record_no = F.col("shift") + F.row_number().over(Window.partitionBy(*block).orderBy("line_no"))
-        numbered = lines.join(shifts, block).select(*self._lines.columns, record_no.alias("record_no"))
+        record_no = F.expr("shift + row_number() OVER (PARTITION BY file_name, block ORDER BY line_no)")
+        numbered = self._lines.where("line <> ''").join(shifts, block).withColumn("record_no", record_no)
         if max_records > 0:
             numbered = numbered.where(F.col("record_no") <= max_records)
-        return self._split(numbered, cells)
+        return self._split(numbered.drop("shift"), cells)
 
     @cached_property
-    def _headers(self) -> Measured:
-        first = F.min(F.when(F.col("line") != "", F.struct("line_no", "line")))
+    def _blocks(self) -> Measured:
+        """Per block of lines, its `records` and those `before` it in the file; on the first, the header."""
+        in_file = "OVER (PARTITION BY file_name ORDER BY first.line_no NULLS LAST, block)"
         return measured(
-            self._lines.groupBy("file_name")
-            .agg(first["line_no"].alias("header_line_no"), split_cells(first["line"]).alias("header"))
-            .withColumn("names", F.array_distinct("header"))
-            .withColumn("places", F.transform("names", _place_in_header))
+            self._lines.groupBy("block", "file_name")
+            .agg(
+                F.expr("count_if(line <> '') AS filled"),
+                F.expr("min(struct(line_no, line)) FILTER (WHERE line <> '') AS first"),
+            )
+            .selectExpr("*", f"row_number() {in_file} = 1 AS is_first")
+            .selectExpr("*", "greatest(filled - INT(is_first), 0) AS records")
+            .selectExpr("*", f"sum(records) {in_file} - records AS before", "first.line_no AS header_line_no")
+            .withColumn("header", F.when(F.col("is_first"), split_cells(F.col("first.line"))))
+            .drop("first", "filled")
         )
 
     def _split(self, lines: DataFrame, cells: Sequence[str]) -> DataFrame:
-        places = {f"place_{i}": _place_in_header(F.lit(name)) for i, name in enumerate(cells)}
-        layouts = self._headers.rows.withColumns({"header_size": F.size("header"), **places}).drop("header")
-        body = lines.join(self._headers.hinted(layouts), "file_name").where("line_no > header_line_no")
-        return computed_once(body, "cells", split_cells(F.col("line"))).select(
-            *lines.columns,
-            *[_cell_at(F.col(f"place_{i}")).alias(name) for i, name in enumerate(cells)],
-            F.map_from_arrays("names", F.transform("places", _cell_at)).alias("payload"),
-            (F.size("cells") - F.col("header_size")).alias("surplus_cells"),
+        layouts = self.headers.selectExpr(
+            "file_name",
+            "header_line_no",
+            "size(header) AS header_size",
+            "array_distinct(header) AS names",
+            f"transform(array_distinct(header), name -> {_PLACE_IN_HEADER.format('name')}) AS places",
+            *[f"{_PLACE_IN_HEADER.format(literal(name))} AS place_{i}" for i, name in enumerate(cells)],
+        )
+        body = lines.join(self._blocks.hinted(layouts), "file_name").where("line_no > header_line_no")
+        return computed_once(body, "cells", split_cells(F.col("line"))).selectExpr(
+            *lines.drop("block").columns,
+            *[f"{_CELL_AT.format(f'place_{i}')} AS {quoted(name)}" for i, name in enumerate(cells)],
+            f"map_from_arrays(names, transform(places, place -> {_CELL_AT.format('place')})) AS payload",
+            "size(cells) - header_size AS surplus_cells",
         )
-
-
-def _place_in_header(name: Column) -> Column:
-    """The zero-based place of the last header cell with this name, or null."""
-    from_end = F.array_position(F.reverse("header"), name)
-    return F.when(from_end > 0, F.size("header") - from_end).cast("int")
-
-
-def _cell_at(place: Column) -> Column:
-    return F.when(place.isNotNull(), F.coalesce(F.get("cells", place), F.lit("")))

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeline.session import use_utc
+from spokeline.sources.csv_files import LINE_COLUMNS
 from spokeline.sources.topics import StoredLog
 
 # The cells of a trip record, in the order of the archive's export files.
@@ -26,7 +27,7 @@ CUSTOMER_COLUMNS = "customer_id BIGINT, first_name STRING, last_name STRING, ema
 
 SCHEMAS = {
     "trip_rows": "file_name STRING, line_no BIGINT, " + ", ".join(f"{cell} STRING" for cell in TRIP_CELLS),
-    "trip_csv_lines": "file_name STRING, line_no BIGINT, line STRING",
+    "trip_csv_lines": LINE_COLUMNS,
     "customer_rows": CUSTOMER_COLUMNS,
     "customer_updates": f"update_id BIGINT, {CUSTOMER_COLUMNS}",
 }

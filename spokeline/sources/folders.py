@@ -22,6 +22,10 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_local(self) -> bool:
+        """Whether the path is on a mounted disk rather than a distributed store."""
+        return self._files.getUri().getScheme() == "file"
+
     def is_file(self) -> bool:
         return self._files.getFileStatus(self._path).isFile()
 

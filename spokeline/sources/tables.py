@@ -6,6 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokeline.functions.sql_text import literal, quoted
 from spokeline.scratch import measured
 from spokeline.session import settings
 
@@ -28,11 +29,11 @@ class Namespace:
 
     @property
     def identifier(self) -> str:
-        return ".".join(_quoted(part) for part in self.name.split("."))
+        return ".".join(quoted(part) for part in self.name.split("."))
 
     def create(self) -> None:
         """Create the namespace if it is missing."""
-        location = f"LOCATION {_literal(self.location)}" if self.location else ""
+        location = f"LOCATION {literal(self.location)}" if self.location else ""
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.identifier} {location}")
 
 
@@ -54,7 +55,7 @@ class Table:
 
     @property
     def identifier(self) -> str:
-        return f"{self.namespace.identifier}.{_quoted(self.name)}"
+        return f"{self.namespace.identifier}.{quoted(self.name)}"
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.identifier)
@@ -63,10 +64,10 @@ class Table:
         """Create the namespace and the table where they are missing."""
         self.namespace.create()
         self._finish_swap()
-        partitioning = f"PARTITIONED BY ({_quoted(self.partition_by)})" if self.partition_by else ""
+        partitioning = f"PARTITIONED BY ({quoted(self.partition_by)})" if self.partition_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.identifier} ({self.columns}) "
-            f"USING {_quoted(self.namespace.table_format)} {partitioning}"
+            f"USING {quoted(self.namespace.table_format)} {partitioning}"
         )
         return self
 
@@ -152,7 +153,7 @@ class Table:
             ordered.write.insertInto(self.identifier, overwrite=overwrite)
 
     def _drop_partition(self, value: object) -> None:
-        condition = f"{_quoted(self.partition_by)} = {_literal(str(value))}"
+        condition = f"{quoted(self.partition_by)} = {literal(str(value))}"
         if self._has_snapshots:
             self.spark.sql(f"DELETE FROM {self.identifier} WHERE {condition}")
         else:
@@ -181,11 +182,3 @@ class Table:
 
     def _rename(self, target: "Table") -> None:
         self.spark.sql(f"ALTER TABLE {self.identifier} RENAME TO {target.identifier}")
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spokeline.functions.periods import MILLIS_PER_DAY, date_of
 from spokeline.scratch import shared_folder
 from spokeline.session import settings, unless_set
+from spokeline.sources.folders import Folder
 from spokeline.sources.topics import Broker
 
 NO_GRACE = "0 seconds"
@@ -28,6 +29,12 @@ STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# On a mounted disk, the default checkpoint writer starts several shell commands for every rename.
+_ON_MOUNTED_DISK = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
 
 
 class Batch(NamedTuple):
@@ -72,10 +79,13 @@ class StreamJob:
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(on_batch)
+        location = Folder(spark, self.folder(spark)) / "checkpoint"
         # The first run fixes the number of state partitions for good.
-        sizing = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        with settings(spark, unless_set(spark, {**sizing, **(defaults or {})})):
-            query = writer.start(checkpointLocation=f"{self.folder(spark)}/checkpoint")
+        preferred = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism), **(defaults or {})}
+        if location.is_local():
+            preferred |= _ON_MOUNTED_DISK
+        with settings(spark, unless_set(spark, preferred)):
+            query = writer.start(checkpointLocation=location.path)
         query_id.set_result(query.id)
         return query
 
