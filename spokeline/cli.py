@@ -71,8 +71,8 @@ def _daily_metrics(args: Arguments) -> None:
 
 def _end_to_end(args: Arguments) -> None:
     """Ingest CSV files, stream them into the daily results, and show those."""
-    job = StreamJob(args.job or "daily-metrics", args.progress_dir)
-    _show(ingest_and_analyse(_spark(), args.input, _broker(args), job, args.topics, _result_topics(args), args.max_records))
+    broker, job = _broker(args), StreamJob(args.job or "daily-metrics", args.progress_dir)
+    _show(ingest_and_analyse(_spark(), args.input, broker, job, args.topics, _result_topics(args), args.max_records))
 
 
 def _backfill(args: Arguments) -> None:
@@ -98,7 +98,8 @@ def _feed(args: Arguments) -> None:
         case "surges":
             if not args.archive:
                 raise ValueError("Surges need --archive, to learn each station's usual level")
-            query = daily.station_surges(*common, stations.usual_departures(valid_trips(_parquet(args.archive))), **windowed)
+            usual = stations.usual_departures(valid_trips(_parquet(args.archive)))
+            query = daily.station_surges(*common, usual, **windowed)
         case _:
             query = mirror.mirror_check(*common, input_topic=args.input_topic, mirror_topic=args.mirror_topic)
     query.awaitTermination()
@@ -275,7 +276,8 @@ def _broker(args: Arguments) -> Broker:
 
 
 def _job(args: Arguments, default_name: str | None = None) -> StreamJob:
-    return StreamJob(args.job or default_name or args.command, args.progress_dir, SAVE_INTERVAL if args.follow else None)
+    name = args.job or default_name or args.command
+    return StreamJob(name, args.progress_dir, SAVE_INTERVAL if args.follow else None)
 
 
 def _result_topics(args: Arguments) -> ResultTopics:

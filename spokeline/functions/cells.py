@@ -23,7 +23,8 @@ def is_filled(cell: Column) -> Column:
 def read_time(cell: Column) -> Column:
     """A real date and time without zone or padding, cut to milliseconds; null for anything else."""
     millis = F.substring(cell, 1, 23)
-    return F.when(cell.rlike(LOCAL_TIME), F.coalesce(millis.try_cast("timestamp"), F.upper(millis).try_cast("timestamp")))
+    time = F.coalesce(millis.try_cast("timestamp"), F.upper(millis).try_cast("timestamp"))
+    return F.when(cell.rlike(LOCAL_TIME), time)
 
 
 def read_number(cell: Column) -> Column:

@@ -49,7 +49,8 @@ class DurationModel:
         model = cls(mean, ())
         for key, prior_trips in FACTORS:
             unexplained = F.sum(F.col("log_total") - F.col("trips") * F.col("log_estimate"))
-            effect = model._estimate(cells).groupBy(*key).agg((unexplained / (F.sum("trips") + prior_trips)).alias("effect"))
+            shrunk = unexplained / (F.sum("trips") + prior_trips)
+            effect = model._estimate(cells).groupBy(*key).agg(shrunk.alias("effect"))
             model = cls(mean, (*model.effects, lookup(effect)))
         return model
 

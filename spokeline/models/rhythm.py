@@ -26,7 +26,8 @@ def usage_clusters(trips: DataFrame, clusters: int = 4, min_departures: int = 50
     profiles = measured(hourly_profiles(trips, min_departures))
     if profiles.row_count:
         points = profiles.rows.withColumn("features", array_to_vector("profile"))
-        model = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-6, predictionCol="cluster").fit(points)
+        # Only the row solver copes with fewer distinct profiles than clusters.
+        model = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-6, solver="row", predictionCol="cluster").fit(points)
         assigned = checkpoint(model.transform(points).drop("features"))
     else:
         assigned = profiles.rows.withColumn("cluster", F.lit(0))

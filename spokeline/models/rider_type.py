@@ -73,7 +73,8 @@ class RiderTypeModel:
         """Add `visitor_probability`, which is null only if the model has seen no trips."""
         terms = [F.col(name) * weight for name, weight in zip(_FEATURES, self.weights, strict=True)]
         log_odds = F.lit(self.intercept).cast("double") + sum(terms)
-        return self._with_evidence(trips).select(*trips.columns, (1 / (1 + F.exp(-log_odds))).alias("visitor_probability"))
+        probability = 1 / (1 + F.exp(-log_odds))
+        return self._with_evidence(trips).select(*trips.columns, probability.alias("visitor_probability"))
 
     def _with_evidence(self, trips: DataFrame) -> DataFrame:
         rows = _with_features(trips, self.route_norms)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from spokeline.functions.csv_text import split_cells
 from spokeline.functions.sql_text import literal, quoted
-from spokeline.operators.ordered import sum_before, with_running
+from spokeline.operators.ordered import previous, sum_before, with_running
 from spokeline.operators.projection import computed_once
 from spokeline.scratch import Measured, checkpoint, lookup, measured
 from spokeline.sources.folders import Folder

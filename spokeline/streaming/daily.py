@@ -15,7 +15,7 @@ from spokeline.analytics import metrics, results
 from spokeline.analytics.events import parse_trips
 from spokeline.analytics.lateness import EVENT_IDENTITY
 from spokeline.analytics.results import RESULT_TOPICS, ResultTopics
-from spokeline.scratch import lookup
+from spokeline.scratch import checkpoint, lookup
 from spokeline.sources.topics import EVENT_TOPICS, INPUT_TOPIC, Broker, TopicSource
 from spokeline.streaming.runtime import NO_GRACE, STATE_ON_DISK, Feed, StreamJob, dated, day_window, with_clock
 
@@ -99,6 +99,7 @@ def station_surges(
 
     def alerts(departures: DataFrame) -> DataFrame:
         surged = F.col("trip_count") >= factor * F.col("usual_departures")
-        return feed.to_messages(departures.join(levels, "station").where(surged))
+        # A join with no levels would skip the batch, and Spark saves state only for a batch that is read.
+        return feed.to_messages(checkpoint(departures).join(levels, "station").where(surged))
 
     return job.publish(dated(metrics.station_departures(trips, day_window())), sink, alerts)

@@ -107,7 +107,7 @@ class _Checker:
     def _decided_until(self, among: Column) -> Column:
         """One reach before the newest message of the slower topic."""
         original, copy = (F.max(F.when(among & (F.col("is_copy") == flag), F.col("at"))) for flag in (False, True))
-        return F.when(original.isNotNull() & copy.isNotNull(), F.least(original, copy) - self._reach).otherwise(_LONG_AGO)
+        return F.when(original.isNull() | copy.isNull(), _LONG_AGO).otherwise(F.least(original, copy) - self._reach)
 
     def _carried_into(self, batch: Batch) -> DataFrame:
         if batch.number == 0:

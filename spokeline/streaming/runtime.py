@@ -110,7 +110,7 @@ class Feed:
 
     def to_messages(self, rows: DataFrame) -> DataFrame:
         value = F.to_json(F.struct("*"), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
-        return rows.select(F.lit(self.topic).alias("topic"), F.col(self.key).cast("string").alias("key"), value.alias("value"))
+        return rows.select(F.lit(self.topic), F.col(self.key).cast("string"), value).toDF("topic", "key", "value")
 
     def read(self, broker: Broker) -> DataFrame:
         """Everything published so far, as typed rows."""

@@ -1,5 +1,6 @@
 """Run the daily results continuously: restart after failures and report the trips dropped as late."""
 
+import json
 import logging
 import time
 from collections.abc import Callable
@@ -118,10 +119,13 @@ class LiveDailyMetrics:
             return
         # A batch drops the days that the batch before it has closed.
         first_open = _first_open_date(self._last_batch or progress)
-        counts = progress.observedMetrics["trips"]["per_date"]
-        late = [(date, progress.batchId, trips) for date, trips in counts if date < first_open]
-        log.warning("Batch %d dropped %d late trips", progress.batchId, sum(trips for *_, trips in late))
-        rows = self._spark.createDataFrame(late, self._late_feed.columns).coalesce(1)
+        late = [entry for entry in progress.observedMetrics["trips"]["per_date"] if entry["item"] < first_open]
+        log.warning("Batch %d dropped %d late trips", progress.batchId, sum(entry["count"] for entry in late))
+        rows = self._spark.sql(
+            "SELECT item AS date, :batch AS batch, count AS late_trips "
+            "FROM inline(from_json(:late, 'ARRAY<STRUCT<item: STRING, count: BIGINT>>'))",
+            {"batch": progress.batchId, "late": json.dumps(late)},
+        )
         self._sink.publish(self._late_feed.to_messages(rows), f"{progress.id}-{progress.batchId:010d}")
 
 

@@ -30,9 +30,9 @@ SCHEMAS = {
 }
 
 # The last two sort one way by code point and the other way in UTF-16.
-STATIONS = ["Hub"] * 8 + ["Pier"] * 4 + [" hub ", "HUB ", 'Gate, "North"', "Café", "Café", " "]
-STATIONS += ["NULL", "{x}", "[1]", "12.50", "a\\b", "\U0001f6b2", "Ａ"]
-BLANKS = [None, "", " ", "\t", " "]
+STATIONS = ["Hub"] * 8 + ["Pier"] * 4 + [" hub ", "HUB\u00a0", 'Gate, "North"', "Café", "Cafe\u0301", "\u00a0"]
+STATIONS += ["NULL", "{x}", "[1]", "12.50", "a\\b", "\U0001f6b2", "\uff21"]
+BLANKS = [None, "", " ", "\t", "\u2003"]
 DURATIONS = ["1,234.0", "", None, "NaN", "Infinity", "1e3", "1e999", " 12 ", "-5", "0", "7d", ".5", "9000.0", "0.125"]
 BAD_TIMES = ["2025-02-30 08:00:00", "2025-11-03", "2025-11-03 24:00:00", "2025-11-03T08:00:00Z", " 2025-11-03 08:00"]
 
@@ -114,7 +114,7 @@ def _csv_lines(rng):
         "plain.csv": file(TRIP_CELLS, 180),
         "Quoted 100%.csv": ["", "", *file(TRIP_CELLS, 40, csv.QUOTE_ALL)],
         "\U0001f6b2.csv": file(reordered, 40),
-        "Ａ.csv": file(["start_time", "START_TIME"], 5),
+        "\uff21.csv": file(["start_time", "START_TIME"], 5),
         "header_only.csv": file(TRIP_CELLS, 0),
         "_empty.csv": ["", ""],
     }
@@ -130,7 +130,8 @@ def _messages(rng):
         text = json.dumps(envelope)
         if rng.random() > 0.2:
             return text
-        changes = [{"event_id": odd} for odd in (None, "7", 7.5, 2**70)] + [{"payload": odd} for odd in (None, [], "x", {})]
+        changes = [{"event_id": odd} for odd in (None, "7", 7.5, 2**70)]
+        changes += [{"payload": odd} for odd in (None, [], "x", {})]
         changes += [{"payload": trip | {"to_station_name": odd}} for odd in (12, False, {"a": 1}, ["Hub"])]
         changes += [{"payload": trip | {"tripduration": odd, "Extra é": odd}} for odd in (300, 2.5, True, [1])]
         damaged = [None, "", text[:-1], text + "}", text.replace('"', "'"), f"[{text}]"]

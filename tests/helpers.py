@@ -59,7 +59,8 @@ def event(start, origin="A", destination="B", duration="60.0", event_id=1, **cel
 
 
 def send(broker, *values, topic="Topic1"):
-    broker.publish(frame(broker.spark, [(topic, "1", value) for value in values], "topic STRING, key STRING, value STRING"))
+    rows = [(topic, "1", value) for value in values]
+    broker.publish(frame(broker.spark, rows, "topic STRING, key STRING, value STRING"))
 
 
 def trips_between(spark, routes):
