@@ -6,7 +6,7 @@ stations go to the smaller name by code point.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.analytics.trips import trip_ends
@@ -59,9 +59,9 @@ def station_totals(trips: DataFrame, *periods: Column | str) -> DataFrame:
         trip_ends(trips)
         .groupBy(*periods, "station")
         .agg(
-            F.count_if("departs").alias("departures"),
-            F.count("*").alias("visits"),
-            F.sum(F.when(F.col("departs"), F.col("tripduration")).otherwise(0.0)).alias("seconds"),
+            F.expr("count_if(departs) AS departures"),
+            F.expr("count(*) AS visits"),
+            F.expr("sum(IF(departs, tripduration, 0)) AS seconds"),
         )
     )
 
@@ -78,20 +78,18 @@ def summarize(totals: DataFrame, periods: Sequence[str] = ("date",)) -> DataFram
     A period's stations compete in a fixed number of heats, and only each heat's leaders are
     collected. No task therefore holds all stations of a period.
     """
-    heat = Window.partitionBy(*periods, F.pmod(F.xxhash64("station"), _HEATS)).orderBy(F.desc("visits"), "station")
-    finalist = F.when(F.col("place") <= TOP_PLACES, F.struct((-F.col("visits")).alias("lead"), "station"))
-    busiest = F.slice(F.sort_array(F.collect_list(finalist)), 1, TOP_PLACES)
+    heat = f"PARTITION BY {', '.join(periods)}, pmod(xxhash64(station), {_HEATS}) ORDER BY visits DESC, station"
+    finalists = f"collect_list(struct(-visits AS lead, station)) FILTER (WHERE place <= {TOP_PLACES})"
+    busiest = f"slice(sort_array({finalists}), 1, {TOP_PLACES})"
     return (
-        totals.withColumn("place", F.row_number().over(heat))
+        totals.selectExpr("*", f"row_number() OVER ({heat}) AS place")
         .groupBy(*periods)
         .agg(
-            F.sum("departures").alias("trip_count"),
+            F.expr("sum(departures) AS trip_count"),
             rounded_mean(F.sum("seconds"), F.sum("departures")).alias("average_trip_duration_seconds"),
-            F.min(F.struct(-F.col("departures"), "station"))["station"].alias("top_start_station"),
-            F.max("departures").alias("top_start_count"),
-            F.transform(
-                busiest, lambda top: F.struct(top["station"].alias("station"), (-top["lead"]).alias("trip_count"))
-            ).alias("top_3_stations"),
+            F.expr("min(struct(-departures, station)).station AS top_start_station"),
+            F.expr("max(departures) AS top_start_count"),
+            F.expr(f"transform({busiest}, top -> struct(top.station, -top.lead AS trip_count)) AS top_3_stations"),
         )
     )
 
@@ -109,11 +107,12 @@ def period_results(trips: DataFrame, grains: Sequence[str] = ("week", "month", "
 
 def flatten(results: DataFrame) -> DataFrame:
     """Spread `top_3_stations` over `station_1`, `visits_1` and so on; unused places are null."""
-    places = {}
-    for place in range(1, TOP_PLACES + 1):
-        entry = F.get("top_3_stations", place - 1)
-        places |= {f"station_{place}": entry["station"], f"visits_{place}": entry["trip_count"]}
-    return results.withColumns(places).drop("top_3_stations")
+    places = [
+        f"get(top_3_stations, {index}).{field} AS {name}_{index + 1}"
+        for index in range(TOP_PLACES)
+        for field, name in (("station", "station"), ("trip_count", "visits"))
+    ]
+    return results.selectExpr("* EXCEPT (top_3_stations)", *places)
 
 
 def demand_profile(trips: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeline.operators.projection import computed_once
+from spokeline.functions.sql_text import literal
 
 _MESSAGE_FIELDS = (
     "date STRING, trip_count BIGINT, average_trip_duration_seconds DOUBLE, station STRING, "
@@ -27,30 +27,28 @@ RESULT_TOPICS = ResultTopics()
 
 def to_messages(results: DataFrame, topics: ResultTopics = RESULT_TOPICS) -> DataFrame:
     """Four messages for each row of `metrics.daily_results`."""
-
-    def message(topic: str, *fields: Column | str) -> Column:
-        value = F.to_json(F.struct("date", *fields))
-        return F.struct(F.lit(topic).alias("topic"), F.col("date").alias("key"), value.alias("value"))
-
-    top_start = F.col("top_start_station").alias("station"), F.col("top_start_count").alias("trip_count")
-    messages = F.array(
-        message(topics.average_duration, "average_trip_duration_seconds", "trip_count"),
-        message(topics.trip_count, "trip_count"),
-        message(topics.top_start_station, *top_start),
-        message(topics.top_stations, "top_3_stations"),
+    fields = ResultTopics(
+        average_duration="average_trip_duration_seconds, trip_count",
+        trip_count="trip_count",
+        top_start_station="top_start_station AS station, top_start_count AS trip_count",
+        top_stations="top_3_stations",
     )
-    return results.select(F.inline(messages))
+    messages = [
+        f"struct({literal(topic)} AS topic, date AS key, to_json(struct(date, {content})) AS value)"
+        for topic, content in zip(topics, fields, strict=True)
+    ]
+    return results.selectExpr(f"inline(array({', '.join(messages)}))")
 
 
 def entries(messages: DataFrame) -> DataFrame:
     """Decode result messages into one row each, or one row per `rank` of a list of stations."""
-    listed = F.posexplode_outer("top_3_stations").alias("place", "entry")
-    return _decode(messages).select("*", listed).select(
+    listed = _decode(messages).selectExpr("*", "posexplode_outer(top_3_stations) AS (place, entry)")
+    return listed.selectExpr(
         "topic",
         "date",
-        (F.coalesce("place", F.lit(0)) + 1).cast("long").alias("rank"),
-        F.coalesce("entry.station", "station").alias("station"),
-        F.coalesce("entry.trip_count", "trip_count").alias("trip_count"),
+        "coalesce(place, 0) + 1L AS rank",
+        "coalesce(entry.station, station) AS station",
+        "coalesce(entry.trip_count, trip_count) AS trip_count",
         "average_trip_duration_seconds",
     )
 
@@ -59,8 +57,8 @@ def from_messages(messages: DataFrame, topics: ResultTopics = RESULT_TOPICS) ->
     """Put each date's messages together into one row of results. A later message corrects an earlier one."""
 
     def latest(topic: str, field: str) -> Column:
-        arrival = F.when(F.col("topic") == topic, F.struct("appended_at", "partition_no", "log_offset"))
-        return F.max_by(field, arrival)
+        arrival = "struct(appended_at, partition_no, log_offset)"
+        return F.expr(f"max_by({field}, {arrival}) FILTER (WHERE topic = {literal(topic)})")
 
     return (
         _decode(messages)
@@ -76,5 +74,4 @@ def from_messages(messages: DataFrame, topics: ResultTopics = RESULT_TOPICS) ->
 
 
 def _decode(messages: DataFrame) -> DataFrame:
-    decoded = computed_once(messages, "fields", F.from_json("value", _MESSAGE_FIELDS))
-    return decoded.select(*messages.columns, "fields.*")
+    return messages.withColumn("fields", F.from_json("value", _MESSAGE_FIELDS)).selectExpr("*", "fields.*")

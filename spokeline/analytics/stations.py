@@ -4,17 +4,13 @@ Trips are first reduced to one row per station and day or week. A window over on
 holds no more rows than the calendar has days, however busy the station is.
 """
 
-import re
-import unicodedata
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeline.analytics.metrics import station_visits, top_stations
 from spokeline.analytics.trips import trip_ends
 from spokeline.functions.averages import rounded_mean
-from spokeline.functions.cells import read_time
+from spokeline.functions.cells import normal_name, read_time
 from spokeline.functions.periods import day_number, day_text, week_start
 from spokeline.operators.levels import daily_levels
 from spokeline.operators.ordered import with_row_number
@@ -124,7 +120,7 @@ def name_variants(trips: DataFrame) -> DataFrame:
         trip_ends(trips)
         .groupBy("station")
         .agg(F.count("*").alias("visits"))
-        .withColumn("normal_name", _normal_name(F.col("station")))
+        .withColumn("normal_name", normal_name(F.col("station")))
     )
     groups = (
         spellings.groupBy("normal_name")
@@ -138,15 +134,3 @@ def name_variants(trips: DataFrame) -> DataFrame:
     return spellings.join(lookup(groups), "normal_name").select(
         "station", "normal_name", "canonical_name", "visits", "group_visits"
     )
-
-
-def _normal_name(station: Column) -> Column:
-    """NFC, single spaces and lower case. Spark has no NFC, so Python sees each distinct name once."""
-    # Python's white space includes the no-break spaces, but also U+0085, which is content here.
-    spaces = re.compile(r"[^\S\x85]+")
-
-    @F.pandas_udf("string")
-    def normalize(names: pd.Series) -> pd.Series:
-        return names.map(lambda name: spaces.sub(" ", unicodedata.normalize("NFC", name)).strip(" ").lower())
-
-    return normalize(station)

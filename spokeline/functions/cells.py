@@ -20,6 +20,14 @@ def is_filled(cell: Column) -> Column:
     return cell.isNotNull() & (starts_with_content | cell.rlike(r"\P{javaWhitespace}"))
 
 
+def normal_name(name: Column) -> Column:
+    """A name in Unicode NFC, with single spaces between its words, in lower case without locale."""
+    # Spark has no function for NFC, but it ships the ICU library for its collations.
+    composed = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), name, F.lit(False))
+    spaced = F.trim(F.regexp_replace(composed, r"[\p{javaWhitespace}\p{Z}]+", " "))
+    return F.collate(F.lower(F.collate(spaced, "UNICODE")), "UTF8_BINARY").cast("string")
+
+
 def read_time(cell: Column) -> Column:
     """A real date and time without zone or padding, cut to milliseconds; null for anything else."""
     millis = F.substring(cell, 1, 23)

@@ -14,8 +14,9 @@ from spokeline.scratch import Measured, checkpoint, lookup, measured, stored
 
 _POOL = ""
 _STEPS_PER_CHECKPOINT = 5
+_SMALL_GRAPH_EDGES = 100_000
 _MERGES_PER_TABLE = 5
-_SWEEPS_BEFORE_SHORTCUTS = 4
+_SWEEPS_WITH_SHORTCUTS = range(4, 9)
 _SHORTCUT_FAN_OUT = 32
 
 
@@ -37,7 +38,7 @@ def page_rank(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataF
         "source", "target", (damping * F.col("weight") / F.col("outflow")).alias("share"), F.lit(0.0).alias("base")
     )
     from_pool = nodes.rows.select(F.lit(_POOL), "node", F.lit(damping * even_share), F.lit((1 - damping) * even_share))
-    transfers = lookup(
+    transfers = measured(
         along_edges.union(from_pool)
         .join(nodes.hinted(), F.col("target") == F.col("node"))
         .select("source", "share", "base", with_pool)
@@ -47,11 +48,11 @@ def page_rank(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataF
     )
 
     def received(rows: DataFrame, amount: Column) -> DataFrame:
-        return rows.groupBy(F.col("receiver").alias("node")).agg(F.sum(amount).alias("score"))
+        return rows.groupBy(F.expr("receiver AS node")).agg(F.sum(amount).alias("score"))
 
     scores = received(nodes.rows.select(with_pool), F.col("copy") * even_share)
     for step in range(1, steps + 1):
-        scores = received(scores.join(transfers, "node"), F.col("score") * F.col("share") + F.col("base"))
+        scores = received(_along(transfers, scores), F.expr("score * share + base"))
         if step % _STEPS_PER_CHECKPOINT == 0 and step < steps:
             scores = checkpoint(scores)
     return scores.where(F.col("node") != _POOL)
@@ -60,30 +61,30 @@ def page_rank(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataF
 def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Each `node` that the origins reach, with the least total `cost` and the fewest `hops` at that cost.
 
-    Edge costs must be positive. Each sweep walks a few edges on from the nodes that have just
-    improved, until none does. If that takes long, the graph has long chains, and shortcuts along
-    them let the later sweeps take longer strides.
+    Edge costs must be positive. In each step the nodes that have just improved offer their path to
+    their neighbours, until none improves. If that takes long, the graph has long chains, and
+    shortcuts along them let the later steps take longer strides.
     """
-    edges = measured(edges.select("source", "target", "cost", F.lit(1).cast("long").alias("hops")))
-    best = frontier = checkpoint(origins.select("node", F.lit(0.0).alias("cost"), F.lit(0).cast("long").alias("hops")))
+    paths = checkpoint(origins.selectExpr("node", "0D AS cost", "0L AS hops", "true AS improved"))
+    # A free step from each node to itself carries its path over, so a step reads the paths only once.
+    go_or_stay = edges.selectExpr("stack(2, source, target, DOUBLE(cost), 1L, target, target, 0D, 0L)")
+    stay_at_origin = paths.selectExpr("node", "node", "0D", "0L")
+    moves = measured(go_or_stay.union(stay_at_origin).toDF("node", "next", "step_cost", "step_hops").distinct())
     for sweep in count(1):
-        # Staying in place is free, so a walk keeps every node that it has reached.
-        stays = edges.rows.select(F.explode(F.array("source", "target")).alias("source")).distinct()
-        moves = lookup(edges.rows.union(stays.select("source", "source", F.lit(0.0), F.lit(0))))
-        walk = frontier
         for _ in range(_STEPS_PER_CHECKPOINT):
-            walk = _cheapest(_extend(walk, moves), "node")
-        candidates = best.withColumn("improved", F.lit(False)).unionByName(walk.withColumn("improved", F.lit(True)))
-        settled = checkpoint(
-            candidates.groupBy("node")
-            .agg(F.min(F.struct("cost", "hops", "improved")).alias("path"))
-            .select("node", "path.*")
-        )
-        best, frontier = settled.drop("improved"), settled.where("improved").drop("improved")
-        if frontier.isEmpty():
-            return best
-        if sweep >= _SWEEPS_BEFORE_SHORTCUTS:
-            edges = _with_shortcuts(edges.rows)
+            paths = (
+                _along(moves, paths)
+                .where("improved OR step_hops = 0")
+                .groupBy("next")
+                .agg(F.expr("min(struct(cost + step_cost, hops + step_hops, step_hops > 0)) AS best"))
+                .selectExpr("next", "best.*")
+                .toDF("node", "cost", "hops", "improved")
+            )
+        paths = checkpoint(paths)
+        if paths.where("improved").isEmpty():
+            return paths.drop("improved")
+        if sweep in _SWEEPS_WITH_SHORTCUTS:
+            moves = _with_shortcuts(moves.rows)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -168,20 +169,20 @@ def _summed(links: DataFrame) -> DataFrame:
     return links.groupBy("source", "target").agg(F.expr("sum(weight) AS weight"))
 
 
-def _extend(paths: DataFrame, edges: DataFrame, *kept: str) -> DataFrame:
-    """Lengthen paths that end at `node` by one edge each."""
-    longer = paths.join(edges.toDF("node", "next", "step_cost", "step_hops"), "node")
-    return longer.selectExpr(*kept, "next AS node", "cost + step_cost AS cost", "hops + step_hops AS hops")
-
+def _along(edges: Measured, values: DataFrame) -> DataFrame:
+    """Join one row of values per `node` to the edges that leave it, for one step of an iteration."""
+    if edges.row_count <= _SMALL_GRAPH_EDGES and edges.fits_broadcast:
+        # One broadcast of the edges serves all steps up to the next checkpoint.
+        return values.join(edges.hinted(), "node")
+    return edges.rows.join(lookup(values), "node")
 
-def _cheapest(paths: DataFrame, *key: str) -> DataFrame:
-    return paths.groupBy(*key).agg(F.expr("min(struct(cost, hops)) AS path")).selectExpr(*key, "path.*")
 
-
-def _with_shortcuts(edges: DataFrame) -> Measured:
-    """Add the two-edge paths among nodes with few edges. All edges stay, so no result can change."""
-    few = edges.groupBy("source").count().where(F.col("count") <= _SHORTCUT_FAN_OUT)
-    thin = edges.join(lookup(few), "source", "left_semi")
-    doubled = _extend(thin.withColumnRenamed("target", "node"), thin, "source").withColumnRenamed("node", "target")
-    together = edges.unionByName(doubled.where(F.col("source") != F.col("target")))
-    return measured(stored(_cheapest(together, "source", "target"), "shortcuts"))
+def _with_shortcuts(moves: DataFrame) -> Measured:
+    """Add the two-move paths among nodes with few moves. All moves stay, so no result can change."""
+    few = moves.groupBy("node").count().where(F.col("count") <= _SHORTCUT_FAN_OUT)
+    thin = moves.join(lookup(few), "node", "left_semi")
+    doubled = thin.join(thin.toDF("next", "beyond", "more_cost", "more_hops"), "next").selectExpr(
+        "node", "beyond", "step_cost + more_cost", "step_hops + more_hops"
+    )
+    cheapest = moves.union(doubled).groupBy("node", "next").agg(F.expr("min(struct(step_cost, step_hops)) AS best"))
+    return measured(stored(cheapest.selectExpr("node", "next", "best.*"), "shortcuts"))

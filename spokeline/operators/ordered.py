@@ -99,8 +99,11 @@ def with_running(
         )
         .where(F.col("_slices") > 1)
     )
+    # Placed by hash, several slices of a hot group could meet in one task again.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        sliced.withColumns({n: c.over(c.value, within) for n, c in columns.items()})
+        sliced.repartitionById(tasks, _SLICE)
+        .withColumns({n: c.over(c.value, within) for n, c in columns.items()})
         .join(F.broadcast(carried), part, "left")
         .select(*rows.columns, *[c.merge(F.col(n), F.col("_carried")[n]).alias(n) for n, c in columns.items()])
     )

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -24,11 +26,15 @@ class Measured(NamedTuple):
     row_count: int
     byte_size: int
 
+    @property
+    def fits_broadcast(self) -> bool:
+        limit = self.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+        return self.byte_size <= int(limit)
+
     def hinted(self, derived: DataFrame | None = None) -> DataFrame:
-        """The rows, or a frame that is no larger, marked for broadcast if the size allows it."""
+        """The rows, or a frame of like size made from them, marked for broadcast if the size allows it."""
         rows = self.rows if derived is None else derived
-        limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        return F.broadcast(rows) if self.byte_size <= int(limit) else rows
+        return F.broadcast(rows) if self.fits_broadcast else rows
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,6 +61,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors for the length of a block. Lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Write `rows` as Parquet and read them back, which also resets Spark's size estimate."""
     spark = rows.sparkSession

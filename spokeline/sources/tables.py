@@ -101,7 +101,7 @@ class Table:
             known = known.where(F.col(self.partition_by).isin(extent["_partitions"]))
         for name in key:
             known = known.where(F.col(name).between(*extent[name]))
-        self.append(rows.join(known.select(*key), list(key), "left_anti"))
+        self.append(rows if known.isEmpty() else rows.join(known.select(*key), list(key), "left_anti"))
 
     def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:
         """Replace all stored rows of each key in `changes`, and insert the keys that are new.

@@ -13,6 +13,7 @@ from spokeline.analytics.events import judge_messages, parse_trips
 from spokeline.analytics.trips import TRIP_COLUMNS, TRIP_COLUMNS_DDL
 from spokeline.functions.cells import is_filled
 from spokeline.jobs.recompute import message_quarantine
+from spokeline.scratch import cached
 from spokeline.sources.tables import Namespace, Table
 from spokeline.sources.topics import INPUT_TOPIC, POSITION, TopicSource
 from spokeline.streaming.runtime import STATE_ON_DISK, Batch, StreamJob
@@ -40,12 +41,9 @@ class LandedTrips:
         return both.select(*POSITION, "reject_reason", "event_id", *TRIP_COLUMNS)
 
     def _land(self, batch: Batch) -> None:
-        judged = batch.rows.persist()
-        try:
-            self.trips.insert_missing(judged.where(F.col("reject_reason").isNull()), POSITION)
-            self.quarantine.insert_missing(judged.where(F.col("reject_reason").isNotNull()), POSITION)
-        finally:
-            judged.unpersist()
+        with cached(batch.rows) as judged:
+            self.trips.insert_missing(judged.where("reject_reason IS NULL"), POSITION)
+            self.quarantine.insert_missing(judged.where("reject_reason IS NOT NULL"), POSITION)
 
 
 class StationTotals:

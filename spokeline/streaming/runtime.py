@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spokeline.functions.periods import MILLIS_PER_DAY, date_of
-from spokeline.scratch import shared_folder
+from spokeline.scratch import cached, shared_folder
 from spokeline.session import settings, unless_set
 from spokeline.sources.folders import Folder
 from spokeline.sources.topics import Broker
@@ -97,7 +97,14 @@ class StreamJob:
         defaults: Mapping[str, str] | None = None,
     ) -> StreamingQuery:
         """Publish the messages made of each micro-batch, under the batch's name."""
-        return self.start(stream, lambda batch: sink.publish(to_messages(batch.rows), batch.name), defaults=defaults)
+
+        def write(batch: Batch) -> None:
+            # Most batches close no window. Counting reads all of a batch, as Spark needs to save its state.
+            with cached(batch.rows) as rows:
+                if rows.count():
+                    sink.publish(to_messages(rows), batch.name)
+
+        return self.start(stream, write, defaults=defaults)
 
 
 @dataclass(frozen=True)
