@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokeline.analytics.metrics import daily_results
 from spokeline.analytics.trips import ROUTE
 from spokeline.functions.periods import MILLIS_PER_DAY, SECONDS_PER_DAY, day_end_millis
 from spokeline.scratch import checkpoint, lookup
@@ -49,6 +50,13 @@ def drop_late(trips: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return mark_late(trips, per).where(~F.col("late")).drop("late")
 
 
+def zero_grace_results(trips: DataFrame) -> DataFrame:
+    """The daily results of a reader that closes days message by message: no late trips, no open day."""
+    on_time = drop_late(trips.select("date", "tripduration", *ROUTE, *ARRIVAL))
+    days = checkpoint(daily_results(on_time))
+    return days.where(F.col("date") < days.agg(F.max("date")).scalar())
+
+
 def close_report(trips: DataFrame) -> DataFrame:
     """When each date closed, which message closed it, and over what span its trips arrived."""
     closed_at = F.col("closed_by.appended_at")

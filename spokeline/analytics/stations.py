@@ -114,14 +114,10 @@ def daily_balance(trips: DataFrame) -> DataFrame:
     )
 
 
-def name_variants(trips: DataFrame) -> DataFrame:
-    """Spellings that differ only in case, spacing or Unicode form, each with the most used one."""
-    spellings = checkpoint(
-        trip_ends(trips)
-        .groupBy("station")
-        .agg(F.count("*").alias("visits"))
-        .withColumn("normal_name", normal_name(F.col("station")))
-    )
+def name_variants(totals: DataFrame) -> DataFrame:
+    """From `station_totals`: spellings that differ only in case, spacing or Unicode form, and the most used one."""
+    visits = totals.groupBy("station").agg(F.sum("visits").alias("visits"))
+    spellings = checkpoint(visits.withColumn("normal_name", normal_name(F.col("station"))))
     groups = (
         spellings.groupBy("normal_name")
         .agg(
@@ -134,3 +130,11 @@ def name_variants(trips: DataFrame) -> DataFrame:
     return spellings.join(lookup(groups), "normal_name").select(
         "station", "normal_name", "canonical_name", "visits", "group_visits"
     )
+
+
+def with_canonical_names(totals: DataFrame) -> DataFrame:
+    """In rows of `station` and `visits`, replace each spelling by the most used one of its station."""
+    totals = checkpoint(totals)
+    respelled = name_variants(totals).where("station <> canonical_name").select("station", "canonical_name")
+    renamed = totals.join(lookup(respelled), "station", "left")
+    return renamed.withColumn("station", F.coalesce("canonical_name", "station")).drop("canonical_name")

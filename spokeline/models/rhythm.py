@@ -1,6 +1,6 @@
 """Cluster stations by the hours at which their trips start."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spokeline.scratch import checkpoint, measured
 
 _HOURS = range(24)
+_ATTEMPTS = 10
 
 
 def hourly_profiles(trips: DataFrame, min_departures: int = 50) -> DataFrame:
@@ -26,9 +27,7 @@ def usage_clusters(trips: DataFrame, clusters: int = 4, min_departures: int = 50
     profiles = measured(hourly_profiles(trips, min_departures))
     if profiles.row_count:
         points = profiles.rows.withColumn("features", array_to_vector("profile"))
-        # Only the row solver copes with fewer distinct profiles than clusters.
-        model = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-6, solver="row", predictionCol="cluster").fit(points)
-        assigned = checkpoint(model.transform(points).drop("features"))
+        assigned = checkpoint(_fit(points, clusters, seed).transform(points).drop("features"))
     else:
         assigned = profiles.rows.withColumn("cluster", F.lit(0))
 
@@ -39,3 +38,15 @@ def usage_clusters(trips: DataFrame, clusters: int = 4, min_departures: int = 50
     return assigned.join(F.broadcast(centres), "cluster").select(
         "station", "departures", "cluster", distance.alias("distance")
     )
+
+
+def _fit(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
+    """Run k-means, and again from another start in the rare case that a cluster ends up empty."""
+    # Only the row solver copes with fewer distinct profiles than clusters.
+    means = KMeans(k=clusters, maxIter=100, tol=1e-6, solver="row", predictionCol="cluster")
+    for attempt in range(_ATTEMPTS):
+        model = means.setSeed(seed + attempt).fit(points)
+        used = sum(size > 0 for size in model.summary.clusterSizes)
+        if used == clusters or used == points.select("profile").distinct().count():
+            break
+    return model

@@ -91,7 +91,7 @@ def _with_features(trips: DataFrame, route_norms: DataFrame) -> DataFrame:
     parts = {
         "time_of_week": [F.weekday("event_time") >= 5, F.hour("event_time")],
         "length": [round_trip, F.floor(log_seconds * 3)],
-        "pace": [round_trip, F.floor((log_seconds - F.col("usual")) * 10)],
+        "pace": [round_trip, F.floor((log_seconds - F.col("usual")) * 10 + 0.5)],
         "origin": [F.col("from_station_name")],
         "destination": [F.col("to_station_name")],
     }

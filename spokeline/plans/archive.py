@@ -18,6 +18,12 @@ def daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.flatten(metrics.daily_results(Workspace(spark, data_dir).archive_trips))
 
 
+def cleaned_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four daily results with each station's spellings merged and thousands separators understood."""
+    totals = metrics.station_totals(Workspace(spark, data_dir).archive_trips_without_commas, "date")
+    return metrics.flatten(metrics.summarize(metrics.add_up(stations.with_canonical_names(totals), "date")))
+
+
 def daily_result_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's daily results, published to the four result topics and decoded from there."""
     data = Workspace(spark, data_dir)
@@ -109,7 +115,7 @@ def station_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings that split one station's counts, mapped to its most used spelling."""
-    return stations.name_variants(Workspace(spark, data_dir).archive_trips)
+    return stations.name_variants(metrics.station_totals(Workspace(spark, data_dir).archive_trips))
 
 
 def route_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

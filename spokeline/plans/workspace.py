@@ -20,6 +20,10 @@ class Workspace(Dataset):
     def archive_trips(self) -> DataFrame:
         return valid_trips(self.table("trip_rows"))
 
+    @property
+    def archive_trips_without_commas(self) -> DataFrame:
+        return valid_trips(self.table("trip_rows"), thousands_separator=",")
+
     @property
     def timed_archive_trips(self) -> DataFrame:
         return timed_trips(self.table("trip_rows"))

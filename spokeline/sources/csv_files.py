@@ -7,8 +7,9 @@ disk or from a Parquet table with those columns. No step gives a whole file to o
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from spokeline.functions.csv_text import split_cells
 from spokeline.functions.sql_text import literal, quoted
@@ -26,40 +27,42 @@ _CELL_AT = "IF({0} IS NULL, NULL, coalesce(get(cells, {0}), ''))"
 
 
 def read_lines(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """The lines of a UTF-8 CSV file, of a flat folder of such files, or of a `.parquet` table of lines.
+    """The lines of a UTF-8 CSV file, of a folder of such files, or of a `.parquet` table of lines.
 
     With `multi_line`, a quoted cell may hold line breaks.
     """
-    Folder(spark, path).require()
+    source = Folder(spark, path).require()
     if path.rstrip("/").endswith(".parquet"):
         lines = spark.read.schema(LINE_COLUMNS).parquet(path)
     else:
-        lines = number_lines(with_origin(spark.read.text(path)))
+        lines = number_lines(read_text(spark.read, source), source)
     return join_quoted_lines(lines) if multi_line else lines
 
 
-def with_origin(text: DataFrame) -> DataFrame:
-    """Tag the rows of a batch or streaming text source with their file and their split of it."""
-    encoded_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return text.select(
-        F.url_decode(encoded_name).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.col("value").alias("line"),
+def read_text(reader: DataFrameReader | DataStreamReader, source: Folder) -> DataFrame:
+    """Each `line` in a file or folder, as a batch or a stream, with the `path` and `split` that hold it."""
+    return reader.text(source.path, recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS path", "_metadata.file_block_start AS split", "value AS line"
     )
 
 
-def number_lines(tagged: DataFrame) -> DataFrame:
-    """Give rows straight from `with_origin` their line number, without shuffling them."""
-    placed = checkpoint(tagged.withColumn("place", F.monotonically_increasing_id()))
-    lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
-    shifts = (
-        placed.groupBy("file_name", "split")
+def number_lines(text: DataFrame, source: Folder) -> DataFrame:
+    """Turn rows straight from `read_text` into lines, by adding up the line counts of the splits.
+
+    An export that is too large for one writer may come as a subfolder of pieces. They are read as one
+    file, in order of name, so only the first piece has a header.
+    """
+    placed = checkpoint(text.withColumn("place", F.monotonically_increasing_id()))
+    below_root = F.regexp_replace("path", "^[^/]*/(?:/[^/]*/)?", "")
+    encoded_name = F.split_part(below_root, F.lit("/"), F.lit(source.depth + (0 if source.is_file() else 1)))
+    lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("path", "split"))
+    splits = (
+        placed.groupBy("path", "split")
         .agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
-        .select("file_name", "split", (lines_so_far - F.col("last_place")).alias("shift"))
-    )
-    return placed.join(lookup(shifts), ["file_name", "split"]).select(
-        "file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line"
+        .withColumn("file_name", F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B"))))
+        .withColumn("shift", lines_so_far - F.col("last_place"))
     )
+    return placed.join(lookup(splits), ["path", "split"]).selectExpr("file_name", "place + shift AS line_no", "line")
 
 
 def join_quoted_lines(lines: DataFrame, max_lines: int = 1000) -> DataFrame:

@@ -19,10 +19,15 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self._spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def depth(self) -> int:
+        """The number of names in the absolute path."""
+        return self._files.makeQualified(self._path).depth()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def is_local(self) -> bool:
+    def is_mounted(self) -> bool:
         """Whether the path is on a mounted disk rather than a distributed store."""
         return self._files.getUri().getScheme() == "file"
 

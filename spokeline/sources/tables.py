@@ -1,5 +1,6 @@
 """Typed catalog tables with appends, idempotent inserts and upserts."""
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeline.functions.sql_text import literal, quoted
-from spokeline.scratch import measured
+from spokeline.scratch import checkpoint, measured
 from spokeline.session import settings
 
 # Table formats that commit a write atomically and can be overwritten while they are being read.
@@ -64,11 +65,16 @@ class Table:
         """Create the namespace and the table where they are missing."""
         self.namespace.create()
         self._finish_swap()
-        partitioning = f"PARTITIONED BY ({quoted(self.partition_by)})" if self.partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.identifier} ({self.columns}) "
-            f"USING {quoted(self.namespace.table_format)} {partitioning}"
-        )
+        if not self.exists():
+            definition = f"({self.columns}) USING {quoted(self.namespace.table_format)}"
+            if self.partition_by:
+                definition += " OPTIONS (partitionOverwriteMode 'dynamic')"
+                definition += f" PARTITIONED BY ({quoted(self.partition_by)})"
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.identifier} {definition}")
+        elif self.partition_by and not self._has_snapshots:
+            # An interrupted write may have stored a new partition without telling the catalog.
+            with settings(self.spark, {"spark.sql.hive.gatherFastStats": "false"}):
+                self.spark.catalog.recoverPartitions(self.identifier)
         return self
 
     def drop(self) -> None:
@@ -160,14 +166,16 @@ class Table:
             self.spark.sql(f"ALTER TABLE {self.identifier} DROP IF EXISTS PARTITION ({condition})")
 
     def _replace_all(self, rows: DataFrame) -> None:
-        """Plain files are replaced by way of a second table, so that a failed write loses nothing."""
-        if self._has_snapshots:
-            self._write(rows, overwrite=True)
+        """Managed files are replaced by way of a second table, so that a failed write loses nothing."""
+        if self._has_snapshots or self.spark.catalog.getTable(self.identifier).tableType != "MANAGED":
+            self._write(checkpoint(rows), overwrite=True)
             return
-        draft = self._sibling("draft")
-        draft.drop()
-        draft.create().append(rows)
-        draft._rename(self._sibling("ready"))
+        draft = self._sibling(f"draft_{uuid.uuid4().hex[:8]}").create()
+        try:
+            draft.append(rows)
+            draft._rename(self._sibling("ready"))
+        finally:
+            draft.drop()
         self._finish_swap()
 
     def _finish_swap(self) -> None:

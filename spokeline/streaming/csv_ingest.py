@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokeline.analytics.events import to_events
 from spokeline.jobs.ingest import publish_events
-from spokeline.sources.csv_files import CsvFiles, number_lines, with_origin
+from spokeline.sources.csv_files import CsvFiles, number_lines, read_text
 from spokeline.sources.folders import Folder
 from spokeline.sources.topics import EVENT_TOPICS, Broker
 from spokeline.streaming.runtime import Batch, StreamJob
@@ -28,10 +28,11 @@ def watch_folder(
     Messages carry their `file_name`. A file must appear whole: write it under a name that starts with
     `.` or `_`, then rename it. Large files are read in parallel splits.
     """
+    inbox = Folder(spark, folder).require()
 
     def publish(batch: Batch) -> None:
-        records = CsvFiles(number_lines(batch.rows)).numbered_records()
+        records = CsvFiles(number_lines(batch.rows, inbox)).numbered_records()
         events = records.select("file_name", *to_events(F.col("record_no"), F.col("payload"), clock))
         publish_events(events, broker, topics, batch.name)
 
-    return job.start(with_origin(spark.readStream.text(Folder(spark, folder).require().path)), publish)
+    return job.start(read_text(spark.readStream, inbox), publish)

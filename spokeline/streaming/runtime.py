@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokeline.functions.periods import MILLIS_PER_DAY, date_of
 from spokeline.scratch import cached, shared_folder
-from spokeline.session import settings, unless_set
+from spokeline.session import is_local, settings, unless_set
 from spokeline.sources.folders import Folder
 from spokeline.sources.topics import Broker
 
@@ -80,9 +80,8 @@ class StreamJob:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(on_batch)
         location = Folder(spark, self.folder(spark)) / "checkpoint"
-        # The first run fixes the number of state partitions for good.
-        preferred = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism), **(defaults or {})}
-        if location.is_local():
+        preferred = {"spark.sql.shuffle.partitions": str(_state_partitions(spark)), **(defaults or {})}
+        if location.is_mounted():
             preferred |= _ON_MOUNTED_DISK
         with settings(spark, unless_set(spark, preferred)):
             query = writer.start(checkpointLocation=location.path)
@@ -143,3 +142,9 @@ def day_window() -> Column:
 def dated(windowed: DataFrame) -> DataFrame:
     """Replace a `day_window` by its `date`."""
     return windowed.select(date_of(clock_time("window.start")).alias("date"), *windowed.drop("window").columns)
+
+
+def _state_partitions(spark: SparkSession) -> int:
+    """A job's first run fixes this number for good, and a cluster may still be growing at that time."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))

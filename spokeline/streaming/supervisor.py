@@ -33,8 +33,8 @@ class LiveDailyMetrics:
 
     A failed query is started again from its saved progress, after a pause that doubles each time.
     More than `max_restarts` failures without a finished batch in between raise the last error. Each
-    batch that drops trips is reported, by date, on the `late_feed`. That report is for monitoring and
-    can miss a batch if the process dies; `jobs.recompute.correct_late_days` gives the full account.
+    batch that drops trips is reported, by date, on the `late_feed`. That report is for monitoring: it
+    never stops the stream and can miss a batch. `jobs.recompute.correct_late_days` gives the full account.
     """
 
     def __init__(
@@ -108,7 +108,10 @@ class LiveDailyMetrics:
             return
         for progress in self._query.recentProgress:
             if self._is_new(progress) and "addBatch" in progress.durationMs:
-                self._report(progress)
+                try:
+                    self._report(progress)
+                except Exception:
+                    log.exception("The late trips of batch %d could not be reported", progress.batchId)
                 self._last_batch, self._failures_in_a_row = progress, 0
 
     def _is_new(self, progress: StreamingQueryProgress) -> bool:

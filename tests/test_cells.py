@@ -1,5 +1,6 @@
 """Reading blanks, times and durations, and rounding averages."""
 
+import re
 import sys
 import unicodedata
 from datetime import datetime
@@ -7,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from spokeline.functions.averages import rounded_mean
-from spokeline.functions.cells import is_filled, read_duration, read_time
+from spokeline.functions.cells import is_filled, normal_name, read_duration, read_time
 from spokeline.functions.periods import week_start
 from tests.helpers import frame
 
@@ -26,6 +27,12 @@ def test_blank_means_white_space_other_than_no_break_spaces(spark):
     assert read(spark, is_filled, expected) == expected
 
 
+def test_names_are_normalized_like_python_does(spark):
+    names = ["\tCAFE\u0301 \u00a0 Nord ", "\u202f", "a\x85b", "İSTANBUL I", "ΟΔΟΣ ΣΟΦΟΣ", "Straße ẞ", "ﬁ \u212b"]
+    spaced = {name: re.sub(r"[^\S\x85]+", " ", unicodedata.normalize("NFC", name)) for name in names}
+    assert read(spark, normal_name, names) == {name: text.strip(" ").lower() for name, text in spaced.items()}
+
+
 def test_readable_times_are_cut_to_milliseconds(spark):
     expected = {
         "2019-10-01 08:00:05": datetime(2019, 10, 1, 8, 0, 5),

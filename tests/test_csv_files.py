@@ -71,3 +71,11 @@ def test_file_names_come_back_as_they_are(spark, tmp_path):
     for name in names:
         (tmp_path / name).write_text("a\n")
     assert {row.file_name for row in read_lines(spark, str(tmp_path)).collect()} == names
+
+
+def test_a_subfolder_is_one_file_in_pieces(spark, tmp_path):
+    (tmp_path / "large.csv").mkdir()
+    for name, text in {"large.csv/part-1": "2\n3\n", "large.csv/part-0": "a\n", "small.csv": "b\n"}.items():
+        (tmp_path / name).write_text(text)
+    expected = [("large.csv", 1, "a"), ("large.csv", 2, "2"), ("large.csv", 3, "3"), ("small.csv", 1, "b")]
+    assert bag(read_lines(spark, f"{tmp_path.as_uri()}/")) == bag(expected)

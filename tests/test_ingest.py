@@ -57,6 +57,12 @@ def test_a_missing_input_fails_before_anything_is_published(spark, broker, tmp_p
     assert not (tmp_path / "topics").exists()
 
 
+def test_a_file_with_only_a_header_sends_nothing(spark, broker, tmp_path):
+    (tmp_path / "empty.csv").write_text("start_time\n")
+    assert ingest_csv(spark, str(tmp_path / "empty.csv"), broker) == 0
+    assert broker.read("Topic1").isEmpty()
+
+
 def test_events_are_numbered_across_files(spark, awkward_dir, either_size):
     published = ingest_csv_to_topics(spark, awkward_dir)
     columns, expected = duck(

@@ -1,6 +1,7 @@
 """Scripted streams: late trips, restarts, retries and failures. All events are made up."""
 
-from dataclasses import dataclass
+from collections import Counter
+from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -24,15 +25,16 @@ from tests.helpers import bag, duck, event, frame, send
 
 @dataclass
 class FailingAfterWrite:
-    """A sink whose first writes succeed but are reported as failed, like a lost acknowledgement."""
+    """A sink whose first writes of each batch succeed but are reported as failed, like a lost acknowledgement."""
 
     broker: FolderBroker
     failures: int
+    attempts: Counter = field(default_factory=Counter)
 
     def publish(self, messages, batch=None):
         self.broker.publish(messages, batch)
-        if self.failures:
-            self.failures -= 1
+        self.attempts[batch] += 1
+        if self.attempts[batch] <= self.failures:
             raise OSError("made-up failure")
 
 
@@ -87,10 +89,11 @@ def test_the_supervisor_recovers_and_counts_late_trips(broker, tmp_path):
 
 
 def test_the_supervisor_gives_up_on_a_lasting_failure(spark, broker, job):
-    send(broker, event("2019-10-01 10:00"))
+    send(broker, event("2019-10-01 10:00"), event("2019-10-02 10:00"))
+    deadline = datetime.now() + timedelta(minutes=2)
     live = LiveDailyMetrics(broker, FailingAfterWrite(broker, failures=9), job, max_restarts=1, pause_seconds=0.01)
     with pytest.raises(StreamingQueryException, match="made-up failure"), live:
-        live.run()
+        live.run(until=lambda: datetime.now() > deadline)
     assert live.restarts == 1 and not spark.streams.active
 
 

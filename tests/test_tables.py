@@ -75,6 +75,21 @@ def test_an_interrupted_replacement_is_finished_by_the_next_run(spark, namespace
     assert bag(table.create().scan()) == bag([(1, "merged", "d")])
 
 
+def test_files_that_the_catalog_has_not_heard_of_are_not_doubled(spark, namespace):
+    table, rows = Table(namespace, "t", COLUMNS, partition_by="date").create(), frame(spark, [(1, "a", "d")], COLUMNS)
+    rows.write.mode("append").partitionBy("date").parquet(f"{namespace.location}/t")
+    table.create().insert_missing(rows, ["id"])
+    assert bag(table.scan()) == bag(rows)
+
+
+def test_an_external_table_is_updated_where_it_lies(spark, namespace, tmp_path):
+    namespace.create()
+    table, folder = Table(namespace, "t", COLUMNS), str(tmp_path / "elsewhere")
+    frame(spark, [(1, "old", "d"), (2, "old", "d")], COLUMNS).write.saveAsTable(table.identifier, path=folder)
+    table.upsert(frame(spark, [(2, "new", "d")], COLUMNS), ["id"])
+    assert bag(spark.read.parquet(folder)) == bag([(1, "old", "d"), (2, "new", "d")])
+
+
 def test_the_quarantine_keeps_the_raw_line(spark, namespace):
     trips = LoadedTrips(namespace)
     trips.load(csv_lines(spark, "a.csv", "1,2024-01-01 08:00,5,A,B", "2,soon,5,A,B", "3,soon,5,,B"))
