@@ -6,13 +6,12 @@ These functions take valid trips that still have their raw `bikeid`, `end_time`
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokeline.analytics.trips import TRIP_ORDER
 from spokeline.functions.cells import is_filled, read_time
 from spokeline.operators.levels import daily_levels
 from spokeline.operators.ordered import max_before, previous, with_running
 from spokeline.operators.projection import computed_once
 
-TRIP_ORDER = ("event_time", "file_name", "line_no")
-
 
 def overlapping_trips(trips: DataFrame) -> DataFrame:
     """The trips that start before `busy_until`, the latest end of their bike's earlier trips."""

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeline.analytics.trips import trip_ends
+from spokeline.analytics.trips import rider_type, trip_ends
 from spokeline.functions.averages import rounded_mean
 from spokeline.functions.periods import periods_of
 from spokeline.operators.ranking import top_per_group
@@ -121,9 +121,10 @@ def demand_profile(trips: DataFrame) -> DataFrame:
     A dimension that is summed over shows 'all' or -1. The cube is taken of the 504 finest cells,
     so trips are not multiplied by its eight groupings.
     """
-    rider = F.when(F.col("usertype").isin("member", "visitor"), F.col("usertype")).otherwise("other")
     cells = trips.groupBy(
-        rider.alias("rider"), (F.weekday("event_time") + 1).alias("weekday"), F.hour("event_time").alias("hour")
+        rider_type(otherwise="other").alias("rider"),
+        (F.weekday("event_time") + 1).alias("weekday"),
+        F.hour("event_time").alias("hour"),
     ).agg(F.count("*").alias("trips"), F.sum("tripduration").alias("seconds"))
     return (
         cells.cube("rider", "weekday", "hour")

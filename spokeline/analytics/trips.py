@@ -16,6 +16,8 @@ from spokeline.operators.projection import computed_once
 ROUTE = ("from_station_name", "to_station_name")
 CORE_CELLS = ("start_time", "tripduration", *ROUTE)
 TRIP_COLUMNS = ("date", "event_time", "tripduration", *ROUTE)
+# A total order of the archive's trips by their start.
+TRIP_ORDER = ("event_time", "file_name", "line_no")
 TRIP_COLUMNS_DDL = (
     "event_time TIMESTAMP, tripduration DOUBLE, from_station_name STRING, to_station_name STRING, date STRING"
 )
@@ -55,6 +57,11 @@ def trip_ends(trips: DataFrame) -> DataFrame:
     return ends.selectExpr("*", "IF(departs, from_station_name, to_station_name) AS station")
 
 
+def rider_type(otherwise: str | None = None) -> Column:
+    """The `usertype` where it is exactly 'member' or 'visitor'."""
+    return F.when(F.col("usertype").isin("member", "visitor"), F.col("usertype")).otherwise(otherwise)
+
+
 # Nearly every job starts with the expressions below, so they are built only once.
 
 

@@ -121,7 +121,8 @@ def _trip_table(args: Arguments) -> None:
             table.load(lines)
         case "merge":
             table = CurrentTrips(namespace)
-            if args.archive:
+            # Merged into a table that is in use, the archive would undo later corrections.
+            if args.archive and table.table.create().scan().isEmpty():
                 table.merge(_parquet(args.archive), source="archive")
             table.merge_csv(lines)
         case _:

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from spokeline.analytics.events import to_events
-from spokeline.analytics.fleet import TRIP_ORDER
-from spokeline.analytics.trips import valid_records
+from spokeline.analytics.trips import TRIP_ORDER, valid_records
 from spokeline.operators.ordered import with_row_number
 from spokeline.sources.csv_files import CsvFiles, read_lines
 from spokeline.sources.dataset import TRIP_CELLS

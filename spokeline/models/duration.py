@@ -1,15 +1,15 @@
 """Predict a trip's duration from its stations, start time and rider type."""
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeline.analytics.trips import ROUTE
+from spokeline.analytics.trips import ROUTE, rider_type
+from spokeline.models.features import STATION_PAIR, time_and_place
 from spokeline.scratch import checkpoint, lookup
 
-# Training durations are clipped to this range, so that a bike that was lost for days has little pull.
+# Durations are clipped to this range, so that a bike that was lost for days has little pull.
 SHORTEST_SECONDS = 10
 LONGEST_SECONDS = 6 * 3600
 
@@ -18,7 +18,7 @@ FACTORS = (
     (("rider", "weekend", "hour", "round_trip"), 10.0),
     (("from_station_name",), 10.0),
     (("to_station_name",), 10.0),
-    (("one_end", "other_end"), 0.5),
+    (STATION_PAIR, 0.5),
     (ROUTE, 20.0),
 )
 
@@ -38,7 +38,7 @@ class DurationModel:
     @classmethod
     def fit(cls, timed: DataFrame) -> "DurationModel":
         """Learn from `timed_trips`. They are read once, into one row per combination of factors."""
-        log_seconds = F.log(F.least(F.greatest("seconds", F.lit(SHORTEST_SECONDS)), F.lit(LONGEST_SECONDS)))
+        log_seconds = F.log(_clipped(F.col("seconds")))
         names = dict.fromkeys(name for key, _ in FACTORS for name in key)
         cells = checkpoint(
             timed.withColumns(_features())
@@ -57,8 +57,7 @@ class DurationModel:
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add `predicted_seconds`, which is null only if the model has seen no trips."""
         estimate = F.col("log_estimate")
-        bounded = F.least(F.greatest(estimate, F.lit(math.log(SHORTEST_SECONDS))), F.lit(math.log(LONGEST_SECONDS)))
-        predicted = F.when(estimate.isNotNull(), F.exp(bounded)).alias("predicted_seconds")
+        predicted = F.when(estimate.isNotNull(), _clipped(F.exp(estimate))).alias("predicted_seconds")
         return self._estimate(trips.withColumns(_features())).select(*trips.columns, predicted)
 
     def _estimate(self, rows: DataFrame) -> DataFrame:
@@ -70,11 +69,8 @@ class DurationModel:
 
 
 def _features() -> dict[str, Column]:
-    return {
-        "rider": F.when(F.col("usertype").isin("member", "visitor"), F.col("usertype")).otherwise("other"),
-        "weekend": F.weekday("event_time") >= 5,
-        "hour": F.hour("event_time"),
-        "round_trip": F.col("from_station_name") == F.col("to_station_name"),
-        "one_end": F.least(*ROUTE),
-        "other_end": F.greatest(*ROUTE),
-    }
+    return {"rider": rider_type(otherwise="other"), **time_and_place()}
+
+
+def _clipped(seconds: Column) -> Column:
+    return F.least(F.greatest(seconds, F.lit(SHORTEST_SECONDS)), F.lit(LONGEST_SECONDS))

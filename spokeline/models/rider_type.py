@@ -7,7 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeline.analytics.trips import ROUTE
+from spokeline.analytics.trips import ROUTE, rider_type
+from spokeline.models.features import STATION_PAIR, time_and_place
 from spokeline.scratch import Measured, checkpoint, lookup, measured
 
 # Trips at which half of a feature value's own visitor share is believed.
@@ -19,11 +20,6 @@ _FEATURES = ("time_of_week", "length", "pace", "origin", "destination")
 _EVIDENCE_STEP = 0.25
 
 
-def label() -> Column:
-    """The rider type where it is exactly 'member' or 'visitor', else null."""
-    return F.when(F.col("usertype").isin("member", "visitor"), F.col("usertype"))
-
-
 @dataclass(frozen=True)
 class RiderTypeModel:
     """A logistic regression over the weight of evidence of five features.
@@ -39,14 +35,15 @@ class RiderTypeModel:
 
     @classmethod
     def fit(cls, trips: DataFrame) -> "RiderTypeModel":
-        """Learn from the valid trips that have a `label`."""
-        is_visitor = (label() == "visitor").cast("double").alias("visitor")
-        training = checkpoint(trips.where(label().isNotNull()).select(is_visitor, "event_time", "tripduration", *ROUTE))
+        """Learn from the valid trips whose `rider_type` is known."""
+        is_visitor = (rider_type() == "visitor").cast("double").alias("visitor")
+        training = checkpoint(trips.select(is_visitor, "event_time", "tripduration", *ROUTE).dropna(subset="visitor"))
         count, visitors = training.agg(F.count("*"), F.count_if(F.col("visitor") == 1)).first()
         overall = (visitors + 1) / (count + 2)
 
         route_norms = lookup(
-            training.groupBy(*_station_pair())
+            training.withColumns(time_and_place())
+            .groupBy(*STATION_PAIR)
             .agg(F.avg(F.log("tripduration")).alias("usual"), F.count(F.log("tripduration")).alias("timed"))
             .where(F.col("timed") >= MIN_ROUTE_TRIPS)
             .drop("timed")
@@ -87,21 +84,17 @@ class RiderTypeModel:
 
 def _with_features(trips: DataFrame, route_norms: DataFrame) -> DataFrame:
     """The features as never-null text. Durations are put into bands on a logarithmic scale."""
-    log_seconds, round_trip = F.log("tripduration"), F.col("from_station_name") == F.col("to_station_name")
+    log_seconds = F.log("tripduration")
     parts = {
-        "time_of_week": [F.weekday("event_time") >= 5, F.hour("event_time")],
-        "length": [round_trip, F.floor(log_seconds * 3)],
-        "pace": [round_trip, F.floor((log_seconds - F.col("usual")) * 10 + 0.5)],
-        "origin": [F.col("from_station_name")],
-        "destination": [F.col("to_station_name")],
+        "time_of_week": ["weekend", "hour"],
+        "length": ["round_trip", F.floor(log_seconds * 3)],
+        "pace": ["round_trip", F.floor((log_seconds - F.col("usual")) * 10 + 0.5)],
+        "origin": ["from_station_name"],
+        "destination": ["to_station_name"],
     }
-    with_norm = trips.select("*", *_station_pair()).join(route_norms, ["one_end", "other_end"], "left")
+    with_norm = trips.withColumns(time_and_place()).join(route_norms, list(STATION_PAIR), "left")
     return with_norm.withColumns({name: F.concat_ws(" ", *parts[name]) for name in _FEATURES})
 
 
-def _station_pair() -> list[Column]:
-    return [F.least(*ROUTE).alias("one_end"), F.greatest(*ROUTE).alias("other_end")]
-
-
 def _log_odds(share: Column) -> Column:
     return F.log(share / (1 - share))

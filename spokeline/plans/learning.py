@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeline.analytics.metrics import station_departures
+from spokeline.analytics.trips import rider_type
 from spokeline.models import demand, rhythm
 from spokeline.models.duration import DurationModel
-from spokeline.models.rider_type import RiderTypeModel, label
+from spokeline.models.rider_type import RiderTypeModel
 from spokeline.plans.workspace import Workspace
 
 HISTORY_START = date(2025, 7, 1)
@@ -38,6 +39,6 @@ def station_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def usertype_classifier(spark: SparkSession, data_dir: str, cut: date = CUT) -> DataFrame:
     """The probability of a visitor for every trip that is unlabelled or dated from the cut on."""
     trips = Workspace(spark, data_dir).archive_trips_without_commas
-    training = label().isNotNull() & (F.col("date") < cut.isoformat())
+    training = rider_type().isNotNull() & (F.col("date") < cut.isoformat())
     scored = RiderTypeModel.fit(trips.where(training)).predict(trips.where(~training))
-    return scored.select("file_name", "line_no", label().alias("label"), "visitor_probability")
+    return scored.select("file_name", "line_no", rider_type().alias("label"), "visitor_probability")

@@ -19,7 +19,7 @@ from spokeline.scratch import Measured, checkpoint, lookup, measured
 from spokeline.sources.folders import Folder
 
 LINE_COLUMNS = "file_name STRING, line_no BIGINT, line STRING"
-LINES_PER_BLOCK = 16_384
+LINES_PER_BLOCK = 65_536
 
 # The zero-based place of the last header cell with a name, or null; and the record's cell at a place.
 _PLACE_IN_HEADER = "INT(size(header) - nullif(array_position(reverse(header), {0}), 0))"
@@ -119,7 +119,7 @@ class CsvFiles:
             blocks = with_running(blocks.drop("before"), [], block, before=sum_before("records"))
         if max_records > 0:
             blocks = blocks.where(F.col("before") < max_records)
-        shifts = self._blocks.hinted(blocks.selectExpr(*block, "before - INT(is_first) AS shift"))
+        shifts = self._small_side(blocks.selectExpr(*block, "before - INT(is_first) AS shift"))
 
         record_no = F.expr("shift + row_number() OVER (PARTITION BY file_name, block ORDER BY line_no)")
         numbered = self._lines.where("line <> ''").join(shifts, block).withColumn("record_no", record_no)
@@ -144,6 +144,10 @@ class CsvFiles:
             .drop("first", "filled")
         )
 
+    def _small_side(self, rows: DataFrame) -> DataFrame:
+        """Part of the block table, ready for a join. It is measured by itself if the whole is too large."""
+        return self._blocks.hinted(rows) if self._blocks.fits_broadcast else lookup(rows)
+
     def _split(self, lines: DataFrame, cells: Sequence[str]) -> DataFrame:
         layouts = self.headers.selectExpr(
             "file_name",
@@ -153,7 +157,7 @@ class CsvFiles:
             f"transform(array_distinct(header), name -> {_PLACE_IN_HEADER.format('name')}) AS places",
             *[f"{_PLACE_IN_HEADER.format(literal(name))} AS place_{i}" for i, name in enumerate(cells)],
         )
-        body = lines.join(self._blocks.hinted(layouts), "file_name").where("line_no > header_line_no")
+        body = lines.join(self._small_side(layouts), "file_name").where("line_no > header_line_no")
         return computed_once(body, "cells", split_cells(F.col("line"))).selectExpr(
             *lines.drop("block").columns,
             *[f"{_CELL_AT.format(f'place_{i}')} AS {quoted(name)}" for i, name in enumerate(cells)],

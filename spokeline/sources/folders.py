@@ -6,13 +6,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
+
 
 class Folder:
     """A path on the file system that the session's Hadoop settings give it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, _HADOOP_PATH)(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = path
 

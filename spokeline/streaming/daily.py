@@ -1,8 +1,8 @@
 """Streams that publish each UTC day once, when it closes.
 
 A day closes when a trip that starts `grace` or more after its end has been read. Trips of a closed
-day are dropped, and the newest day stays open. Spark moves that point between micro-batches, so the
-order within one batch never matters.
+day are dropped, and the newest day stays open. Spark publishes a day at the end of the micro-batch
+after the one that closed it, and counts its trips until then, so order within a batch never matters.
 """
 
 from collections.abc import Sequence
