@@ -7,13 +7,14 @@ then corrected by a one-row summary of the other slices of its group.
 Group columns must not be null, and the order must be total within a group.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spokeline.scratch import checkpoint, lookup
+from spokeline.scratch import checkpoint, lookup, measured
 
 WINDOW_LIMIT_SETTING = "spark.spokeline.maxWindowRows"
 DEFAULT_WINDOW_LIMIT = 50_000
@@ -77,35 +78,24 @@ def with_running(
 ) -> DataFrame:
     """Add running columns, such as `with_running(trips, ["bike"], ["start"], busy=max_before("end"))`.
 
-    The groups are measured first. If none exceeds `spark.spokeline.maxWindowRows`, a plain window
-    does the work in a single shuffle.
+    The groups are counted first. Only those above `spark.spokeline.maxWindowRows` are sliced; for the
+    others, a plain window does the work in a single shuffle.
     """
-    if _groups_fit_a_window(rows, group_by):
-        group = Window.partitionBy(*group_by).orderBy(*order_by)
-        return rows.withColumns({n: c.merge(c.over(c.value, group), F.lit(None)) for n, c in columns.items()})
-
-    sliced = checkpoint(_slices(rows, [*group_by, *order_by]))
-    part = [_SLICE, *group_by]
-    within = Window.partitionBy(*part).orderBy(*order_by)
-    across = Window.partitionBy(*group_by).orderBy(_SLICE)
-    # Only the first and the last group of a slice reach into others: at most two rows per slice.
-    carried = (
-        sliced.groupBy(*part)
-        .agg(*[c.summarize(c.value, F.struct(*order_by)).alias(n) for n, c in columns.items()])
-        .select(
-            *part,
-            F.struct(*[c.over(F.col(n), across).alias(n) for n, c in columns.items()]).alias("_carried"),
-            F.count("*").over(_whole(across)).alias("_slices"),
-        )
-        .where(F.col("_slices") > 1)
-    )
-    # Placed by hash, several slices of a hot group could meet in one task again.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    conf = rows.sparkSession.conf
+    limit = int(conf.get(WINDOW_LIMIT_SETTING, str(DEFAULT_WINDOW_LIMIT)))
+    hot = measured(rows.groupBy(*group_by).agg(F.expr("count(*) AS _rows")).where(f"_rows > {limit}"))
+    if not hot.row_count:
+        return _in_windows(rows, group_by, order_by, columns)
+
+    hot_rows = hot.rows.agg(F.sum("_rows")).first()[0]
+    slices = min(math.ceil(hot_rows / limit), int(conf.get("spark.sql.shuffle.partitions")))
+    if not group_by:
+        return _in_slices(rows, group_by, order_by, columns, slices)
+    in_hot_groups, in_others = (rows.join(hot.hinted(), list(group_by), how) for how in ("left_semi", "left_anti"))
     return (
-        sliced.repartitionById(tasks, _SLICE)
-        .withColumns({n: c.over(c.value, within) for n, c in columns.items()})
-        .join(F.broadcast(carried), part, "left")
-        .select(*rows.columns, *[c.merge(F.col(n), F.col("_carried")[n]).alias(n) for n, c in columns.items()])
+        _in_slices(in_hot_groups, group_by, order_by, columns, slices)
+        .unionByName(_in_windows(in_others, group_by, order_by, columns))
+        .select(*rows.columns, *columns)
     )
 
 
@@ -114,9 +104,8 @@ def with_row_number(
 ) -> DataFrame:
     """Number the rows 1, 2, ... without gaps, within each group or over all rows, in one shuffle."""
     order = [*group_by, *order_by]
-    sliced = checkpoint(
-        _slices(rows, order).sortWithinPartitions(*order).withColumn(name, F.monotonically_increasing_id())
-    )
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    sliced = _fix_slices(in_order.withColumn(name, F.monotonically_increasing_id()))
     part = [_SLICE, *group_by]
     rows_before = F.sum("_rows").over(_earlier(Window.partitionBy(*group_by).orderBy(_SLICE)))
     shifts = (
@@ -127,15 +116,41 @@ def with_row_number(
     return sliced.join(lookup(shifts), part).select(*rows.columns, (F.col(name) + F.col("_shift")).alias(name))
 
 
-def _groups_fit_a_window(rows: DataFrame, group_by: Sequence[str]) -> bool:
-    limit = int(rows.sparkSession.conf.get(WINDOW_LIMIT_SETTING, str(DEFAULT_WINDOW_LIMIT)))
-    sizes = rows.groupBy(*group_by).agg(F.count("*").alias("_rows"))
-    return sizes.where(F.col("_rows") > limit).isEmpty()
+def _in_windows(
+    rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str], columns: dict[str, Running]
+) -> DataFrame:
+    group = Window.partitionBy(*group_by).orderBy(*order_by)
+    return rows.withColumns({name: c.merge(c.over(c.value, group), F.lit(None)) for name, c in columns.items()})
+
+
+def _in_slices(
+    rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str], columns: dict[str, Running], slices: int
+) -> DataFrame:
+    sliced = _fix_slices(rows.repartitionByRange(slices, *group_by, *order_by))
+    part = [_SLICE, *group_by]
+    within = Window.partitionBy(*part).orderBy(*order_by)
+    across = Window.partitionBy(*group_by).orderBy(_SLICE)
+    from_others = F.struct(*[c.over(F.col(name), across).alias(name) for name, c in columns.items()])
+    # Only the first and the last group of a slice reach into others: at most two rows per slice.
+    carried = (
+        sliced.groupBy(*part)
+        .agg(*[c.summarize(c.value, F.struct(*order_by)).alias(name) for name, c in columns.items()])
+        .select(*part, from_others.alias("_carried"), F.count("*").over(_whole(across)).alias("_slices"))
+        .where(F.col("_slices") > 1)
+    )
+    merged = [c.merge(F.col(name), F.col("_carried")[name]).alias(name) for name, c in columns.items()]
+    # Placed by hash, several slices of a hot group could meet in one task again.
+    return (
+        sliced.repartitionById(slices, _SLICE)
+        .withColumns({name: c.over(c.value, within) for name, c in columns.items()})
+        .join(F.broadcast(carried), part, "left")
+        .select(*rows.columns, *merged)
+    )
 
 
-def _slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Range bounds come from a sample, so the result must be checkpointed before it is read twice."""
-    return rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id())
+def _fix_slices(ranges: DataFrame) -> DataFrame:
+    """Range bounds come from a sample. The checkpoint makes sure that every reader sees the same ones."""
+    return checkpoint(ranges.withColumn(_SLICE, F.spark_partition_id()))
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:

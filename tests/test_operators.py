@@ -5,12 +5,22 @@ from collections import defaultdict
 from datetime import datetime, timedelta
 from itertools import accumulate, pairwise
 
+import pytest
 from pyspark.sql import functions as F
 
 from spokeline.operators.gaps import missing_ranges
 from spokeline.operators.levels import daily_levels
-from spokeline.operators.ordered import group_sum, max_before, previous, sum_before, with_row_number, with_running
+from spokeline.operators.ordered import (
+    WINDOW_LIMIT_SETTING,
+    group_sum,
+    max_before,
+    previous,
+    sum_before,
+    with_row_number,
+    with_running,
+)
 from spokeline.operators.quantiles import exact_percentiles
+from spokeline.session import settings
 from tests.helpers import bag, frame
 
 
@@ -22,7 +32,8 @@ def skewed(count, value):
     return groups
 
 
-def test_running_values_cross_slice_borders(spark, either_size):
+@pytest.mark.parametrize("window_limit", [1000, 100, 1], ids=["none_sliced", "hot_sliced", "all_sliced"])
+def test_running_values_cross_slice_borders(spark, window_limit):
     groups = skewed(400, lambda rng: rng.choice([None, rng.randrange(-50, 1000)]))
     rows = [(group, place, value) for group, values in groups.items() for place, value in enumerate(values)]
     expected = []
@@ -33,7 +44,8 @@ def test_running_values_cross_slice_borders(spark, either_size):
         expected.append((group, place, value, sum(earlier), total, max(earlier, default=None), last))
     columns = {"sum": sum_before("v"), "total": group_sum("v"), "max": max_before("v"), "last": previous("v")}
     unordered = frame(spark, rows[::-1], "g STRING, p INT, v INT")
-    assert bag(with_running(unordered, ["g"], ["p"], **columns)) == bag(expected)
+    with settings(spark, {WINDOW_LIMIT_SETTING: str(window_limit), "spark.sql.shuffle.partitions": "7"}):
+        assert bag(with_running(unordered, ["g"], ["p"], **columns)) == bag(expected)
 
 
 def test_row_numbers_are_dense_within_groups_and_overall(spark, either_size):
