@@ -47,7 +47,8 @@ class DailyResultsTable:
         )
         self.totals.create().insert_missing(contributed, ["source", "file_name", "date", "station"])
 
-        totals = self.totals.scan().where(F.col("date").isin(self.totals.partitions_of(contributed)))
-        refreshed = self.totals.partitions_of(totals.where(F.col("source") == "new"))
+        dates = self.totals.partitions_of(contributed)
+        totals = self.totals.scan().where(F.col("date").isin(dates))
+        refreshed = dates if source == "new" else self.totals.partitions_of(totals.where("source = 'new'"))
         results = metrics.flatten(metrics.summarize(metrics.add_up(totals, "date")))
         self.results.create().upsert(results.withColumn("refreshed", F.col("date").isin(refreshed)), ["date"])

@@ -14,8 +14,10 @@ from spokeline.scratch import Measured, checkpoint, lookup, measured, stored
 
 _POOL = ""
 _STEPS_PER_CHECKPOINT = 5
+_MERGES_PER_TABLE = 4
+# Up to this many edges, an iteration broadcasts the edges instead of the values of the nodes.
 _SMALL_GRAPH_EDGES = 100_000
-_MERGES_PER_TABLE = 5
+# Shortcuts are added after these checkpoints of a path search, between nodes with at most so many moves.
 _SWEEPS_WITH_SHORTCUTS = range(4, 9)
 _SHORTCUT_FAN_OUT = 32
 
@@ -96,7 +98,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     def first_neighbour(links: DataFrame, level: int) -> DataFrame:
         def shuffled(name: str) -> Column:
-            return F.struct(F.xxhash64(F.lit(level), name).alias("order"), F.col(name).alias("name"))
+            return F.struct(F.xxhash64(F.lit(str(level)), name).alias("order"), F.col(name).alias("name"))
 
         first = F.min(F.least(shuffled("source"), shuffled("target")))["name"]
         return links.groupBy(F.col("source").alias("node")).agg(first.alias("group"))
@@ -124,11 +126,16 @@ def communities(edges: DataFrame, resolution: float) -> DataFrame:
             .select("source", "target", gain.alias("gain"), is_larger.alias("is_larger"))
             .where((F.col("source") != F.col("target")) & (F.col("gain") > 0))
         )
+        choices = offers.groupBy("source").agg(F.expr("max(struct(gain, is_larger, target)) AS best"))
+        # Along a chain every node may choose the next, and none would meet. So half of the chosen wait.
+        waits = F.col("is_chosen") & (F.xxhash64(F.lit(str(level)), "node") > 0)
         return (
-            offers.groupBy("source")
-            .agg(F.max(F.struct("gain", "is_larger", "target")).alias("best"))
-            .where("best.is_larger")
-            .select(F.col("source").alias("node"), F.col("best.target").alias("group"))
+            choices.where("best.is_larger")
+            .selectExpr("stack(2, source, best.target, best.target, NULL) AS (node, partner)")
+            .groupBy("node")
+            .agg(F.max("partner").alias("group"), F.expr("bool_or(partner IS NULL) AS is_chosen"))
+            .where(~waits)
+            .drop("is_chosen")
         )
 
     return _merge_until_stable(edges, best_partner, keep_loops=True)

@@ -115,3 +115,13 @@ def test_zones_recover_districts_that_all_feed_one_hub(spark):
     assert found == {frozenset(district) for district in [*districts, ["alone"]]}
     assert sum(row.visits for row in rows) == 2 * len(routes)
     assert sum(row.visits * row.inside_share for row in rows) >= 2 / 3 * 2 * len(routes)
+
+
+def test_a_uniform_chain_is_cut_into_zones_in_few_merges(spark, monkeypatch):
+    merges = []
+    summed = graph._summed
+    monkeypatch.setattr(graph, "_summed", lambda links: merges.append(1) or summed(links))
+    routes = list(pairwise(f"s{number:03d}" for number in range(300)))
+    zones = [row.zone for row in network.zones(trips_between(spark, routes)).orderBy("station").collect()]
+    assert sum(left != right for left, right in pairwise(zones)) == len(set(zones)) - 1 < 40
+    assert len(merges) < 20
