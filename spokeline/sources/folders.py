@@ -26,6 +26,11 @@ class Folder:
         """The number of names in the absolute path."""
         return self._files.makeQualified(self._path).depth()
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its scheme, which means the same place on every machine."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -47,6 +52,14 @@ class Folder:
         self._files.mkdirs(self._path)
         return self
 
+    def write_bytes(self, content: bytes) -> None:
+        """Create a file at this path. It must not exist yet."""
+        stream = self._files.create(self._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def names(self) -> list[str]:
         """The names of the folder's entries."""
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
