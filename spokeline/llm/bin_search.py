@@ -6,6 +6,8 @@ from itertools import combinations
 
 import numpy as np
 
+from spokeline.llm.arrays import mix
+
 Bins = list[list[int]]
 
 _ITEMS_IN_PAIRS = 5
@@ -13,16 +15,24 @@ _OFFERS_PER_BIN = 16
 
 
 def pack_shard(sizes: list[int], capacity: int) -> Bins:
-    """The positions in `sizes`, grouped into as few bins as the search finds."""
-    return improve(best_fit(sizes, capacity), sizes, capacity)
+    """The positions in `sizes`, grouped into as few bins as the search finds.
+
+    Taking the largest first is best for a wide mix of sizes, but pairs up items of about a third of a
+    bin that belong in threes. So if it leaves room to gain, the search also starts from a mixed order.
+    """
+    bins = improve(best_fit(sizes, capacity), sizes, capacity)
+    if len(bins) > _fewest_bins(sizes, capacity) + 1:
+        mixed = np.argsort(mix(np.arange(len(sizes)))).tolist()
+        bins = min(bins, improve(best_fit(sizes, capacity, mixed), sizes, capacity), key=len)
+    return bins
 
 
-def best_fit(sizes: list[int], capacity: int) -> Bins:
-    """Put each item, the largest first, into the bin that it leaves with the least room."""
+def best_fit(sizes: list[int], capacity: int, order: list[int] | None = None) -> Bins:
+    """Put each item, by default the largest first, into the bin that it leaves with the least room."""
     bins: Bins = []
     gaps: list[int] = []
     with_gap: dict[int, Bins] = defaultdict(list)
-    for item in sorted(range(len(sizes)), key=sizes.__getitem__, reverse=True):
+    for item in order or sorted(range(len(sizes)), key=sizes.__getitem__, reverse=True):
         place = bisect_left(gaps, sizes[item])
         if place == len(gaps):
             gap, items = capacity, []
@@ -46,8 +56,7 @@ def improve(bins: Bins, sizes: list[int], capacity: int) -> Bins:
     An exchange moves one or two items to another bin and takes none, one or two back. The search ends
     when no bin can be saved any more, or no exchange gains anything.
     """
-    fewest = max(-(-sum(sizes) // capacity), sum(2 * size > capacity for size in sizes))
-    while len(bins) > fewest:
+    while len(bins) > _fewest_bins(sizes, capacity):
         market = _Market(bins, sizes, capacity)
         exchanges = sum(market.drain(donor) for donor in np.argsort(market.fills, kind="stable"))
         bins = [items for items in bins if items]
@@ -56,6 +65,10 @@ def improve(bins: Bins, sizes: list[int], capacity: int) -> Bins:
     return bins
 
 
+def _fewest_bins(sizes: list[int], capacity: int) -> int:
+    return max(-(-sum(sizes) // capacity), sum(2 * size > capacity for size in sizes))
+
+
 class _Market:
     """The bins that have room, with the sizes of the sets of items that each could hand over."""
 
