@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.analytics.trips import CORE_CELLS, judged_trips, valid_trips
-from spokeline.functions.json_text import parse_strictly, sole_object, tag_scalars, tagged_integer, tagged_text
+from spokeline.functions.json_text import parse_strictly, sound_object, tag_scalars, tagged_integer, tagged_text
 from spokeline.operators.projection import computed_once
 
 BAD_MESSAGE = "bad_message"
@@ -88,9 +88,9 @@ def _parsing_steps(cells: tuple[str, ...]) -> tuple[tuple[str, Column], ...]:
     )
     return (
         ("plain", first),
-        ("plain", sole_object(plain)),
+        ("plain", sound_object(plain)),
         ("tagged", F.when(in_doubt, second)),
-        ("tagged", sole_object(tagged)),
+        ("tagged", sound_object(tagged)),
         ("fields", F.when(tagged.isNull(), from_plain).otherwise(from_tagged)),
     )
 

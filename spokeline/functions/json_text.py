@@ -14,18 +14,16 @@ _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,\]}])"
 
 
 def parse_strictly(text: Column, fields: str) -> Column:
-    """Parse text that should be one JSON object with the given fields; see `sole_object`.
+    """Parse text that should begin with a JSON object with the given fields; see `sound_object`.
 
-    `from_json` ignores whatever follows the first value. Inside a frame, such text is an error.
+    Whatever follows the object's closing brace is ignored.
     """
-    framed = F.concat(F.lit('{"objects":['), text, F.lit('],"complete":true}'))
-    return F.from_json(framed, f"objects ARRAY<STRUCT<{fields}>>, complete BOOLEAN, corrupt STRING", _STRICT)
+    return F.from_json(text, f"STRUCT<{fields}, corrupt: STRING>", _STRICT)
 
 
-def sole_object(parsed: Column) -> Column:
-    """The object that `parse_strictly` found, or null if the text is malformed or of other types."""
-    sound = parsed["corrupt"].isNull() & parsed["complete"] & (F.size(parsed["objects"]) == 1)
-    return F.when(sound, F.get(parsed["objects"], 0))
+def sound_object(parsed: Column) -> Column:
+    """The object that `parse_strictly` found, or null if it is malformed or has fields of other types."""
+    return F.when(parsed["corrupt"].isNull(), parsed)
 
 
 def tag_scalars(text: Column) -> Column:

@@ -26,12 +26,18 @@ def with_origin(json_text):
 
 def test_malformed_messages_are_rejected(spark):
     values = [None, "", " ", "ping", "7", "null", VALID[:-1], VALID.replace('"', "'"), f"[{VALID}]", "{}"]
-    values += [VALID + "x", VALID + VALID, f"{VALID},{VALID}", VALID + "]}", VALID[:-1] + ",}"]
+    values += ["x" + VALID, '],"objects":[' + VALID, "\ufeff" + VALID, "{}" + VALID, VALID[:-1] + ",}"]
     values += [with_origin(text) for text in ("NaN", "01", "+1", '"\\q"', '"a\tb"', "{1: 2}")]
     values += [json.dumps({"payload": payload}) for payload in (None, "", VALID, [], [{}], 1)]
     assert outcomes(spark, values, "reject_reason") == dict.fromkeys(values, "bad_message")
 
 
+def test_whatever_follows_the_object_is_ignored(spark):
+    tails = ["x", "]}", '"', event(START, "Z"), '],"x":[1', '],"complete":true} junk']
+    expected = {event(START, origin) + tail: origin for tail in tails for origin in ("A", "{x}")}
+    assert outcomes(spark, expected, "from_station_name") == expected
+
+
 def test_the_first_reason_that_applies_is_given(spark):
     blank = [event(START, origin) for origin in (None, "", "\t", "\u2003", {}, {"a": "B"}, ["A"])]
     blank += [event(None), event("nonsense", ""), '{"payload": {}}', VALID.replace("start_time", "START_TIME")]
@@ -74,7 +80,7 @@ def mutations(count):
 
 def payload_by_python(text):
     try:
-        payload = json.loads(text).get("payload")
+        payload = json.JSONDecoder().raw_decode(text.lstrip(" \t\r\n"))[0].get("payload")
     except (ValueError, AttributeError):
         return None
     return payload if isinstance(payload, dict) else None
