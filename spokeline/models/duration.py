@@ -1,5 +1,6 @@
 """Predict a trip's duration from its stations, start time and rider type."""
 
+import sys
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -9,9 +10,8 @@ from spokeline.analytics.trips import ROUTE, rider_type
 from spokeline.models.features import STATION_PAIR, time_and_place
 from spokeline.scratch import checkpoint, lookup
 
-# Durations are clipped to this range, so that a bike that was lost for days has little pull.
-SHORTEST_SECONDS = 10
-LONGEST_SECONDS = 6 * 3600
+# Logarithms are rounded to steps of one percent, so an exact median counts few distinct values however many trips.
+_LOG_STEP = 0.01
 
 # The factors in the order of fitting, each with the number of trips at which half of it is believed.
 FACTORS = (
@@ -25,43 +25,39 @@ FACTORS = (
 
 @dataclass(frozen=True)
 class DurationModel:
-    """log(seconds) is the overall mean plus one learned effect per factor.
+    """log(seconds) is the overall median plus one learned effect per factor.
 
-    Each effect is the mean of what the earlier ones leave unexplained, shrunk towards 0 where trips
+    Each effect is the median of what the earlier ones leave unexplained, shrunk towards 0 where trips
     are few. A new route thus falls back on its return direction and its stations, and a new station
-    on the time and rider type.
+    on the time and rider type. A bike that was lost for days does not move a median.
     """
 
-    mean: float | None
+    median: float | None
     effects: tuple[DataFrame, ...]
 
     @classmethod
     def fit(cls, timed: DataFrame) -> "DurationModel":
-        """Learn from `timed_trips`. They are read once, into one row per combination of factors."""
-        log_seconds = F.log(_clipped(F.col("seconds")))
+        """Learn from `timed_trips`. They are read once, into one row per combination of factors and duration."""
         names = dict.fromkeys(name for key, _ in FACTORS for name in key)
-        cells = checkpoint(
-            timed.withColumns(_features())
-            .groupBy(*names)
-            .agg(F.count("*").alias("trips"), F.sum(log_seconds).alias("log_total"))
-        )
-        mean = cells.agg(F.sum("log_total") / F.sum("trips")).first()[0]
-        model = cls(mean, ())
+        log_seconds = _stepped(F.log("seconds")).alias("log_seconds")
+        cells = checkpoint(timed.withColumns(_features()).groupBy(*names, log_seconds).agg(F.count("*").alias("trips")))
+        median = cells.agg(_median(F.col("log_seconds"))).first()[0]
+        model = cls(median, ())
         for key, prior_trips in FACTORS:
-            unexplained = F.sum(F.col("log_total") - F.col("trips") * F.col("log_estimate"))
-            shrunk = unexplained / (F.sum("trips") + prior_trips)
+            unexplained = _median(F.col("log_seconds") - F.col("log_estimate"))
+            shrunk = unexplained * F.sum("trips") / (F.sum("trips") + prior_trips)
             effect = model._estimate(cells).groupBy(*key).agg(shrunk.alias("effect"))
-            model = cls(mean, (*model.effects, lookup(effect)))
+            model = cls(median, (*model.effects, lookup(effect)))
         return model
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add `predicted_seconds`, which is null only if the model has seen no trips."""
         estimate = F.col("log_estimate")
-        predicted = F.when(estimate.isNotNull(), _clipped(F.exp(estimate))).alias("predicted_seconds")
+        predicted = F.when(estimate.isNotNull(), _positive_and_finite(F.exp(estimate))).alias("predicted_seconds")
         return self._estimate(trips.withColumns(_features())).select(*trips.columns, predicted)
 
     def _estimate(self, rows: DataFrame) -> DataFrame:
-        rows = rows.withColumn("log_estimate", F.lit(self.mean).cast("double"))
+        rows = rows.withColumn("log_estimate", F.lit(self.median).cast("double"))
         for (key, _), effect in zip(FACTORS, self.effects, strict=False):
             adjusted = F.col("log_estimate") + F.coalesce("effect", F.lit(0.0))
             rows = rows.join(effect, list(key), "left").withColumn("log_estimate", adjusted).drop("effect")
@@ -72,5 +68,13 @@ def _features() -> dict[str, Column]:
     return {"rider": rider_type(otherwise="other"), **time_and_place()}
 
 
-def _clipped(seconds: Column) -> Column:
-    return F.least(F.greatest(seconds, F.lit(SHORTEST_SECONDS)), F.lit(LONGEST_SECONDS))
+def _stepped(logarithm: Column) -> Column:
+    return F.rint(logarithm / _LOG_STEP) * _LOG_STEP
+
+
+def _median(logarithm: Column) -> Column:
+    return F.percentile(_stepped(logarithm), 0.5, F.col("trips"))
+
+
+def _positive_and_finite(seconds: Column) -> Column:
+    return F.least(F.greatest(seconds, F.lit(sys.float_info.min)), F.lit(sys.float_info.max))

@@ -1,5 +1,6 @@
 """Tell visitors' trips from members' by their time, duration and stations."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import LogisticRegression
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spokeline.analytics.trips import ROUTE, rider_type
 from spokeline.models.features import STATION_PAIR, time_and_place
-from spokeline.scratch import Measured, checkpoint, lookup, measured
+from spokeline.scratch import checkpoint, lookup, measured
 
 # Trips at which half of a feature value's own visitor share is believed.
 PRIOR_TRIPS = 50.0
@@ -29,7 +30,7 @@ class RiderTypeModel:
     """
 
     route_norms: DataFrame
-    evidence: Measured
+    evidence: Mapping[str, DataFrame]
     intercept: float | None = None
     weights: tuple[float, ...] = (0.0,) * len(_FEATURES)
 
@@ -55,7 +56,12 @@ class RiderTypeModel:
             .groupBy("feature", "value")
             .agg((_log_odds(share) - _log_odds(F.lit(overall))).alias("evidence"))
         )
-        model = cls(route_norms, evidence)
+        # Each feature is sized alone, so that many stations cannot make the few times of the week shuffle the trips.
+        by_feature = {
+            name: evidence.part(evidence.rows.where(F.col("feature") == name).selectExpr(f"value AS {name}", "evidence"))
+            for name in _FEATURES
+        }
+        model = cls(route_norms, by_feature)
         if not count:
             return model
 
@@ -75,9 +81,8 @@ class RiderTypeModel:
 
     def _with_evidence(self, trips: DataFrame) -> DataFrame:
         rows = _with_features(trips, self.route_norms)
-        for name in _FEATURES:
-            known = self.evidence.rows.where(F.col("feature") == name).select(F.col("value").alias(name), "evidence")
-            rows = rows.join(self.evidence.hinted(known), name, "left")
+        for name, known in self.evidence.items():
+            rows = rows.join(known, name, "left")
             rows = rows.withColumn(name, F.coalesce("evidence", F.lit(0.0))).drop("evidence")
         return rows
 

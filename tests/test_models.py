@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from spokeline.models.duration import DurationModel
 from spokeline.models.rhythm import hourly_profiles, usage_clusters
 from spokeline.models.rider_type import RiderTypeModel
 from spokeline.plans import learning
@@ -39,6 +40,15 @@ def test_durations_beat_the_training_median(spark, sample_dir):
     assert error <= 0.9 * median(abs(row.seconds - typical) for row in rows)
 
 
+def test_long_routes_are_predicted_and_lost_bikes_are_not(spark):
+    routes = [("A", "B", 600.0)] * 60 + [("A", "B", 1e6)] * 10 + [("C", "D", 8 * 3600.0)] * 30
+    rows = [("2024-01-01 08:00:00", "member", *route) for route in routes]
+    columns = "event_time TIMESTAMP, usertype STRING, from_station_name STRING, to_station_name STRING, seconds DOUBLE"
+    trips = frame(spark, rows, columns)
+    predicted = dict(DurationModel.fit(trips).predict(trips).select("from_station_name", "predicted_seconds").collect())
+    assert predicted == pytest.approx({"A": 600, "C": 8 * 3600}, rel=0.03)
+
+
 def test_duration_predictions_ignore_the_later_durations(spark, awkward_dir, tmp_path):
     before = last_column_by_key(learning.trip_duration_model(spark, awkward_dir))
     changed = with_later_trips_changed(spark, awkward_dir, tmp_path, tripduration="5.0", end_time="")
