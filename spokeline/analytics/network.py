@@ -7,10 +7,14 @@ from spokeline.analytics.durations import route_medians
 from spokeline.analytics.routes import route_counts
 from spokeline.analytics.trips import trip_ends
 from spokeline.operators import graph
-from spokeline.scratch import checkpoint, lookup, measured
+from spokeline.scratch import Measured, checkpoint, lookup, measured
 
 # Stations share a zone only if they exchange half as many trips again as their sizes explain.
 ZONE_RESOLUTION = 1.5
+# A station outside all districts is a hub from this many times the average visits on.
+HUB_FACTOR = 3
+
+_DISTRICT, _HUB = "district ", "hub "
 
 
 def flow_rank(trips: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
@@ -55,23 +59,19 @@ def zones(trips: DataFrame, resolution: float = ZONE_RESOLUTION) -> DataFrame:
     `zone_stations` counts the zone's stations and `zone_visits` their visits. `inside_share` is the
     share of the station's visits whose trip stays within the zone, and `zone_inside_share` the same
     for the whole zone. A higher `resolution` gives smaller zones.
+
+    Every zone is connected. Most are districts that keep most of their visits inside. A hub belongs to
+    no district and heads a zone of its own, marked `is_hub_zone`, with the stations that only hubs serve.
     """
     edges = checkpoint(_edges(trips))
-    groups = measured(graph.communities(edges, resolution))
-    inside = F.when(F.col("source_group") == F.col("target_group"), F.col("weight")).otherwise(0)
-    ends = F.stack(F.lit(2), "source", "source_group", "target", "target_group").alias("station", "group")
-    stations = checkpoint(
-        edges.join(groups.hinted(groups.rows.toDF("source", "source_group")), "source")
-        .join(groups.hinted(groups.rows.toDF("target", "target_group")), "target")
-        .select(ends, "weight", inside.alias("inside"))
-        .groupBy("station", "group")
-        .agg(F.sum("weight").alias("visits"), F.sum("inside").alias("inside"))
-    )
+    groups = measured(graph.attach_to_groups(edges, _districts_and_hubs(edges, resolution)))
+    stations = _visits_by_group(edges, groups)
     totals = stations.groupBy("group").agg(
         F.min(F.struct(-F.col("visits"), "station"))["station"].alias("zone"),
         F.count("*").alias("zone_stations"),
         F.sum("visits").alias("zone_visits"),
         (F.sum("inside") / F.sum("visits")).alias("zone_inside_share"),
+        F.bool_or(F.col("group").startswith(_HUB)).alias("is_hub_zone"),
     )
     return stations.join(lookup(totals), "group").select(
         "station",
@@ -81,6 +81,38 @@ def zones(trips: DataFrame, resolution: float = ZONE_RESOLUTION) -> DataFrame:
         "zone_stations",
         "zone_visits",
         "zone_inside_share",
+        "is_hub_zone",
+    )
+
+
+def _districts_and_hubs(edges: DataFrame, resolution: float) -> DataFrame:
+    """The stations of communities that keep most of their visits inside, and the hubs of the others.
+
+    The other communities form around hubs, out of stations that happen to be seen with them.
+    """
+    stations = _visits_by_group(edges, measured(graph.communities(edges, resolution)))
+    communities = stations.groupBy("group").agg(
+        F.expr("2 * sum(inside) > sum(visits) AS is_district"), F.expr("min(struct(-visits, station)).station AS busiest")
+    )
+    is_busy = F.col("visits") >= HUB_FACTOR * stations.agg(F.avg("visits")).scalar()
+    group = F.when(F.col("is_district"), F.concat(F.lit(_DISTRICT), "group")).otherwise(F.concat(F.lit(_HUB), "station"))
+    return (
+        stations.join(lookup(communities), "group")
+        .where(F.expr("is_district OR station = busiest") | is_busy)
+        .select(F.col("station").alias("node"), group.alias("group"), F.col("is_district").alias("priority"))
+    )
+
+
+def _visits_by_group(edges: DataFrame, groups: Measured) -> DataFrame:
+    """Each `station` with its `group`, its `visits`, and those of trips that stay `inside` the group."""
+    inside = F.when(F.col("source_group") == F.col("target_group"), F.col("weight")).otherwise(0)
+    ends = F.stack(F.lit(2), "source", "source_group", "target", "target_group").alias("station", "group")
+    for end in ("source", "target"):
+        edges = edges.join(groups.hinted(groups.rows.selectExpr(f"node AS {end}", f"group AS {end}_group")), end)
+    return checkpoint(
+        edges.select(ends, "weight", inside.alias("inside"))
+        .groupBy("station", "group")
+        .agg(F.sum("weight").alias("visits"), F.sum("inside").alias("inside"))
     )
 
 

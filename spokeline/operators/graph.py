@@ -17,9 +17,12 @@ _STEPS_PER_CHECKPOINT = 5
 _MERGES_PER_TABLE = 4
 # Up to this many edges, an iteration broadcasts the edges instead of the values of the nodes.
 _SMALL_GRAPH_EDGES = 100_000
-# Shortcuts are added after these checkpoints of a path search, between nodes with at most so many moves.
-_SWEEPS_WITH_SHORTCUTS = range(4, 9)
+# Shortcuts are added after these steps of a path search, between nodes with at most so many moves.
+_STEPS_WITH_SHORTCUTS = range(6, 16, 2)
 _SHORTCUT_FAN_OUT = 32
+# Unlike doubles, decimals give the same sum however it is grouped. One digit is spare, so adding rounds nothing.
+_COST = "DECIMAL(37, 12)"
+_MOVE = ("node", "next", "step_cost", "step_hops")
 
 
 def page_rank(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
@@ -63,30 +66,29 @@ def page_rank(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataF
 def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Each `node` that the origins reach, with the least total `cost` and the fewest `hops` at that cost.
 
-    Edge costs must be positive. In each step the nodes that have just improved offer their path to
-    their neighbours, until none improves. If that takes long, the graph has long chains, and
-    shortcuts along them let the later steps take longer strides.
+    Edge costs must be positive. They are added exactly, with twelve decimals, and a total of 10^25 is an
+    error. In each step only the frontier, the nodes that have just improved, offers its paths to its
+    neighbours. If that takes many steps, the graph has long chains, and shortcuts along them let the
+    later steps take longer strides.
     """
-    paths = checkpoint(origins.selectExpr("node", "0D AS cost", "0L AS hops", "true AS improved"))
-    # A free step from each node to itself carries its path over, so a step reads the paths only once.
-    go_or_stay = edges.selectExpr("stack(2, source, target, DOUBLE(cost), 1L, target, target, 0D, 0L)")
-    stay_at_origin = paths.selectExpr("node", "node", "0D", "0L")
-    moves = measured(go_or_stay.union(stay_at_origin).toDF("node", "next", "step_cost", "step_hops").distinct())
-    for sweep in count(1):
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            paths = (
-                _along(moves, paths)
-                .where("improved OR step_hops = 0")
-                .groupBy("next")
-                .agg(F.expr("min(struct(cost + step_cost, hops + step_hops, step_hops > 0)) AS best"))
-                .selectExpr("next", "best.*")
-                .toDF("node", "cost", "hops", "improved")
-            )
-        paths = checkpoint(paths)
-        if paths.where("improved").isEmpty():
-            return paths.drop("improved")
-        if sweep in _SWEEPS_WITH_SHORTCUTS:
-            moves = _with_shortcuts(moves.rows)
+    moves = stored(edges.selectExpr("source", "target", f"CAST(cost AS {_COST})", "1L").toDF(*_MOVE), "moves")
+    frontier = measured(origins.distinct().selectExpr("node", f"CAST(0 AS {_COST}) AS cost", "0L AS hops"))
+    reached = frontier.rows
+    for step in count(1):
+        if not frontier.row_count:
+            return _cheapest(reached, "node").withColumn("cost", F.col("cost").cast("double"))
+        offers = moves.join(frontier.hinted(), "node").selectExpr(
+            "next AS node", f"CAST(cost + step_cost AS {_COST}) AS cost", "hops + step_hops AS hops"
+        )
+        known = reached.selectExpr("node AS known", "struct(cost, hops) AS path")
+        no_better = F.expr("node = known AND path <= struct(cost, hops)")
+        frontier = measured(_cheapest(offers, "node").join(known, no_better, "left_anti"))
+        reached = reached.union(frontier.rows)
+        if step % _STEPS_PER_CHECKPOINT == 0:
+            reached = stored(_cheapest(reached, "node"), "paths")
+            frontier = frontier._replace(rows=stored(frontier.rows, "frontier"))
+        if step in _STEPS_WITH_SHORTCUTS and frontier.row_count:
+            moves = _with_shortcuts(moves)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -111,8 +113,8 @@ def communities(edges: DataFrame, resolution: float) -> DataFrame:
 
     Two nodes attract each other by their shared weight minus `resolution` times the weight that
     their sizes alone would give them. A node merges into the neighbour that attracts it most, if
-    that one is larger, and merged nodes go on as one. A hub that is linked to everyone in proportion
-    to their size attracts nobody.
+    that one is larger and stays where it is, so every group is connected. Merged nodes go on as one. A
+    hub that is linked to everyone in proportion to their size attracts nobody.
     """
 
     def best_partner(links: DataFrame, level: int) -> DataFrame:
@@ -129,18 +131,43 @@ def communities(edges: DataFrame, resolution: float) -> DataFrame:
         choices = offers.groupBy("source").agg(F.expr("max(struct(gain, is_larger, target)) AS best"))
         # Along a chain every node may choose the next, and none would meet. So half of the chosen wait.
         waits = F.col("is_chosen") & (F.xxhash64(F.lit(str(level)), "node") > 0)
-        return (
+        leaving = (
             choices.where("best.is_larger")
             .selectExpr("stack(2, source, best.target, best.target, NULL) AS (node, partner)")
             .groupBy("node")
             .agg(F.max("partner").alias("group"), F.expr("bool_or(partner IS NULL) AS is_chosen"))
-            .where(~waits)
+            .where(F.col("group").isNotNull() & ~waits)
             .drop("is_chosen")
         )
+        leaving = checkpoint(leaving)
+        return leaving.join(leaving.selectExpr("node AS leaver"), F.expr("group = leaver"), "left_anti")
 
     return _merge_until_stable(edges, best_partner, keep_loops=True)
 
 
+def attach_to_groups(edges: DataFrame, members: DataFrame) -> DataFrame:
+    """Extend `members`, rows of `node`, `group` and the group's `priority`, to all nodes that edges reach from them.
+
+    Among the groups of its neighbours, a node joins one of the highest priority, and of those the one
+    that it shares most `weight` with. Groups that were connected stay so.
+    """
+    links = edges.selectExpr("stack(2, source, target, target, source) AS (joiner, node)", "weight")
+    members = newest = stored(members.select("node", "group", "priority"), "members")
+    while not newest.isEmpty():
+        newest = stored(
+            links.join(members.selectExpr("node AS joiner"), "joiner", "left_anti")
+            .join(newest, "node")
+            .groupBy("joiner", "group", "priority")
+            .agg(F.sum("weight").alias("weight"))
+            .groupBy("joiner")
+            .agg(F.expr("max(struct(priority, weight, group)) AS best"))
+            .selectExpr("joiner AS node", "best.group", "best.priority"),
+            "members",
+        )
+        members = members.union(newest)
+    return members
+
+
 def _merge_until_stable(
     edges: DataFrame, choose: Callable[[DataFrame, int], DataFrame], keep_loops: bool
 ) -> DataFrame:
@@ -184,12 +211,17 @@ def _along(edges: Measured, values: DataFrame) -> DataFrame:
     return edges.rows.join(lookup(values), "node")
 
 
-def _with_shortcuts(moves: DataFrame) -> Measured:
-    """Add the two-move paths among nodes with few moves. All moves stay, so no result can change."""
+def _cheapest(paths: DataFrame, *ends: str) -> DataFrame:
+    """For the same `ends`, the row whose other columns, a cost and its hops, are least."""
+    best = F.min(F.struct(*paths.drop(*ends).columns)).alias("best")
+    return paths.groupBy(*ends).agg(best).select(*ends, "best.*")
+
+
+def _with_shortcuts(moves: DataFrame) -> DataFrame:
+    """Add the two-move paths among nodes with few moves. Their sums are exact, so no result can change."""
     few = moves.groupBy("node").count().where(F.col("count") <= _SHORTCUT_FAN_OUT)
     thin = moves.join(lookup(few), "node", "left_semi")
     doubled = thin.join(thin.toDF("next", "beyond", "more_cost", "more_hops"), "next").selectExpr(
-        "node", "beyond", "step_cost + more_cost", "step_hops + more_hops"
+        "node", "beyond", f"CAST(step_cost + more_cost AS {_COST})", "step_hops + more_hops"
     )
-    cheapest = moves.union(doubled).groupBy("node", "next").agg(F.expr("min(struct(step_cost, step_hops)) AS best"))
-    return measured(stored(cheapest.selectExpr("node", "next", "best.*"), "shortcuts"))
+    return stored(_cheapest(moves.union(doubled.where("node != beyond")), "node", "next"), "shortcuts")

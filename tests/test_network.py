@@ -3,6 +3,7 @@
 import heapq
 import random
 from collections import Counter, defaultdict
+from decimal import Decimal
 from itertools import pairwise
 
 import pytest
@@ -35,14 +36,14 @@ def page_rank(routes):
 
 
 def dijkstra(legs, origin):
-    best, queue = {}, [(0.0, 0, origin)]
+    best, queue = {}, [(Decimal(0), 0, origin)]
     while queue:
         cost, hops, station = heapq.heappop(queue)
         if station not in best:
-            best[station] = (station, cost, hops)
+            best[station] = (station, float(cost), hops)
             for source, target, seconds in legs:
                 if source == station:
-                    heapq.heappush(queue, (cost + seconds, hops + 1, target))
+                    heapq.heappush(queue, (cost + Decimal(str(seconds)), hops + 1, target))
     return best.values()
 
 
@@ -85,6 +86,17 @@ def test_shortest_paths_along_a_long_chain_with_ties(spark, either_size):
     assert bag(graph.shortest_paths(edges, origin)) == bag(dijkstra(legs, stops[0]))
 
 
+@pytest.mark.parametrize("shortcuts", [True, False])
+def test_fractional_ties_do_not_depend_on_shortcuts(spark, monkeypatch, shortcuts):
+    if not shortcuts:
+        monkeypatch.setattr(graph, "_STEPS_WITH_SHORTCUTS", ())
+    legs = [(f"s{i}", f"s{i + 1}", (0.1, 0.7, 0.2)[i % 3]) for i in range(24)]
+    legs += [(f"s{i}", f"s{i + 2}", 0.8) for i in range(0, 24, 3)]
+    edges = frame(spark, legs, "source STRING, target STRING, cost DOUBLE")
+    paths = graph.shortest_paths(edges, frame(spark, [["s0"]], "node STRING")).collect()
+    assert ("s24", 8.0, 16) in paths and bag(paths) == bag(dijkstra(legs, "s0"))
+
+
 @pytest.mark.parametrize("sample", [True, False])
 def test_travel_times_from_the_busiest_station(spark, data_root, awkward_dir, sample):
     data_dir = str(data_root / "sf0.01") if sample else awkward_dir
@@ -117,6 +129,22 @@ def test_zones_recover_districts_that_all_feed_one_hub(spark):
     assert sum(row.visits * row.inside_share for row in rows) >= 2 / 3 * 2 * len(routes)
 
 
+def test_sample_zones_are_connected_and_all_but_the_hubs_keep_their_trips(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    rows = archive.station_zones(spark, data_dir).collect()
+    zone_of, neighbours = {row.station: row.zone for row in rows}, defaultdict(set)
+    for origin, destination in set(routes_of(data_dir)):
+        if zone_of[origin] == zone_of[destination]:
+            neighbours[origin].add(destination)
+            neighbours[destination].add(origin)
+    reached = frontier = set(zone_of.values())
+    while frontier := {other for station in frontier for other in neighbours[station]} - reached:
+        reached = reached | frontier
+    assert reached == set(zone_of)
+    assert all(row.zone_inside_share > 0.5 for row in rows if not row.is_hub_zone)
+    assert sum(row.visits for row in rows if not row.is_hub_zone) > 0.7 * sum(row.visits for row in rows)
+
+
 def test_a_uniform_chain_is_cut_into_zones_in_few_merges(spark, monkeypatch):
     merges = []
     summed = graph._summed
