@@ -1,18 +1,34 @@
-"""CSV lines as arrays of cells. `from_csv` needs one fixed schema, but each file has its own."""
+"""CSV records as arrays of cells. `from_csv` needs one fixed schema, but each file has its own.
+
+A double quote opens a quoted cell only as the cell's first character. Inside, two quotes mean one. Text
+after the closing quote joins the cell, and a cell that is never closed takes all that follows.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One cell with the comma that ends it. Commas inside double quotes end nothing.
-_CELL = r'("(?:[^"]++|"")*+"[^,]*+|[^,]*+),'
+_IN_QUOTES = r'(?:[^"]++|"")*+'
+_REST_OF_QUOTED_CELL = rf'{_IN_QUOTES}"[^,]*+'
+_CLOSED_CELL = rf'(?:"{_REST_OF_QUOTED_CELL}|(?!")[^,]*+)'
+
+
+def split_cells(record: Column) -> Column:
+    """The untrimmed cells of a record. Backslashes are ordinary."""
+    raw_cells = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf',((?:"{_IN_QUOTES})?+[^,]*+)'), 1)
+    return F.when(record.contains('"'), F.transform(raw_cells, _unquote)).otherwise(F.split(record, ","))
 
 
-def split_cells(line: Column) -> Column:
-    """The untrimmed cells of a line. Two quotes inside quotes mean one; backslashes are ordinary."""
-    raw_cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL), 1)
-    return F.when(line.contains('"'), F.transform(raw_cells, _unquote)).otherwise(F.split(line, ","))
+def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
+    """Whether a quoted cell is open at the end of a line."""
+    first_cell = _REST_OF_QUOTED_CELL if starts_in_quotes else _CLOSED_CELL
+    is_closed = line.rlike(rf"^{first_cell}(?:,{_CLOSED_CELL})*+\z")
+    return F.when(line.contains('"'), ~is_closed).otherwise(starts_in_quotes)
 
 
 def _unquote(cell: Column) -> Column:
-    inner = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.startswith('"') & cell.endswith('"'), inner).otherwise(cell)
+    inner = F.regexp_extract(cell, f'^"({_IN_QUOTES})', 1)
+    return (
+        F.when(~cell.startswith('"'), cell)
+        .when(F.locate('"', cell, 2) == F.length(cell), F.btrim(cell, F.lit('"')))
+        .otherwise(F.concat(F.replace(inner, F.lit('""'), F.lit('"')), F.substr(cell, F.length(inner) + 3)))
+    )

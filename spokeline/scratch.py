@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 
 from spokeline.functions.sql_text import quoted
 from spokeline.session import is_local
+from spokeline.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_LIMIT_SETTING = "spark.spokeline.maxBroadcastBytes"
@@ -19,6 +21,8 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 _FIELD_BYTES = 16
 
+_made_in_block: ContextVar[list[str] | None] = ContextVar("checkpoints", default=None)
+
 
 class Measured(NamedTuple):
     """Checkpointed rows, with the size that was measured while they were written."""
@@ -37,6 +41,10 @@ class Measured(NamedTuple):
         rows = self.rows if derived is None else derived
         return F.broadcast(rows) if self.fits_broadcast else rows
 
+    def part(self, derived: DataFrame) -> DataFrame:
+        """A part of the rows, ready for a join. It is measured by itself if the whole is too large to broadcast."""
+        return F.broadcast(derived) if self.fits_broadcast else lookup(derived)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -59,7 +67,23 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and cut their lineage."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    if (made := _made_in_block.get()) is not None:
+        made.append(saved._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return saved
+
+
+@contextmanager
+def passing_checkpoints(spark: SparkSession) -> Iterator[None]:
+    """Remove the checkpoints that a block makes when it ends, so that those of a stream's batches cannot pile up."""
+    made: list[str] = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        for path in made:
+            Folder(spark, path).remove()
 
 
 @contextmanager

@@ -1,92 +1,39 @@
 """CSV files as numbered records of text cells, each file read by its own header.
 
-Everything starts from *lines*: rows of `file_name`, `line_no` and `line`. They come from files on
-disk or from a Parquet table with those columns. No step gives a whole file to one task.
+The files lie on disk or in a table of lines. Either way they are cut into blocks of bounded size. Lines
+are numbered within their block, and each block is shifted by the count of the records before it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from spokeline.functions.csv_text import split_cells
 from spokeline.functions.sql_text import literal, quoted
-from spokeline.operators.ordered import previous, sum_before, with_running
+from spokeline.operators.ordered import sum_before, with_running
 from spokeline.operators.projection import computed_once
-from spokeline.scratch import Measured, checkpoint, lookup, measured
+from spokeline.scratch import Measured, lookup, measured
 from spokeline.sources.folders import Folder
-
-LINE_COLUMNS = "file_name STRING, line_no BIGINT, line STRING"
-LINES_PER_BLOCK = 65_536
-
+from spokeline.sources.text_lines import (
+    LINE_COLUMNS,
+    LINES_PER_BLOCK,
+    TextSplits,
+    join_quoted_lines,
+    read_text,
+    relative_name,
+)
+
+_BLOCK = ["file_name", "block"]
 # The zero-based place of the last header cell with a name, or null; and the record's cell at a place.
 _PLACE_IN_HEADER = "INT(size(header) - nullif(array_position(reverse(header), {0}), 0))"
 _CELL_AT = "IF({0} IS NULL, NULL, coalesce(get(cells, {0}), ''))"
 
 
-def read_lines(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """The lines of a UTF-8 CSV file, of a folder of such files, or of a `.parquet` table of lines.
-
-    With `multi_line`, a quoted cell may hold line breaks.
-    """
-    source = Folder(spark, path).require()
-    if path.rstrip("/").endswith(".parquet"):
-        lines = spark.read.schema(LINE_COLUMNS).parquet(path)
-    else:
-        lines = number_lines(read_text(spark.read, source), source)
-    return join_quoted_lines(lines) if multi_line else lines
-
-
-def read_text(reader: DataFrameReader | DataStreamReader, source: Folder) -> DataFrame:
-    """Each `line` in a file or folder, as a batch or a stream, with the `path` and `split` that hold it."""
-    return reader.text(source.path, recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS path", "_metadata.file_block_start AS split", "value AS line"
-    )
-
-
-def number_lines(text: DataFrame, source: Folder) -> DataFrame:
-    """Turn rows straight from `read_text` into lines, by adding up the line counts of the splits.
-
-    An export that is too large for one writer may come as a subfolder of pieces. They are read as one
-    file, in order of name, so only the first piece has a header.
-    """
-    placed = checkpoint(text.withColumn("place", F.monotonically_increasing_id()))
-    below_root = F.regexp_replace("path", "^[^/]*/(?:/[^/]*/)?", "")
-    encoded_name = F.split_part(below_root, F.lit("/"), F.lit(source.depth + (0 if source.is_file() else 1)))
-    lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("path", "split"))
-    splits = (
-        placed.groupBy("path", "split")
-        .agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
-        .withColumn("file_name", F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B"))))
-        .withColumn("shift", lines_so_far - F.col("last_place"))
-    )
-    return placed.join(lookup(splits), ["path", "split"]).selectExpr("file_name", "place + shift AS line_no", "line")
-
-
-def join_quoted_lines(lines: DataFrame, max_lines: int = 1000) -> DataFrame:
-    """Join the lines of each record whose quoted cells hold line breaks, under its first line number.
-
-    Such a record opens and closes on a line with an odd number of quotes, so only those lines are put
-    in order. A record of more than `max_lines` points to a stray quote and fails the job.
-    """
-    odd = checkpoint(lines.where("regexp_count(line, '\"') % 2 = 1").selectExpr("file_name", "line_no", "1 AS one"))
-    paired = with_running(odd, ["file_name"], ["line_no"], earlier=sum_before("one"), opened=previous("line_no"))
-    too_long = F.raise_error(F.format_string("Unbalanced quote in %s, line %d", "file_name", "opened"))
-    span = F.when(F.col("line_no") - F.col("opened") < max_lines, F.sequence("opened", "line_no")).otherwise(too_long)
-    members = lookup(paired.where("earlier % 2 = 1").select("file_name", F.explode(span).alias("line_no"), "opened"))
-    joined = (
-        lines.join(members, ["file_name", "line_no"])
-        .groupBy("file_name", "opened")
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n").alias("line"))
-        .withColumnRenamed("opened", "line_no")
-    )
-    return lines.join(members, ["file_name", "line_no"], "left_anti").unionByName(joined)
-
-
 class CsvFiles:
-    """The files held in a DataFrame of lines. A file's first non-empty line is its header."""
+    """The files held in a DataFrame of lines in any order. A file's first non-empty line is its header."""
 
     def __init__(self, lines: DataFrame):
         self._lines = lines.selectExpr("file_name", "line_no", "line", f"line_no div {LINES_PER_BLOCK} AS block")
@@ -94,7 +41,7 @@ class CsvFiles:
     @property
     def headers(self) -> DataFrame:
         """One row per file: `header_line_no` and the `header` cells, both null if it has no header."""
-        return self._blocks.rows.where("is_first").select("file_name", "header_line_no", "header")
+        return self._blocks.rows.where("is_first").selectExpr("file_name", "first_line_no AS header_line_no", "header")
 
     def records(self, cells: Sequence[str] = ()) -> DataFrame:
         """One row per record, that is per non-empty line after the header.
@@ -103,50 +50,56 @@ class CsvFiles:
         empty or missing cell. `payload` maps all header names to their cells. Of equal names the last
         wins. `surplus_cells` is the record's number of cells minus the header's.
         """
-        return self._split(self._lines.where("line <> ''"), cells)
+        return self._split(self._lines.where("line <> ''").select("file_name", "line_no", "line"), cells)
 
-    def numbered_records(
-        self, cells: Sequence[str] = (), across_files: bool = False, max_records: int = 0
-    ) -> DataFrame:
-        """`records` with a `record_no` from 1, within each file or across the files in order of name.
+    def numbered_records(self, cells: Sequence[str] = ()) -> DataFrame:
+        """`records` with a `record_no` from 1 within each file."""
+        return self._split(self._numbered(self._blocks.rows, record_no="before"), cells)
 
-        A positive `max_records` keeps only the records numbered up to it. Lines are numbered within
-        blocks of bounded size, and each block is shifted by the count of the records before it.
-        """
-        block = ["file_name", "block"]
-        blocks = self._blocks.rows.where("records > 0").select(*block, "is_first", "records", "before")
-        if across_files:
-            blocks = with_running(blocks.drop("before"), [], block, before=sum_before("records"))
-        if max_records > 0:
-            blocks = blocks.where(F.col("before") < max_records)
-        shifts = self._small_side(blocks.selectExpr(*block, "before - INT(is_first) AS shift"))
+    def sequenced_records(self, cells: Sequence[str] = (), max_records: int = 0) -> DataFrame:
+        """`numbered_records` with a `sequence_no` from 1 across the files in order of name.
 
-        record_no = F.expr("shift + row_number() OVER (PARTITION BY file_name, block ORDER BY line_no)")
-        numbered = self._lines.where("line <> ''").join(shifts, block).withColumn("record_no", record_no)
+        A positive `max_records` keeps only the records up to that number.
+        """
+        counts = self._blocks.rows.select(*_BLOCK, "is_first", "records", "before")
+        blocks = with_running(counts, [], _BLOCK, before_in_all=sum_before("records"))
         if max_records > 0:
-            numbered = numbered.where(F.col("record_no") <= max_records)
-        return self._split(numbered.drop("shift"), cells)
+            blocks = blocks.where(F.col("before_in_all") < max_records)
+        numbered = self._numbered(blocks, record_no="before", sequence_no="before_in_all")
+        return self._split(numbered.where(F.col("sequence_no") <= max_records) if max_records > 0 else numbered, cells)
 
     @cached_property
     def _blocks(self) -> Measured:
-        """Per block of lines, its `records` and those `before` it in the file; on the first, the header."""
-        in_file = "OVER (PARTITION BY file_name ORDER BY first.line_no NULLS LAST, block)"
-        return measured(
-            self._lines.groupBy("block", "file_name")
-            .agg(
-                F.expr("count_if(line <> '') AS filled"),
-                F.expr("min(struct(line_no, line)) FILTER (WHERE line <> '') AS first"),
-            )
-            .selectExpr("*", f"row_number() {in_file} = 1 AS is_first")
-            .selectExpr("*", "greatest(filled - INT(is_first), 0) AS records")
-            .selectExpr("*", f"sum(records) {in_file} - records AS before", "first.line_no AS header_line_no")
-            .withColumn("header", F.when(F.col("is_first"), split_cells(F.col("first.line"))))
-            .drop("first", "filled")
+        """Per block, its `records` and those `before` it in the file; on a file's first, the `header`."""
+        # Line 1 rides along as a grouping key. An aggregate over text would make Spark sort all lines.
+        counts = (
+            self._lines.groupBy(*_BLOCK, F.expr("IF(line_no = 1, nullif(line, ''), NULL) AS first_line"))
+            .agg(F.expr("count_if(line <> '') AS filled"), F.expr("min(line_no) FILTER (WHERE line <> '') AS first"))
+            .repartition("file_name")
+            .groupBy(*_BLOCK)
+            .agg(*map(F.expr, ["sum(filled) AS filled", "min(first) AS first_line_no", "max(first_line) AS first_line"]))
         )
-
-    def _small_side(self, rows: DataFrame) -> DataFrame:
-        """Part of the block table, ready for a join. It is measured by itself if the whole is too large."""
-        return self._blocks.hinted(rows) if self._blocks.fits_broadcast else lookup(rows)
+        blocks = measured(_with_record_counts(counts))
+        further_down = blocks.rows.where("is_first AND first_line_no <> 1").select("file_name", "first_line_no")
+        if further_down.isEmpty():
+            return blocks
+        lines = self._lines.selectExpr("file_name", "line_no AS first_line_no", "line AS found")
+        found = lookup(lines.join(blocks.part(further_down), further_down.columns, "left_semi"))
+        completed = blocks.rows.join(found, further_down.columns, "left")
+        return measured(completed.withColumn("header", F.coalesce(split_cells(F.col("found")), "header")).drop("found"))
+
+    def _numbered_in_blocks(self, filled_lines: DataFrame) -> DataFrame:
+        in_block = "PARTITION BY file_name, block ORDER BY line_no"
+        return filled_lines.selectExpr("*", f"row_number() OVER ({in_block}) AS number_in_block")
+
+    def _numbered(self, blocks: DataFrame, **counted_from: str) -> DataFrame:
+        """The non-empty lines of these blocks, with each named number counted on from a column of the block."""
+        shifts = blocks.where("records > 0").selectExpr(
+            *_BLOCK, *[f"{before} - INT(is_first) AS {name}" for name, before in counted_from.items()]
+        )
+        lines = self._numbered_in_blocks(self._lines.where("line <> ''").join(self._blocks.part(shifts), _BLOCK))
+        numbers = [f"{name} + number_in_block AS {name}" for name in counted_from]
+        return lines.selectExpr("file_name", "line_no", "line", *numbers)
 
     def _split(self, lines: DataFrame, cells: Sequence[str]) -> DataFrame:
         layouts = self.headers.selectExpr(
@@ -157,10 +110,60 @@ class CsvFiles:
             f"transform(array_distinct(header), name -> {_PLACE_IN_HEADER.format('name')}) AS places",
             *[f"{_PLACE_IN_HEADER.format(literal(name))} AS place_{i}" for i, name in enumerate(cells)],
         )
-        body = lines.join(self._small_side(layouts), "file_name").where("line_no > header_line_no")
+        body = lines.join(self._blocks.part(layouts), "file_name").where("line_no > header_line_no")
         return computed_once(body, "cells", split_cells(F.col("line"))).selectExpr(
-            *lines.drop("block").columns,
+            *lines.columns,
             *[f"{_CELL_AT.format(f'place_{i}')} AS {quoted(name)}" for i, name in enumerate(cells)],
             f"map_from_arrays(names, transform(places, place -> {_CELL_AT.format('place')})) AS payload",
             "size(cells) - header_size AS surplus_cells",
         )
+
+
+class _CsvFilesInSplits(CsvFiles):
+    """Files on disk. Their blocks are the splits in which they are read, so no line has to be shuffled."""
+
+    def __init__(self, text: TextSplits):
+        self._text, self._lines = text, text.filled_lines
+
+    @cached_property
+    def _blocks(self) -> Measured:
+        counts = self._text.splits.rows.select(*_BLOCK, "filled", "first_line_no", "first_line")
+        return measured(_with_record_counts(counts))
+
+    def _numbered_in_blocks(self, filled_lines: DataFrame) -> DataFrame:
+        return filled_lines
+
+
+@dataclass(frozen=True)
+class CsvFormat:
+    """How to read files. With `multi_line`, a quoted cell may hold line breaks, which come back as line feeds.
+
+    `naming` is one of the naming functions of `text_lines`, and decides which paths count as one file.
+    """
+
+    multi_line: bool = False
+    naming: Callable[[Folder], Column] = relative_name
+
+    def read(self, spark: SparkSession, path: str) -> CsvFiles:
+        """A UTF-8 CSV file, all files below a folder, or a `.parquet` table of lines. The path must exist."""
+        source = Folder(spark, path).require()
+        if not path.rstrip("/").endswith(".parquet"):
+            return self.parse(read_text(spark.read, source), source)
+        lines = spark.read.schema(LINE_COLUMNS).parquet(path)
+        return CsvFiles(join_quoted_lines(lines) if self.multi_line else lines)
+
+    def parse(self, text: DataFrame, source: Folder) -> CsvFiles:
+        """The files in rows that come straight from `read_text`."""
+        splits = TextSplits(text, self.naming(source))
+        return CsvFiles(join_quoted_lines(splits.lines)) if self.multi_line else _CsvFilesInSplits(splits)
+
+
+def _with_record_counts(blocks: DataFrame) -> DataFrame:
+    in_file = "OVER (PARTITION BY file_name ORDER BY first_line_no NULLS LAST, block)"
+    return (
+        blocks.selectExpr("*", f"row_number() {in_file} = 1 AS is_first")
+        .selectExpr("*", "greatest(filled - INT(is_first), 0) AS records")
+        .selectExpr("*", f"sum(records) {in_file} - records AS before")
+        .withColumn("header", F.when(F.col("is_first"), split_cells(F.col("first_line"))))
+        .drop("filled", "first_line")
+    )

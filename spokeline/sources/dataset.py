@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeline.session import use_utc
-from spokeline.sources.csv_files import LINE_COLUMNS
+from spokeline.sources.text_lines import LINE_COLUMNS
 from spokeline.sources.topics import StoredLog
 
 # The cells of a trip record, in the order of the archive's export files.
@@ -28,6 +28,7 @@ CUSTOMER_COLUMNS = "customer_id BIGINT, first_name STRING, last_name STRING, ema
 SCHEMAS = {
     "trip_rows": "file_name STRING, line_no BIGINT, " + ", ".join(f"{cell} STRING" for cell in TRIP_CELLS),
     "trip_csv_lines": LINE_COLUMNS,
+    "trip_csv_multi_lines": LINE_COLUMNS,
     "customer_rows": CUSTOMER_COLUMNS,
     "customer_updates": f"update_id BIGINT, {CUSTOMER_COLUMNS}",
 }
@@ -49,3 +50,8 @@ class Dataset:
     @property
     def log(self) -> StoredLog:
         return StoredLog(self.spark, self.path("trip_messages"))
+
+    @property
+    def clock_log(self) -> StoredLog:
+        """The log of an installation where some docks have a wrong calendar."""
+        return StoredLog(self.spark, self.path("trip_clock_messages"))

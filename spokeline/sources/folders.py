@@ -5,10 +5,16 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 _HADOOP_PATH = "org.apache.hadoop.fs.Path"
 
 
+def file_stream(spark: SparkSession, batch_bytes: int | None = None) -> DataStreamReader:
+    """A reader that takes about `batch_bytes` of whole files per micro-batch, or all that have arrived."""
+    return spark.readStream.options(**({"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}))
+
+
 class Folder:
     """A path on the file system that the session's Hadoop settings give it."""
 
@@ -53,13 +59,21 @@ class Folder:
         return self
 
     def write_bytes(self, content: bytes) -> None:
-        """Create a file at this path. It must not exist yet."""
-        stream = self._files.create(self._path, False)
+        """Make this path a small file with the given content."""
+        stream = self._files.create(self._path, True)
         try:
             stream.write(content)
         finally:
             stream.close()
 
+    def read_bytes(self) -> bytes:
+        """The content of the small file at this path."""
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def names(self) -> list[str]:
         """The names of the folder's entries."""
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))

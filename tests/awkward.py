@@ -9,22 +9,26 @@ from datetime import datetime, timedelta
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from spokeline.sources.csv_files import LINES_PER_BLOCK
 from spokeline.sources.dataset import TRIP_CELLS
+from spokeline.sources.text_lines import LINES_PER_BLOCK
 
 _TEXT, _NUMBER = pa.string(), pa.int64()
 _CUSTOMER = {"customer_id": _NUMBER, "first_name": _TEXT, "last_name": _TEXT, "email": _TEXT}
+_LINES = {"file_name": _TEXT, "line_no": _NUMBER, "line": _TEXT}
+_MESSAGES = {
+    "topic": _TEXT,
+    "partition_no": _NUMBER,
+    "log_offset": _NUMBER,
+    "appended_at": pa.timestamp("us"),
+    "key": _TEXT,
+    "value": _TEXT,
+}
 SCHEMAS = {
     "trip_rows": {"file_name": _TEXT, "line_no": _NUMBER, **dict.fromkeys(TRIP_CELLS, _TEXT)},
-    "trip_csv_lines": {"file_name": _TEXT, "line_no": _NUMBER, "line": _TEXT},
-    "trip_messages": {
-        "topic": _TEXT,
-        "partition_no": _NUMBER,
-        "log_offset": _NUMBER,
-        "appended_at": pa.timestamp("us"),
-        "key": _TEXT,
-        "value": _TEXT,
-    },
+    "trip_csv_lines": _LINES,
+    "trip_csv_multi_lines": _LINES,
+    "trip_messages": _MESSAGES,
+    "trip_clock_messages": _MESSAGES,
     "customer_rows": _CUSTOMER,
     "customer_updates": {"update_id": _NUMBER, **_CUSTOMER},
 }

@@ -1,12 +1,15 @@
 """Builders of small made-up inputs, and comparisons of results."""
 
+import io
 import json
 from collections import Counter
+from contextlib import redirect_stdout
 
 import duckdb
 
 from spokeline.analytics.trips import valid_trips
 from spokeline.plans.sql import expand
+from spokeline.session import settings
 from tests.awkward import SCHEMAS
 
 # Ten made-up records whose results are worked out by hand in the tests.
@@ -42,6 +45,21 @@ def frame(spark, rows, schema):
     return spark.sql("SELECT inline(from_json(:text, :schema))", {"text": text, "schema": f"ARRAY<STRUCT<{schema}>>"})
 
 
+def plan(result):
+    text = io.StringIO()
+    with settings(result.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}), redirect_stdout(text):
+        result.explain()
+    return text.getvalue()
+
+
+def write_files(folder, texts):
+    """Write texts under their relative paths, and return the folder's path."""
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(text)
+    return str(folder)
+
+
 def duck(data_dir, sql):
     """The column names and rows of a DuckDB statement over a data folder."""
     with duckdb.connect() as connection:

@@ -7,17 +7,22 @@ import random
 import pytest
 from pyspark.errors import PySparkException
 
+from spokeline.plans.ingest import csv_scan_multi_line
 from spokeline.session import settings
-from spokeline.sources.csv_files import LINE_COLUMNS, CsvFiles, join_quoted_lines, read_lines
-from tests.helpers import bag, frame
+from spokeline.sources.csv_files import CsvFiles, CsvFormat
+from spokeline.sources.dataset import TRIP_CELLS
+from spokeline.sources.text_lines import LINE_COLUMNS, LINES_PER_BLOCK, join_quoted_lines, name_of_pieces
+from tests.helpers import bag, duck, frame, plan, write_files
 
+MULTI_LINE = CsvFormat(multi_line=True)
 
-def lines_of(spark, *texts):
-    return frame(spark, [("a.csv", number, text) for number, text in enumerate(texts, 1)], LINE_COLUMNS)
 
+def lines_of(spark, *texts, step=1):
+    return frame(spark, [("a.csv", 1 + step * number, text) for number, text in enumerate(texts)], LINE_COLUMNS)
 
-def payloads(lines):
-    return [row.payload for row in CsvFiles(lines).numbered_records().orderBy("record_no").collect()]
+
+def payloads(files):
+    return [row.payload for row in files.sequenced_records().orderBy("sequence_no").collect()]
 
 
 def random_csv(rows, alphabet):
@@ -31,18 +36,47 @@ def test_a_file_of_many_splits_reads_like_the_csv_module(spark, tmp_path, either
     text = random_csv(2000, ['"', ",", "\\", " ", "x", "é", "\U0001f6b2"])
     (tmp_path / "big.csv").write_bytes(text.encode())
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
-        assert payloads(read_lines(spark, str(tmp_path))) == list(csv.DictReader(io.StringIO(text)))
+        assert payloads(CsvFormat().read(spark, str(tmp_path))) == list(csv.DictReader(io.StringIO(text)))
 
 
 def test_quoted_line_breaks_are_opt_in(spark, tmp_path):
     text = random_csv(300, ['"', ",", "\n", "x"])
     (tmp_path / "notes.csv").write_bytes(text.encode())
-    assert payloads(read_lines(spark, str(tmp_path), multi_line=True)) == list(csv.DictReader(io.StringIO(text)))
+    assert payloads(MULTI_LINE.read(spark, str(tmp_path))) == list(csv.DictReader(io.StringIO(text)))
+
+
+def test_a_quote_inside_a_cell_opens_nothing(spark):
+    cells = ['26" wheel', "x", "y", '28" wheel', "z"]
+    assert payloads(CsvFiles(join_quoted_lines(lines_of(spark, "a", *cells)))) == [{"a": cell} for cell in cells]
+
+
+def test_a_cell_may_span_thousands_of_lines_and_several_splits(spark, tmp_path):
+    text = 'a,b\n1,"' + 'said ""hi"", then\n\n' * 2000 + '"\n2,last\n'
+    (tmp_path / "long.csv").write_text(text)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "9000"}):
+        assert payloads(MULTI_LINE.read(spark, str(tmp_path))) == list(csv.DictReader(io.StringIO(text)))
 
 
-def test_a_stray_quote_cannot_swallow_a_file(spark):
-    with pytest.raises(PySparkException, match="Unbalanced quote in a.csv, line 2"):
-        join_quoted_lines(lines_of(spark, "a", '26" wheel', "x", "y", '28" wheel'), max_lines=3)
+def test_broken_quoting_across_blocks_reads_like_the_csv_module(spark, as_if_large):
+    text = "a,b\n" + "".join(random.Random(1).choices(['"', '"', ",", "\n", "x"], k=4000)) + '\n,"never closed\nend'
+    expected = [dict(zip("ab", [*cells, ""])) for cells in csv.reader(io.StringIO(text)) if cells][1:]
+    lines = lines_of(spark, *text.split("\n"), step=LINES_PER_BLOCK // 3)
+    assert payloads(CsvFiles(join_quoted_lines(lines))) == expected
+
+
+def test_the_sample_files_with_line_breaks_read_like_the_csv_module(spark, data_root):
+    data_dir, expected = str(data_root / "sf0.01"), []
+    csv.field_size_limit(2**30)
+    files = "SELECT file_name, string_agg(line, chr(10) ORDER BY line_no) FROM trip_csv_multi_lines GROUP BY 1"
+    for name, text in duck(data_dir, files)[1]:
+        reader, records, line_no = csv.reader(io.StringIO(text)), [], 1
+        for cells in reader:
+            records += [(line_no, cells)] if cells else []
+            line_no = reader.line_num + 1
+        for number, (line_no, cells) in enumerate(records[1:], 1):
+            named = dict(zip(records[0][1], cells + [""] * len(records[0][1])))
+            expected.append((name, line_no, number, *map(named.get, TRIP_CELLS)))
+    assert bag(csv_scan_multi_line(spark, data_dir)) == bag(expected)
 
 
 def test_cells_follow_their_own_header(spark):
@@ -61,7 +95,7 @@ def test_cells_follow_their_own_header(spark):
 
 def test_broken_quoting_and_huge_cells_give_one_record_each(spark):
     huge = '"' + 'x""' * 50_000 + '"'
-    records = payloads(lines_of(spark, "a,b", '"open,1', 'in"side,2', '"closed"early,3', '"', f"{huge},4"))
+    records = payloads(CsvFiles(lines_of(spark, "a,b", '"open,1', 'in"side,2', '"closed"early,3', '"', f"{huge},4")))
     assert len(records) == 5
     assert records[-1] == {"a": 'x"' * 50_000, "b": "4"}
 
@@ -70,12 +104,38 @@ def test_file_names_come_back_as_they_are(spark, tmp_path):
     names = {"a b.csv", "a+b.csv", "100%25.csv"}
     for name in names:
         (tmp_path / name).write_text("a\n")
-    assert {row.file_name for row in read_lines(spark, str(tmp_path)).collect()} == names
+    assert {row.file_name for row in CsvFormat().read(spark, str(tmp_path)).headers.collect()} == names
+
+
+def test_files_in_subfolders_keep_their_own_names_and_headers(spark, tmp_path):
+    texts = {"10/a.csv": "from,to\nA,B\n", "10/b.csv": "\n\nto,from\nB,A\n\nD,C", "11/a.csv": "to\nE"}
+    files = CsvFormat().read(spark, write_files(tmp_path, texts))
+    records = files.sequenced_records(["from", "to"]).drop("line", "payload", "surplus_cells")
+    assert bag(records) == bag(
+        [
+            ("10/a.csv", 2, 1, 1, "A", "B"),
+            ("10/b.csv", 4, 1, 2, "A", "B"),
+            ("10/b.csv", 6, 2, 3, "C", "D"),
+            ("11/a.csv", 2, 1, 4, None, "E"),
+        ]
+    )
+
+
+def test_a_subfolder_can_be_read_as_one_file_in_pieces(spark, tmp_path):
+    write_files(tmp_path, {"large.csv/part-1": "2\n3\n", "large.csv/part-0": "a\n", "small.csv": "a\n4\n"})
+    records = CsvFormat(naming=name_of_pieces).read(spark, f"{tmp_path.as_uri()}/").records(["a"])
+    expected = [("large.csv", 2, "2"), ("large.csv", 3, "3"), ("small.csv", 2, "4")]
+    assert bag(records.select("file_name", "line_no", "a")) == bag(expected)
+
+
+def test_the_text_of_files_on_disk_is_neither_shuffled_nor_stored(spark, tmp_path):
+    records = CsvFormat().read(spark, write_files(tmp_path, {"a.csv": "a\n1\n"})).sequenced_records()
+    above_the_scan, found, _ = plan(records).partition("FileScan text")
+    assert found and "Exchange" not in above_the_scan and "Sort" not in above_the_scan
 
 
-def test_a_subfolder_is_one_file_in_pieces(spark, tmp_path):
-    (tmp_path / "large.csv").mkdir()
-    for name, text in {"large.csv/part-1": "2\n3\n", "large.csv/part-0": "a\n", "small.csv": "b\n"}.items():
-        (tmp_path / name).write_text(text)
-    expected = [("large.csv", 1, "a"), ("large.csv", 2, "2"), ("large.csv", 3, "3"), ("small.csv", 1, "b")]
-    assert bag(read_lines(spark, f"{tmp_path.as_uri()}/")) == bag(expected)
+def test_splits_that_change_after_counting_are_an_error(spark, tmp_path):
+    records = CsvFormat().read(spark, write_files(tmp_path, {"a.csv": "a\n" * 100})).numbered_records()
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "50"}):
+        with pytest.raises(PySparkException, match="split differently"):
+            records.collect()

@@ -1,7 +1,6 @@
 """Properties of plans and storage that matter on a cluster."""
 
-import io
-from contextlib import redirect_stdout
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -9,15 +8,10 @@ import pytest
 from spokeline.analytics import fleet
 from spokeline.plans import archive, ingest, messages
 from spokeline.plans.workspace import Workspace
-from spokeline.scratch import BROADCAST_LIMIT_SETTING, lookup, measured, shared_folder
+from spokeline.scratch import BROADCAST_LIMIT_SETTING, checkpoint, lookup, measured, passing_checkpoints, shared_folder
 from spokeline.session import settings
-
-
-def plan(result):
-    text = io.StringIO()
-    with settings(result.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}), redirect_stdout(text):
-        result.explain()
-    return text.getvalue()
+from spokeline.streaming.runtime import StreamJob
+from tests.helpers import plan
 
 
 def cluster_session(**values):
@@ -68,6 +62,21 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster_session())
 
 
+def test_a_stream_needs_a_lasting_place_for_its_progress():
+    assert StreamJob("j").folder(cluster_session(**{"spark.checkpoint.dir": "hdfs://shared/"})) == "hdfs://shared/streams/j"
+    with pytest.raises(ValueError, match="folder for its progress"):
+        StreamJob("j").folder(cluster_session())
+
+
+def test_only_the_checkpoints_of_a_block_go_with_it(spark):
+    earlier = checkpoint(spark.range(3))
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(folder.iterdir())
+    with passing_checkpoints(spark):
+        assert checkpoint(earlier.where("id > 0")).count() == 2
+    assert set(folder.iterdir()) <= before and earlier.count() == 3
+
+
 def test_scoped_settings_are_undone(spark):
     names = ["spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"]
     before = [spark.conf.get(name, None) for name in names]
