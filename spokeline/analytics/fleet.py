@@ -11,13 +11,14 @@ from spokeline.functions.cells import is_filled, read_time
 from spokeline.operators.levels import daily_levels
 from spokeline.operators.ordered import max_before, previous, with_running
 from spokeline.operators.projection import computed_once
+from spokeline.scratch import checkpoint
 
 
 def overlapping_trips(trips: DataFrame) -> DataFrame:
     """The trips that start before `busy_until`, the latest end of their bike's earlier trips."""
     rides = _with_end(trips.where(is_filled(F.col("bikeid")))).select("bikeid", *TRIP_ORDER, "end")
     return (
-        with_running(rides, ["bikeid"], TRIP_ORDER, busy_until=max_before("end"))
+        with_running(checkpoint(rides), ["bikeid"], TRIP_ORDER, busy_until=max_before("end"))
         .where(F.col("event_time") < F.col("busy_until"))
         .select("file_name", "line_no", "bikeid", "event_time", "busy_until")
     )
@@ -30,7 +31,7 @@ def relocations(trips: DataFrame) -> DataFrame:
         "bikeid", *TRIP_ORDER, F.col("from_station_id").alias("found_at_station_id"), "to_station_id"
     )
     return (
-        with_running(rides, ["bikeid"], TRIP_ORDER, left_at_station_id=previous("to_station_id"))
+        with_running(checkpoint(rides), ["bikeid"], TRIP_ORDER, left_at_station_id=previous("to_station_id"))
         .where(is_filled(left_at) & is_filled(found_at) & (left_at != found_at))
         .groupBy(left_at, found_at)
         .agg(F.count("*").alias("relocations"), F.count_distinct("bikeid").alias("bikes"))

@@ -25,24 +25,22 @@ GRACE_SECONDS = (0, 60, 3600, 21600, 86400, 604800)
 def day_closes(trips: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Per date: its `first` arrival, its `last_arrival` time and the arrival that it is `closed_by`.
 
-    Under zero grace a date is closed by the first-arriving trip of any later date.
+    Under zero grace a date is closed by the first-arriving trip of any later date. `trips` is read twice.
     """
     later_dates = Window.partitionBy(*per).orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        trips.groupBy(*per, "date")
-        .agg(F.min(_arrival()).alias("first"), F.max("appended_at").alias("last_arrival"))
-        .withColumn("closed_by", F.min("first").over(later_dates))
-    )
+    return _first_arrivals(trips, [*per, "date"]).withColumn("closed_by", F.min("first").over(later_dates))
 
 
 def mark_late(trips: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Add `late`: whether a trip of a later date arrived first. `per` judges each partition alone.
 
-    The trips are checkpointed so that they are parsed only once; pass just the columns needed.
+    It is null for a row without a date. The trips are checkpointed so that they are parsed only once;
+    pass just the columns needed.
     """
     trips = checkpoint(trips)
     closes = lookup(day_closes(trips, per).select(*per, "date", "closed_by"))
-    return trips.join(closes, [*per, "date"]).select(*trips.columns, _arrives_after(F.col("closed_by")).alias("late"))
+    late = F.when(F.col("date").isNotNull(), _arrives_after(F.col("closed_by")))
+    return trips.join(closes, [*per, "date"], "left").select(*trips.columns, late.alias("late"))
 
 
 def drop_late(trips: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -60,7 +58,7 @@ def zero_grace_results(trips: DataFrame) -> DataFrame:
 def close_report(trips: DataFrame) -> DataFrame:
     """When each date closed, which message closed it, and over what span its trips arrived."""
     closed_at = F.col("closed_by.appended_at")
-    return day_closes(trips).select(
+    return day_closes(checkpoint(trips.select("date", *ARRIVAL))).select(
         "date",
         F.col("first.appended_at").alias("first_arrival"),
         "last_arrival",
@@ -111,7 +109,7 @@ def _deadline_closes(trips: DataFrame, graces: Sequence[int]) -> DataFrame:
     start = F.unix_millis("event_time")
     times_of_day = {grace % SECONDS_PER_DAY * 1000 for grace in graces}
     slot = F.array_max(F.array(*[start - F.pmod(start - time, MILLIS_PER_DAY) for time in sorted(times_of_day)]))
-    slots = trips.groupBy("date", slot.alias("slot")).agg(F.min(_arrival()).alias("first"))
+    slots = _first_arrivals(trips.withColumn("slot", slot), ["date", "slot"])
 
     def mark(time: Column, grace: int | None) -> Column:
         return F.struct(time.alias("time"), F.lit(grace).cast("int").alias("grace"))
@@ -126,6 +124,19 @@ def _deadline_closes(trips: DataFrame, graces: Sequence[int]) -> DataFrame:
     )
 
 
+def _first_arrivals(trips: DataFrame, groups: list[str]) -> DataFrame:
+    """Per group, its `first` arrival and the time of its `last_arrival`.
+
+    The least of whole arrivals would sort all trips. So times are aggregated first, and positions only
+    settle the ties.
+    """
+    times = trips.groupBy(*groups).agg(
+        F.min("appended_at").alias("appended_at"), F.max("appended_at").alias("last_arrival")
+    )
+    earliest = trips.join(lookup(times), [*groups, "appended_at"])
+    return earliest.groupBy(*groups, "last_arrival").agg(F.min(_arrival()).alias("first"))
+
+
 def _arrival() -> Column:
     return F.struct(*ARRIVAL)
 

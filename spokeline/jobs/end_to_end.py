@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spokeline.analytics import metrics, results
 from spokeline.analytics.results import RESULT_TOPICS, ResultTopics
 from spokeline.jobs.ingest import ingest_csv
+from spokeline.sources.csv_files import CsvFormat
 from spokeline.sources.topics import EVENT_TOPICS, Broker
 from spokeline.streaming.daily import daily_metrics
 from spokeline.streaming.runtime import StreamJob
@@ -20,11 +21,12 @@ def ingest_and_analyse(
     event_topics: Sequence[str] = EVENT_TOPICS,
     result_topics: ResultTopics = RESULT_TOPICS,
     max_records: int = 0,
+    csv_format: CsvFormat = CsvFormat(),
 ) -> DataFrame:
     """Ingest the files, stream the first event topic until it is worked off, and read the results back.
 
     Returns one row per published date. The newest date stays open until a later run closes it.
     """
-    ingest_csv(spark, input_path, broker, event_topics, max_records)
+    ingest_csv(spark, input_path, broker, event_topics, max_records, csv_format=csv_format)
     daily_metrics(broker, broker, job, event_topics[0], result_topics).awaitTermination()
     return metrics.flatten(results.from_messages(broker.read(*result_topics), result_topics))

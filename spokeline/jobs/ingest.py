@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spokeline.analytics.events import to_events
 from spokeline.analytics.trips import TRIP_ORDER, valid_records
 from spokeline.operators.ordered import with_row_number
-from spokeline.sources.csv_files import CsvFiles, read_lines
+from spokeline.sources.csv_files import CsvFormat
 from spokeline.sources.dataset import TRIP_CELLS
 from spokeline.sources.topics import EVENT_TOPICS, INPUT_TOPIC, Broker
 
@@ -24,31 +24,32 @@ def ingest_csv(
     topics: Sequence[str] = EVENT_TOPICS,
     max_records: int = 0,
     clock: datetime | None = None,
-    multi_line: bool = False,
+    csv_format: CsvFormat = CsvFormat(),
 ) -> int:
     """Publish every CSV record, valid or not, to each topic, and return the number of events sent.
 
-    Events are numbered from 1 in order of file name and line. A positive `max_records` stops after
-    that many. A missing input raises FileNotFoundError before anything is published.
+    Events are numbered from 1, and sent, in order of file name and line. A positive `max_records` stops
+    after that many. A missing input raises FileNotFoundError before anything is published.
     """
-    files = CsvFiles(read_lines(spark, input_path, multi_line))
-    records = files.numbered_records(across_files=True, max_records=max_records)
-    return publish_events(records.select(*to_events(F.col("record_no"), F.col("payload"), clock)), broker, topics)
+    records = csv_format.read(spark, input_path).sequenced_records(max_records=max_records)
+    events = records.select("sequence_no", *to_events(F.col("sequence_no"), F.col("payload"), clock))
+    return publish_events(events, broker, topics)
 
 
 def publish_archive(
     rows: DataFrame, broker: Broker, topics: Sequence[str] = (INPUT_TOPIC,), clock: datetime | None = None
 ) -> int:
-    """Publish the valid rows of the archive, cells unchanged, numbered in order of their start.
+    """Publish the valid rows of the archive, cells unchanged, numbered and sent in order of their start.
 
-    A zero-grace reader that follows the numbers finds no trip late. Returns the number of events.
+    A zero-grace reader finds no trip late. Returns the number of events.
     """
-    numbered = with_row_number(valid_records(rows), "event_id", TRIP_ORDER)
-    return publish_events(numbered.select(*to_events(F.col("event_id"), F.struct(*TRIP_CELLS), clock)), broker, topics)
+    numbered = with_row_number(valid_records(rows), "sequence_no", TRIP_ORDER)
+    events = numbered.select("sequence_no", *to_events(F.col("sequence_no"), F.struct(*TRIP_CELLS), clock))
+    return publish_events(events, broker, topics)
 
 
 def publish_events(events: DataFrame, broker: Broker, topics: Sequence[str], batch: str | None = None) -> int:
-    """Send the same keys and values to every topic in one write, and return the number of events."""
+    """Send the same keys and values to every topic in one write, in order of `sequence_no`, and count them."""
     if not topics:
         raise ValueError("Name at least one topic to publish to")
     tally = Observation()

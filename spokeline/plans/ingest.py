@@ -4,15 +4,16 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokeline.analytics import audits
-from spokeline.analytics.events import open_events
+from spokeline.analytics import audits, lateness
+from spokeline.analytics.events import judge_messages, open_events
 from spokeline.analytics.trips import CORE_CELLS
 from spokeline.jobs.end_to_end import ingest_and_analyse
 from spokeline.jobs.ingest import ingest_csv, publish_archive
+from spokeline.operators.ordered import with_row_number
 from spokeline.plans.workspace import Workspace
-from spokeline.sources.csv_files import CsvFiles, read_lines
+from spokeline.sources.csv_files import CsvFormat
 from spokeline.sources.dataset import TRIP_CELLS
-from spokeline.sources.topics import EVENT_TOPICS, INPUT_TOPIC
+from spokeline.sources.topics import EVENT_TOPICS, INPUT_TOPIC, POSITION
 
 # A fixed sending time makes the published events the same on every run.
 CLOCK = datetime(2026, 1, 1, tzinfo=timezone.utc)
@@ -21,13 +22,19 @@ FIRST_RECORDS = 200
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered records of the CSV files as text cells, each file read by its own header."""
-    lines = read_lines(spark, Workspace(spark, data_dir).path("trip_csv_lines"))
-    return CsvFiles(lines).numbered_records(TRIP_CELLS).select("file_name", "line_no", "record_no", *TRIP_CELLS)
+    files = CsvFormat().read(spark, Workspace(spark, data_dir).path("trip_csv_lines"))
+    return files.numbered_records(TRIP_CELLS).select("file_name", "line_no", "record_no", *TRIP_CELLS)
+
+
+def csv_scan_multi_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbered records of CSV files whose quoted cells hold line breaks."""
+    files = CsvFormat(multi_line=True).read(spark, Workspace(spark, data_dir).path("trip_csv_multi_lines"))
+    return files.numbered_records(TRIP_CELLS).select("file_name", "line_no", "record_no", *TRIP_CELLS)
 
 
 def csv_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CSV file's shape, its invalid trips and the durations that would turn into 0."""
-    return audits.file_quality(Workspace(spark, data_dir).table("trip_csv_lines"))
+    return audits.file_quality(Workspace(spark, data_dir).csv_files)
 
 
 def ingest_csv_to_topics(spark: SparkSession, data_dir: str, max_records: int = 0) -> DataFrame:
@@ -44,6 +51,18 @@ def ingest_first_records(spark: SparkSession, data_dir: str, max_records: int =
     return ingest_csv_to_topics(spark, data_dir, max_records).select("topic", "event_id", "key", *CORE_CELLS)
 
 
+def ingest_send_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest twice, and show each stored message's place in its topic and whether zero grace finds it late."""
+    data = Workspace(spark, data_dir)
+    broker = data.new_broker()
+    for _ in range(2):
+        ingest_csv(spark, data.path("trip_csv_lines"), broker, clock=CLOCK)
+    events = open_events(broker.read(*EVENT_TOPICS), cells=()).withColumnRenamed("event_id", "sent_id")
+    stored = judge_messages(events).selectExpr("topic", *lateness.ARRIVAL, "sent_id AS event_id", "date")
+    arrivals = with_row_number(lateness.mark_late(stored, per=["topic"]), "arrival_no", lateness.ARRIVAL, ["topic"])
+    return arrivals.select("topic", "arrival_no", *POSITION, "appended_at", "event_id", "date", "late")
+
+
 def publish_archive_in_time_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the archive's trips as events numbered in start order, and read them back."""
     data = Workspace(spark, data_dir)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from spokeline.analytics.events import parse_trips
 from spokeline.analytics.trips import timed_trips, valid_trips
 from spokeline.scratch import new_folder
+from spokeline.sources.csv_files import CsvFiles
 from spokeline.sources.dataset import Dataset
 from spokeline.sources.tables import Namespace
 from spokeline.sources.topics import INPUT_TOPIC, FolderBroker
@@ -28,6 +29,10 @@ class Workspace(Dataset):
     def timed_archive_trips(self) -> DataFrame:
         return timed_trips(self.table("trip_rows"))
 
+    @property
+    def csv_files(self) -> CsvFiles:
+        return CsvFiles(self.table("trip_csv_lines"))
+
     @property
     def logged_trips(self) -> DataFrame:
         return parse_trips(self.log.read(INPUT_TOPIC))
@@ -38,5 +43,6 @@ class Workspace(Dataset):
     def new_job(self, name: str) -> StreamJob:
         return StreamJob(name, new_folder(self.spark, "progress"))
 
-    def new_namespace(self, name: str | None = None) -> Namespace:
-        return Namespace(self.spark, name or f"spokeline_{uuid.uuid4().hex}", location=new_folder(self.spark, "tables"))
+    def new_namespace(self, name: str | None = None, location: str | None = None) -> Namespace:
+        location = location or new_folder(self.spark, "tables")
+        return Namespace(self.spark, name or f"spokeline_{uuid.uuid4().hex}", location=location)

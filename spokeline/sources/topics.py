@@ -1,13 +1,15 @@
 """Message topics in Kafka, in a shared folder or in a stored log, behind one interface.
 
 Messages are rows of `topic`, `key` and `value`, all text, and optionally the `file_name` that they
-came from. Reading adds their position: `partition_no`, `log_offset` and `appended_at`.
+came from. Where their order matters, they also have a `sequence_no` that is unique within a topic
+and a write. Reading adds their position: `partition_no`, `log_offset` and `appended_at`.
 """
 
 import re
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import datetime, timezone
 from functools import reduce
 from typing import Protocol
 
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from spokeline.session import use_utc
-from spokeline.sources.folders import Folder
+from spokeline.sources.folders import Folder, file_stream
 
 # Default names of the two topics that receive every trip event.
 INPUT_TOPIC = "Topic1"
@@ -50,10 +52,14 @@ class Broker(TopicSource, Protocol):
 
 @dataclass(frozen=True)
 class StoredLog:
-    """A Parquet table of messages with their positions, such as a dump of Kafka topics."""
+    """A Parquet table of messages with their positions, such as a dump of Kafka topics.
+
+    With `batch_bytes`, a stream takes about that much of its files per micro-batch instead of all.
+    """
 
     spark: SparkSession
     path: str
+    batch_bytes: int | None = None
 
     def read(self, *topics: str) -> DataFrame:
         """The stored messages of the given topics, or of all topics if none is named."""
@@ -65,7 +71,7 @@ class StoredLog:
             # A file stream takes a folder or a pattern, but not the plain name of a file.
             path = f"{path[:-1]}[{path[-1]}]"
         schema = self.spark.read.parquet(self.path).schema
-        return self._messages(self.spark.readStream.schema(schema).parquet(path), topics)
+        return self._messages(file_stream(self.spark, self.batch_bytes).schema(schema).parquet(path), topics)
 
     def _messages(self, log: DataFrame, topics: tuple[str, ...]) -> DataFrame:
         use_utc(self.spark)
@@ -79,19 +85,30 @@ class FolderBroker:
 
     A batch is written aside and then renamed into each topic. Readers see all of it or nothing, and
     publishing the same `batch` again adds nothing. This relies on an atomic rename of folders.
+
+    A write in sequence is a partition of its own, stamped with the time of the write and with the
+    sequence numbers as offsets, so arrival order is send order however many files it takes.
+
+    With `batch_bytes`, a stream takes about that much per micro-batch instead of its whole backlog. The
+    files of one write then come in any order, so a windowed job needs a grace that covers a write.
     """
 
     spark: SparkSession
     root: str
+    batch_bytes: int | None = None
 
     def read(self, *topics: str) -> DataFrame:
         return reduce(DataFrame.unionByName, [self._open(self.spark.read, topic) for topic in topics])
 
     def stream(self, *topics: str) -> DataFrame:
-        return reduce(DataFrame.unionByName, [self._open(self.spark.readStream, topic) for topic in topics])
+        streams = [self._open(file_stream(self.spark, self.batch_bytes), topic) for topic in topics]
+        return reduce(DataFrame.unionByName, streams)
 
     def publish(self, messages: DataFrame, batch: str | None = None) -> None:
         batch = batch or uuid.uuid4().hex
+        if "sequence_no" in messages.columns:
+            stamps = {"partition_no": F.xxhash64(F.lit(batch)), "appended_at": F.lit(datetime.now(timezone.utc))}
+            messages = messages.withColumnRenamed("sequence_no", "log_offset").withColumns(stamps)
         with Folder(self.spark, self.root).staging() as staging:
             messages.write.partitionBy("topic").parquet(staging.path)
             written = [name for name in staging.names() if name.startswith("topic=")]
@@ -121,11 +138,17 @@ class FolderBroker:
 
 @dataclass(frozen=True)
 class KafkaBroker:
-    """Topics in Kafka, through Spark's Kafka connector. Delivery is at least once."""
+    """Topics in Kafka, through Spark's Kafka connector. Delivery is at least once.
+
+    Given the topics' number of `partitions`, messages in sequence reach each of them in order. With
+    `batch_messages`, a stream takes at most that many per micro-batch instead of its whole backlog.
+    """
 
     spark: SparkSession
     bootstrap_servers: str
     options: Mapping[str, str] = field(default_factory=dict)
+    partitions: int | None = None
+    batch_messages: int | None = None
 
     def read(self, *topics: str) -> DataFrame:
         return self._open(self.spark.read, topics)
@@ -134,24 +157,37 @@ class KafkaBroker:
         return self._open(self.spark.readStream, topics)
 
     def publish(self, messages: DataFrame, batch: str | None = None) -> None:
-        options = {"kafka.bootstrap.servers": self.bootstrap_servers, "kafka.acks": "all", **self.options}
-        to_kafka_records(messages).write.format("kafka").options(**options).save()
+        to_kafka_records(messages, self.partitions).write.format("kafka").options(**self.write_options).save()
 
-    def _open(self, reader: DataFrameReader | DataStreamReader, topics: tuple[str, ...]) -> DataFrame:
-        use_utc(self.spark)
-        options = {
+    @property
+    def write_options(self) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.bootstrap_servers, "kafka.acks": "all", **self.options}
+
+    def read_options(self, *topics: str) -> dict[str, str]:
+        return {
             "kafka.bootstrap.servers": self.bootstrap_servers,
             "subscribe": ",".join(topics),
             "startingOffsets": "earliest",
             "includeHeaders": "true",
+            **({"maxOffsetsPerTrigger": str(self.batch_messages)} if self.batch_messages else {}),
             **self.options,
         }
-        return from_kafka_records(reader.format("kafka").options(**options).load())
 
+    def _open(self, reader: DataFrameReader | DataStreamReader, topics: tuple[str, ...]) -> DataFrame:
+        use_utc(self.spark)
+        return from_kafka_records(reader.format("kafka").options(**self.read_options(*topics)).load())
 
-def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """Messages in the columns of the Kafka sink. A `file_name` travels as a header."""
+
+def to_kafka_records(messages: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Messages in the columns of the Kafka sink. A `file_name` travels as a header.
+
+    With `partitions`, messages in sequence are dealt to them in turn, and one task sends each in order.
+    """
     columns = [F.col("topic"), F.col("key").cast("binary"), F.col("value").cast("binary")]
+    if partitions and "sequence_no" in messages.columns:
+        dealt = messages.withColumn("partition", F.pmod("sequence_no", partitions).cast("int"))
+        messages = dealt.repartitionById(partitions, "partition").sortWithinPartitions("sequence_no")
+        columns.append(F.col("partition"))
     if "file_name" in messages.columns:
         header = F.struct(F.lit("file_name").alias("key"), F.col("file_name").cast("binary").alias("value"))
         columns.append(F.array(header).alias("headers"))

@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokeline.analytics.events import to_events
 from spokeline.jobs.ingest import publish_events
-from spokeline.sources.csv_files import CsvFiles, number_lines, read_text
-from spokeline.sources.folders import Folder
+from spokeline.sources.csv_files import CsvFormat
+from spokeline.sources.folders import Folder, file_stream
+from spokeline.sources.text_lines import read_text
 from spokeline.sources.topics import EVENT_TOPICS, Broker
 from spokeline.streaming.runtime import Batch, StreamJob
 
@@ -22,17 +23,20 @@ def watch_folder(
     job: StreamJob,
     topics: Sequence[str] = EVENT_TOPICS,
     clock: datetime | None = None,
+    csv_format: CsvFormat = CsvFormat(),
+    batch_bytes: int | None = None,
 ) -> StreamingQuery:
     """Publish each new file's records once to every topic, numbered from 1 within the file.
 
     Messages carry their `file_name`. A file must appear whole: write it under a name that starts with
-    `.` or `_`, then rename it. Large files are read in parallel splits.
+    `.` or `_`, then rename it. Large files are read in parallel splits. With `batch_bytes`, a backlog
+    is worked off in micro-batches of about that size.
     """
     inbox = Folder(spark, folder).require()
 
     def publish(batch: Batch) -> None:
-        records = CsvFiles(number_lines(batch.rows, inbox)).numbered_records()
-        events = records.select("file_name", *to_events(F.col("record_no"), F.col("payload"), clock))
+        records = csv_format.parse(batch.rows, inbox).sequenced_records()
+        events = records.select("file_name", "sequence_no", *to_events(F.col("record_no"), F.col("payload"), clock))
         publish_events(events, broker, topics, batch.name)
 
-    return job.start(read_text(spark.readStream, inbox), publish)
+    return job.start(read_text(file_stream(spark, batch_bytes), inbox), publish)

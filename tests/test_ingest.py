@@ -6,14 +6,15 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
-from spokeline.analytics import metrics, results
+from spokeline.analytics import lateness, metrics, results
 from spokeline.analytics.events import parse_trips
 from spokeline.analytics.results import RESULT_TOPICS
 from spokeline.jobs.end_to_end import ingest_and_analyse
 from spokeline.jobs.ingest import ingest_csv, publish_archive
-from spokeline.jobs.recompute import backfill
-from spokeline.plans.ingest import ingest_csv_to_topics
-from spokeline.sources.dataset import SCHEMAS, TRIP_CELLS
+from spokeline.jobs.recompute import backfill, correct_late_days
+from spokeline.plans.ingest import ingest_csv_to_topics, ingest_send_order
+from spokeline.sources.csv_files import CsvFormat
+from spokeline.sources.dataset import SCHEMAS, TRIP_CELLS, Dataset
 from tests.helpers import GOLDEN_CSV, GOLDEN_DAYS, bag, duck, frame
 
 
@@ -83,6 +84,33 @@ def test_the_archive_is_published_with_null_cells_as_json_null(spark, broker):
     assert json.loads(broker.read("Topic1").first().value)["payload"] == cells
 
 
+def test_an_archive_sent_in_many_files_has_no_late_trip(spark, broker, awkward_dir, as_if_large):
+    sent = publish_archive(Dataset(spark, awkward_dir).table("trip_rows"), broker)
+    assert len(broker.read("Topic1").inputFiles()) > 1
+    assert lateness.drop_late(parse_trips(broker.read("Topic1"))).count() == sent
+    assert correct_late_days(broker, broker).isEmpty()
+
+
+def test_a_second_ingest_arrives_after_the_first(spark, awkward_dir, as_if_large):
+    stored = ingest_send_order(spark, awkward_dir)
+    columns, expected = duck(
+        awkward_dir,
+        """WITH cells AS ({{csv_records}}),
+           sent AS (SELECT topic, row_number() OVER (PARTITION BY topic ORDER BY run, event_id) AS arrival_no, event_id,
+                           CASE WHEN reject_reason IS NULL THEN date END AS date
+                    FROM ({{judged}}), (VALUES ('Topic1'), ('Topic2')) AS topics (topic), range(2) AS runs (run))
+           SELECT *, date < max(date) OVER (PARTITION BY topic ORDER BY arrival_no) AS late FROM sent""",
+    )
+    assert bag(stored.select(columns)) == bag(expected)
+    assert stored.select("topic", "partition_no", "log_offset").dropna().distinct().count() == len(expected)
+
+
+def test_the_whole_chain_reads_cells_with_line_breaks(spark, broker, job, tmp_path):
+    (tmp_path / "trips.csv").write_text(GOLDEN_CSV.replace("plain", '"pasted:\n2019-10-01 09:00:00,5,X,Y"'))
+    days = ingest_and_analyse(spark, str(tmp_path / "trips.csv"), broker, job, csv_format=CsvFormat(multi_line=True))
+    assert bag(days) == bag(GOLDEN_DAYS[:2])
+
+
 def test_the_stream_holds_back_the_newest_day_and_a_backfill_corrects_it(spark, broker, job, golden_file):
     assert bag(ingest_and_analyse(spark, golden_file, broker, job)) == bag(GOLDEN_DAYS[:2])
     first_day = broker.read(*RESULT_TOPICS).where("key = '2019-10-01'").collect()

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from spokeline.sources.topics import StoredLog, from_kafka_records, to_kafka_records
+from spokeline.sources.topics import FolderBroker, KafkaBroker, StoredLog, from_kafka_records, to_kafka_records
 from tests.helpers import bag, frame, send
 
 MESSAGE = "topic STRING, key STRING, value STRING"
@@ -61,3 +61,33 @@ def test_messages_survive_the_kafka_row_format(spark):
     )
     expected = [("one", 1, 5, arrival, "7", "é", "a.csv"), ("one", 1, 5, arrival, None, None, None)]
     assert bag(from_kafka_records(stored)) == bag(expected)
+
+
+def test_each_kafka_partition_is_sent_in_order_by_one_task(spark):
+    events = spark.range(40, 0, -1, 4).selectExpr("'one' AS topic", "STRING(id) AS key", "'' AS value", "id AS sequence_no")
+    records = to_kafka_records(events, partitions=2).select("partition", F.spark_partition_id(), "key").collect()
+    assert [(partition, task, int(key)) for partition, task, key in records] == [
+        (partition, partition, number) for partition in (0, 1) for number in range(2 - partition, 41, 2)
+    ]
+
+
+def test_kafka_is_read_from_the_start_and_written_with_full_acknowledgement(spark):
+    kafka = KafkaBroker(spark, "broker:9092", {"failOnDataLoss": "false"}, batch_messages=500)
+    assert kafka.write_options["kafka.acks"] == "all"
+    assert kafka.read_options("one", "two") == {
+        "kafka.bootstrap.servers": "broker:9092",
+        "subscribe": "one,two",
+        "startingOffsets": "earliest",
+        "includeHeaders": "true",
+        "maxOffsetsPerTrigger": "500",
+        "failOnDataLoss": "false",
+    }
+
+
+def test_a_backlog_can_be_worked_off_in_bounded_batches(spark, broker, job):
+    for value in "abc":
+        send(broker, value)
+    sizes = []
+    stream = FolderBroker(spark, broker.root, batch_bytes=1).stream("Topic1")
+    job.start(stream, lambda batch: sizes.append(batch.rows.count())).awaitTermination()
+    assert sizes == [1, 1, 1]
