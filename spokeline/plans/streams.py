@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from spokeline.analytics import metrics, results, stations
 from spokeline.analytics.results import RESULT_TOPICS
+from spokeline.functions.key_hash import key_partition
 from spokeline.plans.workspace import Workspace
 from spokeline.streaming import activity, daily, mirror
 from spokeline.streaming.live_tables import BikePositions, LandedTrips, StationTotals
+from spokeline.streaming.partitioned import DATE_PARTITIONS, PartitionedDailyMetrics
 from spokeline.streaming.replay import deliveries
-from spokeline.streaming.supervisor import LATE_TRIPS, LiveDailyMetrics
+from spokeline.streaming.supervisor import LiveDailyMetrics
 
 # The arrival times at which one delivery ends and the next begins.
 CUTS = (datetime(2025, 11, 11, 12, tzinfo=timezone.utc), datetime(2025, 11, 21, 12, tzinfo=timezone.utc))
@@ -38,6 +40,20 @@ def stream_daily_metrics_restart(spark: SparkSession, data_dir: str, cuts: Seque
     return results.entries(broker.read(*RESULT_TOPICS))
 
 
+def stream_daily_metrics_per_partition(
+    spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = CUTS, partitions: int = DATE_PARTITIONS
+) -> DataFrame:
+    """The daily results of a log with wrong calendars, where a far-future trip closes only its partition's days."""
+    data = Workspace(spark, data_dir)
+    broker, job = data.new_broker(), data.new_job("daily-metrics")
+    stream = PartitionedDailyMetrics(data.new_namespace(), partitions)
+    for _ in deliveries(data.clock_log, broker, cuts):
+        stream.follow(broker, broker, job).awaitTermination()
+    published = results.entries(broker.read(*RESULT_TOPICS))
+    partition = key_partition(F.col("date"), partitions).alias("date_partition")
+    return published.select("topic", "date", partition, *published.drop("topic", "date").columns)
+
+
 def stream_daily_metrics_live(spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = CUTS[1:]) -> DataFrame:
     """Run the supervised daily results while the topic grows; one row per day, with its `late_trips`.
 
@@ -51,7 +67,7 @@ def stream_daily_metrics_live(spark: SparkSession, data_dir: str, cuts: Sequence
         live.catch_up()
         for _ in growth:
             live.catch_up()
-    late = LATE_TRIPS.read(broker).groupBy("date").agg(F.sum("late_trips").alias("late_trips"))
+    late = daily.LATE_TRIPS.read(broker).groupBy("date").agg(F.sum("late_trips").alias("late_trips"))
     published = metrics.flatten(results.from_messages(broker.read(*RESULT_TOPICS)))
     return published.join(late, "date", "full").fillna({"late_trips": 0})
 

@@ -1,8 +1,8 @@
 """Streams that publish each UTC day once, when it closes.
 
 A day closes when a trip that starts `grace` or more after its end has been read. Trips of a closed
-day are dropped, and the newest day stays open. Spark publishes a day at the end of the micro-batch
-after the one that closed it, and counts its trips until then, so order within a batch never matters.
+day are dropped, and the newest day stays open. A day closes at the end of a micro-batch, so order
+within a batch never matters, and neither does the time between batches.
 """
 
 from collections.abc import Sequence
@@ -15,14 +15,15 @@ from spokeline.analytics import metrics, results
 from spokeline.analytics.events import parse_trips
 from spokeline.analytics.lateness import EVENT_IDENTITY
 from spokeline.analytics.results import RESULT_TOPICS, ResultTopics
-from spokeline.scratch import lookup
+from spokeline.scratch import cached, lookup
 from spokeline.sources.topics import EVENT_TOPICS, INPUT_TOPIC, Broker, TopicSource
-from spokeline.streaming.runtime import NO_GRACE, STATE_ON_DISK, Feed, StreamJob, dated, day_window, with_clock
+from spokeline.streaming.runtime import NO_GRACE, Batch, Feed, StreamJob, dated, day_window, with_clock
 
 _DAY_TOTALS = "date STRING, trip_count BIGINT, average_trip_duration_seconds DOUBLE"
 
 DAY_TOTALS = Feed("trip-totals-by-day", "date", _DAY_TOTALS)
 DISTINCT_DAY_TOTALS = Feed("trip-distinct-totals-by-day", "date", _DAY_TOTALS)
+LATE_TRIPS = Feed("trip-late-by-day", "date", "date STRING, batch BIGINT, late_trips BIGINT")
 SURGES = Feed("station-surges", "station", "date STRING, station STRING, trip_count BIGINT, usual_departures DOUBLE")
 
 
@@ -34,22 +35,34 @@ def daily_metrics(
     topics: ResultTopics = RESULT_TOPICS,
     grace: str = NO_GRACE,
     thousands_separator: str = "",
+    late_feed: Feed | None = None,
 ) -> StreamingQuery:
-    """Publish each closed day's four results on four topics, skipping messages without a valid trip."""
-    trips = parse_trips(source.stream(input_topic), thousands_separator=thousands_separator)
-    return publish_daily_results(trips, sink, job, topics, grace)
-
-
-def publish_daily_results(
-    trips: DataFrame, sink: Broker, job: StreamJob, topics: ResultTopics = RESULT_TOPICS, grace: str = NO_GRACE
-) -> StreamingQuery:
-    """The four results from a stream of typed trips.
+    """Publish each closed day's four results on four topics, skipping messages without a valid trip.
 
     The only state is one row per open day and station. A closing day releases all its rows in the same
     micro-batch, where the batch code ranks them.
+
+    A `late_feed` gets the exact number of trips that each batch drops, by date, in the same write as
+    the results. Spark does not show the rows that it drops, so this reads the input a second time.
     """
+    trips = parse_trips(source.stream(input_topic), thousands_separator=thousands_separator)
     closed = dated(metrics.station_totals(with_clock(trips, grace), day_window()))
-    return job.publish(closed, sink, lambda totals: results.to_messages(metrics.summarize(totals), topics))
+
+    def to_results(totals: DataFrame) -> DataFrame:
+        return results.to_messages(metrics.summarize(totals), topics)
+
+    def write_with_report(batch: Batch) -> None:
+        is_late = F.col("station").isNull() & (F.to_date("date") < job.first_open_date(batch))
+        with cached(metrics.add_up(batch.rows.where(F.col("station").isNotNull() | is_late), "date")) as totals:
+            if totals.count():
+                late = totals.where(is_late).selectExpr("date", f"{batch.number}L AS batch", "departures AS late_trips")
+                messages = to_results(totals.where("station IS NOT NULL")).union(late_feed.to_messages(late))
+                sink.publish(messages, batch.name)
+
+    if late_feed is None:
+        return job.publish(closed, sink, to_results)
+    arrivals = trips.selectExpr("date", "1L AS departures")
+    return job.start(closed.unionByName(arrivals, allowMissingColumns=True), write_with_report)
 
 
 def day_totals(
@@ -80,7 +93,7 @@ def distinct_day_totals(
     """
     trips = with_clock(parse_trips(source.stream(*input_topics)), grace)
     events = dated(trips.groupBy(day_window(), *EVENT_IDENTITY).count()).select("date", "tripduration")
-    return job.publish(events, sink, lambda closed: feed.to_messages(metrics.average_duration(closed)), STATE_ON_DISK)
+    return job.publish(events, sink, feed.to_messages, condense=metrics.average_duration)
 
 
 def station_surges(

@@ -1,22 +1,23 @@
 """Streams that keep catalog tables current. They drop no trip, however late it is.
 
-Every write can be repeated: totals are written whole rather than added, and landed messages are
-known by their position. A restart or a retried batch therefore doubles nothing.
+Every write can be repeated: totals are stored under the name of their batch, and landed messages are
+known by their position. A restart or a retried batch therefore doubles nothing. The streams keep no
+state besides their tables, and a batch's work follows its own size.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spokeline.analytics import metrics
 from spokeline.analytics.events import judge_messages, parse_trips
-from spokeline.analytics.trips import TRIP_COLUMNS, TRIP_COLUMNS_DDL
+from spokeline.analytics.trips import TRIP_COLUMNS, TRIP_COLUMNS_DDL, trip_ends
 from spokeline.functions.cells import is_filled
 from spokeline.jobs.recompute import message_quarantine
 from spokeline.scratch import cached
 from spokeline.sources.tables import Namespace, Table
 from spokeline.sources.topics import INPUT_TOPIC, POSITION, TopicSource
-from spokeline.streaming.runtime import STATE_ON_DISK, Batch, StreamJob
+from spokeline.streaming.increments import IncrementTable
+from spokeline.streaming.runtime import Batch, StreamJob
 
 
 class LandedTrips:
@@ -47,50 +48,45 @@ class LandedTrips:
 
 
 class StationTotals:
-    """Each station's departures and visits per date. A batch rewrites only the dates that it changes."""
+    """Each station's departures and visits per date."""
 
-    def __init__(self, namespace: Namespace, name: str = "station_totals"):
-        columns = "station STRING, departures BIGINT, visits BIGINT, date STRING"
-        self.table = Table(namespace, name, columns, partition_by="date")
+    def __init__(self, namespace: Namespace, name: str = "station_totals", fan_in: int = 16):
+        columns = "date STRING, station STRING, departures BIGINT, visits BIGINT"
+        self.increments = IncrementTable(namespace, name, columns, self._add_up, fan_in)
 
     def follow(self, source: TopicSource, job: StreamJob, input_topic: str = INPUT_TOPIC) -> StreamingQuery:
-        totals = metrics.station_totals(parse_trips(source.stream(input_topic)), "date").drop("seconds")
-        return _keep_current(self.table, totals, ["date", "station"], job)
+        self.increments.table.create()
+        ends = trip_ends(parse_trips(source.stream(input_topic)))
+        counts = ends.selectExpr("date", "station", "BIGINT(departs) AS departures", "1L AS visits")
+        return job.start(counts, self.increments.add)
 
     def scan(self) -> DataFrame:
-        return self.table.scan().select("date", "station", "departures", "visits")
+        return self.increments.scan()
 
+    @staticmethod
+    def _add_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("date", "station").agg(*[F.sum(name).alias(name) for name in ("departures", "visits")])
 
-class BikePositions:
-    """Where each bike's latest trip left it. An older trip that arrives later only raises its count.
 
-    Bikes are spread over `buckets` table partitions, a number that is fixed for the table's life.
-    """
+class BikePositions:
+    """Where each bike's latest trip left it. An older trip that arrives later only raises its count."""
 
-    def __init__(self, namespace: Namespace, name: str = "bike_positions", buckets: int = 16):
-        columns = "bikeid STRING, last_start TIMESTAMP, station STRING, trip_count BIGINT, bucket INT"
-        self.table = Table(namespace, name, columns, partition_by="bucket")
-        self._buckets = buckets
+    def __init__(self, namespace: Namespace, name: str = "bike_positions", fan_in: int = 16):
+        latest_trip = "last_start TIMESTAMP, partition_no BIGINT, log_offset BIGINT, station STRING"
+        columns = f"bikeid STRING, {latest_trip}, trip_count BIGINT"
+        self.increments = IncrementTable(namespace, name, columns, self._latest, fan_in)
 
     def follow(self, source: TopicSource, job: StreamJob, input_topic: str = INPUT_TOPIC) -> StreamingQuery:
-        latest = F.max(F.struct("event_time", *POSITION, "to_station_name"))
-        positions = (
-            parse_trips(source.stream(input_topic), extra_cells=["bikeid"])
-            .where(is_filled(F.col("bikeid")))
-            .groupBy("bikeid")
-            .agg(
-                latest["event_time"].alias("last_start"),
-                latest["to_station_name"].alias("station"),
-                F.count("*").alias("trip_count"),
-            )
-            .withColumn("bucket", F.pmod(F.hash("bikeid"), self._buckets))
-        )
-        return _keep_current(self.table, positions, ["bucket", "bikeid"], job)
+        self.increments.table.create()
+        rides = parse_trips(source.stream(input_topic), extra_cells=["bikeid"]).where(is_filled(F.col("bikeid")))
+        trip = "event_time AS last_start", *POSITION, "to_station_name AS station"
+        return job.start(rides.selectExpr("bikeid", *trip, "1L AS trip_count"), self.increments.add)
 
     def scan(self) -> DataFrame:
-        return self.table.scan().drop("bucket")
-
+        return self.increments.scan().drop(*POSITION)
 
-def _keep_current(table: Table, aggregate: DataFrame, key: list[str], job: StreamJob) -> StreamingQuery:
-    table.create()
-    return job.start(aggregate, lambda batch: table.upsert(batch.rows, key), "update", STATE_ON_DISK)
+    @staticmethod
+    def _latest(rides: DataFrame) -> DataFrame:
+        latest = F.max(F.struct("last_start", *POSITION, "station")).alias("latest")
+        bikes = rides.groupBy("bikeid").agg(latest, F.sum("trip_count").alias("trip_count"))
+        return bikes.select("bikeid", "latest.*", "trip_count")

@@ -1,27 +1,22 @@
-"""Alert on messages whose copy does not reach the mirror topic in time.
-
-A stream-to-stream join would compare every repeat of a message with every repeat of its copy. This
-job instead reduces the copies to the time spans that they cover, and carries the undecided messages
-from batch to batch in a table beside its checkpoint.
-"""
+"""Alert on messages whose copy does not reach the mirror topic in time."""
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spokeline.analytics.audits import fingerprint
-from spokeline.scratch import checkpoint, lookup
-from spokeline.sources.folders import Folder
 from spokeline.sources.topics import INPUT_TOPIC, MIRROR_TOPIC, POSITION, Broker, TopicSource
-from spokeline.streaming.runtime import Batch, Feed, StreamJob
+from spokeline.streaming.runtime import Feed, StreamJob
 
 MIRROR_ALERTS = Feed(
     "trip-mirror-alerts", "key", "partition_no BIGINT, log_offset BIGINT, key STRING, appended_at TIMESTAMP"
 )
 
-_LONG_AGO = -(2**62)
+# A join drops rows that lie exactly on its watermark, and arrival times have ties. So the watermarked
+# clock takes two ticks per millisecond, and the watermark rests on the tick between two of them.
+_TICKS_PER_MILLISECOND = 2
 
 
 def mirror_check(
@@ -32,96 +27,57 @@ def mirror_check(
     input_topic: str = INPUT_TOPIC,
     mirror_topic: str = MIRROR_TOPIC,
     feed: Feed = MIRROR_ALERTS,
+    disorder: timedelta = timedelta(0),
 ) -> StreamingQuery:
     """Publish one alert per input message without an equal mirror message within `tolerance` of it.
 
-    A message is decided once both topics have moved more than `tolerance` past it, and then forgotten.
-    One that only turns up after that point is skipped, as are those with a null key or value.
+    The two streams meet in an outer join. A message is decided, and forgotten, once both topics have
+    moved more than `tolerance` plus `disorder` past it, to the millisecond. `disorder` is how far a
+    topic's partitions may lag behind each other; Spark counts a message that lags more among the
+    rows dropped by the watermark. Messages with a null key or value are ignored.
+
+    Copies of the same instant are merged first, and a slot of time is part of the join key, so the
+    repeats of a message meet only the copies around them and spread over many tasks.
     """
     if tolerance <= timedelta(0):
         raise ValueError("The tolerance must be positive")
-    messages = (
-        source.stream(input_topic, mirror_topic)
-        .dropna(subset=["key", "value"])
+    reach = tolerance // timedelta(microseconds=1)
+    originals = _clocked(source.stream(input_topic), disorder).withColumn("slot", F.expr(f"at DIV {2 * reach}"))
+    copies = (
+        _clocked(source.stream(mirror_topic), disorder)
+        .select("key", "fingerprint", "at", "clock")
+        .distinct()
+        .withColumn("slot", F.expr(f"explode(sequence((at - {reach}) DIV {2 * reach}, (at + {reach}) DIV {2 * reach}))"))
+    )
+    ticks = f"INTERVAL {_ticks(tolerance)} MILLISECONDS"
+    conditions = [
+        *(f"copy.{name} = original.{name}" for name in ("key", "fingerprint", "slot")),
+        f"copy.clock >= original.clock - {ticks}",
+        f"copy.clock <= original.clock + {ticks}",
+        f"abs(copy.at - original.at) <= {reach}",
+    ]
+    alerts = (
+        originals.alias("original")
+        .join(copies.alias("copy"), F.expr(" AND ".join(conditions)), "left")
+        .where("copy.at IS NULL")
+        .selectExpr(*POSITION, "original.key", "timestamp_micros(original.at) AS appended_at")
+    )
+    return job.publish(alerts, sink, feed.to_messages)
+
+
+def _clocked(messages: DataFrame, disorder: timedelta) -> DataFrame:
+    return (
+        messages.dropna(subset=["key", "value"])
         .select(
-            (F.col("topic") == mirror_topic).alias("is_copy"),
             *POSITION,
             "key",
             fingerprint(F.col("value")).alias("fingerprint"),
             F.unix_micros("appended_at").alias("at"),
+            F.timestamp_millis(F.unix_millis("appended_at") * _TICKS_PER_MILLISECOND).alias("clock"),
         )
+        .withWatermark("clock", f"{_ticks(disorder) + 1} milliseconds")
     )
-    folder = Folder(messages.sparkSession, job.folder(messages.sparkSession)) / "undecided"
-    return job.start(messages, _Checker(folder, sink, feed, tolerance // timedelta(microseconds=1)).check)
-
-
-def unmirrored(messages: DataFrame, reach: int) -> DataFrame:
-    """The originals that have no copy of equal `key` and `fingerprint` with an `at` within `reach`.
-
-    Time is cut into slots of one reach. A copy covers its own slot, the end of the slot before and the
-    start of the slot after, so two numbers per slot stand for any number of copies.
-    """
-    at, is_copy, slot, own_slot = F.col("at"), F.col("is_copy"), F.col("slot"), F.col("own_slot")
-    identity = ["key", "fingerprint", "slot"]
-    messages = messages.withColumn("own_slot", at - F.pmod(at, reach))
-    reached = F.when(is_copy, F.array(own_slot - reach, own_slot, own_slot + reach)).otherwise(F.array(own_slot))
-    uncovered = (
-        messages.withColumn("slot", F.explode(reached))
-        .groupBy(*identity)
-        .agg(
-            F.min(F.when(~is_copy, at)).alias("first"),
-            F.max(F.when(~is_copy, at)).alias("last"),
-            F.max(F.when(is_copy & (own_slot <= slot), at + reach + 1)).alias("free_from"),
-            F.min(F.when(is_copy & (own_slot > slot), at - reach - 1)).alias("free_until"),
-        )
-        .where(F.col("first").isNotNull())
-        .select(*identity, F.greatest("first", "free_from").alias("first"), F.least("last", "free_until").alias("last"))
-        .where("first <= last")
-    )
-    originals = messages.where(~is_copy).withColumnRenamed("own_slot", "slot")
-    return originals.join(lookup(uncovered), identity).where(at.between(F.col("first"), F.col("last")))
-
-
-class _Checker:
-    """Decides one micro-batch after the other. Batch n leaves its undecided messages in `folder/n`."""
-
-    def __init__(self, folder: Folder, sink: Broker, feed: Feed, reach: int):
-        self._folder, self._sink, self._feed, self._reach = folder, sink, feed, reach
-        self._written: list[Folder] = []
-
-    def check(self, batch: Batch) -> None:
-        at, is_copy = F.col("at"), F.col("is_copy")
-        decided = Observation()
-        limits = self._decided_until(~F.col("is_new")).alias("before"), self._decided_until(F.lit(True)).alias("now")
-        arrived = batch.rows.withColumn("is_new", F.lit(True))
-        carried = self._carried_into(batch).withColumn("is_new", F.lit(False))
-        pending = checkpoint(arrived.unionByName(carried).observe(decided, *limits)).drop("is_new")
-        before, now = decided.get["before"], decided.get["now"]
-
-        missed = unmirrored(pending.where(is_copy | ((at >= before) & (at < now))), self._reach)
-        alerts = missed.select(*POSITION, "key", F.timestamp_micros(at).alias("appended_at"))
-        self._sink.publish(self._feed.to_messages(alerts), batch.name)
-        # The newest message of each topic always stays, so the next batch finds the same limit again.
-        self._carry(pending.where(at >= F.when(is_copy, now - self._reach).otherwise(now)), batch)
-
-    def _decided_until(self, among: Column) -> Column:
-        """One reach before the newest message of the slower topic."""
-        original, copy = (F.max(F.when(among & (F.col("is_copy") == flag), F.col("at"))) for flag in (False, True))
-        return F.when(original.isNull() | copy.isNull(), _LONG_AGO).otherwise(F.least(original, copy) - self._reach)
 
-    def _carried_into(self, batch: Batch) -> DataFrame:
-        if batch.number == 0:
-            return batch.rows.limit(0)
-        return batch.rows.sparkSession.read.schema(batch.rows.schema).parquet(f"{self._folder.path}/{batch.number - 1}")
 
-    def _carry(self, undecided: DataFrame, batch: Batch) -> None:
-        target = self._folder / str(batch.number)
-        if target.exists():
-            return
-        with self._folder.staging() as staging:
-            undecided.write.parquet(staging.path)
-            staging.move_unless_taken(target)
-        self._written.append(target)
-        # A retry of this batch needs the one before it, but nothing older.
-        while len(self._written) > 2:
-            self._written.pop(0).remove()
+def _ticks(span: timedelta) -> int:
+    return -(-span // timedelta(milliseconds=1)) * _TICKS_PER_MILLISECOND

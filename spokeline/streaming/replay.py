@@ -4,6 +4,7 @@ from collections.abc import Iterator, Sequence
 from datetime import datetime
 from itertools import pairwise
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.sources.topics import INPUT_TOPIC, Broker, TopicSource
@@ -17,8 +18,14 @@ def deliveries(
     The ascending `cuts` separate the spans. Running a job after each step shows what it would have
     published, and dropped as late, had it run at those times.
     """
-    messages, arrival = log.read(*topics), F.col("appended_at")
-    for number, (start, end) in enumerate(pairwise([None, *cuts, None])):
-        span = messages if start is None else messages.where(arrival >= start)
-        broker.publish(span if end is None else span.where(arrival < end), f"delivery-{number}")
+    for number, span in enumerate(arrival_spans(log.read(*topics), cuts)):
+        broker.publish(span, f"delivery-{number}")
         yield number
+
+
+def arrival_spans(messages: DataFrame, cuts: Sequence[datetime]) -> Iterator[DataFrame]:
+    """The messages that arrived before the first of the ascending `cuts`, between each two, and from the last on."""
+    arrival = F.col("appended_at")
+    for start, end in pairwise([None, *cuts, None]):
+        span = messages if start is None else messages.where(arrival >= start)
+        yield span if end is None else span.where(arrival < end)

@@ -1,5 +1,6 @@
 """What all streaming jobs share: an identity, saved progress, event time and result topics."""
 
+import json
 from collections.abc import Callable, Mapping
 from concurrent.futures import Future
 from dataclasses import dataclass
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spokeline.functions.periods import MILLIS_PER_DAY, date_of
-from spokeline.scratch import cached, shared_folder
+from spokeline.scratch import SHARED_FOLDER_SETTING, cached, passing_checkpoints
 from spokeline.session import is_local, settings, unless_set
 from spokeline.sources.folders import Folder
 from spokeline.sources.topics import Broker
@@ -19,15 +20,17 @@ NO_GRACE = "0 seconds"
 
 # Spark's watermark starts at 1970 and would drop older trips as late. The watermarked clock
 # therefore runs exactly 2,000 years ahead: progress reports show 4025 for 2025.
-CLOCK_LEAD_YEARS = 2000
 _CLOCK_LEAD_MILLIS = 730_485 * MILLIS_PER_DAY
 
-# For jobs whose state grows with the data and so must not live on the heap.
-STATE_ON_DISK = {
+_EVERY_STREAM = {
+    # State grows with the stations, and over a backlog with the days, so it must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Otherwise rows are judged by the watermark of the batch before, and a busy stream counts late
+    # trips that an idle one drops.
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
 }
 # On a mounted disk, the default checkpoint writer starts several shell commands for every rename.
 _ON_MOUNTED_DISK = {
@@ -44,13 +47,21 @@ class Batch(NamedTuple):
     number: int
     name: str
 
+    def number_of(self, name: str) -> int:
+        """The number in the name of another batch of this job."""
+        job, _, number = name.rpartition("-")
+        if job != self.name.rpartition("-")[0]:
+            raise ValueError(f"Batch {name} is from a job with other saved progress; use that job or a new table")
+        return int(number)
+
 
 @dataclass(frozen=True)
 class StreamJob:
     """The identity of a streaming job. Starting it again resumes from its saved progress.
 
-    Progress is kept under `progress_root`, by default in the session's shared folder. With `every`,
-    such as "3 seconds", the job keeps running; without, it works off what has arrived and stops.
+    Progress is kept under `progress_root`, by default in the folder that `spark.checkpoint.dir` names.
+    With neither, the job refuses to start, because its next run would publish everything again. With
+    `every`, such as "3 seconds", the job keeps running; without, it works off what has arrived and stops.
     """
 
     name: str
@@ -58,13 +69,22 @@ class StreamJob:
     every: str | None = None
 
     def folder(self, spark: SparkSession) -> str:
-        return f"{self.progress_root or shared_folder(spark) + '/streams'}/{self.name}"
+        if self.progress_root:
+            return f"{self.progress_root}/{self.name}"
+        if shared := spark.conf.get(SHARED_FOLDER_SETTING, None):
+            return f"{shared.rstrip('/')}/streams/{self.name}"
+        raise ValueError(f"Give the stream {self.name} a folder for its progress, or set {SHARED_FOLDER_SETTING}")
+
+    def first_open_date(self, batch: Batch) -> Column:
+        """The date before which a batch's trips are late, by the watermark that Spark has logged for the batch."""
+        spark = batch.rows.sparkSession
+        _, metadata, *_ = Folder(spark, f"{self.folder(spark)}/checkpoint/offsets/{batch.number}").read_bytes().split(b"\n")
+        return F.to_date(F.timestamp_millis(F.lit(json.loads(metadata)["batchWatermarkMs"] - _CLOCK_LEAD_MILLIS)))
 
     def start(
         self,
         stream: DataFrame,
         write: Callable[[Batch], object],
-        output_mode: str = "append",
         defaults: Mapping[str, str] | None = None,
     ) -> StreamingQuery:
         """Run `write` on each micro-batch. `defaults` are settings for this stream, unless the session has its own."""
@@ -74,13 +94,13 @@ class StreamJob:
 
         def on_batch(rows: DataFrame, number: int) -> None:
             # Spark turns adaptive execution off for a stateful stream, but `write` runs plain batch plans.
-            with settings(rows.sparkSession, adaptive):
+            with settings(rows.sparkSession, adaptive), passing_checkpoints(spark):
                 write(Batch(rows, number, f"{query_id.result()}-{number:010d}"))
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(on_batch)
+        writer = stream.writeStream.trigger(**trigger).foreachBatch(on_batch)
         location = Folder(spark, self.folder(spark)) / "checkpoint"
-        preferred = {"spark.sql.shuffle.partitions": str(_state_partitions(spark)), **(defaults or {})}
+        preferred = {"spark.sql.shuffle.partitions": str(_state_partitions(spark)), **_EVERY_STREAM, **(defaults or {})}
         if location.is_mounted():
             preferred |= _ON_MOUNTED_DISK
         with settings(spark, unless_set(spark, preferred)):
@@ -94,16 +114,20 @@ class StreamJob:
         sink: Broker,
         to_messages: Callable[[DataFrame], DataFrame],
         defaults: Mapping[str, str] | None = None,
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> StreamingQuery:
-        """Publish the messages made of each micro-batch, under the batch's name."""
+        """Publish the messages made of each micro-batch, under the batch's name.
+
+        A batch is kept on the executors meanwhile, so `condense` should first aggregate a large one.
+        """
 
         def write(batch: Batch) -> None:
             # Most batches close no window. Counting reads all of a batch, as Spark needs to save its state.
-            with cached(batch.rows) as rows:
+            with cached(condense(batch.rows)) as rows:
                 if rows.count():
                     sink.publish(to_messages(rows), batch.name)
 
-        return self.start(stream, write, defaults=defaults)
+        return self.start(stream, write, defaults)
 
 
 @dataclass(frozen=True)

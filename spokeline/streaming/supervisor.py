@@ -1,30 +1,24 @@
 """Run the daily results continuously: restart after failures and report the trips dropped as late."""
 
-import json
 import logging
 import time
 from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from spokeline.analytics.events import parse_trips
 from spokeline.analytics.results import RESULT_TOPICS, ResultTopics
 from spokeline.sources.topics import INPUT_TOPIC, Broker, TopicSource
-from spokeline.streaming.daily import publish_daily_results
-from spokeline.streaming.runtime import CLOCK_LEAD_YEARS, NO_GRACE, Feed, StreamJob
+from spokeline.streaming.daily import LATE_TRIPS, daily_metrics
+from spokeline.streaming.runtime import NO_GRACE, Feed, StreamJob
 
 log = logging.getLogger(__name__)
 
 SAVE_INTERVAL = "3 seconds"
-LATE_TRIPS = Feed("trip-late-by-day", "date", "date STRING, batch BIGINT, late_trips BIGINT")
 
-# Late trips are counted exactly as long as one micro-batch holds no more dates than this.
-_DATES_PER_BATCH = 10_000
 _POLL_SECONDS = 0.2
 
 
@@ -33,8 +27,8 @@ class LiveDailyMetrics:
 
     A failed query is started again from its saved progress, after a pause that doubles each time.
     More than `max_restarts` failures without a finished batch in between raise the last error. Each
-    batch that drops trips is reported, by date, on the `late_feed`. That report is for monitoring: it
-    never stops the stream and can miss a batch. `jobs.recompute.correct_late_days` gives the full account.
+    batch that drops trips is reported, by date, on the `late_feed`, before its progress is saved.
+    `jobs.recompute.correct_late_days` republishes those days.
     """
 
     def __init__(
@@ -46,20 +40,16 @@ class LiveDailyMetrics:
         topics: ResultTopics = RESULT_TOPICS,
         grace: str = NO_GRACE,
         thousands_separator: str = "",
-        late_feed: Feed = LATE_TRIPS,
+        late_feed: Feed | None = LATE_TRIPS,
         max_restarts: int = 5,
         pause_seconds: float = 1.0,
     ):
-        trips = parse_trips(source.stream(input_topic), thousands_separator=thousands_separator)
-        # Spark's own count of dropped rows is taken after pre-aggregation, so it does not count trips.
-        per_date = F.expr(f"approx_top_k(date, {_DATES_PER_BATCH}, {_DATES_PER_BATCH})")
-        observed = trips.observe("trips", per_date.alias("per_date"))
         job = replace(job, every=job.every or SAVE_INTERVAL)
-        self._start = lambda: publish_daily_results(observed, sink, job, topics, grace)
-        self._spark, self._sink, self._late_feed = trips.sparkSession, sink, late_feed
+        self._start = partial(
+            daily_metrics, source, sink, job, input_topic, topics, grace, thousands_separator, late_feed
+        )
         self._max_restarts, self._pause_seconds = max_restarts, pause_seconds
         self._query: StreamingQuery | None = None
-        self._last_batch: StreamingQueryProgress | None = None
         self._failures_in_a_row = 0
         self.restarts = 0
 
@@ -78,8 +68,6 @@ class LiveDailyMetrics:
                     break
             except StreamingQueryException as failure:
                 self._recover(failure)
-            self._report_new_batches()
-        self._report_new_batches()
 
     def catch_up(self) -> None:
         """Supervise until all messages published so far are processed and their closed days are out."""
@@ -92,7 +80,8 @@ class LiveDailyMetrics:
         self.run(until=found_nothing_new)
 
     def _recover(self, failure: StreamingQueryException) -> None:
-        self._report_new_batches()
+        if any("addBatch" in progress.durationMs for progress in self._query.recentProgress):
+            self._failures_in_a_row = 0
         if self._failures_in_a_row >= self._max_restarts:
             raise failure
         pause = self._pause_seconds * 2**self._failures_in_a_row
@@ -101,37 +90,3 @@ class LiveDailyMetrics:
         self._failures_in_a_row += 1
         self.restarts += 1
         self._query = self._start()
-
-    def _report_new_batches(self) -> None:
-        newest = self._query.lastProgress
-        if newest is None or not self._is_new(newest):
-            return
-        for progress in self._query.recentProgress:
-            if self._is_new(progress) and "addBatch" in progress.durationMs:
-                try:
-                    self._report(progress)
-                except Exception:
-                    log.exception("The late trips of batch %d could not be reported", progress.batchId)
-                self._last_batch, self._failures_in_a_row = progress, 0
-
-    def _is_new(self, progress: StreamingQueryProgress) -> bool:
-        return self._last_batch is None or progress.batchId > self._last_batch.batchId
-
-    def _report(self, progress: StreamingQueryProgress) -> None:
-        if not any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
-            return
-        # A batch drops the days that the batch before it has closed.
-        first_open = _first_open_date(self._last_batch or progress)
-        late = [entry for entry in progress.observedMetrics["trips"]["per_date"] if entry["item"] < first_open]
-        log.warning("Batch %d dropped %d late trips", progress.batchId, sum(entry["count"] for entry in late))
-        rows = self._spark.sql(
-            "SELECT item AS date, :batch AS batch, count AS late_trips "
-            "FROM inline(from_json(:late, 'ARRAY<STRUCT<item: STRING, count: BIGINT>>'))",
-            {"batch": progress.batchId, "late": json.dumps(late)},
-        )
-        self._sink.publish(self._late_feed.to_messages(rows), f"{progress.id}-{progress.batchId:010d}")
-
-
-def _first_open_date(progress: StreamingQueryProgress) -> str:
-    year, month, day = progress.eventTime["watermark"].partition("T")[0].split("-")
-    return f"{int(year) - CLOCK_LEAD_YEARS:04d}-{month}-{day}"

@@ -4,23 +4,29 @@ from collections import Counter
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from spokeline.analytics import lateness, results
-from spokeline.analytics.events import open_events
+from spokeline.analytics.events import open_events, parse_trips
 from spokeline.analytics.results import RESULT_TOPICS
-from spokeline.plans import sql
+from spokeline.functions.key_hash import key_partition
+from spokeline.plans import sql, streams
+from spokeline.sources.csv_files import CsvFormat
 from spokeline.sources.dataset import Dataset
 from spokeline.sources.topics import FolderBroker
 from spokeline.streaming import activity, daily, mirror
 from spokeline.streaming.csv_ingest import watch_folder
+from spokeline.streaming.daily import LATE_TRIPS
 from spokeline.streaming.live_tables import BikePositions, LandedTrips, StationTotals
+from spokeline.streaming.partitioned import PartitionedDailyMetrics
 from spokeline.streaming.replay import deliveries
 from spokeline.streaming.runtime import StreamJob
-from spokeline.streaming.supervisor import LATE_TRIPS, LiveDailyMetrics
-from tests.helpers import bag, duck, event, frame, send
+from spokeline.streaming.supervisor import LiveDailyMetrics
+from tests.helpers import bag, duck, event, frame, send, write_files
 
 
 @dataclass
@@ -67,6 +73,99 @@ def test_open_days_survive_restarts_and_late_trips_are_dropped(broker, job):
     assert run() == bag(both_days)
 
 
+def test_a_busy_stream_drops_the_same_trips_as_an_idle_one(spark, broker, job):
+    send(broker, event("2019-10-01 10:00"), event("2019-10-02 10:00"))
+    send(broker, *[event("2019-10-01 11:00")] * 3)
+    back_to_back = FolderBroker(spark, broker.root, batch_bytes=1)
+    query = daily.daily_metrics(back_to_back, broker, job, late_feed=LATE_TRIPS)
+    query.awaitTermination()
+    assert [progress.numInputRows > 0 for progress in query.recentProgress[:2]] == [True, True]
+    assert published(broker, RESULT_TOPICS.trip_count, "trip_count") == bag([("2019-10-01", 1)])
+    assert bag(LATE_TRIPS.read(broker)) == bag([("2019-10-01", 1, 3)])
+    assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
+
+
+def test_the_late_report_is_exact_for_many_dates_and_survives_a_failed_write(spark, broker, job):
+    send(broker, event("2019-10-02 10:00"))
+    daily.daily_metrics(broker, broker, job, late_feed=LATE_TRIPS).awaitTermination()
+    dates = [f"{datetime(1950, 1, 1) + timedelta(days=day):%Y-%m-%d}" for day in range(20_000)]
+    send(broker, *[event(f"{date} 08:00") for date in [*dates, dates[0]]])
+    unreachable = MagicMock(**{"publish.side_effect": OSError("made-up failure")})
+    with pytest.raises(StreamingQueryException, match="made-up failure"):
+        daily.daily_metrics(broker, unreachable, job, late_feed=LATE_TRIPS).awaitTermination()
+    daily.daily_metrics(broker, broker, job, late_feed=LATE_TRIPS).awaitTermination()
+    assert dict(LATE_TRIPS.read(broker).drop("batch").collect()) == dict.fromkeys(dates, 1) | {dates[0]: 2}
+
+
+def test_keys_get_the_partitions_that_kafka_gives_them(spark):
+    dates = frame(spark, [(f"2025-11-0{day}",) for day in range(1, 7)], "key STRING")
+    assert [row[0] for row in dates.select(key_partition(F.col("key"), 2)).collect()] == [1, 0, 0, 1, 1, 0]
+    hashes = {"21": -973932308, "foobar": -790332482, "a-little-bit-long-string": -985981536, "abc": 479470107}
+    keys = frame(spark, [(key,) for key in hashes], "key STRING")
+    found = keys.select("key", key_partition(F.col("key"), 2**31)).collect()
+    assert dict(found) == {key: number & 0x7FFFFFFF for key, number in hashes.items()}
+
+
+def test_a_far_future_trip_closes_only_the_days_of_its_own_partition(spark, broker, job, namespace):
+    stream = PartitionedDailyMetrics(namespace)
+
+    def run(*days):
+        rows = [("Topic1", "1", event(f"2025-11-{day:02d} 08:00"), number) for number, day in enumerate(days)]
+        broker.publish(frame(spark, rows, "topic STRING, key STRING, value STRING, sequence_no BIGINT"))
+        stream.follow(broker, broker, job).awaitTermination()
+        return published(broker, RESULT_TOPICS.trip_count, "trip_count")
+
+    # Days 1, 4 and 5 share one partition, and days 2, 3 and 6 the other.
+    assert run(1, 2, 6, 3, 1) == bag([("2025-11-02", 1)])
+    expected = bag([("2025-11-02", 1), ("2025-11-01", 3), ("2025-11-04", 1)])
+    assert run(1, 2, 4, 1, 5) == expected
+    forget_last_commit(spark, job)
+    assert run() == expected
+
+
+def test_partitioned_days_follow_the_running_maximum_of_the_sample_log(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    trips = parse_trips(Dataset(spark, data_dir).clock_log.read("Topic1")).orderBy(*lateness.ARRIVAL)
+    newest, kept = {}, Counter()
+    for date, partition in trips.select("date", key_partition(F.col("date"), 2)).collect():
+        newest[partition] = max(date, newest.get(partition, date))
+        kept[date, partition] += date == newest[partition]
+    expected = [(*day, trips) for day, trips in kept.items() if trips and day[0] not in newest.values()]
+    counts = streams.stream_daily_metrics_per_partition(spark, data_dir).where(f"topic = '{RESULT_TOPICS.trip_count}'")
+    assert expected and bag(counts.select("date", "date_partition", "trip_count")) == bag(expected)
+
+
+def test_sliding_leaders_are_published_once_across_a_restart(broker, job):
+    for events in ([("08:00", "A", "A"), ("08:59:59.999", "C", "B")], [("09:00", "B", "B"), ("10:00", "D", "D")]):
+        send(broker, *[event(f"2019-10-01 {time}", *route) for time, *route in events])
+        activity.sliding_top_stations(broker, broker, job).awaitTermination()
+    leaders = activity.SLIDING_LEADERS.read(broker).withColumn("window_start", F.hour("window_start"))
+    assert bag(leaders) == bag(
+        [(6, 1, "A", 2), (6, 2, "B", 1), (6, 3, "C", 1), (7, 1, "B", 3), (7, 2, "A", 2), (7, 3, "C", 1)]
+    )
+
+
+def test_a_surge_builds_up_across_a_restart_and_counts_from_exactly_twice(spark, broker, job):
+    usual = frame(spark, [("A", 1.5), ("B", 1.01)], "station STRING, usual_departures DOUBLE")
+    for day, origins in (("01", "AABN"), ("01", "ABNN"), ("02", "AAAA")):
+        send(broker, *[event(f"2019-10-{day} 08:00", origin) for origin in origins])
+        daily.station_surges(broker, broker, job, usual).awaitTermination()
+    assert bag(daily.SURGES.read(broker)) == bag([("2019-10-01", "A", 3, 1.5)])
+
+
+def test_a_batch_of_bikes_adds_to_the_table_and_is_merged_later(spark, broker, job, namespace, tmp_path):
+    positions = BikePositions(namespace, fan_in=3)
+    table, files = positions.increments.table, []
+    for hour in range(4):
+        send(broker, *[event(f"2019-10-01 0{hour}:00", "A", f"S{hour}", bikeid=str(bike)) for bike in range(100)])
+        positions.follow(broker, job).awaitTermination()
+        files.append(set(table.scan().inputFiles()))
+    assert files[0] < files[1] and files[1].isdisjoint(files[2]) and len(table.partitions()) == 2
+    assert bag(positions.scan().select("station", "trip_count")) == {("S3", 4): 100}
+    with pytest.raises(StreamingQueryException, match="other saved progress"):
+        positions.follow(broker, StreamJob("other", str(tmp_path))).awaitTermination()
+
+
 def test_two_jobs_of_one_name_do_not_hide_each_others_batches(broker, tmp_path):
     send(broker, event("2019-10-01 10:00"), event("2019-10-02 10:00"))
     for progress in ("first", "second"):
@@ -83,7 +182,7 @@ def test_the_supervisor_recovers_and_counts_late_trips(broker, tmp_path):
         late = [event("2019-10-01 11:00")] * 3 + [event("1969-12-31 11:00")]
         send(broker, *late, event("2019-10-02 09:00"), event("2019-10-03 00:00"))
         live.catch_up()
-    assert live.restarts == 2
+    assert live.restarts == 4, "twice for the report of late trips, and twice for the day that closes"
     assert published(broker, RESULT_TOPICS.trip_count, "trip_count") == bag([("2019-10-01", 1), ("2019-10-02", 2)])
     assert bag(LATE_TRIPS.read(broker).drop("batch")) == bag([("2019-10-01", 3), ("1969-12-31", 1)])
 
@@ -141,7 +240,7 @@ def test_a_retried_batch_doubles_nothing_in_a_live_table(spark, broker, job, nam
     forget_last_commit(spark, job)
     retry = table.follow(broker, job)
     retry.awaitTermination()
-    assert retry.recentProgress[0].numInputRows == 2
+    assert retry.recentProgress[0].batchId == 1 and "addBatch" in retry.recentProgress[0].durationMs
     assert bag(table.scan().select(columns)) == bag(expected)
 
 
@@ -150,9 +249,36 @@ def test_mirror_alerts_do_not_depend_on_where_the_log_is_cut(spark, awkward_dir,
     for _ in deliveries(Dataset(spark, awkward_dir).log, broker, cuts, ["Topic1", "Topic2"]):
         mirror.mirror_check(broker, broker, job).awaitTermination()
     forget_last_commit(spark, job)
-    mirror.mirror_check(broker, broker, job).awaitTermination()
+    query = mirror.mirror_check(broker, broker, job)
+    query.awaitTermination()
     assert bag(mirror.MIRROR_ALERTS.read(broker)) == bag(duck(awkward_dir, sql.statement("stream_mirror_check"))[1])
-    assert spark.read.parquet(f"{job.folder(spark)}/undecided/{len(cuts)}").count() < 20
+    assert query.lastProgress.stateOperators[0].numRowsTotal < 20
+
+
+def test_a_message_is_decided_just_after_its_minute_and_ties_are_not_late(spark, broker, job):
+    def alerts_after(*messages):
+        rows = [(topic, key, "v", datetime(2025, 1, 1) + timedelta(seconds=at)) for topic, key, at in messages]
+        broker.publish(frame(spark, rows, "topic STRING, key STRING, value STRING, appended_at TIMESTAMP"))
+        mirror.mirror_check(broker, broker, job).awaitTermination()
+        return sorted(row.key for row in mirror.MIRROR_ALERTS.read(broker).collect())
+
+    on_the_boundary = [("Topic1", "lost", 0), ("Topic1", "slow", 0), ("Topic1", "x", 60), ("Topic2", "x", 60)]
+    assert alerts_after(*on_the_boundary) == []
+    assert alerts_after(("Topic2", "slow", 60), ("Topic1", "x", 60.001), ("Topic2", "x", 60.001)) == ["lost"]
+
+
+def test_a_message_that_is_a_third_of_the_log_leaves_little_state(spark, broker, job):
+    log = spark.range(6000).selectExpr(
+        "explode(array('Topic1', 'Topic2')) AS topic",
+        "IF(id % 3 = 0, 'hot', STRING(id)) AS key",
+        "'v' AS value",
+        "timestamp_seconds(1700000000 + id) AS appended_at",
+    )
+    broker.publish(log)
+    query = mirror.mirror_check(broker, broker, job)
+    query.awaitTermination()
+    assert mirror.MIRROR_ALERTS.read(broker).isEmpty()
+    assert query.lastProgress.stateOperators[0].numRowsTotal < 200
 
 
 def test_nothing_is_decided_while_the_mirror_topic_is_empty(spark, awkward_dir, broker, job):
@@ -174,6 +300,13 @@ def test_each_arriving_file_is_published_once(spark, broker, job, tmp_path):
         assert bag(events) == bag([("b.csv", "1", "x"), ("b.csv", "2", "y"), ("a.csv", "1", "z")])
 
 
+def test_watched_files_in_subfolders_have_their_own_headers_and_may_span_lines(spark, broker, job, tmp_path):
+    inbox = write_files(tmp_path / "inbox", {"10/a.csv": 'note,other\n"x\ny",1', "10/b.csv": "other,note\n2,z"})
+    watch_folder(spark, inbox, broker, job, csv_format=CsvFormat(multi_line=True)).awaitTermination()
+    events = open_events(broker.read("Topic1"), ["note"]).select("file_name", "key", "log_offset", "note")
+    assert bag(events) == bag([("10/a.csv", "1", 1, "x\ny"), ("10/b.csv", "1", 2, "z")])
+
+
 def test_the_exact_late_rule_can_judge_each_partition_alone(spark):
     arrivals = [(0, "2019-10-01"), (0, "2019-10-02"), (1, "2019-10-01"), (0, "2019-10-01")]
     rows = [(datetime(2019, 10, 2, hour), partition, hour, date) for hour, (partition, date) in enumerate(arrivals)]
