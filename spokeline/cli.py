@@ -4,6 +4,7 @@ import argparse
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,22 +16,29 @@ from spokeline.jobs.customers import Customers
 from spokeline.jobs.daily_table import DailyResultsTable
 from spokeline.jobs.end_to_end import ingest_and_analyse
 from spokeline.jobs.ingest import ingest_csv
-from spokeline.jobs.trip_tables import CurrentTrips, LoadedTrips
+from spokeline.jobs.trip_tables import TABLE_INPUT, CurrentTrips, LoadedTrips
 from spokeline.plans import named_queries
 from spokeline.session import build_session
-from spokeline.sources.csv_files import read_lines
+from spokeline.sources.csv_files import CsvFormat
 from spokeline.sources.folders import Folder
 from spokeline.sources.tables import Namespace
+from spokeline.sources.text_lines import name_of_pieces, relative_name
 from spokeline.sources.topics import EVENT_TOPICS, INPUT_TOPIC, MIRROR_TOPIC, Broker, FolderBroker, KafkaBroker
 from spokeline.streaming import activity, daily, mirror
 from spokeline.streaming.csv_ingest import watch_folder
 from spokeline.streaming.live_tables import BikePositions, LandedTrips, StationTotals
+from spokeline.streaming.partitioned import DATE_PARTITIONS, PartitionedDailyMetrics
 from spokeline.streaming.runtime import NO_GRACE, StreamJob
 from spokeline.streaming.supervisor import SAVE_INTERVAL, LiveDailyMetrics
 
 Arguments = argparse.Namespace
 
 _LIVE_TABLES = {"trips": LandedTrips, "station-totals": StationTotals, "bike-positions": BikePositions}
+_TRIP_TABLES = {
+    "landed": lambda namespace: LandedTrips(namespace).trips,
+    "loaded": lambda namespace: LoadedTrips(namespace).trips,
+    "merged": lambda namespace: CurrentTrips(namespace).table,
+}
 _FEEDS = ("day-totals", "distinct-day-totals", "sliding-top-stations", "busy-spells", "surges", "mirror-check")
 
 
@@ -49,13 +57,14 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _ingest(args: Arguments) -> None:
     """Publish the records of CSV files as numbered JSON events."""
-    sent = ingest_csv(_spark(), args.input, _broker(args), args.topics, args.max_records, multi_line=args.multi_line)
+    sent = ingest_csv(_spark(), args.input, _broker(args), args.topics, args.max_records, csv_format=_format(args))
     print(f"Events sent: {sent}")
 
 
 def _watch(args: Arguments) -> None:
     """Publish CSV files as they arrive in a folder, each exactly once."""
-    watch_folder(_spark(), args.input, _broker(args), _job(args), args.topics).awaitTermination()
+    reading = {"csv_format": _format(args), "batch_bytes": args.batch_bytes}
+    watch_folder(_spark(), args.input, _broker(args), _job(args), args.topics, **reading).awaitTermination()
 
 
 def _daily_metrics(args: Arguments) -> None:
@@ -69,10 +78,18 @@ def _daily_metrics(args: Arguments) -> None:
         daily.daily_metrics(*options).awaitTermination()
 
 
+def _partitioned_metrics(args: Arguments) -> None:
+    """Stream the daily results with days that close separately in each partition of the date key."""
+    broker, stream = _broker(args), PartitionedDailyMetrics(_namespace(args), args.date_partitions)
+    options = _job(args), args.input_topic, _result_topics(args), args.thousands_separator
+    stream.follow(broker, broker, *options).awaitTermination()
+
+
 def _end_to_end(args: Arguments) -> None:
     """Ingest CSV files, stream them into the daily results, and show those."""
     broker, job = _broker(args), StreamJob(args.job or "daily-metrics", args.progress_dir)
-    _show(ingest_and_analyse(_spark(), args.input, broker, job, args.topics, _result_topics(args), args.max_records))
+    options = args.topics, _result_topics(args), args.max_records, _format(args)
+    _show(ingest_and_analyse(_spark(), args.input, broker, job, *options))
 
 
 def _backfill(args: Arguments) -> None:
@@ -114,25 +131,30 @@ def _live_table(args: Arguments) -> None:
 
 def _trip_table(args: Arguments) -> None:
     """Load CSV files into the trips table, merge them by trip id, or refresh the daily results table."""
-    lines, namespace = read_lines(_spark(), args.input, args.multi_line), _namespace(args)
+    files, namespace = replace(TABLE_INPUT, multi_line=args.multi_line).read(_spark(), args.input), _namespace(args)
     match args.action:
         case "load":
             table = LoadedTrips(namespace)
-            table.load(lines)
+            table.load(files)
         case "merge":
             table = CurrentTrips(namespace)
             # Merged into a table that is in use, the archive would undo later corrections.
             if args.archive and table.table.create().scan().isEmpty():
                 table.merge(_parquet(args.archive), source="archive")
-            table.merge_csv(lines)
+            table.merge_csv(files)
         case _:
             table = DailyResultsTable(namespace)
             if args.archive:
                 table.load_archive(_parquet(args.archive))
-            table.refresh(lines)
+            table.refresh(files)
     _show(table.scan())
 
 
+def _compact(args: Arguments) -> None:
+    """Merge the small files that repeated writes leave in each day of a trips table."""
+    _TRIP_TABLES[args.kind](_namespace(args)).compact(args.max_rows_per_file)
+
+
 def _customers(args: Arguments) -> None:
     """Rebuild the customers table, append to it or merge updates into it, and show it."""
     customers = Customers(_namespace(args), args.table)
@@ -172,12 +194,16 @@ def _parser() -> argparse.ArgumentParser:
             add_options(sub)
         return sub
 
-    command("ingest", _ingest, _broker_options, _event_options, _cap_option, _multi_line_option)
+    command("ingest", _ingest, _broker_options, _event_options, _cap_option)
     command("watch", _watch, _broker_options, _event_options, _job_options, _follow_option)
     command("end-to-end", _end_to_end, _broker_options, _event_options, _cap_option, _job_options, _result_options)
     streaming = _broker_options, _job_options, _follow_option, _input_topic_option
     command("daily-metrics", _daily_metrics, *streaming, _grace_option, _result_options, _separator_option)
 
+    results = _result_options, _separator_option
+    sub = command("partitioned-metrics", _partitioned_metrics, *streaming, *results, _namespace_options)
+    sub.add_argument("--date-partitions", type=int, default=DATE_PARTITIONS)
+
     sub = command("backfill", _backfill, _broker_options, _input_topic_option, _result_options, _separator_option)
     sub.add_argument("--late-days-only", action="store_true", help="publish only the days that had late trips")
 
@@ -192,6 +218,10 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("action", choices=("load", "merge", "refresh-daily"))
     sub.add_argument("input", help="a CSV file, a folder of CSV files, or a .parquet table of lines")
 
+    sub = command("compact", _compact, _namespace_options)
+    sub.add_argument("kind", choices=_TRIP_TABLES, help="the table of `live-table trips`, or of `trip-table`")
+    sub.add_argument("--max-rows-per-file", type=int, default=1_000_000)
+
     sub = command("customers", _customers, _namespace_options)
     sub.add_argument("action", choices=("rebuild", "append", "merge"))
     sub.add_argument("input", help="customer rows as Parquet")
@@ -213,11 +243,15 @@ def _broker_options(sub: argparse.ArgumentParser) -> None:
     place = sub.add_mutually_exclusive_group(required=True)
     place.add_argument("--topics-dir", help="a shared folder that holds the topics")
     place.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
+    sub.add_argument("--kafka-partitions", type=int, help="the topics' partitions, to send events to each in order")
+    sub.set_defaults(batch_bytes=None, batch_messages=None)
 
 
 def _event_options(sub: argparse.ArgumentParser) -> None:
     sub.add_argument("input", help="the CSV input")
     sub.add_argument("--topics", nargs="+", default=EVENT_TOPICS, help="the topics that receive every event")
+    sub.add_argument("--pieces", action="store_true", help="each subfolder is one file in pieces, with one header")
+    _multi_line_option(sub)
 
 
 def _job_options(sub: argparse.ArgumentParser) -> None:
@@ -238,6 +272,8 @@ def _namespace_options(sub: argparse.ArgumentParser) -> None:
 
 def _follow_option(sub: argparse.ArgumentParser) -> None:
     sub.add_argument("--follow", action="store_true", help=f"keep running, with a batch every {SAVE_INTERVAL}")
+    sub.add_argument("--batch-bytes", type=int, help="work off a backlog of files in batches of about this size")
+    sub.add_argument("--batch-messages", type=int, help="work off a backlog in Kafka in batches of this size")
 
 
 def _cap_option(sub: argparse.ArgumentParser) -> None:
@@ -273,7 +309,13 @@ def _spark() -> SparkSession:
 
 
 def _broker(args: Arguments) -> Broker:
-    return KafkaBroker(_spark(), args.kafka) if args.kafka else FolderBroker(_spark(), args.topics_dir)
+    if args.kafka:
+        return KafkaBroker(_spark(), args.kafka, partitions=args.kafka_partitions, batch_messages=args.batch_messages)
+    return FolderBroker(_spark(), args.topics_dir, args.batch_bytes)
+
+
+def _format(args: Arguments) -> CsvFormat:
+    return CsvFormat(args.multi_line, name_of_pieces if args.pieces else relative_name)
 
 
 def _job(args: Arguments, default_name: str | None = None) -> StreamJob:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spokeline.analytics import metrics
 from spokeline.analytics.trips import CORE_CELLS, valid_trips
+from spokeline.jobs.file_ledger import FileLedger
 from spokeline.scratch import checkpoint
 from spokeline.sources.csv_files import CsvFiles
 from spokeline.sources.tables import Namespace, Table
@@ -22,26 +23,28 @@ class DailyResultsTable:
 
     Winners and averages cannot be added up, but station totals can. A refresh stores the totals of
     the files that it has not seen and recomputes only their dates. Both steps can be repeated, so a
-    failed refresh is simply run again. A file is known by its name and is taken not to change.
+    failed refresh is simply run again. A file is known by its name, and one that has changed is refused.
     """
 
     def __init__(self, namespace: Namespace, name: str = "daily_metrics"):
         self.results = Table(namespace, name, _RESULTS_DDL, partition_by="date")
         self.totals = Table(namespace, f"{name}_station_totals", _TOTALS_DDL, partition_by="date")
+        self.ledgers = {source: FileLedger(namespace, f"{name}_{source}_files") for source in ("archive", "new")}
 
     def load_archive(self, rows: DataFrame) -> None:
         """Store the results of the archive's raw trip records."""
         self._apply(rows, "archive")
 
-    def refresh(self, lines: DataFrame) -> None:
-        """Add the trips of CSV lines, marking the dates that they touch as `refreshed`."""
-        self._apply(CsvFiles(lines).records(CORE_CELLS), "new")
+    def refresh(self, files: CsvFiles) -> None:
+        """Add the files' trips, marking the dates that they touch as `refreshed`."""
+        self._apply(files.records(CORE_CELLS), "new")
 
     def scan(self) -> DataFrame:
         stored = self.results.scan()
         return stored.select("date", *stored.drop("date").columns)
 
     def _apply(self, rows: DataFrame, source: str) -> None:
+        self.ledgers[source].admit(rows.select("file_name", "line_no", *CORE_CELLS))
         contributed = checkpoint(
             metrics.station_totals(valid_trips(rows), "file_name", "date").withColumn("source", F.lit(source))
         )

@@ -5,12 +5,16 @@ from pyspark.sql import functions as F
 
 from spokeline.analytics.trips import CORE_CELLS, TRIP_COLUMNS, TRIP_COLUMNS_DDL, judged_trips, valid_trips
 from spokeline.functions.cells import is_filled
+from spokeline.jobs.file_ledger import FileLedger
 from spokeline.operators.ranking import latest_per_key
 from spokeline.scratch import checkpoint
-from spokeline.sources.csv_files import CsvFiles
+from spokeline.sources.csv_files import CsvFiles, CsvFormat
 from spokeline.sources.tables import Namespace, Table
+from spokeline.sources.text_lines import absolute_name
 
 ORIGIN = ("file_name", "line_no")
+# A table outlives any one input folder, so it knows a file on disk by its whole path.
+TABLE_INPUT = CsvFormat(naming=absolute_name)
 
 _ORIGIN_DDL = "file_name STRING, line_no BIGINT"
 
@@ -21,15 +25,20 @@ class LoadedTrips:
     def __init__(self, namespace: Namespace, name: str = "trips", quarantine_name: str = "rejected_records"):
         self.trips = Table(namespace, name, f"{_ORIGIN_DDL}, {TRIP_COLUMNS_DDL}", partition_by="date")
         self.quarantine = Table(namespace, quarantine_name, f"{_ORIGIN_DDL}, line STRING, reject_reason STRING")
+        self.ledger = FileLedger(namespace, f"{name}_files")
 
-    def load(self, lines: DataFrame) -> None:
-        """Store the records of CSV lines. Loading a file again, also after a failed load, doubles nothing."""
+    def load(self, files: CsvFiles) -> None:
+        """Store the files' records. Loading a file again, also after a failed load, doubles nothing.
+
+        A file is known by its name, so read files on disk as `TABLE_INPUT`. One that has changed is refused.
+        """
         rejected = F.col("reject_reason").isNotNull()
         judged = checkpoint(
-            judged_trips(CsvFiles(lines).records(CORE_CELLS)).select(
+            judged_trips(files.records(CORE_CELLS)).select(
                 *ORIGIN, *TRIP_COLUMNS, "reject_reason", F.when(rejected, F.col("line")).alias("line")
             )
         )
+        self.ledger.admit(judged)
         self.trips.create().insert_missing(judged.where(~rejected), ORIGIN)
         self.quarantine.create().insert_missing(judged.where(rejected), ORIGIN)
 
@@ -52,9 +61,9 @@ class CurrentTrips:
         winners = latest_per_key(trips, ["trip_id"], ORIGIN).withColumn("source", F.lit(source))
         self.table.create().upsert(winners, ["trip_id"])
 
-    def merge_csv(self, lines: DataFrame, source: str = "new") -> None:
-        """Merge the records of CSV lines."""
-        self.merge(CsvFiles(lines).records(["trip_id", *CORE_CELLS]), source)
+    def merge_csv(self, files: CsvFiles, source: str = "new") -> None:
+        """Merge the files' records."""
+        self.merge(files.records(["trip_id", *CORE_CELLS]), source)
 
     def scan(self) -> DataFrame:
         return self.table.scan().select("trip_id", "source", *ORIGIN, *TRIP_COLUMNS)

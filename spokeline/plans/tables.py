@@ -1,11 +1,20 @@
 """Queries that build catalog tables and return what was stored."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
+from spokeline.analytics.events import parse_trips
+from spokeline.analytics.trips import TRIP_COLUMNS
 from spokeline.jobs.customers import Customers
 from spokeline.jobs.daily_table import DailyResultsTable
 from spokeline.jobs.trip_tables import CurrentTrips, LoadedTrips
+from spokeline.plans.streams import CUTS
 from spokeline.plans.workspace import Workspace
+from spokeline.scratch import new_folder, stored
+from spokeline.sources.topics import INPUT_TOPIC, POSITION
+from spokeline.streaming.live_tables import LandedTrips
+from spokeline.streaming.replay import arrival_spans
 
 
 def customers_table_rebuild(
@@ -37,12 +46,33 @@ def customers_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.scan()
 
 
+def customers_table_reopen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild, append, merge and rebuild one stored table, and show its rows after each `run_no`.
+
+    Every run and every reader gets a namespace that the catalog has never seen, over the same folder.
+    Like a new process, it must find the table from what is stored there.
+    """
+    data, folder = Workspace(spark, data_dir), new_folder(spark, "tables")
+    runs = [
+        (Customers.rebuild, "customer_rows"),
+        (Customers.append, "customer_updates"),
+        (Customers.merge, "customer_updates"),
+        (Customers.rebuild, "customer_rows"),
+    ]
+    scans = []
+    for number, (action, source) in enumerate(runs, start=1):
+        action(Customers(data.new_namespace(location=folder)), data.table(source))
+        rows = Customers(data.new_namespace(location=folder)).scan()
+        scans.append(stored(rows.selectExpr(f"{number}L AS run_no", "*"), "customers"))
+    return reduce(DataFrame.union, scans)
+
+
 def trips_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV files into a trips table and a quarantine twice; the second load adds nothing."""
     data = Workspace(spark, data_dir)
     trips = LoadedTrips(data.new_namespace())
     for _ in range(2):
-        trips.load(data.table("trip_csv_lines"))
+        trips.load(data.csv_files)
     return trips.scan()
 
 
@@ -51,14 +81,24 @@ def trips_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Workspace(spark, data_dir)
     trips = CurrentTrips(data.new_namespace())
     trips.merge(data.table("trip_rows"), source="archive")
-    trips.merge_csv(data.table("trip_csv_lines"))
+    trips.merge_csv(data.csv_files)
     return trips.scan()
 
 
+def trips_table_compact(spark: SparkSession, data_dir: str, max_rows_per_file: int = 1_000_000) -> DataFrame:
+    """Append the logged trips in three writes, merge each day's small files, and show each trip's `data_file`."""
+    data = Workspace(spark, data_dir)
+    table = LandedTrips(data.new_namespace()).trips.create()
+    for span in arrival_spans(data.log.read(INPUT_TOPIC), CUTS):
+        table.append(parse_trips(span))
+    table.compact(max_rows_per_file)
+    return table.scan().selectExpr(*POSITION, "event_id", *TRIP_COLUMNS, "_metadata.file_path AS data_file")
+
+
 def daily_metrics_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archive's daily results, then refresh the days that the CSV files touch."""
     data = Workspace(spark, data_dir)
     table = DailyResultsTable(data.new_namespace())
     table.load_archive(data.table("trip_rows"))
-    table.refresh(data.table("trip_csv_lines"))
+    table.refresh(data.csv_files)
     return table.scan()

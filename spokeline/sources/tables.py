@@ -1,15 +1,18 @@
-"""Typed catalog tables with appends, idempotent inserts and upserts."""
+"""Typed catalog tables with appends, idempotent inserts, upserts and compaction."""
 
-import uuid
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokeline.functions.sql_text import literal, quoted
 from spokeline.scratch import checkpoint, measured
 from spokeline.session import settings
+from spokeline.sources.folders import Folder
 
 # Table formats that commit a write atomically and can be overwritten while they are being read.
 SNAPSHOT_FORMATS = ("iceberg", "delta")
@@ -17,6 +20,9 @@ SNAPSHOT_FORMATS = ("iceberg", "delta")
 # Each table partition goes to one writer unless it is large enough to be split. Merging small
 # shuffle partitions would save no files and only queue them behind one task.
 _SPREAD_WRITERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+# Marks the folder of a replacement table as completely written.
+_COMPLETE = "_COMPLETE"
 
 
 @dataclass(frozen=True)
@@ -37,12 +43,20 @@ class Namespace:
         location = f"LOCATION {literal(self.location)}" if self.location else ""
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.identifier} {location}")
 
+    @cached_property
+    def folder(self) -> Folder:
+        """Where the catalog keeps the namespace's tables."""
+        self.create()
+        return Folder(self.spark, self.spark.catalog.getDatabase(self.identifier).locationUri)
+
 
 @dataclass(frozen=True)
 class Table:
     """A managed table. `columns` is DDL text; `partition_by` names a never-null column of few values.
 
-    A table takes one writer at a time.
+    A table takes one writer at a time. Spark's default catalog forgets its tables when the process ends,
+    so the definition of a table of plain files is also stored beside its folder, and a later process
+    registers it again from there. A folder without such a definition is never taken for a table.
     """
 
     namespace: Namespace
@@ -59,38 +73,36 @@ class Table:
         return f"{self.namespace.identifier}.{quoted(self.name)}"
 
     def exists(self) -> bool:
-        return self.spark.catalog.tableExists(self.identifier)
+        """Whether the catalog has the table, after registering it again if an earlier process stored it."""
+        return self.spark.catalog.tableExists(self.identifier) or self._reopen()
 
     def create(self) -> "Table":
         """Create the namespace and the table where they are missing."""
         self.namespace.create()
-        self._finish_swap()
+        self._finish_replacement()
         if not self.exists():
-            definition = f"({self.columns}) USING {quoted(self.namespace.table_format)}"
-            if self.partition_by:
-                definition += " OPTIONS (partitionOverwriteMode 'dynamic')"
-                definition += f" PARTITIONED BY ({quoted(self.partition_by)})"
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.identifier} {definition}")
+            self._register()
         elif self.partition_by and not self._has_snapshots:
             # An interrupted write may have stored a new partition without telling the catalog.
-            with settings(self.spark, {"spark.sql.hive.gatherFastStats": "false"}):
-                self.spark.catalog.recoverPartitions(self.identifier)
+            self._recover_partitions()
         return self
 
     def drop(self) -> None:
-        """Drop the table if it exists."""
-        self._finish_swap()
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier}")
+        """Drop the table with its rows, if it exists."""
+        self._finish_replacement()
+        self._drop()
 
     def scan(self, spark: SparkSession | None = None) -> DataFrame:
-        """All stored rows, including those that another session has written."""
+        """All stored rows, including those that another session or an earlier process has written."""
+        if not self.exists():
+            raise FileNotFoundError(f"Table not found: {self.identifier}")
         spark = spark or self.spark
         spark.catalog.refreshTable(self.identifier)
         return spark.table(self.identifier)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching columns by name. Columns that the table lacks are left out."""
-        self._write(rows, overwrite=False)
+        self._write(self._spread(rows), overwrite=False)
 
     def insert_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key is not stored yet, so that repeating a write adds nothing.
@@ -119,7 +131,7 @@ class Table:
             self.append(changes)
             return
         if list(key) == [self.partition_by]:
-            self._write(changes, overwrite=True)
+            self.replace_partitions(changes)
             return
         saved = measured(changes)
         if not saved.row_count:
@@ -137,9 +149,50 @@ class Table:
             losing = self.partitions_of(current.join(keys, list(key), "left_semi")) - gaining
         partition = F.col(self.partition_by)
         emptied = losing - self.partitions_of(merged.where(partition.isin(losing))) if losing else set()
-        self._write(merged.where(partition.isin(gaining | losing)), overwrite=True)
+        self.replace_partitions(merged.where(partition.isin(gaining | losing)))
         for value in emptied:
-            self._drop_partition(value)
+            self.drop_partition(value)
+
+    def compact(self, max_rows_per_file: int = 1_000_000) -> None:
+        """Rewrite the partitions that have more files than they need, or a larger one, and leave the others alone.
+
+        A row's new file follows from its place in its old one, so a large partition is written by many tasks.
+        """
+        if not self.partition_by or self._has_snapshots:
+            raise ValueError("Only partitioned tables of plain files are compacted here")
+        rows = self.scan().selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _row")
+        partition = Window.partitionBy(self.partition_by)
+        files_needed = F.ceil(F.sum("count").over(partition) / max_rows_per_file)
+        is_loose = (F.count("*").over(partition) > files_needed) | (F.max("count").over(partition) > max_rows_per_file)
+        rows_before = F.sum("count").over(partition.orderBy("_file")) - F.col("count")
+        files = rows.groupBy(self.partition_by, "_file").count()
+        loose = measured(files.select("_file", rows_before.alias("_before"), is_loose.alias("_loose")).where("_loose"))
+        if not loose.row_count:
+            return
+        new_file = F.expr(f"(_before + _row) DIV {max_rows_per_file}")
+        with settings(self.spark, {"spark.sql.files.maxRecordsPerFile": str(max_rows_per_file)}):
+            self._write(rows.join(loose.hinted(), "_file").repartition(self.partition_by, new_file), overwrite=True)
+
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Make `rows` the whole content of the partitions in which they belong."""
+        self._write(self._spread(rows), overwrite=True)
+
+    def drop_partition(self, value: object) -> None:
+        condition = f"{quoted(self.partition_by)} = {literal(str(value))}"
+        if self._has_snapshots:
+            self.spark.sql(f"DELETE FROM {self.identifier} WHERE {condition}")
+            return
+        if not self._is_managed:
+            # The files of a table that was registered again would stay, and bring the partition back.
+            self._empty(condition)
+        self.spark.sql(f"ALTER TABLE {self.identifier} DROP IF EXISTS PARTITION ({condition})")
+
+    def partitions(self) -> set[str]:
+        """The stored partitions, as text."""
+        if self._has_snapshots:
+            return set(map(str, self.partitions_of(self.scan())))
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.identifier}").collect()
+        return {unquote(row.partition.partition("=")[2]) for row in listed}
 
     def partitions_of(self, rows: DataFrame) -> set:
         """The partitions in which `rows` belong."""
@@ -149,44 +202,99 @@ class Table:
     def _has_snapshots(self) -> bool:
         return self.namespace.table_format.lower() in SNAPSHOT_FORMATS
 
+    @property
+    def _is_managed(self) -> bool:
+        return self.spark.catalog.getTable(self.identifier).tableType == "MANAGED"
+
+    @cached_property
+    def _folder(self) -> Folder:
+        return self.namespace.folder / self.name.lower()
+
+    @cached_property
+    def _definition(self) -> Folder:
+        """The file with the table's format, columns and partitioning. It holds null once the table is dropped."""
+        return self.namespace.folder / f"_{self.name.lower()}.json"
+
+    @property
+    def _has_own_folder(self) -> bool:
+        return not self._has_snapshots and self._folder.exists() and self._definition.exists()
+
+    @cached_property
+    def _replacement(self) -> "Table":
+        return replace(self, name=f"{self.name}__replacement")
+
+    def _reopen(self) -> bool:
+        stored = json.loads(self._definition.read_bytes()) if self._has_own_folder else None
+        if stored:
+            self._declare(**stored)
+        return bool(stored)
+
+    def _register(self) -> None:
+        definition = {"using": self.namespace.table_format, "columns": self.columns, "partition_by": self.partition_by}
+        self._declare(**definition)
+        if not self._has_snapshots:
+            self._definition.write_bytes(json.dumps(definition).encode())
+
+    def _declare(self, using: str, columns: str, partition_by: str | None) -> None:
+        clauses = [f"CREATE TABLE IF NOT EXISTS {self.identifier} ({columns}) USING {quoted(using)}"]
+        if partition_by:
+            clauses.append(f"PARTITIONED BY ({quoted(partition_by)})")
+        if is_stored := self._has_own_folder:
+            clauses.append(f"LOCATION {literal(self._folder.path)}")
+        self.spark.sql(" ".join(clauses))
+        if is_stored and partition_by:
+            self._recover_partitions()
+
+    def _recover_partitions(self) -> None:
+        with settings(self.spark, {"spark.sql.hive.gatherFastStats": "false"}):
+            self.spark.catalog.recoverPartitions(self.identifier)
+
+    def _drop(self) -> None:
+        if self._has_own_folder and self.exists() and not self._is_managed:
+            # Dropping a table that was registered again would leave its rows behind.
+            self._empty()
+            self._definition.write_bytes(b"null")
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier}{' PURGE' if self._has_snapshots else ''}")
+
+    def _empty(self, partition: str = "") -> None:
+        """Overwrite the table, or the partition with the given condition, with no rows."""
+        nulls = ", ".join(["NULL"] * (len(self.spark.table(self.identifier).columns) - bool(partition)))
+        target = f"{self.identifier} PARTITION ({partition})" if partition else self.identifier
+        with settings(self.spark, {_OVERWRITE_MODE: "static"}):
+            self.spark.sql(f"INSERT OVERWRITE {target} SELECT {nulls} LIMIT 0")
+
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+
     def _write(self, rows: DataFrame, overwrite: bool) -> None:
         ordered = rows.select(*self.spark.table(self.identifier).columns)
-        options = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
-        if self.partition_by:
-            ordered = ordered.hint("rebalance", self.partition_by)
-            options |= _SPREAD_WRITERS
-        with settings(rows.sparkSession, options):
+        with settings(rows.sparkSession, {_OVERWRITE_MODE: "dynamic", **_SPREAD_WRITERS} if self.partition_by else {}):
             ordered.write.insertInto(self.identifier, overwrite=overwrite)
 
-    def _drop_partition(self, value: object) -> None:
-        condition = f"{quoted(self.partition_by)} = {literal(str(value))}"
-        if self._has_snapshots:
-            self.spark.sql(f"DELETE FROM {self.identifier} WHERE {condition}")
-        else:
-            self.spark.sql(f"ALTER TABLE {self.identifier} DROP IF EXISTS PARTITION ({condition})")
-
     def _replace_all(self, rows: DataFrame) -> None:
-        """Managed files are replaced by way of a second table, so that a failed write loses nothing."""
-        if self._has_snapshots or self.spark.catalog.getTable(self.identifier).tableType != "MANAGED":
+        """Plain files are replaced by way of a second table, so that a failed write loses nothing."""
+        if self._has_snapshots:
             self._write(checkpoint(rows), overwrite=True)
             return
-        draft = self._sibling(f"draft_{uuid.uuid4().hex[:8]}").create()
+        self._finish_replacement()
+        self._replacement._register()
         try:
-            draft.append(rows)
-            draft._rename(self._sibling("ready"))
+            self._replacement.append(rows)
+            (self._replacement._folder / _COMPLETE).write_bytes(b"")
         finally:
-            draft.drop()
-        self._finish_swap()
+            self._finish_replacement()
 
-    def _finish_swap(self) -> None:
+    def _finish_replacement(self) -> None:
         """Put a completely written replacement in place, also one that an interrupted run has left."""
-        ready = self._sibling("ready")
-        if ready.exists():
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier}")
-            ready._rename(self)
-
-    def _sibling(self, role: str) -> "Table":
-        return replace(self, name=f"{self.name}__{role}")
-
-    def _rename(self, target: "Table") -> None:
-        self.spark.sql(f"ALTER TABLE {self.identifier} RENAME TO {target.identifier}")
+        replacement = self._replacement
+        if self._has_snapshots or not replacement.exists():
+            return
+        if (replacement._folder / _COMPLETE).exists():
+            if not self.exists():
+                self._register()
+            if self._is_managed and replacement._is_managed:
+                self._drop()
+                self.spark.sql(f"ALTER TABLE {replacement.identifier} RENAME TO {self.identifier}")
+                return
+            self._write(replacement.scan(), overwrite=True)
+        replacement._drop()

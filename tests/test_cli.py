@@ -33,6 +33,9 @@ def test_watched_files_reach_a_feed_and_a_live_table(run, namespace):
     run(f"feed distinct-day-totals {stream}")
     assert '"trip_count":6' in run("topic trip-distinct-totals-by-day --topics-dir HERE/t")
     assert "blank_field" in run(f"live-table trips {stream} --namespace {namespace.name}")
+    run(f"compact landed --namespace {namespace.name}")
+    run(f"partitioned-metrics {stream} --namespace {namespace.name} --date-partitions 1")
+    assert '{"date":"2019-10-02","trip_count":2}' in run("topic trip-count-by-day --topics-dir HERE/t")
 
 
 def test_table_commands(run, namespace, awkward_dir):

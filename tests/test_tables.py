@@ -1,18 +1,28 @@
 """Catalog tables and the jobs that maintain them. The customers are made up."""
 
+import os
+import subprocess
+import sys
+import uuid
 from dataclasses import replace
+from pathlib import Path
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+import spokeline
 from spokeline.jobs.customers import Customers
 from spokeline.jobs.daily_table import DailyResultsTable
-from spokeline.jobs.trip_tables import CurrentTrips, LoadedTrips
-from spokeline.sources.csv_files import LINE_COLUMNS
+from spokeline.jobs.trip_tables import TABLE_INPUT, CurrentTrips, LoadedTrips
+from spokeline.plans.sql import statement
+from spokeline.plans.tables import trips_table_compact
+from spokeline.sources.csv_files import CsvFiles
 from spokeline.sources.dataset import CUSTOMER_COLUMNS
-from spokeline.sources.tables import Table
-from tests.helpers import bag, frame
+from spokeline.sources.tables import Namespace, Table
+from spokeline.sources.text_lines import LINE_COLUMNS
+from tests.helpers import bag, duck, frame, write_files
 
 PEOPLE = [(1, "Ana", "Silva", "ana@example.com"), (2, "Sam", "O'Neil", ""), (None, "Zoë", None, None)]
 COLUMNS = "id BIGINT, text STRING, date STRING"
@@ -20,7 +30,13 @@ HEADER = "trip_id,start_time,tripduration,from_station_name,to_station_name"
 
 
 def csv_lines(spark, name, *records):
-    return frame(spark, [(name, number, line) for number, line in enumerate([HEADER, *records], 1)], LINE_COLUMNS)
+    lines = [(name, number, line) for number, line in enumerate([HEADER, *records], 1)]
+    return CsvFiles(frame(spark, lines, LINE_COLUMNS))
+
+
+def forgotten(table):
+    """The table as a new process meets it: in its folder, but not in the catalog."""
+    return replace(table, namespace=replace(table.namespace, name=f"test_{uuid.uuid4().hex}"))
 
 
 def files_of(table, date):
@@ -69,10 +85,106 @@ def test_a_failed_upsert_leaves_the_table_as_it_was(spark, namespace, partition_
     assert bag(table.scan()) == bag([(1, "d"), (2, "d")])
 
 
-def test_an_interrupted_replacement_is_finished_by_the_next_run(spark, namespace):
-    table = Table(namespace, "t", COLUMNS)
-    replace(table, name="t__ready").create().append(frame(spark, [(1, "merged", "d")], COLUMNS))
-    assert bag(table.create().scan()) == bag([(1, "merged", "d")])
+@pytest.mark.parametrize("next_run", [replace, forgotten])
+def test_an_interrupted_replacement_is_finished_by_the_next_run(spark, namespace, monkeypatch, next_run):
+    table = Table(namespace, "t", COLUMNS).create()
+    table.append(frame(spark, [(1, "old", "d")], COLUMNS))
+    with monkeypatch.context() as interrupted:
+        interrupted.setattr(Table, "_finish_replacement", lambda self: None)
+        table.upsert(frame(spark, [(1, "merged", "d")], COLUMNS), ["id"])
+    assert bag(next_run(table).create().scan()) == bag([(1, "merged", "d")])
+    next_run(table).create().upsert(frame(spark, [(2, "later", "d")], COLUMNS), ["id"])
+    assert bag(next_run(table).create().scan()) == bag([(1, "merged", "d"), (2, "later", "d")])
+
+
+def test_a_second_process_merges_into_the_stored_customers(spark, namespace, tmp_path):
+    customers = Customers(namespace)
+    customers.rebuild(frame(spark, PEOPLE, CUSTOMER_COLUMNS))
+    update = frame(spark, [(9, 1, "Ana", "Costa", None)], f"update_id BIGINT, {CUSTOMER_COLUMNS}")
+    update.write.parquet(str(tmp_path / "updates"))
+    command = ["-m", "spokeline", "customers", "merge", str(tmp_path / "updates"), "--location", namespace.location]
+    environment = os.environ | {
+        "PYTHONPATH": str(Path(spokeline.__file__).parents[1]),
+        "PYSPARK_SUBMIT_ARGS": "--master local[2] --conf spark.ui.enabled=false pyspark-shell",
+    }
+    subprocess.run([sys.executable, *command], env=environment, cwd=tmp_path, check=True, timeout=300)
+    assert bag(customers.scan()) == bag([(1, "Ana", "Costa", None), *PEOPLE[1:]])
+
+
+def test_a_forgotten_table_keeps_its_partitions_through_upserts_and_drops(spark, namespace):
+    table = Table(namespace, "t", COLUMNS, partition_by="date").create()
+    table.append(frame(spark, [(1, "old", "emptied"), (2, "old", "kept")], COLUMNS))
+    forgotten(table).create().upsert(frame(spark, [(1, "new", "fresh")], COLUMNS), ["id"])
+    assert bag(forgotten(table).scan()) == bag([(1, "new", "fresh"), (2, "old", "kept")])
+    forgotten(table).drop()
+    assert not forgotten(table).exists()
+    assert forgotten(table).create().scan().isEmpty()
+    forgotten(table).create().append(frame(spark, [(3, "anew", "kept")], COLUMNS))
+    assert bag(forgotten(table).scan()) == bag([(3, "anew", "kept")])
+
+
+def test_a_forgotten_table_has_the_column_types_that_it_was_stored_with(namespace):
+    table = Table(namespace, "t", "id TINYINT, extra DATE").create()
+    assert replace(forgotten(table), columns="id STRING").scan().dtypes == [("id", "tinyint"), ("extra", "date")]
+
+
+def test_a_folder_that_is_no_table_is_left_alone(spark, namespace):
+    write_files(Path(namespace.location), {"customers/notes.txt": "keep"})
+    with pytest.raises(PySparkException, match="LOCATION_ALREADY_EXISTS"):
+        Customers(namespace).rebuild(frame(spark, PEOPLE, CUSTOMER_COLUMNS))
+    assert Path(namespace.location, "customers/notes.txt").read_text() == "keep"
+
+
+def test_the_statements_for_a_format_with_snapshots():
+    session = MagicMock(**{"catalog.tableExists.return_value": False})
+    table = Table(Namespace(session, "lake.db", "iceberg"), "t", COLUMNS, partition_by="date")
+    table.create().drop_partition("d")
+    table.drop()
+    assert [call.args[0].strip() for call in session.sql.call_args_list] == [
+        "CREATE NAMESPACE IF NOT EXISTS `lake`.`db`",
+        f"CREATE TABLE IF NOT EXISTS `lake`.`db`.`t` ({COLUMNS}) USING `iceberg` PARTITIONED BY (`date`)",
+        "DELETE FROM `lake`.`db`.`t` WHERE `date` = 'd'",
+        "DROP TABLE IF EXISTS `lake`.`db`.`t` PURGE",
+    ]
+
+
+def test_compaction_leaves_the_fewest_files_and_skips_compact_dates(spark, namespace, either_size):
+    table = Table(namespace, "t", COLUMNS, partition_by="date").create()
+    rows = [(number, "", "loose") for number in range(7)] + [(7, "", "compact")] + [(8, "", "large")] * 4
+    for write in (rows[:2], rows[2:4], rows[4:6], rows[6:]):
+        table.append(frame(spark, write, COLUMNS))
+    untouched = files_of(table, "compact")
+    table.compact(max_rows_per_file=3)
+    assert bag(table.scan()) == bag(rows)
+    assert [len(files_of(table, date)) for date in ("loose", "large")] == [3, 2]
+    assert max(bag(table.scan().select("_metadata.file_path")).values()) == 3
+    files = set(table.scan().inputFiles())
+    table.compact(max_rows_per_file=3)
+    assert untouched < files == set(table.scan().inputFiles())
+
+
+def test_compacted_trips_are_unchanged_with_one_file_per_date(spark, awkward_dir):
+    stored = trips_table_compact(spark, awkward_dir)
+    assert bag(stored.drop("data_file")) == bag(duck(awkward_dir, statement("parse_trip_messages"))[1])
+    assert len(bag(stored.select("data_file"))) == len(bag(stored.select("date")))
+
+
+@pytest.mark.parametrize(
+    "kind, load, trips", [(LoadedTrips, "load", "count(*)"), (DailyResultsTable, "refresh", "sum(trip_count)")]
+)
+def test_files_of_one_name_both_load_and_a_changed_one_is_refused(spark, namespace, tmp_path, kind, load, trips):
+    table = kind(namespace)
+
+    def loaded(folder):
+        getattr(table, load)(TABLE_INPUT.read(spark, str(tmp_path / "in" / folder)))
+        return table.scan().selectExpr(trips).first()[0]
+
+    south = "to_station_name,from_station_name,start_time\nB,A,2024-01-01 09:00"
+    write_files(tmp_path / "in", {"north/trips.csv": f"{HEADER}\n1,2024-01-01 08:00,5,A,B", "south/trips.csv": south})
+    assert [loaded("north"), loaded("south/trips.csv"), loaded("")] == [1, 2, 2]
+    write_files(tmp_path / "in", {"south/trips.csv": f"{south}\nB,A,2024-01-01 10:00"})
+    with pytest.raises(ValueError, match="other content: .*south/trips.csv"):
+        loaded("")
 
 
 def test_files_that_the_catalog_has_not_heard_of_are_not_doubled(spark, namespace):
