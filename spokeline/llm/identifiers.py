@@ -164,7 +164,7 @@ KINDS = (
     Kind(
         "email",
         "@",
-        regex.compile(r"(?<![\w.+-])\w[\w.%+-]{0,63}+@(?:[\w-]{1,63}+\.){1,8}\p{L}{2,24}(?![\w-])"),
+        regex.compile(r"(?<![\w.%+-])[.%+-]*+\K\w[\w.%+-]*+@(?:[\w-]{1,63}+\.){1,8}\p{L}{2,24}"),
         _email,
     ),
     Kind(
@@ -176,6 +176,7 @@ KINDS = (
             r"""(?:["']\K[^\s"']{6,}(?=["'])|\K(?=[\w+/.@!#$%*-]*[0-9])\w[\w+/.@!#$%*-]{4,}\w)"""
         ),
         _credential,
+        accepts=lambda mention: any(map(str.isalnum, mention)),
         ignores_case=False,
     ),
     Kind(

@@ -110,10 +110,10 @@ def train_language_model(
         .selectExpr("language", "draw", f"substring(text, {start}, {excerpt_chars}) AS excerpt")
         .distinct()
         .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(codewords.shape[1] - 1))))
+        .repartitionById(codewords.shape[1], "bit")
     )
     schema = "bit INT, weights BINARY, reliability ARRAY<DOUBLE>"
-    fitted = map_groups(sample.repartitionById(codewords.shape[1], "bit"), ["bit"], partial(_fit_bit, codewords), schema)
-    bits = sorted(fitted.collect())
+    bits = sorted(map_groups(sample, ["bit"], partial(_fit_bit, codewords), schema).collect())
     weights = np.array([np.frombuffer(bit.weights, np.float32) for bit in bits])
     return LanguageModel(languages, codewords, weights, np.array([bit.reliability for bit in bits]).T)
 

@@ -1,4 +1,4 @@
-"""Token ids of texts under a `tokenizers` vocabulary. In a column, ids are little-endian 32-bit integers in a binary."""
+"""Token ids of texts under a `tokenizers` vocabulary. A column holds them as a binary of little-endian uint32."""
 
 import os
 import string

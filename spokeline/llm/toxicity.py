@@ -91,7 +91,7 @@ def train_toxicity_model(
     totals = dict(marks.groupBy("toxic").count().collect())
     if len(totals) < 2:
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), _SMALLEST_LEAK)
-    chosen = [marks.where(F.col("toxic") == kind).orderBy(F.xxhash64("id")).limit(documents_per_label) for kind in totals]
+    chosen = [marks.where(side).orderBy(F.xxhash64("id")).limit(documents_per_label) for side in ("toxic", "NOT toxic")]
     texts = docs.select(column(id_col).alias("id"), text_column(text_col).alias("text"))
     with scratch_tables(docs.sparkSession, "toxicity") as store:
         sample = store(texts.join(F.broadcast(reduce(DataFrame.union, chosen)), "id").drop("id").distinct())

@@ -43,7 +43,8 @@ def with_clashing_columns(rows):
 
 def prose(rng, words, syllables=("ka", "lo", "mi", "ten", "sur", "va", "rin", "do")):
     """Invented words in sentences of about eight."""
-    return " ".join("".join(rng.choices(syllables, k=rng.randint(1, 4))) + "." * (rng.random() < 0.12) for _ in range(words))
+    invented = ("".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(words))
+    return " ".join(word + "." * (rng.random() < 0.12) for word in invented)
 
 
 @cache

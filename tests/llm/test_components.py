@@ -31,7 +31,8 @@ def test_groups_in_many_blocks_connect_like_all_their_pairs(spark):
     rng = random.Random(2)
     members = [(0, number, rng.choice([50, rng.randrange(200)])) for number in range(120)]
     members += [(1, 200, 1), (1, 201, 3), (1, 202, 9), (2, 203, 1)]
-    rows = rows_frame(spark, members, "group LONG, id LONG, payload LONG").selectExpr("*", "1 AS weight", "id AS centrality")
+    rows = rows_frame(spark, members, "group LONG, id LONG, payload LONG")
+    rows = rows.selectExpr("*", "1 AS weight", "id AS centrality")
     with scratch_tables(spark, "test") as store:
         found = links_within_groups(rows, is_close, 16, store).select("id", "root").collect()
     pairs = [(a[1], b[1]) for a, b in combinations(members, 2) if a[0] == b[0] and abs(a[2] - b[2]) <= 2]

@@ -22,7 +22,8 @@ def cosines(matrix):
 def test_links_match_all_pairs_across_many_blocks(spark, dimensions, decay):
     rng = np.random.default_rng(dimensions)
     centres = rng.normal(size=(40, dimensions))
-    matrix = (centres[rng.integers(40, size=400)] + 0.22 * rng.normal(size=(400, dimensions))) * decay ** np.arange(dimensions)
+    matrix = centres[rng.integers(40, size=400)] + 0.22 * rng.normal(size=(400, dimensions))
+    matrix *= decay ** np.arange(dimensions)
     matrix = rng.permutation(np.vstack([matrix, np.repeat(matrix[:1], 200, axis=0), 1e-9 * matrix[:5]]))
     linked = cosines(matrix) >= 0.95
     groups = smallest_reachable(range(len(matrix)), np.argwhere(linked).tolist())

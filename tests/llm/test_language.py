@@ -27,7 +27,8 @@ def labelled(spark, seed, count, words):
 @pytest.fixture(scope="module")
 def model(spark):
     useless = rows_frame(spark, [(None, "aa"), ("123", "digits"), ("kalo", None)], "text STRING, lang STRING")
-    return language.train_language_model(with_clashing_columns(labelled(spark, 1, 150, 90).union(useless)), sample_size=400)
+    rows = with_clashing_columns(labelled(spark, 1, 150, 90).union(useless))
+    return language.train_language_model(rows, sample_size=400)
 
 
 def test_held_out_texts_are_identified(spark, model):

@@ -27,7 +27,8 @@ def texts_and_labels(seed, count):
 @pytest.fixture(scope="module")
 def model(spark):
     texts, labels = texts_and_labels(1, 1200)
-    noisy = [(key, 1 - toxic if key % 70 == 0 else toxic) for key, toxic in labels] + [(None, 1), (1200, None), (1201, 1)]
+    noisy = [(key, 1 - toxic if key % 70 == 0 else toxic) for key, toxic in labels]
+    noisy += [(None, 1), (1200, None), (1201, 1)]
     docs = with_clashing_columns(documents(spark, [*texts, "kalo", None]))
     return train_toxicity_model(docs, with_clashing_columns(rows_frame(spark, noisy, LABELS)), documents_per_label=600)
 

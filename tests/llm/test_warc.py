@@ -15,7 +15,8 @@ from tests.helpers import bag, plan
 from tests.llm.corpus import ODD_TEXTS, long_text, rows_frame, with_clashing_columns
 
 FOREIGN = (
-    b"WARC/1.0\r\nwarc-type:  request\r\nX-Note: folded\r\n\tvalue\r\nX-Note: again\r\nContent-Length: 3\r\n\r\nGET\r\n\r\n"
+    b"WARC/1.0\r\nwarc-type:  request\r\nX-Note: folded\r\n\tvalue\r\nX-Note: again\r\n"
+    b"Content-Length: 3\r\n\r\nGET\r\n\r\n"
     b"WARC/1.0\r\nWARC-Type: response\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: 23\r\n\r\n"
     b"HTTP/1.1 200 OK\r\n\r\n\r\n\r\n\r\n\r\n"
 )
@@ -109,7 +110,8 @@ def test_pages_come_back_whole_with_revisits_from_a_hundred_bytes(spark, tmp_pat
     hundred, less = "é" * 50, "x" * 99
     responses = [*enumerate([*ODD_TEXTS, long_text(), less, less, None]), (-1, hundred), (-1, hundred), (None, hundred)]
     revisits = [(key, hundred) for key in (70, 71, 71)]
-    pages = [(key, "http://example.org/\r\nWARC-Type: x" if key == 70 else None, html) for key, html in revisits + responses]
+    urls = {70: "http://example.org/\r\nWARC-Type: x"}
+    pages = [(key, urls.get(key), html) for key, html in revisits + responses]
     folder = str(tmp_path / "web 100%")
     archive_pages(with_clashing_columns(rows_frame(spark, pages, "page_id LONG, url STRING, html STRING")), folder)
 
