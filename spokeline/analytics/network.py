@@ -92,10 +92,11 @@ def _districts_and_hubs(edges: DataFrame, resolution: float) -> DataFrame:
     """
     stations = _visits_by_group(edges, measured(graph.communities(edges, resolution)))
     communities = stations.groupBy("group").agg(
-        F.expr("2 * sum(inside) > sum(visits) AS is_district"), F.expr("min(struct(-visits, station)).station AS busiest")
+        F.expr("2 * sum(inside) > sum(visits) AS is_district"),
+        F.expr("min(struct(-visits, station)).station AS busiest"),
     )
     is_busy = F.col("visits") >= HUB_FACTOR * stations.agg(F.avg("visits")).scalar()
-    group = F.when(F.col("is_district"), F.concat(F.lit(_DISTRICT), "group")).otherwise(F.concat(F.lit(_HUB), "station"))
+    group = F.expr(f"IF(is_district, '{_DISTRICT}' || group, '{_HUB}' || station)")
     return (
         stations.join(lookup(communities), "group")
         .where(F.expr("is_district OR station = busiest") | is_busy)

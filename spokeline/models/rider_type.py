@@ -58,7 +58,7 @@ class RiderTypeModel:
         )
         # Each feature is sized alone, so that many stations cannot make the few times of the week shuffle the trips.
         by_feature = {
-            name: evidence.part(evidence.rows.where(F.col("feature") == name).selectExpr(f"value AS {name}", "evidence"))
+            name: evidence.part(evidence.rows.where(f"feature = '{name}'").selectExpr(f"value AS {name}", "evidence"))
             for name in _FEATURES
         }
         model = cls(route_norms, by_feature)

@@ -77,7 +77,8 @@ class CsvFiles:
             .agg(F.expr("count_if(line <> '') AS filled"), F.expr("min(line_no) FILTER (WHERE line <> '') AS first"))
             .repartition("file_name")
             .groupBy(*_BLOCK)
-            .agg(*map(F.expr, ["sum(filled) AS filled", "min(first) AS first_line_no", "max(first_line) AS first_line"]))
+            .agg(F.sum("filled"), F.min("first"), F.max("first_line"))
+            .toDF(*_BLOCK, "filled", "first_line_no", "first_line")
         )
         blocks = measured(_with_record_counts(counts))
         further_down = blocks.rows.where("is_first AND first_line_no <> 1").select("file_name", "first_line_no")

@@ -116,10 +116,10 @@ def join_quoted_lines(lines: DataFrame) -> DataFrame:
         ends_in_quotes(line, starts_in_quotes=False).alias("from_outside"),
         ends_in_quotes(line, starts_in_quotes=True).alias("from_inside"),
     )
-    cases = {"outside": "false", "inside": "true"}
+    cases = ("outside", "inside")
     both_cases = checkpoint(
         _chained(stepped, in_block)
-        .selectExpr("*", *[f"lag(from_{c}, 1, {at_first}) OVER ({in_block}) AS goes_on_{c}" for c, at_first in cases.items()])
+        .selectExpr("*", *[f"lag(from_{c}, 1, {c == 'inside'}) OVER ({in_block}) AS goes_on_{c}" for c in cases])
         .selectExpr("*", *[f"max(IF(goes_on_{c}, NULL, line_no)) OVER ({in_block}) AS opened_{c}" for c in cases])
     )
     block_ends = both_cases.groupBy("file_name", "block").agg(

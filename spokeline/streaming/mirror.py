@@ -43,11 +43,12 @@ def mirror_check(
         raise ValueError("The tolerance must be positive")
     reach = tolerance // timedelta(microseconds=1)
     originals = _clocked(source.stream(input_topic), disorder).withColumn("slot", F.expr(f"at DIV {2 * reach}"))
+    slots_in_reach = f"sequence((at - {reach}) DIV {2 * reach}, (at + {reach}) DIV {2 * reach})"
     copies = (
         _clocked(source.stream(mirror_topic), disorder)
         .select("key", "fingerprint", "at", "clock")
         .distinct()
-        .withColumn("slot", F.expr(f"explode(sequence((at - {reach}) DIV {2 * reach}, (at + {reach}) DIV {2 * reach}))"))
+        .withColumn("slot", F.explode(F.expr(slots_in_reach)))
     )
     ticks = f"INTERVAL {_ticks(tolerance)} MILLISECONDS"
     conditions = [

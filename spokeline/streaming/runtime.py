@@ -78,7 +78,8 @@ class StreamJob:
     def first_open_date(self, batch: Batch) -> Column:
         """The date before which a batch's trips are late, by the watermark that Spark has logged for the batch."""
         spark = batch.rows.sparkSession
-        _, metadata, *_ = Folder(spark, f"{self.folder(spark)}/checkpoint/offsets/{batch.number}").read_bytes().split(b"\n")
+        entry = Folder(spark, f"{self.folder(spark)}/checkpoint/offsets/{batch.number}")
+        _, metadata, *_ = entry.read_bytes().splitlines()
         return F.to_date(F.timestamp_millis(F.lit(json.loads(metadata)["batchWatermarkMs"] - _CLOCK_LEAD_MILLIS)))
 
     def start(

@@ -63,7 +63,8 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_a_stream_needs_a_lasting_place_for_its_progress():
-    assert StreamJob("j").folder(cluster_session(**{"spark.checkpoint.dir": "hdfs://shared/"})) == "hdfs://shared/streams/j"
+    session = cluster_session(**{"spark.checkpoint.dir": "hdfs://shared/"})
+    assert StreamJob("j").folder(session) == "hdfs://shared/streams/j"
     with pytest.raises(ValueError, match="folder for its progress"):
         StreamJob("j").folder(cluster_session())
 

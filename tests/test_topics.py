@@ -64,7 +64,8 @@ def test_messages_survive_the_kafka_row_format(spark):
 
 
 def test_each_kafka_partition_is_sent_in_order_by_one_task(spark):
-    events = spark.range(40, 0, -1, 4).selectExpr("'one' AS topic", "STRING(id) AS key", "'' AS value", "id AS sequence_no")
+    events = spark.range(40, 0, -1, 4).selectExpr("'one' AS topic", "STRING(id) AS key", "'' AS value")
+    events = events.withColumn("sequence_no", F.col("key").cast("long"))
     records = to_kafka_records(events, partitions=2).select("partition", F.spark_partition_id(), "key").collect()
     assert [(partition, task, int(key)) for partition, task, key in records] == [
         (partition, partition, number) for partition in (0, 1) for number in range(2 - partition, 41, 2)

@@ -31,7 +31,8 @@ def on_log(spark, tmp_path):
 
 
 def test_periods_are_summed_from_trips_and_weeks_start_on_monday(on_trips):
-    trips = trip("2025-08-31", "A", "A", "10"), *[trip("2025-09-01", "B", "C", "20")] * 2, trip("2025-09-07", "C", "D", "x")
+    trips = [trip("2025-08-31", "A", "A", "10"), trip("2025-09-07", "C", "D", "x")]
+    trips += [trip("2025-09-01", "B", "C", "20")] * 2
     august, september = (1, 10.0, "A", 1, "A", 2, None, None, None, None), (3, 13.33, "B", 2, "C", 3, "B", 2, "D", 1)
     assert on_trips(archive.period_metrics, *trips) == bag(
         [
@@ -94,7 +95,12 @@ def test_a_silence_lasts_three_days_or_more_between_active_dates(on_trips):
 def test_a_round_trip_is_its_own_return_traffic(on_trips):
     routes = [("A", "B", "1"), ("A", "B", "2"), ("A", "A", "5"), ("A", "C", "x"), ("B", "A", "7")]
     assert on_trips(archive.route_matrix, *[trip("2025-09-01", *route) for route in routes]) == bag(
-        [("A", "B", 2, 1.5, 0.5, 1), ("A", "A", 1, 5.0, 0.25, 1), ("A", "C", 1, 0.0, 0.25, 0), ("B", "A", 1, 7.0, 1.0, 2)]
+        [
+            ("A", "B", 2, 1.5, 0.5, 1),
+            ("A", "A", 1, 5.0, 0.25, 1),
+            ("A", "C", 1, 0.0, 0.25, 0),
+            ("B", "A", 1, 7.0, 1.0, 2),
+        ]
     )
 
 
