@@ -24,9 +24,11 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def remove_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents without a clear language, which includes those without a text or a letter.
 
-    The model is learned from the documents' own `lang`. One whose `lang` is null is judged like any other.
+    The model is learned from the documents' own `lang`. One whose `lang` is null is judged like any other,
+    and if there is no label to learn from, all documents stay.
     """
-    return keep_identified(docs, queries.language_model(docs))
+    model = queries.language_model(docs)
+    return keep_identified(docs, model) if model.languages else docs
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ import corpus_pipeline
 from spokeline.llm import queries, statements
 from spokeline.scratch import stored
 from tests.helpers import bag
-from tests.llm.corpus import library_ids, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, documents, library_ids, prose, with_clashing_columns
 
 TABLES = ("documents", "labels", "embeddings", "pages")
 STATED = {
@@ -111,3 +111,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_it_kept(spark, tmp_path)
     assert "Oz," not in private.text and "jo@example" not in private.text and private.n_chars == len(private.text)
     tokens = corpus_pipeline.run(spark, str(tmp_path)).groupBy("doc_id").sum("length")
     assert dict(tokens.collect()) == {row.doc_id: len(library_ids(row.text)) for row in docs.collect()}
+
+
+def test_without_language_labels_the_stage_keeps_every_document(spark, tmp_path):
+    docs = documents(spark, ODD_TEXTS).selectExpr("*", "STRING(NULL) AS lang")
+    assert bag(corpus_pipeline.remove_unidentified(spark, docs, str(tmp_path))) == bag(docs)
