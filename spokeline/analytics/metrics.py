@@ -16,6 +16,11 @@ from spokeline.operators.ranking import top_per_group
 
 TOP_PLACES = 3
 TOTALS_DDL = "station STRING, departures BIGINT, visits BIGINT, seconds DOUBLE"
+TOTALS_OF_ENDS = (
+    "count_if(departs) AS departures",
+    "count(*) AS visits",
+    "sum(IF(departs, tripduration, 0)) AS seconds",
+)
 
 _HEATS = 256
 
@@ -55,15 +60,7 @@ def station_totals(trips: DataFrame, *periods: Column | str) -> DataFrame:
     All four results follow from these totals, and totals of different inputs add up. Streams keep
     them as state and tables keep them for refreshes.
     """
-    return (
-        trip_ends(trips)
-        .groupBy(*periods, "station")
-        .agg(
-            F.expr("count_if(departs) AS departures"),
-            F.expr("count(*) AS visits"),
-            F.expr("sum(IF(departs, tripduration, 0)) AS seconds"),
-        )
-    )
+    return trip_ends(trips).groupBy(*periods, "station").agg(*map(F.expr, TOTALS_OF_ENDS))
 
 
 def add_up(totals: DataFrame, *periods: str) -> DataFrame:

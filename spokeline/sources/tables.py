@@ -212,7 +212,7 @@ class Table:
 
     @cached_property
     def _definition(self) -> Folder:
-        """The file with the table's format, columns and partitioning. It holds null once the table is dropped."""
+        """The file with the table's format, columns and partitioning. It holds null if the folder is only a remnant."""
         return self.namespace.folder / f"_{self.name.lower()}.json"
 
     @property

@@ -15,6 +15,7 @@ from spokeline.analytics import metrics, results
 from spokeline.analytics.events import parse_trips
 from spokeline.analytics.lateness import EVENT_IDENTITY
 from spokeline.analytics.results import RESULT_TOPICS, ResultTopics
+from spokeline.analytics.trips import trip_ends
 from spokeline.scratch import cached, lookup
 from spokeline.sources.topics import EVENT_TOPICS, INPUT_TOPIC, Broker, TopicSource
 from spokeline.streaming.runtime import NO_GRACE, Batch, Feed, StreamJob, dated, day_window, with_clock
@@ -26,6 +27,15 @@ DISTINCT_DAY_TOTALS = Feed("trip-distinct-totals-by-day", "date", _DAY_TOTALS)
 LATE_TRIPS = Feed("trip-late-by-day", "date", "date STRING, batch BIGINT, late_trips BIGINT")
 SURGES = Feed("station-surges", "station", "date STRING, station STRING, trip_count BIGINT, usual_departures DOUBLE")
 
+# The totals of closed days, and a row without a station for every trip of the batch. Sharing the input through
+# WITH makes it one source. A union of DataFrames would be two, which could cut their batches differently.
+_CLOSED_AND_ARRIVED = f"""
+    WITH ends AS (SELECT * FROM {{ends}})
+    SELECT window, station, {", ".join(metrics.TOTALS_OF_ENDS)} FROM ends GROUP BY window(clock, '1 day'), station
+    UNION ALL
+    SELECT struct(clock AS start, clock AS end), NULL, 1, NULL, NULL FROM ends WHERE departs
+"""
+
 
 def daily_metrics(
     source: TopicSource,
@@ -43,10 +53,9 @@ def daily_metrics(
     micro-batch, where the batch code ranks them.
 
     A `late_feed` gets the exact number of trips that each batch drops, by date, in the same write as
-    the results. Spark does not show the rows that it drops, so this reads the input a second time.
+    the results. Spark does not show the rows that it drops, so this reads each batch a second time.
     """
-    trips = parse_trips(source.stream(input_topic), thousands_separator=thousands_separator)
-    closed = dated(metrics.station_totals(with_clock(trips, grace), day_window()))
+    trips = with_clock(parse_trips(source.stream(input_topic), thousands_separator=thousands_separator), grace)
 
     def to_results(totals: DataFrame) -> DataFrame:
         return results.to_messages(metrics.summarize(totals), topics)
@@ -60,9 +69,8 @@ def daily_metrics(
                 sink.publish(messages, batch.name)
 
     if late_feed is None:
-        return job.publish(closed, sink, to_results)
-    arrivals = trips.selectExpr("date", "1L AS departures")
-    return job.start(closed.unionByName(arrivals, allowMissingColumns=True), write_with_report)
+        return job.publish(dated(metrics.station_totals(trips, day_window())), sink, to_results)
+    return job.start(dated(trips.sparkSession.sql(_CLOSED_AND_ARRIVED, ends=trip_ends(trips))), write_with_report)
 
 
 def day_totals(

@@ -1,7 +1,7 @@
 """Scripted streams: late trips, restarts, retries and failures. All events are made up."""
 
 from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta
 from pathlib import Path
 from unittest.mock import MagicMock
@@ -82,12 +82,13 @@ def test_a_busy_stream_drops_the_same_trips_as_an_idle_one(spark, broker, job):
     assert [progress.numInputRows > 0 for progress in query.recentProgress[:2]] == [True, True]
     assert published(broker, RESULT_TOPICS.trip_count, "trip_count") == bag([("2019-10-01", 1)])
     assert bag(LATE_TRIPS.read(broker)) == bag([("2019-10-01", 1, 3)])
+    assert len(query.lastProgress.sources) == 1
     assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
 
 
 def test_the_late_report_is_exact_for_many_dates_and_survives_a_failed_write(spark, broker, job):
     send(broker, event("2019-10-02 10:00"))
-    daily.daily_metrics(broker, broker, job, late_feed=LATE_TRIPS).awaitTermination()
+    daily.daily_metrics(broker, broker, job).awaitTermination()
     dates = [f"{datetime(1950, 1, 1) + timedelta(days=day):%Y-%m-%d}" for day in range(20_000)]
     send(broker, *[event(f"{date} 08:00") for date in [*dates, dates[0]]])
     unreachable = MagicMock(**{"publish.side_effect": OSError("made-up failure")})
@@ -166,6 +167,15 @@ def test_a_batch_of_bikes_adds_to_the_table_and_is_merged_later(spark, broker, j
         positions.follow(broker, StreamJob("other", str(tmp_path))).awaitTermination()
 
 
+def test_a_live_table_goes_on_after_the_catalog_has_forgotten_it(broker, job, namespace):
+    for run in range(3):
+        send(broker, event("2019-10-01 10:00", "A", "A"))
+        totals = StationTotals(replace(namespace, name=f"{namespace.name}_{run}"), fan_in=2)
+        totals.follow(broker, job).awaitTermination()
+    assert bag(totals.scan()) == bag([("2019-10-01", "A", 3, 6)])
+    assert len(list(Path(namespace.location).glob("station_totals/batch=*"))) == 2
+
+
 def test_two_jobs_of_one_name_do_not_hide_each_others_batches(broker, tmp_path):
     send(broker, event("2019-10-01 10:00"), event("2019-10-02 10:00"))
     for progress in ("first", "second"):
