@@ -5,6 +5,7 @@ best unvisited nodes, the blocks that hold those members score them, and the bet
 beam. No task needs more than one block of the graph.
 """
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 import numpy as np
@@ -13,17 +14,18 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from spokeline.llm import arrays
-from spokeline.llm.neighbour_graph import UNSCORED, NeighbourGraph, code_of, decode
-from spokeline.llm.tasks import Columns, Output, map_cogroups, map_slices, scratch_tables
+from spokeline.llm.neighbour_graph import NeighbourGraph, bar_of, code_of, decode, in_blocks, rows_of, with_nodes
+from spokeline.llm.tasks import Columns, Output, join_blocks, map_slices, scratch_tables
 from spokeline.llm.vectors import cosine, unit_rows, usable_vectors
 from spokeline.operators.ranking import top_per_group
 from spokeline.scratch import stored
 
 _BEAM = "query LONG, code BINARY, nodes ARRAY<LONG>, scores ARRAY<FLOAT>, visited ARRAY<BOOLEAN>, frontier ARRAY<LONG>"
-_REQUEST = "query LONG, code BINARY, bar FLOAT, block LONG, nodes ARRAY<LONG>"
+_REQUEST = "block LONG, nodes ARRAY<LONG>, query LONG"
+_REPLY = "query LONG, nodes ARRAY<LONG>"
 _ENTRY_POINTS = 16
-_CANDIDATES_PER_GROUP = 4_000_000
-_QUERIES_PER_GROUP = 1024
+_QUERIES_PER_TASK = 512
+_CIRCLES_PER_BATCH = 16_384
 _RESCORED_PER_RESULT = 4
 
 
@@ -47,12 +49,11 @@ def search(
     """
     spark = queries.sparkSession
     with scratch_tables(spark, "graph-search") as store:
-        asked = store(_distinct_queries(queries, id_col, vector_col).withColumn("code", code_of(spark, graph.dimensions)))
+        asked = store(_distinct_queries(queries, id_col, vector_col).select("*", code_of(spark, graph.dimensions)))
         beams, searching, finished = _first_beams(graph, asked), asked.count(), []
-        widest_circle = graph.circles.agg(F.max(F.size("circle"))).first()[0] or 0
         while not finished or searching:
-            lanes = 1 + searching * stride * widest_circle // (graph.blocks * _CANDIDATES_PER_GROUP)
-            moved = map_slices(_with_offers(graph, beams, beam, lanes), partial(_advance, beam, stride), _BEAM, "offered")
+            lots = max(-(-searching // _QUERIES_PER_TASK), spark.sparkContext.defaultParallelism)
+            moved = _hop(graph, beams, lots, beam, stride)
             progress = Observation()
             moved = store(moved.observe(progress, F.expr("count_if(size(frontier) > 0) AS searching")))
             finished.append(moved.where("size(frontier) = 0"))
@@ -68,20 +69,20 @@ def exact_search(
 ) -> DataFrame:
     """What `search` should find, from comparing blocks of queries with every block of the graph's rows."""
     asked = stored(_distinct_queries(queries, id_col, vector_col), "queries")
-    lanes, dimensions = 1 + asked.count() // _QUERIES_PER_GROUP, graph.dimensions
+    dimensions = graph.dimensions
 
-    def compare(block: Columns, lane: Columns) -> Output:
+    def compare(block: Columns, visitors: Columns) -> Output:
         order = np.argsort(block["node"].to_numpy())
-        scores = unit_rows(lane["vector"], dimensions) @ unit_rows(block["vector"], dimensions)[order].T
-        best = np.argsort(-scores, axis=1, kind="stable")[:, : k + 1]
-        nodes, scores = block["node"].to_numpy()[order][best], np.take_along_axis(scores, best, axis=1)
-        yield np.repeat(lane["query"].to_numpy(), best.shape[1]), nodes.ravel(), scores.ravel()
-
-    dealt = asked.selectExpr(
-        "*", f"pmod(xxhash64(query), {lanes}) AS lane", f"explode(sequence(0L, {graph.blocks - 1})) AS block"
-    )
-    blocks = _blocks(graph, "vector", lanes)
-    found = map_cogroups(blocks, dealt, ["block", "lane"], compare, "query LONG, node LONG, score DOUBLE")
+        nodes, units = block["node"].to_numpy()[order], unit_rows(block["vector"], dimensions)[order]
+        for at in range(0, len(visitors["query"]), _QUERIES_PER_TASK):
+            query, vectors = (visitors[name][at : at + _QUERIES_PER_TASK] for name in ("query", "vector"))
+            scores = unit_rows(vectors, dimensions) @ units.T
+            best = np.argsort(-scores, axis=1, kind="stable")[:, : k + 1]
+            yield np.repeat(query, best.shape[1]), nodes[best].ravel(), np.take_along_axis(scores, best, 1).ravel()
+
+    everywhere = asked.withColumn("block", F.expr(f"explode(sequence(0, {graph.blocks - 1}))"))
+    vectors, scored = in_blocks(graph.nodes.drop("code"), graph.blocks), "query LONG, node LONG, score DOUBLE"
+    found = join_blocks(vectors, everywhere, graph.blocks, compare, scored, streamed=True)
     shortlists = top_per_group(found, ["query"], [F.desc("score"), "node"], _RESCORED_PER_RESULT * (k + 1))
     return _ranked(graph, asked, shortlists.select("query", "node"), k).withColumnRenamed("id", id_col)
 
@@ -101,7 +102,7 @@ def _first_beams(graph: NeighbourGraph, asked: DataFrame) -> DataFrame:
     """Empty beams that start from scattered entry points, and from the query's own node if it is indexed."""
     step = max(graph.size // _ENTRY_POINTS, 1)
     entry_points = f"sequence(pmod(xxhash64(query), {step}), {max(graph.size - 1, 0)}, {step})"
-    return asked.join(graph.nodes.select("node", "vector"), "vector", "left").selectExpr(
+    return with_nodes(asked, graph.nodes).selectExpr(
         "query",
         "code",
         "CAST(array() AS ARRAY<LONG>) AS nodes",
@@ -111,64 +112,62 @@ def _first_beams(graph: NeighbourGraph, asked: DataFrame) -> DataFrame:
     )
 
 
-def _with_offers(graph: NeighbourGraph, beams: DataFrame, width: int, lanes: int) -> DataFrame:
-    """The beams with the nodes around their frontiers that are good enough to enter them."""
-    reached = (
-        beams.selectExpr("query", "explode(frontier) AS node")
-        .join(graph.circles, "node")
-        .groupBy("query")
-        .agg(F.flatten(F.collect_list("circle")).alias("reached"))
-    )
-    with_bar = beams.withColumn("bar", F.expr(f"coalesce(get(scores, {width - 1}), FLOAT({UNSCORED}))"))
-    waiting = with_bar.select("query", "code", "bar", "nodes").join(reached, "query")
-    requests = map_slices(waiting, partial(_requests, graph.blocks), _REQUEST, "reached")
-    requests = requests.withColumn("lane", F.expr(f"pmod(xxhash64(query), {lanes})"))
-    scored = "query LONG, nodes ARRAY<LONG>, scores ARRAY<FLOAT>"
-    offers = (
-        map_cogroups(_blocks(graph, "code", lanes), requests, ["block", "lane"], _score, scored)
-        .groupBy("query")
-        .agg(F.expr("collect_list(struct(nodes, scores)) AS parts"))
-        .selectExpr("query", "flatten(parts.nodes) AS offered", "flatten(parts.scores) AS offered_scores")
-    )
-    return beams.join(offers, "query", "left")
+def _hop(graph: NeighbourGraph, beams: DataFrame, lots: int, width: int, stride: int) -> DataFrame:
+    """Visit the beams' frontiers. The work goes to and fro between the graph's blocks and `lots` of queries."""
 
+    def at_nodes(nodes: DataFrame, requests: DataFrame, kernel: Callable, schema: str) -> DataFrame:
+        return join_blocks(in_blocks(nodes, graph.blocks), requests, graph.blocks, kernel, schema, streamed=True)
 
-def _blocks(graph: NeighbourGraph, payload: str, lanes: int) -> DataFrame:
-    """Each block of nodes once per lane. Lanes divide the queries, so that a block never meets too many."""
-    return graph.nodes.selectExpr(
-        "node", payload, f"node % {graph.blocks} AS block", f"explode(sequence(0L, {lanes - 1})) AS lane"
-    )
+    def at_queries(held: DataFrame, replies: DataFrame, kernel: Callable, schema: str) -> DataFrame:
+        dealt = (rows.withColumn("block", F.pmod(F.xxhash64("query"), lots)) for rows in (held, replies))
+        return join_blocks(*dealt, lots, kernel, schema)
+
+    visits = map_slices(beams.select("query", "frontier"), partial(_visits, graph.blocks), _REQUEST, "frontier")
+    reached = at_nodes(graph.circles, visits, _look_around, _REPLY)
+    waiting = beams.select("query", "code", "nodes", bar_of(width))
+    requests = at_queries(waiting, reached, partial(_requests, graph.blocks), f"{_REQUEST}, code BINARY, bar FLOAT")
+    offers = at_nodes(graph.nodes.drop("vector"), requests, _score, f"{_REPLY}, scores ARRAY<FLOAT>")
+    return at_queries(beams, offers, partial(_advance, width, stride), _BEAM)
+
+
+def _visits(blocks: int, beams: Columns) -> Output:
+    yield _by_block(blocks, _rows(beams["frontier"]), beams["query"])
 
 
-def _requests(blocks: int, beams: Columns) -> Output:
-    """For each query and block, the reached nodes of that block which are not in the beam yet."""
+def _look_around(block: Columns, visits: Columns) -> Output:
+    """The members of the circles that each query visits in this block."""
+    nodes, offsets = arrays.ragged_list(visits["nodes"])
+    rows = rows_of(block["node"], nodes)
+    for part in arrays.bounded_slices(np.diff(offsets), _CIRCLES_PER_BATCH):
+        bounds = offsets[part.start : part.stop + 1]
+        members, ends = arrays.ragged_list(block["circle"].take(rows[bounds[0] : bounds[-1]]))
+        yield visits["query"][part], arrays.as_lists(members, ends[bounds - bounds[0]])
+
+
+def _requests(blocks: int, beams: Columns, replies: Columns) -> Output:
+    """Ask for the scores of the reached nodes that are not in the beam yet."""
     new = []
-    for reached, held in zip(_rows(beams["reached"]), _rows(beams["nodes"]), strict=True):
+    for reached, held in zip(_gathered(beams, replies, "nodes"), _rows(beams["nodes"]), strict=True):
         reached = np.sort(reached)
-        reached = np.setdiff1d(reached[arrays.run_offsets(reached)[:-1]], held, assume_unique=True)
-        new.append(reached[np.argsort(reached % blocks)])
-    nodes = np.concatenate(new)
-    targets = np.repeat(np.arange(len(new)), [len(part) for part in new]) * blocks + nodes % blocks
-    offsets = arrays.run_offsets(targets)
-    row, block = np.divmod(targets[offsets[:-1]], blocks)
-    yield *(beams[name].take(row) for name in ("query", "code", "bar")), block, arrays.as_lists(nodes, offsets)
+        new.append(np.setdiff1d(reached[arrays.run_offsets(reached)[:-1]], held, assume_unique=True))
+    yield _by_block(blocks, new, beams["query"], beams["code"], beams["bar"])
 
 
 def _score(block: Columns, requests: Columns) -> Output:
-    order = np.argsort(block["node"].to_numpy())
-    held, units = block["node"].to_numpy()[order], decode(block["code"])[order]
-    nodes, scores = [], []
-    for asked, unit, bar in zip(_rows(requests["nodes"]), decode(requests["code"]), requests["bar"].to_numpy()):
-        cosines = units[np.searchsorted(held, asked)] @ unit
-        nodes.append(asked[cosines > bar])
-        scores.append(cosines[cosines > bar])
-    yield requests["query"], nodes, scores
+    """Offer the requested nodes that are good enough to enter their query's beam."""
+    nodes, offsets = arrays.ragged_list(requests["nodes"])
+    units, asked = decode(block["code"]), np.split(rows_of(block["node"], nodes), offsets[1:-1])
+    scores = np.concatenate([np.vecdot(units[rows], unit) for rows, unit in zip(asked, decode(requests["code"]))])
+    enters = scores > np.repeat(requests["bar"].to_numpy(), np.diff(offsets))
+    offsets = arrays.offsets_of(enters)[offsets]
+    yield requests["query"], arrays.as_lists(nodes[enters], offsets), arrays.as_lists(scores[enters], offsets)
 
 
-def _advance(width: int, stride: int, beams: Columns) -> Output:
+def _advance(width: int, stride: int, beams: Columns, offers: Columns) -> Output:
     """Let the offers into each beam and choose the nodes to visit next."""
     moved = []
-    lists = [_rows(beams[name]) for name in ("nodes", "scores", "visited", "frontier", "offered", "offered_scores")]
+    lists = [_rows(beams[name]) for name in ("nodes", "scores", "visited", "frontier")]
+    lists += [_gathered(beams, offers, name) for name in ("nodes", "scores")]
     for nodes, scores, visited, frontier, offered, offered_scores in zip(*lists, strict=True):
         visited = np.concatenate([visited, np.isin(offered, frontier)])
         nodes, scores = np.concatenate([nodes, offered]), np.concatenate([scores, offered_scores])
@@ -198,6 +197,22 @@ def _ranked(graph: NeighbourGraph, asked: DataFrame, shortlists: DataFrame, k: i
     return ranked.selectExpr("query AS query_id", "INT(rank) AS rank", "id", "score")
 
 
+def _by_block(blocks: int, wanted: list[np.ndarray], *columns: pa.Array) -> tuple:
+    """One row for each query and block: the block, the query's `wanted` nodes there, and its other columns."""
+    nodes = np.concatenate([own[np.argsort(own % blocks)] for own in wanted])
+    targets = np.repeat(np.arange(len(wanted)), list(map(len, wanted))) * blocks + nodes % blocks
+    offsets = arrays.run_offsets(targets)
+    query, block = np.divmod(targets[offsets[:-1]], blocks)
+    return block, arrays.as_lists(nodes, offsets), *(values.take(query) for values in columns)
+
+
+def _gathered(beams: Columns, replies: Columns, name: str) -> list[np.ndarray]:
+    """For each beam, a list column of all replies to its query as one list."""
+    beam = rows_of(beams["query"], replies["query"].to_numpy())
+    values, offsets = arrays.ragged_list(replies[name].take(np.argsort(beam, kind="stable")))
+    return np.split(values, offsets[np.cumsum(np.bincount(beam, minlength=len(beams["query"])))[:-1]])
+
+
 def _rows(lists: pa.Array) -> list[np.ndarray]:
     values, offsets = arrays.ragged_list(lists)
     return np.split(values, offsets[1:-1])

@@ -2,7 +2,9 @@
 
 The graph starts out random. A neighbour of a neighbour is likely to be a neighbour, so in each
 iteration every node introduces the members of its circle, its neighbours in both directions, to
-each other. Joins bring the members' vectors to the circles, and a shuffle returns the introductions.
+each other. One join forms the circles, a second fetches their members' vectors, a third brings those
+to the circles, and a fourth returns the introductions. Nodes lie in blocks of bounded size, and what
+one block has for another travels as a single row, a parcel.
 """
 
 from collections.abc import Iterator
@@ -11,20 +13,24 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from spokeline.llm import arrays
-from spokeline.llm.tasks import Columns, Output, batch_function, map_cogroups, map_groups, scratch_tables
+from spokeline.llm.tasks import Columns, Output, batch_function, join_blocks, map_groups, scratch_tables
 from spokeline.llm.vectors import DistinctVectors, unit_rows, usable_vectors
 from spokeline.operators.ordered import with_row_number
 from spokeline.operators.ranking import top_per_group
 from spokeline.scratch import stored
 
 # Below every cosine: the score of a random first edge, and the bar for a list that is not full.
-UNSCORED = -2.0
+_UNSCORED = -2.0
 
-_LISTS = "node LONG, neighbours ARRAY<LONG>, scores ARRAY<FLOAT>"
+_LISTS = "node LONG, code BINARY, neighbours ARRAY<LONG>, scores ARRAY<FLOAT>, replaced LONG"
+_INVITATIONS = "block LONG, nodes BINARY, host LONG"
+_GUESTS = "block LONG, nodes BINARY, codes BINARY, bars BINARY"
+_OFFERS = "block LONG, nodes BINARY, others BINARY, scores BINARY"
 _CIRCLES_PER_PRODUCT = 128
 
 
@@ -70,18 +76,13 @@ def build_graph(
         distinct = DistinctVectors.of(vectors, store)
         numbered = with_row_number(distinct.rows, "node", ["id", "vector"]).withColumn("node", F.col("node") - 1)
         nodes = stored(numbered.select("node", "vector", code_of(spark, distinct.dimensions)), "graph-nodes")
-        members = stored(vectors.join(nodes, "vector").select("node", "id").distinct(), "graph-members")
+        members = stored(with_nodes(vectors, nodes).select("node", "id").distinct(), "graph-members")
         blocks = max(-(-distinct.size // block_size), spark.sparkContext.defaultParallelism)
 
         lists = _random_lists(nodes, distinct.size, degree)
         for iteration in range(1, max_iterations + 1):
             # Early bars are low, so a circle passes on only its best few introductions for each member.
-            introduce = partial(_introduce, degree, iteration + 1)
-            circles = store(_circles(lists, degree)).withColumn("block", F.col("node") % blocks)
-            offers = map_cogroups(circles, _guests(circles, nodes, lists, degree), ["block"], introduce, _LISTS)
-            both = lists.withColumn("is_new", F.lit(False)).union(offers.withColumn("is_new", F.lit(True)))
-            by_block = both.withColumn("block", F.col("node") % blocks)
-            merged = map_groups(by_block, ["block"], partial(_merge, degree), f"{_LISTS}, replaced LONG")
+            merged = _descend(lists, store(_circles(lists, degree)), blocks, degree, per_circle=iteration + 1)
             progress = Observation()
             lists = store(merged.observe(progress, F.sum("replaced").alias("replaced"))).drop("replaced")
             if not distinct.size or progress.get["replaced"] <= settled_share * degree * distinct.size:
@@ -90,6 +91,16 @@ def build_graph(
     return NeighbourGraph(nodes, circles, members, distinct.size, distinct.dimensions, blocks)
 
 
+def with_nodes(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Add the `node` that has each row's `vector`, or null. A hash leads the key, since arrays are slow to sort."""
+    rows, nodes = (side.withColumn("digest", F.xxhash64("vector")) for side in (rows, nodes.select("node", "vector")))
+    return rows.join(nodes, ["digest", "vector"], "left").drop("digest")
+
+
+def in_blocks(rows: DataFrame, blocks: int) -> DataFrame:
+    return rows.withColumn("block", F.col("node") % blocks)
+
+
 def code_of(spark: SparkSession, dimensions: int) -> Column:
     """The column `vector` at length 1 in half precision, which is a quarter of the bytes to shuffle."""
 
@@ -99,9 +110,19 @@ def code_of(spark: SparkSession, dimensions: int) -> Column:
     return batch_function(spark, encode, "BINARY")("vector").alias("code")
 
 
-def decode(codes: pa.Array) -> np.ndarray:
-    """Codes as a matrix, brought back to length 1 so that rounding does not reorder close neighbours."""
-    units = arrays.unpack_rows(codes, np.float16).astype(np.float32)
+def bar_of(places: int) -> Column:
+    """The score that a newcomer must pass to enter a falling list of `scores` with so many places."""
+    return F.expr(f"coalesce(get(scores, {places - 1}), FLOAT({_UNSCORED})) AS bar")
+
+
+def rows_of(held: pa.Array, nodes: np.ndarray) -> np.ndarray:
+    """Where these nodes stand among those that a block holds."""
+    return pc.index_in(nodes, held).to_numpy()
+
+
+def decode(codes: pa.Array, count: int | None = None) -> np.ndarray:
+    """Codes, by default one per value, brought back to length 1 so that rounding does not reorder close neighbours."""
+    units = _contents(codes, np.float16).reshape(count or len(codes), -1).astype(np.float32)
     return units / np.maximum(np.linalg.norm(units, axis=1, keepdims=True), np.finfo(np.float32).tiny)
 
 
@@ -112,8 +133,9 @@ def _random_lists(nodes: DataFrame, size: int, degree: int) -> DataFrame:
     step = f"k * {others}L DIV {count} + pmod(xxhash64(node, k), {others // count})"
     return nodes.selectExpr(
         "node",
+        "code",
         f"transform(sequence(0, {count - 1}), k -> (node + 1 + {step}) % {max(size, 1)}) AS neighbours",
-        f"array_repeat(FLOAT({UNSCORED}), {count}) AS scores",
+        f"array_repeat(FLOAT({_UNSCORED}), {count}) AS scores",
     )
 
 
@@ -129,27 +151,46 @@ def _circles(lists: DataFrame, degree: int) -> DataFrame:
     )
 
 
-def _guests(circles: DataFrame, nodes: DataFrame, lists: DataFrame, degree: int) -> DataFrame:
-    """Each node's code, and the `bar` that a new neighbour must pass, once for each block that needs them."""
-    hosts = (
-        circles.selectExpr("explode(circle) AS node", "block").groupBy("node").agg(F.expr("collect_set(block) AS hosts"))
-    )
-    bars = lists.selectExpr("node", f"coalesce(get(scores, {degree - 1}), FLOAT({UNSCORED})) AS bar")
-    return hosts.join(bars, "node").join(nodes, "node").selectExpr("node", "code", "bar", "explode(hosts) AS block")
+def _descend(lists: DataFrame, circles: DataFrame, blocks: int, degree: int, per_circle: int) -> DataFrame:
+    """One iteration: the lists after all introductions, with how many of their neighbours were `replaced`."""
+    lists, circles = in_blocks(lists, blocks), in_blocks(circles, blocks)
+    homes = lists.select("block", "node", "code", bar_of(degree))
+    invitations = map_groups(circles, ["block"], partial(_invite, blocks), _INVITATIONS)
+    guests = join_blocks(homes, invitations, blocks, _send_guests, _GUESTS, streamed=True)
+    introduce = partial(_introduce, blocks, degree, per_circle)
+    offers = join_blocks(circles, guests, blocks, introduce, _OFFERS)
+    return join_blocks(lists, offers, blocks, partial(_merge, degree), _LISTS)
+
+
+def _invite(blocks: int, circles: Columns) -> Output:
+    """Ask for each member of a block's circles once."""
+    members = np.sort(arrays.ragged_list(circles["circle"])[0])
+    homes, nodes = _parcels(blocks, members[arrays.run_offsets(members)[:-1]])
+    yield homes, nodes, pa.repeat(circles["block"][0], len(homes))
+
 
+def _send_guests(home: Columns, invitations: Columns) -> Output:
+    """Answer with each node's code, and the bar that a new neighbour of it must pass."""
+    data, offsets = arrays.ragged_bytes(invitations["nodes"])
+    rows, offsets = rows_of(home["node"], data.view(np.int64)), offsets // 8
+    codes = arrays.unpack_rows(home["code"], np.float16)[rows]
+    bars = arrays.as_binaries(home["bar"].to_numpy()[rows], offsets)
+    yield invitations["host"], invitations["nodes"], arrays.as_binaries(codes.ravel(), offsets * codes.shape[1]), bars
 
-def _introduce(degree: int, per_circle: int, circles: Columns, guests: Columns) -> Output:
+
+def _introduce(blocks: int, degree: int, per_circle: int, circles: Columns, guests: Columns) -> Output:
     """The best new neighbours that the circles of one block can offer to each of their members."""
-    order = np.argsort(guests["node"].to_numpy())
-    nodes, bars = guests["node"].to_numpy()[order], guests["bar"].to_numpy()[order]
+    nodes, order = np.unique(_contents(guests["nodes"], np.int64), return_index=True)
+    units = decode(guests["codes"], len(nodes))[order]
     members, offsets = arrays.ragged_list(circles["circle"])
     sizes = np.diff(offsets)
     seats = np.full((len(sizes), sizes.max()), -1)
     seats[np.arange(sizes.max()) < sizes[:, None]] = np.searchsorted(nodes, members)
-    found = _pairs_above_bar(seats[np.argsort(sizes)], decode(guests["code"])[order], bars, per_circle)
+    seats = seats[np.lexsort([circles["node"].to_numpy(), sizes])]
+    found = _pairs_above_bar(seats, units, _contents(guests["bars"], np.float32)[order], per_circle)
     one, other, scores = map(np.concatenate, zip(*found, strict=True))
     best = _best_distinct(one, other, scores, degree)
-    yield _as_lists(nodes[one[best]], nodes[other[best]], scores[best])
+    yield _parcels(blocks, nodes[one[best]], nodes[other[best]], scores[best])
 
 
 def _pairs_above_bar(
@@ -162,8 +203,8 @@ def _pairs_above_bar(
         seated = seated[:, :width]
         vectors = units[seated]
         scores = vectors @ np.ascontiguousarray(vectors.transpose(0, 2, 1))
-        scores.transpose(0, 2, 1)[seated < 0] = UNSCORED
-        scores[:, np.arange(width), np.arange(width)] = UNSCORED
+        scores.transpose(0, 2, 1)[seated < 0] = _UNSCORED
+        scores[:, np.arange(width), np.arange(width)] = _UNSCORED
         place = max(width - per_circle, 0)
         needed = np.maximum(np.partition(scores, place, axis=2)[:, :, place], np.nextafter(bars[seated], np.inf))
         needed[seated < 0] = np.inf
@@ -171,18 +212,18 @@ def _pairs_above_bar(
         yield seated[circle, one], seated[circle, other], scores[circle, one, other]
 
 
-def _merge(degree: int, lists: Columns) -> Output:
+def _merge(degree: int, lists: Columns, offers: Columns) -> Output:
     """Each node's best neighbours among its present ones and the offers, with the number of new ones."""
-    neighbours, offsets = arrays.ragged_list(lists["neighbours"])
-    row = arrays.owners(offsets)
-    is_new = lists["is_new"].to_numpy(zero_copy_only=False)[row]
-    nodes, slots = np.unique(lists["node"].to_numpy(), return_inverse=True)
-    scores = arrays.ragged_list(lists["scores"])[0]
+    present, offsets = arrays.ragged_list(lists["neighbours"])
+    rows = np.concatenate([arrays.owners(offsets), rows_of(lists["node"], _contents(offers["nodes"], np.int64))])
+    others = np.concatenate([present, _contents(offers["others"], np.int64)])
+    scores = np.concatenate([arrays.ragged_list(lists["scores"])[0], _contents(offers["scores"], np.float32)])
+    is_new = np.arange(len(rows)) >= len(present)
     # Of an edge's copies, a present one that has been scored comes first, so that it does not count as new.
-    best = _best_distinct(slots[row], neighbours, scores, degree, is_new + 2 * (scores == UNSCORED))
-    own = nodes[slots[row[best]]]
-    replaced = arrays.row_sums(is_new[best].astype(np.int64), arrays.run_offsets(own))
-    yield *_as_lists(own, neighbours[best], scores[best]), replaced
+    best = _best_distinct(rows, others, scores, degree, is_new + 2 * (scores == _UNSCORED))
+    offsets = arrays.run_offsets(rows[best])
+    kept = (arrays.as_lists(values[best], offsets) for values in (others, scores))
+    yield lists["node"], lists["code"], *kept, arrays.row_sums(is_new[best].astype(np.int64), offsets)
 
 
 def _best_distinct(
@@ -199,6 +240,13 @@ def _best_distinct(
     return order[arrays.ranges(offsets[:-1], np.minimum(np.diff(offsets), places))]
 
 
-def _as_lists(nodes: np.ndarray, neighbours: np.ndarray, scores: np.ndarray) -> tuple:
-    offsets = arrays.run_offsets(nodes)
-    return nodes[offsets[:-1]], arrays.as_lists(neighbours, offsets), arrays.as_lists(scores, offsets)
+def _parcels(blocks: int, nodes: np.ndarray, *details: np.ndarray) -> tuple:
+    """One row for each block that holds some of `nodes`: the block, and those nodes and their details as binaries."""
+    order = np.argsort(nodes % blocks)
+    homes = nodes[order] % blocks
+    offsets = arrays.run_offsets(homes)
+    return homes[offsets[:-1]], *(arrays.as_binaries(values[order], offsets) for values in (nodes, *details))
+
+
+def _contents(parcels: pa.Array, dtype: type) -> np.ndarray:
+    return arrays.ragged_bytes(parcels)[0].view(dtype)

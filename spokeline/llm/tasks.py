@@ -99,20 +99,46 @@ def map_slices(rows: DataFrame, kernel: Callable[[Columns], Output], schema: str
 
 def map_groups(rows: DataFrame, keys: Sequence[str], kernel: Callable[[Columns], Output], schema: str) -> DataFrame:
     """Give `kernel` each group whole. The caller chooses keys that bound the groups."""
-    build = _table_builder(rows.sparkSession, schema)
-    return rows.groupBy(*keys).applyInArrow(lambda group: build(kernel(_columns(group))), schema)
+    build, arrow_schema = _batch_builder(rows.sparkSession, schema), to_arrow_schema(DataType.fromDDL(schema))
 
+    def apply(group: pa.Table) -> pa.Table:
+        columns = {name: group[name].combine_chunks() for name in group.column_names}
+        return pa.Table.from_batches(map(build, kernel(columns)), arrow_schema)
 
-def map_cogroups(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], kernel: Callable[[Columns, Columns], Output], schema: str
+    return rows.groupBy(*keys).applyInArrow(apply, schema)
+
+
+def join_blocks(
+    held: DataFrame,
+    visitors: DataFrame,
+    blocks: int,
+    kernel: Callable[[Columns, Columns], Output],
+    schema: str,
+    streamed: bool = False,
 ) -> DataFrame:
-    """Give `kernel` the two groups of each key that both sides have."""
-    build = _table_builder(left.sparkSession, schema)
+    """Join two tables on their column `block`, from 0 to `blocks` - 1, with one task for each block.
 
-    def apply(first: pa.Table, second: pa.Table) -> pa.Table:
-        return build(kernel(_columns(first), _columns(second)) if len(first) and len(second) else [])
+    `kernel` gets a block's held rows, if it has any, and its visitors, which may be none. Where the
+    visitors of a block have no bound, they are `streamed` past the held rows in one call per batch.
+    """
+    build = _batch_builder(held.sparkSession, schema)
 
-    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(apply, schema)
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, visiting = [], []
+        for batch in batches:
+            own += [batch["held"].drop_null()] if batch["held"].null_count < len(batch) else []
+            arrived = batch["visitor"].drop_null()
+            if not streamed:
+                visiting.append(arrived)
+            elif own and len(arrived):
+                yield from map(build, kernel(_fields(own), _fields([arrived])))
+        if own and not streamed:
+            yield from map(build, kernel(_fields(own), _fields(visiting)))
+
+    both = held.selectExpr("INT(block)", "struct(*) AS held").unionByName(
+        visitors.selectExpr("INT(block)", "struct(*) AS visitor"), allowMissingColumns=True
+    )
+    return both.repartitionById(blocks, "block").sortWithinPartitions(F.isnull("held")).mapInArrow(apply, schema)
 
 
 @contextmanager
@@ -142,16 +168,12 @@ def _slices(values: pa.Array) -> Iterator[slice]:
     return bounded_slices(pc.binary_length(values).fill_null(0).to_numpy())
 
 
-def _columns(table: pa.Table) -> Columns:
-    return {name: table[name].combine_chunks() for name in table.column_names}
+def _fields(parts: list[pa.StructArray]) -> Columns:
+    rows = pa.concat_arrays(parts)
+    return dict(zip(rows.type.names, rows.flatten(), strict=True))
 
 
 def _batch_builder(spark: SparkSession, schema: str) -> Callable[[tuple], pa.RecordBatch]:
     ship_package(spark)
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
     return lambda columns: pa.record_batch(list(columns), schema=arrow_schema)
-
-
-def _table_builder(spark: SparkSession, schema: str) -> Callable[[Output], pa.Table]:
-    build, arrow_schema = _batch_builder(spark, schema), to_arrow_schema(DataType.fromDDL(schema))
-    return lambda output: pa.Table.from_batches(map(build, output), arrow_schema)
