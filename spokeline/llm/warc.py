@@ -101,13 +101,11 @@ def read_pages(spark: SparkSession, path: str, **from_payload: Column) -> DataFr
     content = F.struct(*[value.alias(name) for name, value in from_payload.items()]).alias("content")
     responses = read_warc(spark, path, "record_type = 'response'", [PAGE_ID_FIELD])
     responses = stored(responses.select(*page, "record_id", content), "responses")
-    originals = responses.selectExpr("record_id", "page_id AS refers_to", "content").dropDuplicates(["record_id"])
-    revisits = (
-        read_warc(spark, path, "record_type = 'revisit'", [PAGE_ID_FIELD], content=False)
-        .select(*page, F.col("refers_to").alias("record_id"))
-        .join(originals.hint("rebalance"), "record_id", "left")
-    )
-    every_page = responses.unionByName(revisits, allowMissingColumns=True)
+    revisits = read_warc(spark, path, "record_type = 'revisit'", [PAGE_ID_FIELD], content=False)
+    revisits = stored(revisits.select(*page, F.col("refers_to").alias("record_id")), "revisits")
+    revisited = responses.join(lookup(revisits.select("record_id").distinct()), "record_id", "left_semi")
+    originals = revisited.selectExpr("record_id", "page_id AS refers_to", "content").dropDuplicates(["record_id"])
+    every_page = responses.unionByName(revisits.join(lookup(originals), "record_id", "left"), allowMissingColumns=True)
     return every_page.select("page_id", "url", "record_type", "refers_to", "content.*")
 
 
