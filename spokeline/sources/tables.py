@@ -166,12 +166,14 @@ class Table:
         is_loose = (F.count("*").over(partition) > files_needed) | (F.max("count").over(partition) > max_rows_per_file)
         rows_before = F.sum("count").over(partition.orderBy("_file")) - F.col("count")
         files = rows.groupBy(self.partition_by, "_file").count()
-        loose = measured(files.select("_file", rows_before.alias("_before"), is_loose.alias("_loose")).where("_loose"))
+        loose = measured(files.withColumns({"_before": rows_before, "_loose": is_loose}).where("_loose"))
         if not loose.row_count:
             return
+        rewritten = rows.where(F.col(self.partition_by).isin(self.partitions_of(loose.rows)))
+        placed = rewritten.join(loose.hinted(loose.rows.select("_file", "_before")), "_file")
         new_file = F.expr(f"(_before + _row) DIV {max_rows_per_file}")
         with settings(self.spark, {"spark.sql.files.maxRecordsPerFile": str(max_rows_per_file)}):
-            self._write(rows.join(loose.hinted(), "_file").repartition(self.partition_by, new_file), overwrite=True)
+            self._write(placed.repartition(self.partition_by, new_file), overwrite=True)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the partitions in which they belong."""

@@ -11,6 +11,7 @@ import pytest
 from spokeline.analytics import network
 from spokeline.operators import graph
 from spokeline.plans import archive
+from spokeline.scratch import Measured
 from tests.helpers import bag, duck, frame, trips_between
 
 
@@ -97,6 +98,15 @@ def test_fractional_ties_do_not_depend_on_shortcuts(spark, monkeypatch, shortcut
     assert ("s24", 8.0, 16) in paths and bag(paths) == bag(dijkstra(legs, "s0"))
 
 
+def test_only_the_nodes_that_have_just_improved_are_expanded(spark, monkeypatch):
+    joined, hinted = [], Measured.hinted
+    monkeypatch.setattr(Measured, "hinted", lambda frontier: joined.append(frontier.row_count) or hinted(frontier))
+    legs = [("hub", f"s{i}", 1.0) for i in range(50)] + [("s0", "far", 1.0), ("far", "end", 1.0), ("end", "hub", 1.0)]
+    edges = frame(spark, legs, "source STRING, target STRING, cost DOUBLE")
+    assert graph.shortest_paths(edges, frame(spark, [["hub"]], "node STRING")).count() == 53
+    assert joined == [1, 50, 1, 1]
+
+
 @pytest.mark.parametrize("sample", [True, False])
 def test_travel_times_from_the_busiest_station(spark, data_root, awkward_dir, sample):
     data_dir = str(data_root / "sf0.01") if sample else awkward_dir
