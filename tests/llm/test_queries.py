@@ -9,6 +9,7 @@ import pytest
 
 import corpus_pipeline
 from spokeline.llm import queries, statements
+from spokeline.llm.__main__ import main
 from spokeline.scratch import stored
 from tests.helpers import bag
 from tests.llm.corpus import ODD_TEXTS, documents, library_ids, prose, with_clashing_columns
@@ -89,6 +90,12 @@ def test_empty_tables_give_no_rows(spark, sample_dir, tmp_path, query):
     assert query(spark, str(tmp_path)).collect() == []
 
 
+def test_the_command_line_stores_a_packing_plan_at_the_lower_bound(spark, sample_dir, tmp_path):
+    main(["packed_documents", "--data", sample_dir, "--output", str(tmp_path / "plan")])
+    plan = spark.read.parquet(str(tmp_path / "plan"))
+    assert plan.selectExpr("count(DISTINCT sequence_id) - ceil(sum(length) / 2048)").first()[0] <= 1
+
+
 def test_each_stage_takes_effect_on_what_the_one_before_it_kept(spark, tmp_path):
     # The insult and the address are made up.
     rng, syllables = random.Random(1), {"aa": ["ka", "lo", "mi", "ten"], "cy": ["да", "не", "ство", "при"]}
