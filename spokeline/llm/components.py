@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeline.llm.tasks import scratch_tables, ship_package
+from spokeline.llm.tasks import prepare_workers, scratch_tables
 from spokeline.scratch import Measured, measured
 
 _LINKS_PER_FOREST = 1_000_000
@@ -21,7 +21,7 @@ def components(links: DataFrame) -> Measured:
     reach the links by joins that Spark can split, so a hub never gathers its links in one task.
     """
     spark = links.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     links = links.toDF("high", "low")
     with scratch_tables(spark, "components") as store:
         while True:

@@ -23,7 +23,7 @@ import spokeline
 from spokeline.functions.sql_text import quoted
 from spokeline.llm.arrays import bounded_slices
 from spokeline.scratch import new_folder
-from spokeline.session import settings
+from spokeline.session import settings, unless_set
 from spokeline.sources.folders import Folder
 
 Columns = dict[str, pa.Array]
@@ -32,12 +32,16 @@ Store = Callable[[DataFrame], DataFrame]
 
 # A stored table no longer needs the shuffle files that made it, and a loop would pile them up.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Each task holds several copies of a batch outside the heap, so Spark's 64 MiB would take much of an executor.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "7m"}
 
 _applications_with_package: set[str] = set()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this library importable on the executors, once per application."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Keep Arrow batches small unless the session sizes them itself, and send this library to the executors once."""
+    for name, value in unless_set(spark, _SMALL_BATCHES).items():
+        spark.conf.set(name, value)
     context, package = spark.sparkContext, Path(spokeline.__file__).parent
     if context.applicationId in _applications_with_package or not package.is_dir():
         return
@@ -68,7 +72,7 @@ def spare_name() -> str:
 
 def batch_function(spark: SparkSession, kernel: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """A column function that calls `kernel` on slices with a bounded amount of its first argument."""
-    ship_package(spark)
+    prepare_workers(spark)
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
@@ -87,7 +91,9 @@ def map_partitions(
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch[part] for batch in batches for part in _slices(batch[sized_by]))
-        return map(build, kernel(dict(zip(part.column_names, part.columns, strict=True)) for part in parts))
+        yield from map(build, kernel(dict(zip(part.column_names, part.columns, strict=True)) for part in parts))
+        # The worker lives on for other jobs, which should not inherit this one's peak.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(apply, schema)
 
@@ -174,6 +180,6 @@ def _fields(parts: list[pa.StructArray]) -> Columns:
 
 
 def _batch_builder(spark: SparkSession, schema: str) -> Callable[[tuple], pa.RecordBatch]:
-    ship_package(spark)
+    prepare_workers(spark)
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
     return lambda columns: pa.record_batch(list(columns), schema=arrow_schema)

@@ -3,10 +3,10 @@
 import os
 import string
 from functools import cache
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer, models, pre_tokenizers
 
@@ -15,8 +15,8 @@ from spokeline.llm.tasks import batch_function
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 600_000
-_LONGEST_REMEMBERED_WORD = 64
+_MEMORY_BYTES = 40 * 1024 * 1024
+_STALE_SHARE = 0.8
 _WORDS_PER_CALL = 4096
 _OTHER, _SPACE, _SYMBOL, _LETTER = range(4)
 _BYTE_CLASSES = np.full(256, _OTHER, np.uint8)
@@ -55,7 +55,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_words = _keeps_words_apart(self._tokenizer)
-        self._remembered: dict[bytes, bytes] = {}
+        self._memory = _WordMemory()
         self.vocabulary_size = self._tokenizer.get_vocab_size()
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -67,24 +67,55 @@ class Encoder:
         offsets = ends[words.offsets] // ID_TYPE.itemsize
         return np.insert(ids.view(ID_TYPE), offsets[1:], end_id), offsets + np.arange(len(offsets))
 
-    def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        ids = list(map(self._remembered.get, words))
-        unknown = [number for number, known in enumerate(ids) if known is None]
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        keys = arrays.hashes(words)
+        ids = self._memory.look_up(words, keys)
+        is_unknown = ids.is_null()
+        unknown, answers = words.filter(is_unknown), [ids[:0]]
         for at in range(0, len(unknown), _WORDS_PER_CALL):
-            numbers = unknown[at : at + _WORDS_PER_CALL]
-            asked = [words[number].decode() for number in numbers]
-            answers = [answer.ids for answer in self._tokenizer.encode_batch_fast(asked, add_special_tokens=False)]
-            packed = arrays.as_binaries(*arrays.ragged_list(pa.array(answers, pa.list_(pa.uint32()))))
-            for number, answer in zip(numbers, packed.to_numpy(zero_copy_only=False), strict=True):
-                ids[number] = answer
-                if len(words[number]) <= _LONGEST_REMEMBERED_WORD:
-                    self._remembered[words[number]] = answer
-        if len(self._remembered) > _REMEMBERED_WORDS:
-            # Common words are met first, so the earliest entries are the ones worth keeping.
-            for word in list(islice(reversed(self._remembered), len(self._remembered) - _REMEMBERED_WORDS)):
-                del self._remembered[word]
-        return pa.array(ids, pa.large_binary())
+            asked = unknown[at : at + _WORDS_PER_CALL].cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+            lists = [answer.ids for answer in self._tokenizer.encode_batch_fast(asked, add_special_tokens=False)]
+            answers.append(arrays.as_binaries(*arrays.ragged_list(pa.array(lists, pa.list_(pa.uint32())))))
+        answered = pa.concat_arrays(answers)
+        self._memory.add(unknown, keys[is_unknown.to_numpy(zero_copy_only=False)], answered)
+        return pc.replace_with_mask(ids, is_unknown, answered)
+
+
+class _WordMemory:
+    """Words and their ids in columns that are sorted by hash, which take a third of the room of a dictionary.
+
+    Common words are met first, so a full memory takes no more. It starts over when it has stopped being useful.
+    """
+
+    def __init__(self) -> None:
+        self._clear()
+
+    def look_up(self, words: pa.Array, keys: np.ndarray) -> pa.Array:
+        """The ids of each word, or null."""
+        if not len(self._keys):
+            return pa.nulls(len(words), pa.large_binary())
+        order, places = np.argsort(keys), np.empty(len(keys), np.intp)
+        places[order] = np.searchsorted(self._keys[:-1], keys[order])
+        ids = pc.if_else(pc.equal(self._words.take(places), words), self._ids.take(places), None)
+        if self._is_full and ids.null_count > _STALE_SHARE * len(ids) > _WORDS_PER_CALL:
+            self._clear()
+        return ids
+
+    def add(self, words: pa.Array, keys: np.ndarray, ids: pa.Array) -> None:
+        if not self._is_full:
+            keys = np.concatenate([self._keys, keys])
+            order = np.argsort(keys, kind="stable")
+            self._keys = keys[order]
+            self._words = pa.concat_arrays([self._words, words]).take(order)
+            self._ids = pa.concat_arrays([self._ids, ids]).take(order)
+
+    @property
+    def _is_full(self) -> bool:
+        return self._keys.nbytes + self._words.nbytes + self._ids.nbytes >= _MEMORY_BYTES
+
+    def _clear(self) -> None:
+        self._keys = np.zeros(0, np.uint64)
+        self._words = self._ids = pa.array([], pa.large_binary())
 
 
 @cache

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeline.llm.tasks import column, ship_package, spare_name, text_column
+from spokeline.llm.tasks import column, prepare_workers, spare_name, text_column
 from spokeline.llm.warc_source import FIELD_COLUMNS, WarcDataSource, record_schema
 from spokeline.scratch import lookup, stored
 from spokeline.sources.folders import Folder
@@ -116,6 +116,6 @@ def _record_id(page: str) -> Column:
 
 
 def _register(spark: SparkSession) -> None:
-    ship_package(spark)
+    prepare_workers(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies
 
+from spokeline.llm import tokens
 from spokeline.llm.plane_files import Layout, PlaneReader, PlaneWriter
 from spokeline.llm.queries import BYTE_BPE
 from spokeline.llm.token_files import read_token_files, write_token_files
@@ -34,6 +35,14 @@ def test_remembered_words_give_the_ids_of_the_library(name, texts):
     assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == [library_ids(text, name) for text in texts]
 
 
+def test_a_full_or_stale_memory_changes_no_id(monkeypatch):
+    monkeypatch.setattr(tokens, "_MEMORY_BYTES", 1000)
+    own = tokens.Encoder(vocabulary_path(BYTE_BPE))
+    for start in (0, 3000, 50_000, 50_000):
+        text = " ".join(map(str, range(start, start + 8000)))
+        assert own.encode(pa.array([text]), end_id=0)[0].tolist() == library_ids(text)
+
+
 @pytest.mark.parametrize("id_bits, plane_bits", [(16, 8), (17, 8), (17, 1), (32, 1)])
 def test_any_range_of_ids_can_be_read(id_bits, plane_bits):
     ids = np.random.default_rng(0).integers(2**id_bits, size=1000).astype("<u4")
