@@ -18,7 +18,7 @@ _MERGES_PER_TABLE = 4
 # Up to this many edges, an iteration broadcasts the edges instead of the values of the nodes.
 _SMALL_GRAPH_EDGES = 100_000
 # Shortcuts are added after these steps of a path search, between nodes with at most so many moves.
-_STEPS_WITH_SHORTCUTS = range(6, 16, 2)
+_STEPS_WITH_SHORTCUTS = range(6, 11)
 _SHORTCUT_FAN_OUT = 32
 # Unlike doubles, decimals give the same sum however it is grouped. One digit is spare, so adding rounds nothing.
 _COST = "DECIMAL(37, 12)"
