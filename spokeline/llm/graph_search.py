@@ -49,7 +49,8 @@ def search(
     """
     spark = queries.sparkSession
     with scratch_tables(spark, "graph-search") as store:
-        asked = store(_distinct_queries(queries, id_col, vector_col).select("*", code_of(spark, graph.dimensions)))
+        asked = with_nodes(_distinct_queries(queries, id_col, vector_col), graph.nodes)
+        asked = store(asked.select("*", code_of(spark, graph.dimensions)))
         beams, searching, finished = _first_beams(graph, asked), asked.count(), []
         while not finished or searching:
             lots = max(-(-searching // _QUERIES_PER_TASK), spark.sparkContext.defaultParallelism)
@@ -99,10 +100,10 @@ def _distinct_queries(queries: DataFrame, id_col: str, vector_col: str) -> DataF
 
 
 def _first_beams(graph: NeighbourGraph, asked: DataFrame) -> DataFrame:
-    """Empty beams that start from scattered entry points, and from the query's own node if it is indexed."""
+    """Empty beams that start from scattered entry points, and from the query's own `node` if it is indexed."""
     step = max(graph.size // _ENTRY_POINTS, 1)
     entry_points = f"sequence(pmod(xxhash64(query), {step}), {max(graph.size - 1, 0)}, {step})"
-    return with_nodes(asked, graph.nodes).selectExpr(
+    return asked.selectExpr(
         "query",
         "code",
         "CAST(array() AS ARRAY<LONG>) AS nodes",
