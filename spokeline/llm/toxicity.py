@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeline.llm import arrays
+from spokeline.llm.minhash import near_duplicates
 from spokeline.llm.tasks import Columns, Output, batch_function, column, map_slices, scratch_tables, text_column
-from spokeline.scratch import measured
+from spokeline.scratch import lookup, measured
 
 _SENTENCE = "STRUCT<start: LONG, end: LONG, score: DOUBLE>"
 _VERDICT = f"STRUCT<score: DOUBLE, predicted: INT, offending: ARRAY<{_SENTENCE}>>"
@@ -30,6 +31,9 @@ _STEM_BYTES = range(4, 9)
 _BIAS = -4.0
 _SMALLEST_LEAK = 1e-3
 _MIN_LIFT = 3
+# Cues are the best of very many features, so one is trusted by itself only by a wide margin of standard errors.
+_SAFETY = 4.0
+_MIN_OWN_SCORE = 0.25
 _STEPS = 400
 _STEP_SIZE = 0.2
 
@@ -84,8 +88,8 @@ def train_toxicity_model(
     most clearly to the toxic side. The fit then needs only where those occur, and uses fewer
     documents if that is more than `max_fit_bytes`. `sparsity` is the price of a unit of weight.
 
-    Null ids and null labels teach nothing, and copies of a text count once. Without both kinds of
-    label the model has no cues and finds every text clean.
+    Null ids and null labels teach nothing, and exact or near copies with the same label count once.
+    Without both kinds of label the model has no cues and finds every text clean.
     """
     marks = labels.select(column(id_col).alias("id"), (column(label_col).cast("double") != 0).alias("toxic")).dropna()
     totals = dict(marks.groupBy("toxic").count().collect())
@@ -94,10 +98,10 @@ def train_toxicity_model(
     chosen = [marks.where(side).orderBy(F.xxhash64("id")).limit(documents_per_label) for side in ("toxic", "NOT toxic")]
     texts = docs.select(column(id_col).alias("id"), text_column(text_col).alias("text"))
     with scratch_tables(docs.sparkSession, "toxicity") as store:
-        sample = store(texts.join(F.broadcast(reduce(DataFrame.union, chosen)), "id").drop("id").distinct())
+        labelled = texts.join(F.broadcast(reduce(DataFrame.union, chosen)), "id").drop("id").distinct()
+        sample = _without_near_copies(store(labelled.withColumn("draw", F.xxhash64("text"))))
         cues = _screen_cues(sample, max_cues)
-        drawn = sample.withColumn("draw", F.xxhash64("text"))
-        bags = measured(map_slices(drawn, partial(_bags, cues), _BAG, "text"))
+        bags = measured(map_slices(sample, partial(_bags, cues), _BAG, "text"))
     thinning = max(1, math.ceil(bags.byte_size / max_fit_bytes))
     fitted_on = bags.rows.where(F.col("draw") % thinning == 0).toArrow().sort_by([("draw", "ascending")])
     toxic_share, clean_share = (min(1, documents_per_label / totals[kind]) for kind in (True, False))
@@ -165,6 +169,13 @@ class _Sentences:
         return ends - pc.utf8_length(pc.utf8_ltrim_whitespace(self._strings.take(sentences))).to_numpy(), ends
 
 
+def _without_near_copies(sample: DataFrame) -> DataFrame:
+    """One text per label from each group of near copies, or every word of a much copied text would look like a cue."""
+    groups = near_duplicates(sample, id_col="draw").select("draw", "component_id")
+    firsts = sample.join(groups, "draw").groupBy("component_id", "toxic").agg(F.min("draw").alias("draw"))
+    return sample.join(lookup(firsts.drop("component_id")), ["draw", "toxic"], "left_semi")
+
+
 def _screen_cues(sample: DataFrame, max_cues: int) -> np.ndarray:
     """The features that are several times as common in toxic texts, the most significant first."""
     sizes = dict(sample.groupBy("toxic").count().collect())
@@ -207,18 +218,19 @@ def _bags(cues: np.ndarray, rows: Columns) -> Output:
 
 
 def _fit_noisy_or(bags: pa.Table, cues: np.ndarray, clean_weight: float, sparsity: float) -> ToxicityModel:
-    """Maximize the likelihood of the document labels, less `sparsity` times the weights, which stay at or above 0.
+    """Maximize the likelihood of the document labels, less `sparsity` times each weight's distance from its prior.
 
     Toxic documents pull a cue's weight up, the harder the less else explains them; clean ones push it
-    down. As in iterative scaling, a step follows the logarithm of pull over push.
+    down. As in iterative scaling, a step follows the logarithm of pull over push. No weight falls below 0.
     """
     is_toxic = bags["toxic"].to_numpy()
     cue, offsets = arrays.ragged_list(bags["cues"].combine_chunks())
     numbers, bag = arrays.ragged_list(bags["sentences"].combine_chunks())[0], arrays.owners(offsets)
+    prior = _prior_weights(*_distinct_pairs(bag, cue), is_toxic, len(cues), clean_weight)
     by_sentence = arrays.run_offsets(bag * (numbers.max(initial=0) + 1) + numbers)
     sentence, bag = arrays.owners(by_sentence), bag[by_sentence[:-1]]
 
-    weights, leak = np.zeros(len(cues)), _SMALLEST_LEAK
+    weights, leak = prior, _SMALLEST_LEAK
     for _ in range(_STEPS):
         evidence = arrays.row_sums(weights[cue], by_sentence)
         hazards = leak + np.bincount(bag, _hazard(evidence), len(is_toxic))
@@ -228,11 +240,31 @@ def _fit_noisy_or(bags: pa.Table, cues: np.ndarray, clean_weight: float, sparsit
             np.bincount(cue, (slopes * force[bag])[sentence], len(cues))
             for force in (unexplained, clean_weight * ~is_toxic)
         )
-        weights = np.maximum(weights + _STEP_SIZE * np.log((pull + sparsity) / (push + 2 * sparsity)), 0)
+        if_above_prior = weights + _STEP_SIZE * np.log((pull + sparsity) / (push + 2 * sparsity))
+        if_below_prior = weights + _STEP_SIZE * np.log((pull + 2 * sparsity) / (push + sparsity))
+        weights = np.maximum(np.clip(prior, if_above_prior, if_below_prior), 0)
         leak = np.clip(leak * unexplained.sum() / max(clean_weight * (~is_toxic).sum(), 1), _SMALLEST_LEAK, 0.1)
     return ToxicityModel(cues[weights > 0], weights[weights > 0], float(leak))
 
 
+def _prior_weights(
+    bag: np.ndarray, cue: np.ndarray, is_toxic: np.ndarray, cue_count: int, clean_weight: float
+) -> np.ndarray:
+    """The weight that each cue has earned by itself, from the distinct pairs of a `bag` and a `cue`; mostly 0.
+
+    Insults come in company, and a sparse fit would keep only as many of them as explain the labels. Under
+    noisy-or, a cue's own score is the share by which it lowers the chance that a document is clean. That
+    chance is taken at the upper end of its Wilson interval.
+    """
+    in_toxic, in_clean = (np.bincount(cue[side[bag]], minlength=cue_count) for side in (is_toxic, ~is_toxic))
+    margin = _SAFETY * np.sqrt(in_toxic * in_clean / np.maximum(in_toxic + in_clean, 1) + _SAFETY**2 / 4)
+    odds_with_cue = (in_toxic + _SAFETY**2 / 2 - margin) / (in_clean + _SAFETY**2 / 2 + margin)
+    usual_odds = is_toxic.sum() / max((~is_toxic).sum(), 1)
+    stays_clean = np.minimum((clean_weight + usual_odds) / (clean_weight + odds_with_cue), 1)
+    weights = np.log((1 + math.exp(_BIAS)) / stays_clean - 1) - _BIAS
+    return np.where(1 - stays_clean >= _MIN_OWN_SCORE, weights, 0)
+
+
 def _hazard(evidence: np.ndarray) -> np.ndarray:
     """Minus the logarithm of the chance that a sentence is clean. Noisy-or adds these up."""
     return np.logaddexp(0, _BIAS + evidence) - np.logaddexp(0, _BIAS)

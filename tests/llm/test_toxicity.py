@@ -65,3 +65,22 @@ def test_odd_and_repeated_rows_are_scored_and_other_columns_stay(spark, model):
 def test_labels_that_tell_nothing_find_everything_clean(spark, labels):
     docs = documents(spark, ["same text", "same text"])
     assert drop_toxic(docs, train_toxicity_model(docs, rows_frame(spark, labels, LABELS))).count() == 2
+
+
+def test_an_insult_that_was_never_seen_alone_is_found_alone(spark):
+    texts, labels = texts_and_labels(3, 1200)
+    texts = [f"{text}. Snarvel." if toxic and key % 4 == 0 else text for text, (key, toxic) in zip(texts, labels)]
+    model = train_toxicity_model(documents(spark, texts), rows_frame(spark, labels, LABELS))
+    text = "Hello there. You snarvel! Goodbye."
+    row = score_toxicity(documents(spark, [text]), model).first()
+    assert [text[span.start : span.end] for span in row.offending] == ["You snarvel!"]
+
+
+def test_near_copies_of_one_toxic_text_neither_hide_other_insults_nor_taint_its_words(spark):
+    (texts, labels), rng = texts_and_labels(4, 800), random.Random(4)
+    harmless = prose(rng, 400, ["pe", "qu", "xo", "wy", "fe", "hu", "je"])
+    labels += [(len(texts) + number, 1) for number in range(400)]
+    texts += [f"{harmless} {INSULTS[0]} {number}" for number in range(400)]
+    model = train_toxicity_model(documents(spark, texts), rows_frame(spark, labels, LABELS), max_cues=200)
+    kept = drop_toxic(documents(spark, [harmless, *INSULTS]), model)
+    assert [row.text for row in kept.collect()] == [harmless]
