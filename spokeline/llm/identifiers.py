@@ -156,6 +156,7 @@ def _peers(character: str) -> str:
 
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
+_BASE64 = r"[A-Za-z0-9+/=]"
 _KEY_PREFIX = r"AKIA|ASIA|gh[pousr]_|xox[abprs]-|sk_live_|sk_test_|sk-"
 _SECRET_NAME = r"password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key"
 
@@ -167,6 +168,22 @@ KINDS = (
         regex.compile(r"(?<![\w.%+-])[.%+-]*+\K\w[\w.%+-]*+@(?:[\w-]{1,63}+\.){1,8}\p{L}{2,24}"),
         _email,
     ),
+    Kind(
+        "private_key",
+        "PRIVATE KEY-----",
+        regex.compile(rf"-----BEGIN [A-Z ]{{0,20}}PRIVATE KEY-----\s*+\K(?:{_BASE64}{{40,}}+\s++)*{_BASE64}++"),
+        Dice.look_alike,
+        accepts=lambda mention: len(mention) >= 40,
+        separators=string.whitespace,
+        ignores_case=False,
+    ),
+    Kind(
+        "web_token",
+        r"\.eyJ",
+        regex.compile(r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ\K[\w-]{8,}+\.[\w-]{8,}+"),
+        Dice.look_alike,
+        ignores_case=False,
+    ),
     Kind(
         "credential",
         rf"{_KEY_PREFIX}|(?i:{_SECRET_NAME})|Bearer ",
@@ -200,6 +217,13 @@ KINDS = (
         _hexadecimal,
         accepts=_is_ipv6,
     ),
+    Kind(
+        "mac",
+        r"(?:[:-][0-9a-fA-F]{2}){5}",
+        regex.compile(r"(?<![\w-]|\b[0-9a-fA-F]{2}:)[0-9a-fA-F]{2}(?=([:-]))(?:\1[0-9a-fA-F]{2}){5}(?![:-]?\w)"),
+        _hexadecimal,
+        separators=":-",
+    ),
     Kind(
         "card",
         r"[0-9]{4}[ -]?[0-9]{4}",

@@ -40,9 +40,10 @@ def replace_personal_data(
 ) -> DataFrame:
     """Rewrite the texts, and add their entities: the `kind`, `start` and `end` of each surrogate in the new text.
 
-    Found are names, e-mail and IP addresses, phone, card, bank account and social security numbers, and
-    credentials. A surrogate keeps the gender, script, capitals, grouping and checksum of what it
-    replaces. The same secret gives the same surrogates, and whoever has it can test guesses of originals.
+    Found are names, e-mail, IP and hardware addresses, phone, card, bank account and social security
+    numbers, credentials, web tokens and private keys. A surrogate keeps the gender, script, capitals,
+    grouping and checksum of what it replaces. The same secret gives the same surrogates, and whoever
+    has it can test guesses of originals.
 
     Texts of any length are searched whole. Null texts, empty texts and texts without personal data stay
     as they are, with no entities. Every row stays, and equal texts are rewritten alike. An input column
