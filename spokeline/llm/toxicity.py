@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeline.llm import arrays
-from spokeline.llm.minhash import near_duplicates
+from spokeline.llm.minhash import MinHash
 from spokeline.llm.tasks import Columns, Output, batch_function, column, map_slices, scratch_tables, text_column
 from spokeline.scratch import lookup, measured
 
@@ -34,6 +34,8 @@ _MIN_LIFT = 3
 # Cues are the best of very many features, so one is trusted by itself only by a wide margin of standard errors.
 _SAFETY = 4.0
 _MIN_OWN_SCORE = 0.25
+# Bands this long are seldom shared by texts that are less than half alike.
+_NEAR_COPIES = MinHash(bands=16, band_size=8)
 _STEPS = 400
 _STEP_SIZE = 0.2
 
@@ -170,10 +172,23 @@ class _Sentences:
 
 
 def _without_near_copies(sample: DataFrame) -> DataFrame:
-    """One text per label from each group of near copies, or every word of a much copied text would look like a cue."""
-    groups = near_duplicates(sample, id_col="draw").select("draw", "component_id")
-    firsts = sample.join(groups, "draw").groupBy("component_id", "toxic").agg(F.min("draw").alias("draw"))
-    return sample.join(lookup(firsts.drop("component_id")), ["draw", "toxic"], "left_semi")
+    """The texts that share no MinHash band with an earlier one of their label.
+
+    Otherwise every word of a much copied toxic text would look like a cue.
+    """
+    copies = (
+        map_slices(sample, _band_keys, "toxic BOOLEAN, draw LONG, band LONG", "text")
+        .withColumn("first", F.expr("min(draw) OVER (PARTITION BY toxic, band)"))
+        .where("draw > first")
+    )
+    return sample.join(lookup(copies.select("draw", "toxic")), ["draw", "toxic"], "left_anti")
+
+
+def _band_keys(rows: Columns) -> Output:
+    samples = _NEAR_COPIES.samples(*_NEAR_COPIES.shingle_sets(rows["text"]))
+    keys = samples.reshape(-1, _NEAR_COPIES.band_size).sum(axis=1).astype(np.int64)
+    text = np.arange(len(keys)) // _NEAR_COPIES.bands
+    yield rows["toxic"].take(text), rows["draw"].take(text), keys
 
 
 def _screen_cues(sample: DataFrame, max_cues: int) -> np.ndarray:
