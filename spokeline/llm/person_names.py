@@ -5,15 +5,15 @@ parts are replaced wherever they stand in that text, so "Mary Miller" and a late
 """
 
 import unicodedata
-from collections.abc import Iterator
-from itertools import count
-from typing import NamedTuple
+from collections.abc import Collection, Iterator
 
 import regex
 
-from spokeline.llm.identifiers import ATTEMPTS_PER_LENGTH, Dice
+from spokeline.llm.identifiers import Dice
 
+# The roles of a word in a name. A given name's role is its gender.
 FEMALE, MALE, EITHER = "female", "male", "either"
+SURNAME, FEMALE_SURNAME = "surname", "female surname"
 
 # Common given names by script and gender. They are both looked for and used as surrogates.
 GIVEN_NAMES = {
@@ -38,17 +38,27 @@ TITLES = {
     MALE: "Mr. Mr Herr Herrn Monsieur Señor Sr. г-н господин пан κύριος".split(),
     EITHER: "Dr. Mx. Prof.".split(),
 }
-# Surnames are made of a stem and an ending. Endings are pairs of the male and the female form.
-_SURNAME_STEMS = {
+# Invented names are made of a stem, any number of syllables, and an ending.
+_STEMS = {
     "LATIN": "Ash Bar Bel Brad Cal Dal El Fair Gar Hal Kings Lang Mar Nor Pem Red Stan Thorn Wal Win".split(),
     "CYRILLIC": "Бел Волк Гром Дуб Ерм Жук Зим Карп Лес Мороз Орл Рыб Сокол Тих Фрол Чиж".split(),
     "GREEK": "Αλεξ Αντων Βασιλ Γεωργ Δημητρ Ηλι Μιχαλ Νικολ Παυλ Πετρ".split(),
 }
+# The vowels and the consonants of those syllables.
+_SOUNDS = {"LATIN": ("aeio", "dlmnrstv"), "CYRILLIC": ("аеио", "вдлмнрст"), "GREEK": ("αειο", "δκλμνρστ")}
+# Pairs of the male and the female form.
 _SURNAME_ENDINGS = {
     "LATIN": [(ending, ending) for ending in "berg by den field ford ham ley mont son ton wick wood".split()],
     "CYRILLIC": [("ов", "ова"), ("ев", "ева"), ("ин", "ина"), ("ский", "ская")],
     "GREEK": [("όπουλος", "οπούλου"), ("άκης", "άκη"), ("ίδης", "ίδου")],
 }
+_GIVEN_ENDINGS = {
+    "LATIN": {FEMALE: "ella etta ia ina issa".split(), MALE: "bert ian o ric us".split(), EITHER: "en ey is".split()},
+    "CYRILLIC": {FEMALE: "ана ея иса ия".split(), MALE: "ан ей ий ослав".split(), EITHER: "еня уша".split()},
+    "GREEK": {FEMALE: "ία ίνα ούλα".split(), MALE: "έας ίνος ίων".split(), EITHER: "ής ώ".split()},
+}
+# After every so many draws that were taken, names are drawn from a larger supply.
+_ATTEMPTS_PER_SUPPLY = 4
 
 _GENDER_OF_NAME = {name: gender for (_, gender), names in GIVEN_NAMES.items() for name in names}
 _GENDER_OF_TITLE = {title: gender for gender, titles in TITLES.items() for title in titles}
@@ -64,59 +74,69 @@ _NAME = regex.compile(
 NAME_HINT = rf"(?:{_ANY_TITLE}|{_ANY_GIVEN_NAME}) \p{{Lu}}"
 
 
-class _Part(NamedTuple):
-    is_surname: bool
-    gender: str
-
-
-def name_replacements(text: str, secret: bytes) -> Iterator[tuple[int, int, str]]:
-    """The start, end and surrogate of every part of a name in a text.
+def name_mentions(text: str) -> Iterator[tuple[int, int, str, str, str]]:
+    """Every part of a name in a text: its start and end, the mention itself, its value and its role.
 
-    A surrogate follows from the secret and the name, so a person is called the same in all texts,
-    except where that would clash with another name of the text and is drawn again.
+    The value of a surname is its male form, which a family shares.
     """
     parts = _name_parts(text)
     if not parts:
         return
-    taken, surrogates = set(parts), {}
-    for word, part in sorted(parts.items()):
-        surrogate = next(name for attempt in count() if (name := _draw(secret, word, part, attempt)) not in taken)
-        taken.add(surrogate)
-        surrogates |= {word.upper(): surrogate.upper(), word: surrogate}
-    for match in regex.finditer(r"(?<!\w)\L<words>(?!\w)", text, words=list(surrogates)):
-        yield *match.span(), surrogates[match[0]]
+    parts = {word.upper(): part for word, part in parts.items()} | parts
+    for match in regex.finditer(r"(?<!\w)\L<words>(?!\w)", text, words=list(parts)):
+        yield *match.span(), match[0], *parts[match[0]]
 
 
-def _name_parts(text: str) -> dict[str, _Part]:
-    parts: dict[str, _Part] = {}
+def name_surrogate(secret: bytes, value: str, roles: Collection[str], attempt: int) -> str:
+    """A name for a value that has these `roles` in the corpus.
+
+    Common given names are drawn first. Where they are used up, names are invented and grow by syllables.
+    """
+    dice, supply, script = Dice(secret, "name", value, attempt), attempt // _ATTEMPTS_PER_SUPPLY, _script(value)
+    if script not in _STEMS:
+        return dice.look_alike(value + value[-1] * supply)
+    if set(roles) <= {SURNAME, FEMALE_SURNAME}:
+        return _invented_stem(dice, script, supply) + dice.pick(_SURNAME_ENDINGS[script])[0]
+    genders = set(roles) & {FEMALE, MALE}
+    gender = genders.pop() if len(genders) == 1 else _GENDER_OF_NAME.get(value, EITHER)
+    if supply:
+        return _invented_stem(dice, script, supply - 1) + dice.pick(_GIVEN_ENDINGS[script][gender])
+    return dice.pick(GIVEN_NAMES.get((script, gender)) or GIVEN_NAMES[script, FEMALE] + GIVEN_NAMES[script, MALE])
+
+
+def render_name(mention: str, role: str, surrogate: str) -> str:
+    """A surrogate value in the form and the capitals of a mention."""
+    if role == FEMALE_SURNAME:
+        endings = _SURNAME_ENDINGS.get(_script(surrogate), ())
+        forms = (surrogate.removesuffix(male) + female for male, female in endings if surrogate.endswith(male))
+        surrogate = next(forms, surrogate)
+    return surrogate.upper() if mention.isupper() else surrogate
+
+
+def _name_parts(text: str) -> dict[str, tuple[str, str]]:
+    """The value and the role of each word of a name, from the first mention that tells a gender."""
+    parts: dict[str, tuple[str, str]] = {}
     for match in _NAME.finditer(text):
         given_names = match.captures("given")
         clues = [*map(_GENDER_OF_TITLE.get, match.captures("title")), *map(_GENDER_OF_NAME.get, given_names)]
         gender = next((clue for clue in clues if clue in (FEMALE, MALE)), EITHER)
-        for word in (*given_names, match["surname"]):
-            if word not in parts or parts[word].gender == EITHER:
-                parts[word] = _Part(word not in given_names, gender)
+        found = {match["surname"]: _family(match["surname"], gender)} | {word: (word, gender) for word in given_names}
+        for word, part in found.items():
+            if word not in parts or parts[word][1] in (EITHER, SURNAME):
+                parts[word] = part
     return parts
 
 
-def _draw(secret: bytes, word: str, part: _Part, attempt: int) -> str:
-    """A name like `word`. When the simple ones are used up, names become double-barrelled."""
-    script = unicodedata.name(word[0], "").partition(" ")[0]
-    barrels = range(1 + attempt // ATTEMPTS_PER_LENGTH)
-    if script not in _SURNAME_STEMS:
-        return Dice(secret, "name", word, attempt).look_alike("-".join(word for _ in barrels))
-    if not part.is_surname:
-        dice = Dice(secret, "given name", word, attempt)
-        names = GIVEN_NAMES.get((script, part.gender)) or GIVEN_NAMES[script, FEMALE] + GIVEN_NAMES[script, MALE]
-        return "-".join(dice.pick(names) for _ in barrels)
-    family, is_female = _family(word, script, part.gender)
-    dice = Dice(secret, "surname", family, attempt)
-    return "-".join(dice.pick(_SURNAME_STEMS[script]) + dice.pick(_SURNAME_ENDINGS[script])[is_female] for _ in barrels)
-
-
-def _family(surname: str, script: str, gender: str) -> tuple[str, bool]:
-    """The male form of a surname, which a family shares, and whether the female form is wanted."""
-    for male, female in _SURNAME_ENDINGS[script]:
+def _family(surname: str, gender: str) -> tuple[str, str]:
+    for male, female in _SURNAME_ENDINGS.get(_script(surname), ()):
         if male != female and surname.endswith(female) and gender != MALE:
-            return surname.removesuffix(female) + male, True
-    return surname, gender == FEMALE
+            return surname.removesuffix(female) + male, FEMALE_SURNAME
+    return surname, FEMALE_SURNAME if gender == FEMALE else SURNAME
+
+
+def _invented_stem(dice: Dice, script: str, syllables: int) -> str:
+    return dice.pick(_STEMS[script]) + "".join(map(dice.pick, _SOUNDS[script] * syllables))
+
+
+def _script(word: str) -> str:
+    return unicodedata.name(word[0], "").partition(" ")[0]

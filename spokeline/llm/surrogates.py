@@ -1,9 +1,10 @@
 """Replacing personal data by keyed surrogates of the same type, so that texts stay natural.
 
-Identifiers are resolved over the whole corpus: one value has one surrogate everywhere, two values never
-share one, and no surrogate is a value that really occurs. Names are resolved within each text.
+Names and identifiers are resolved over the whole corpus: one value has one surrogate everywhere, two
+values never share one, and no surrogate is a value that was found in any text.
 """
 
+from collections.abc import Callable
 from functools import partial, reduce
 from itertools import count
 
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.llm.identifiers import KIND_BY_NAME, KINDS
-from spokeline.llm.person_names import NAME_HINT, name_replacements
+from spokeline.llm.person_names import NAME_HINT, name_mentions, name_surrogate, render_name
 from spokeline.llm.tasks import (
     Columns,
     Output,
@@ -29,7 +30,7 @@ from spokeline.scratch import lookup
 
 PERSON = "person"
 
-_MENTION = "text_key BINARY, start LONG, end LONG, kind STRING, mention STRING, value STRING, replacement STRING"
+_MENTION = "text_key BINARY, start LONG, end LONG, kind STRING, mention STRING, value STRING, role STRING"
 _REWRITTEN = "STRUCT<text: STRING, entities: ARRAY<STRUCT<kind: STRING, start: LONG, end: LONG>>>"
 _ENTITY = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 _HINTS = {**{kind.name: kind.hint for kind in KINDS}, PERSON: NAME_HINT}
@@ -58,13 +59,10 @@ def replace_personal_data(
     with scratch_tables(spark, "surrogates") as store:
         keyed = docs.select(text_key.alias("text_key"), text.alias("text"))
         mentions = store(map_slices(keyed, partial(_mentions, secret), _MENTION, "text").distinct())
-        identifiers = mentions.where(F.col("kind") != PERSON)
-        rendered = identifiers.join(assign_surrogates(identifiers, secret, store), ["kind", "value"]).withColumn(
-            "replacement", batch_function(spark, _render, "STRING")("mention", "kind", "surrogate")
-        )
+        replacement = batch_function(spark, _render, "STRING")("mention", "kind", "role", "surrogate")
         edits_by_text = lookup(
-            mentions.where(F.col("kind") == PERSON)
-            .unionByName(rendered.drop("surrogate"))
+            mentions.join(assign_surrogates(mentions, secret, store), ["kind", "value"])
+            .withColumn("replacement", replacement)
             .groupBy(F.col("text_key").alias(key))
             .agg(F.expr("sort_array(collect_list(struct(start, end, kind, replacement)))").alias(edits))
         )
@@ -81,14 +79,14 @@ def assign_surrogates(values: DataFrame, secret: bytes, store: Store) -> DataFra
     """Each distinct `kind` and `value` with a `surrogate` that is neither a value nor another's surrogate.
 
     All values draw at once. A draw that is taken fails, among equal draws the smallest value wins, and
-    the few values that lose draw again.
+    the values that lose draw again. A name is drawn to suit each `role` that it has, of which there are five.
     """
-    waiting = store(values.select("kind", "value").distinct())
-    taken, assigned = waiting.toDF("kind", "surrogate"), []
+    waiting = store(values.groupBy("kind", "value").agg(F.collect_set("role").alias("roles")))
+    taken, assigned = waiting.selectExpr("kind", "value AS surrogate"), []
     for attempt in count():
         draw = batch_function(values.sparkSession, partial(_draw, secret, attempt), "STRING")
         winners = store(
-            waiting.withColumn("surrogate", draw("value", "kind"))
+            waiting.withColumn("surrogate", draw("value", "kind", "roles"))
             .join(taken, ["kind", "surrogate"], "left_anti")
             .groupBy("kind", "surrogate")
             .agg(F.min("value").alias("value"))
@@ -123,7 +121,7 @@ def _mentions_in(text: str, kinds: set[str], secret: bytes) -> Output:
         if kind.accepts(match[0])
     ]
     if PERSON in kinds:
-        candidates += [(start, end, PERSON, None, None, name) for start, end, name in name_replacements(text, secret)]
+        candidates += [(start, end, PERSON, *part) for start, end, *part in name_mentions(text)]
     claimed = np.zeros(len(text), bool)
     for start, end, *details in candidates:
         if not claimed[start:end].any():
@@ -131,14 +129,26 @@ def _mentions_in(text: str, kinds: set[str], secret: bytes) -> Output:
             yield start, end, *details
 
 
-def _draw(secret: bytes, attempt: int, values: pa.Array, kinds: pa.Array) -> pa.Array:
-    pairs = zip(kinds.to_pylist(), values.to_pylist(), strict=True)
-    return pa.array([KIND_BY_NAME[kind].surrogate(secret, value, attempt) for kind, value in pairs])
+def _draw(secret: bytes, attempt: int, values: pa.Array, kinds: pa.Array, role_sets: pa.Array) -> pa.Array:
+    def surrogate(value: str, kind: str, roles: list[str]) -> str:
+        if kind == PERSON:
+            return name_surrogate(secret, value, roles, attempt)
+        return KIND_BY_NAME[kind].surrogate(secret, value, attempt)
+
+    return _by_row(surrogate, values, kinds, role_sets)
+
+
+def _render(mentions: pa.Array, kinds: pa.Array, roles: pa.Array, surrogates: pa.Array) -> pa.Array:
+    def replacement(mention: str, kind: str, role: str | None, surrogate: str) -> str:
+        if kind == PERSON:
+            return render_name(mention, role, surrogate)
+        return KIND_BY_NAME[kind].render(mention, surrogate)
+
+    return _by_row(replacement, mentions, kinds, roles, surrogates)
 
 
-def _render(mentions: pa.Array, kinds: pa.Array, surrogates: pa.Array) -> pa.Array:
-    rows = zip(kinds.to_pylist(), mentions.to_pylist(), surrogates.to_pylist(), strict=True)
-    return pa.array([KIND_BY_NAME[kind].render(mention, surrogate) for kind, mention, surrogate in rows])
+def _by_row(function: Callable[..., str], *columns: pa.Array) -> pa.Array:
+    return pa.array(map(function, *(values.to_pylist() for values in columns)), pa.string())
 
 
 def _rewrite(texts: pa.Array, edit_lists: pa.Array) -> pa.Array:
