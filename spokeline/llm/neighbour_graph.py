@@ -32,6 +32,8 @@ _INVITATIONS = "block LONG, nodes BINARY, host LONG"
 _GUESTS = "block LONG, nodes BINARY, codes BINARY, bars BINARY"
 _OFFERS = "block LONG, nodes BINARY, others BINARY, scores BINARY"
 _CIRCLES_PER_PRODUCT = 128
+_TABLES = ("nodes", "circles", "members")
+_SHAPE = ("size", "dimensions", "blocks")
 
 
 @dataclass(frozen=True)
@@ -91,6 +93,20 @@ def build_graph(
     return NeighbourGraph(nodes, circles, members, distinct.size, distinct.dimensions, blocks)
 
 
+def write_graph(graph: NeighbourGraph, path: str) -> None:
+    """Keep a graph in the new folder `path`. Its shape is written last, so a broken-off write cannot be read."""
+    for name in _TABLES:
+        getattr(graph, name).write.parquet(f"{path}/{name}")
+    shape = [F.lit(getattr(graph, name)).alias(name) for name in _SHAPE]
+    graph.nodes.sparkSession.range(1).select(*shape).write.parquet(f"{path}/shape")
+
+
+def read_graph(spark: SparkSession, path: str) -> NeighbourGraph:
+    """The graph that `write_graph` kept, so that later applications search it without building it again."""
+    shape = spark.read.parquet(f"{path}/shape").first().asDict()
+    return NeighbourGraph(**{name: spark.read.parquet(f"{path}/{name}") for name in _TABLES}, **shape)
+
+
 def with_nodes(rows: DataFrame, nodes: DataFrame) -> DataFrame:
     """Add the `node` that has each row's `vector`, or null. A hash leads the key, since arrays are slow to sort."""
     rows, nodes = (side.withColumn("digest", F.xxhash64("vector")) for side in (rows, nodes.select("node", "vector")))

@@ -2,11 +2,12 @@
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from spokeline.llm.embedding_dedup import similar_vectors
 from spokeline.llm.graph_search import exact_search, recall, search
-from spokeline.llm.neighbour_graph import build_graph
+from spokeline.llm.neighbour_graph import build_graph, read_graph, write_graph
 from tests.helpers import bag
 from tests.llm.corpus import embeddings, smallest_reachable, with_clashing_columns
 
@@ -75,3 +76,14 @@ def test_ties_go_to_the_smaller_id_and_unusable_rows_take_no_part(spark):
 def test_fewer_candidates_than_asked_for(spark, vectors, expected):
     rows = embeddings(spark, vectors)
     assert bag(search(build_graph(rows), rows)) == bag(expected)
+
+
+@pytest.mark.parametrize("count", [0, 40])
+def test_a_kept_graph_answers_like_the_one_that_was_built(spark, tmp_path, count):
+    rows = embeddings(spark, np.random.default_rng(5).normal(size=(count, 6)).tolist() * 2)
+    graph, path = build_graph(rows), str(tmp_path / "graph")
+    write_graph(graph, path)
+    found = search(read_graph(spark, path), rows)
+    assert found.count() == 10 * count and bag(found) == bag(exact_search(graph, rows))
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_graph(graph, path)
