@@ -89,9 +89,15 @@ def map_partitions(
     """Give `kernel` each partition as a series of slices with a bounded amount of the column `sized_by`."""
     build = _batch_builder(rows.sparkSession, schema)
 
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            for part in _slices(batch[sized_by]):
+                yield dict(zip(batch.column_names, batch[part].columns, strict=True))
+                # Arrow holds on to what a slice has freed, which would add to the peak of the next one.
+                pa.default_memory_pool().release_unused()
+
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (batch[part] for batch in batches for part in _slices(batch[sized_by]))
-        yield from map(build, kernel(dict(zip(part.column_names, part.columns, strict=True)) for part in parts))
+        yield from map(build, kernel(parts(batches)))
         # The worker lives on for other jobs, which should not inherit this one's peak.
         pa.default_memory_pool().release_unused()
 
