@@ -5,6 +5,7 @@ best unvisited nodes, the blocks that hold those members score them, and the bet
 beam. No task needs more than one block of the graph.
 """
 
+import math
 from collections.abc import Callable
 from functools import partial, reduce
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from spokeline.llm import arrays
 from spokeline.llm.neighbour_graph import NeighbourGraph, bar_of, code_of, decode, in_blocks, rows_of, with_nodes
-from spokeline.llm.tasks import Columns, Output, join_blocks, map_slices, scratch_tables
+from spokeline.llm.tasks import Columns, Output, Store, join_blocks, map_slices, scratch_tables
 from spokeline.llm.vectors import cosine, unit_rows, usable_vectors
 from spokeline.operators.ranking import top_per_group
 from spokeline.scratch import stored
@@ -24,7 +25,10 @@ _BEAM = "query LONG, code BINARY, nodes ARRAY<LONG>, scores ARRAY<FLOAT>, visite
 _REQUEST = "block LONG, nodes ARRAY<LONG>, query LONG"
 _REPLY = "query LONG, nodes ARRAY<LONG>"
 _ENTRY_POINTS = 16
+_LEAST_BEAM = 512
+_SAMPLED_QUERIES = 512
 _QUERIES_PER_TASK = 512
+_EDGES_PER_TASK = 2**21
 _CIRCLES_PER_BATCH = 16_384
 _RESCORED_PER_RESULT = 4
 
@@ -35,34 +39,46 @@ def search(
     k: int = 5,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
-    beam: int = 512,
-    stride: int = 128,
+    beam: int | None = None,
+    stride: int | None = None,
+    min_recall: float = 0.9,
 ) -> DataFrame:
     """Each query's `k` nearest rows found: `query_id`, `rank` from 1, the row's id, and their cosine as `score`.
 
     A query visits up to `stride` nodes a hop, and stops when hardly any node of its `beam` is left to
-    visit. A wider beam finds more and costs more; `recall` tells what a table needs. The best nodes
-    are scored again in double precision on the original vectors, and ties go to the smaller id.
+    visit. By default both grow with the graph. The best nodes are scored again in double precision on
+    the original vectors, and ties go to the smaller id.
+
+    The answers to a sample of the queries are compared with `exact_search`. Unless they show a recall of
+    `min_recall`, the search is repeated at twice the width. Once that would cover the whole graph, all
+    queries are answered exactly. A `min_recall` of 0 accepts the first answers unchecked.
 
     A query never finds the row with its own id. Queries without an id or a usable vector get no rows,
     queries that share an id get one answer, and with fewer than `k` other rows all are returned.
     """
     spark = queries.sparkSession
+    beam = max(beam or beam_for(graph.size), k + 1)
+    stride = stride or -(-beam // 4)
     with scratch_tables(spark, "graph-search") as store:
         asked = with_nodes(_distinct_queries(queries, id_col, vector_col), graph.nodes)
         asked = store(asked.select("*", code_of(spark, graph.dimensions)))
-        beams, searching, finished = _first_beams(graph, asked), asked.count(), []
-        while not finished or searching:
-            lots = max(-(-searching // _QUERIES_PER_TASK), spark.sparkContext.defaultParallelism)
-            moved = _hop(graph, beams, lots, beam, stride)
-            progress = Observation()
-            moved = store(moved.observe(progress, F.expr("count_if(size(frontier) > 0) AS searching")))
-            finished.append(moved.where("size(frontier) = 0"))
-            beams = moved.where("size(frontier) > 0")
-            searching = searching and progress.get["searching"]
-        shortlist = F.explode(F.slice("nodes", 1, _RESCORED_PER_RESULT * (k + 1))).alias("node")
-        ranked = _ranked(graph, asked, reduce(DataFrame.union, finished).select("query", shortlist), k)
-        return stored(ranked, "neighbours").withColumnRenamed("id", id_col)
+        count = asked.count()
+        found = store(_walk(graph, asked, count, k, beam, stride, store))
+        if count and min_recall:
+            sample = store(asked.orderBy(F.xxhash64("query"), "query").limit(_SAMPLED_QUERIES))
+            exact = store(_ranked(graph, sample, _exact_shortlists(graph, sample, k), k))
+            while _assured_recall(found, exact, count) < min_recall:
+                beam, stride = 2 * beam, 2 * stride
+                if beam >= graph.size:
+                    found = _ranked(graph, asked, _exact_shortlists(graph, asked, k), k)
+                    break
+                found = store(_walk(graph, asked, count, k, beam, stride, store))
+        return stored(found, "neighbours").withColumnRenamed("id", id_col)
+
+
+def beam_for(size: int) -> int:
+    """The beam to start with in a graph of so many nodes."""
+    return max(_LEAST_BEAM, 2 * math.isqrt(size))
 
 
 def exact_search(
@@ -70,6 +86,48 @@ def exact_search(
 ) -> DataFrame:
     """What `search` should find, from comparing blocks of queries with every block of the graph's rows."""
     asked = stored(_distinct_queries(queries, id_col, vector_col), "queries")
+    return _ranked(graph, asked, _exact_shortlists(graph, asked, k), k).withColumnRenamed("id", id_col)
+
+
+def recall(found: DataFrame, exact: DataFrame, id_col: str = "vec_id") -> float:
+    """The share of the rows of `exact_search` that `search` found; 1 if there are none."""
+    hits = exact.join(found.withColumn("hit", F.lit(1)), ["query_id", id_col], "left")
+    return hits.agg(F.expr("coalesce(avg(coalesce(hit, 0)), 1D)")).first()[0]
+
+
+def _assured_recall(found: DataFrame, exact: DataFrame, count: int) -> float:
+    """The recall on a sample of `count` queries, less three standard errors. A row that ties with a true one counts."""
+    wanted = exact.groupBy("query_id").agg(F.count("*").alias("rows"), F.min("score").alias("least"))
+    shares = (
+        wanted.join(found, "query_id", "left")
+        .groupBy("query_id")
+        .agg(F.expr("count_if(score >= least - 1e-15) / max(rows) AS share"))
+    )
+    sampled, mean, variance = shares.agg(F.count("*"), F.avg("share"), F.var_pop("share")).first()
+    return mean - 3 * math.sqrt(variance * (1 / sampled - 1 / count)) if sampled else 1.0
+
+
+def _walk(
+    graph: NeighbourGraph, asked: DataFrame, searching: int, k: int, beam: int, stride: int, store: Store
+) -> DataFrame:
+    """The ranked answers of one search at a fixed width."""
+    beams, finished = _first_beams(graph, asked, beam), []
+    # A wider search has fewer queries in each task, so that a task's memory does not grow with it.
+    per_task = min(max(_EDGES_PER_TASK // (stride * graph.degree), 1), _QUERIES_PER_TASK)
+    while not finished or searching:
+        lots = max(-(-searching // per_task), asked.sparkSession.sparkContext.defaultParallelism)
+        moved = _hop(graph, beams, lots, beam, stride)
+        progress = Observation()
+        moved = store(moved.observe(progress, F.expr("count_if(size(frontier) > 0) AS searching")))
+        finished.append(moved.where("size(frontier) = 0"))
+        beams = moved.where("size(frontier) > 0")
+        searching = searching and progress.get["searching"]
+    shortlist = F.explode(F.slice("nodes", 1, _RESCORED_PER_RESULT * (k + 1))).alias("node")
+    return _ranked(graph, asked, reduce(DataFrame.union, finished).select("query", shortlist), k)
+
+
+def _exact_shortlists(graph: NeighbourGraph, asked: DataFrame, k: int) -> DataFrame:
+    """Each `query` with every `node` that is among its best in double precision."""
     dimensions = graph.dimensions
 
     def compare(block: Columns, visitors: Columns) -> Output:
@@ -81,17 +139,11 @@ def exact_search(
             best = np.argsort(-scores, axis=1, kind="stable")[:, : k + 1]
             yield np.repeat(query, best.shape[1]), nodes[best].ravel(), np.take_along_axis(scores, best, 1).ravel()
 
-    everywhere = asked.withColumn("block", F.expr(f"explode(sequence(0, {graph.blocks - 1}))"))
+    everywhere = asked.selectExpr("query", "vector", f"explode(sequence(0, {graph.blocks - 1})) AS block")
     vectors, scored = in_blocks(graph.nodes.drop("code"), graph.blocks), "query LONG, node LONG, score DOUBLE"
     found = join_blocks(vectors, everywhere, graph.blocks, compare, scored, streamed=True)
     shortlists = top_per_group(found, ["query"], [F.desc("score"), "node"], _RESCORED_PER_RESULT * (k + 1))
-    return _ranked(graph, asked, shortlists.select("query", "node"), k).withColumnRenamed("id", id_col)
-
-
-def recall(found: DataFrame, exact: DataFrame, id_col: str = "vec_id") -> float:
-    """The share of the rows of `exact_search` that `search` found; 1 if there are none."""
-    hits = exact.join(found.withColumn("hit", F.lit(1)), ["query_id", id_col], "left")
-    return hits.agg(F.expr("coalesce(avg(coalesce(hit, 0)), 1D)")).first()[0]
+    return shortlists.select("query", "node")
 
 
 def _distinct_queries(queries: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -99,9 +151,9 @@ def _distinct_queries(queries: DataFrame, id_col: str, vector_col: str) -> DataF
     return distinct.toDF("query", "vector")
 
 
-def _first_beams(graph: NeighbourGraph, asked: DataFrame) -> DataFrame:
+def _first_beams(graph: NeighbourGraph, asked: DataFrame, width: int) -> DataFrame:
     """Empty beams that start from scattered entry points, and from the query's own `node` if it is indexed."""
-    step = max(graph.size // _ENTRY_POINTS, 1)
+    step = max(graph.size // (_ENTRY_POINTS * max(width // _LEAST_BEAM, 1)), 1)
     entry_points = f"sequence(pmod(xxhash64(query), {step}), {max(graph.size - 1, 0)}, {step})"
     return asked.selectExpr(
         "query",

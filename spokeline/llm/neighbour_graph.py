@@ -7,6 +7,8 @@ to the circles, and a fourth returns the introductions. Nodes lie in blocks of b
 one block has for another travels as a single row, a parcel.
 """
 
+import itertools
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -32,8 +34,9 @@ _INVITATIONS = "block LONG, nodes BINARY, host LONG"
 _GUESTS = "block LONG, nodes BINARY, codes BINARY, bars BINARY"
 _OFFERS = "block LONG, nodes BINARY, others BINARY, scores BINARY"
 _CIRCLES_PER_PRODUCT = 128
+_LEAST_DEGREE = 32
 _TABLES = ("nodes", "circles", "members")
-_SHAPE = ("size", "dimensions", "blocks")
+_SHAPE = ("size", "dimensions", "blocks", "degree")
 
 
 @dataclass(frozen=True)
@@ -51,22 +54,23 @@ class NeighbourGraph:
     size: int
     dimensions: int
     blocks: int
+    degree: int = _LEAST_DEGREE
 
 
 def build_graph(
     rows: DataFrame,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
-    degree: int = 32,
-    max_iterations: int = 6,
+    degree: int | None = None,
+    max_iterations: int | None = None,
     settled_share: float = 0.1,
     block_size: int = 4096,
 ) -> NeighbourGraph:
-    """Link each vector to about its `degree` nearest others by cosine.
+    """Link each vector to about its `degree` nearest others by cosine; by default to more in a larger table.
 
     The descent ends when an iteration replaces less than `settled_share` of the edges, or after
-    `max_iterations`. A task holds the circles of at most `block_size` nodes, and a circle has at most
-    twice `degree` other members, so a hub is no more work than any other node.
+    `max_iterations` if given. A task holds the circles of at most `block_size` nodes, and a circle has at
+    most twice `degree` other members, so a hub is no more work than any other node.
 
     Rows without an id, and vectors that are null, empty, zero or hold a null or non-finite component,
     are left out. Shorter vectors count as padded with zeros. Repeated rows are indexed once, other
@@ -80,9 +84,10 @@ def build_graph(
         nodes = stored(numbered.select("node", "vector", code_of(spark, distinct.dimensions)), "graph-nodes")
         members = stored(with_nodes(vectors, nodes).select("node", "id").distinct(), "graph-members")
         blocks = max(-(-distinct.size // block_size), spark.sparkContext.defaultParallelism)
+        degree = degree or degree_for(distinct.size)
 
         lists = _random_lists(nodes, distinct.size, degree)
-        for iteration in range(1, max_iterations + 1):
+        for iteration in itertools.islice(itertools.count(1), max_iterations):
             # Early bars are low, so a circle passes on only its best few introductions for each member.
             merged = _descend(lists, store(_circles(lists, degree)), blocks, degree, per_circle=iteration + 1)
             progress = Observation()
@@ -90,7 +95,12 @@ def build_graph(
             if not distinct.size or progress.get["replaced"] <= settled_share * degree * distinct.size:
                 break
         circles = stored(_circles(lists, degree), "graph-circles")
-    return NeighbourGraph(nodes, circles, members, distinct.size, distinct.dimensions, blocks)
+    return NeighbourGraph(nodes, circles, members, distinct.size, distinct.dimensions, blocks, degree)
+
+
+def degree_for(size: int) -> int:
+    """Four more neighbours for each doubling of the nodes beyond 65,536."""
+    return _LEAST_DEGREE + math.ceil(4 * math.log2(max(size / 65_536, 1)))
 
 
 def write_graph(graph: NeighbourGraph, path: str) -> None:

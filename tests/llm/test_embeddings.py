@@ -1,13 +1,15 @@
 """Near-duplicate vectors and nearest neighbours against brute force. The vectors are made up."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from spokeline.llm.embedding_dedup import similar_vectors
-from spokeline.llm.graph_search import exact_search, recall, search
-from spokeline.llm.neighbour_graph import build_graph, read_graph, write_graph
+from spokeline.llm.graph_search import beam_for, exact_search, recall, search
+from spokeline.llm.neighbour_graph import build_graph, degree_for, read_graph, write_graph
 from tests.helpers import bag
 from tests.llm.corpus import embeddings, smallest_reachable, with_clashing_columns
 
@@ -59,12 +61,33 @@ def test_a_narrow_beam_finds_the_neighbours_around_a_hot_cluster(spark):
     exact = exact_search(graph, queries)
     assert bag(exact.drop("score")) == bag((q, r + 1, nearest[q, r]) for q in range(0, 3000, 50) for r in range(5))
     unseen = embeddings(spark, [(-1 - number, row) for number, row in enumerate(rng.normal(size=(60, 12)).tolist())])
-    found = search(graph, queries.union(unseen), beam=48, stride=16)
+    found = search(graph, queries.union(unseen), beam=48, stride=16, min_recall=0)
     assert recall(found, exact) >= 0.95 and recall(found, exact_search(graph, unseen)) >= 0.9
     indexed = found.where("query_id >= 0").toPandas()
     assert indexed.score.tolist() == pytest.approx(cosines(matrix)[indexed.query_id, indexed.vec_id], abs=1e-12)
 
 
+def test_degree_and_beam_grow_with_the_graph():
+    sizes = [0, 500_000, 1_000_000, 100_000_000]
+    assert all(np.diff([degree_for(size) for size in sizes]) > 0)
+    assert all(np.diff([beam_for(size) for size in sizes]) > 0)
+
+
+def test_a_beam_that_is_too_narrow_is_widened(spark):
+    matrix = np.random.default_rng(7).normal(size=(1800, 24))
+    rows = embeddings(spark, matrix.tolist())
+    found = search(build_graph(rows, degree=6), rows.where("vec_id % 3 = 0"), beam=32, stride=32).collect()
+    nearest = np.argsort(-cosines(matrix), axis=1)[:, :5]
+    assert len(found) == 3000 and np.mean([row.vec_id in nearest[row.query_id] for row in found]) >= 0.9
+
+
+def test_neighbours_that_no_link_leads_to_are_found(spark):
+    rows = embeddings(spark, np.random.default_rng(8).normal(size=(200, 8)).tolist())
+    graph = build_graph(rows, max_iterations=0)
+    unlinked = replace(graph, circles=graph.circles.withColumn("circle", F.array("node")))
+    assert bag(search(unlinked, rows)) == bag(exact_search(graph, rows))
+
+
 def test_ties_go_to_the_smaller_id_and_unusable_rows_take_no_part(spark):
     rows = [*UNUSABLE, *[[1.0, 0.0], [2.0]] * 20, (6, [1.0, 0.0]), (None, [1.0, 0.0]), (99, [0.0, 1.0])]
     table = with_clashing_columns(embeddings(spark, rows))
