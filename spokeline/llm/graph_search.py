@@ -46,8 +46,9 @@ def search(
     """Each query's `k` nearest rows found: `query_id`, `rank` from 1, the row's id, and their cosine as `score`.
 
     A query visits up to `stride` nodes a hop, and stops when hardly any node of its `beam` is left to
-    visit. By default both grow with the graph. The best nodes are scored again in double precision on
-    the original vectors, and ties go to the smaller id.
+    visit. By default both grow with the graph. Every node that rounding may have kept from the best is
+    scored again in double precision on the original vectors, and ties go to the smaller id. A query among
+    more near copies than the graph can tell apart is compared with all nodes.
 
     The answers to a sample of the queries are compared with `exact_search`. Unless they show a recall of
     `min_recall`, the search is repeated at twice the width. Once that would cover the whole graph, all
@@ -122,8 +123,32 @@ def _walk(
         finished.append(moved.where("size(frontier) = 0"))
         beams = moved.where("size(frontier) > 0")
         searching = searching and progress.get["searching"]
-    shortlist = F.explode(F.slice("nodes", 1, _RESCORED_PER_RESULT * (k + 1))).alias("node")
-    return _ranked(graph, asked, reduce(DataFrame.union, finished).select("query", shortlist), k)
+    contenders = store(_contenders(graph, reduce(DataFrame.union, finished), k, beam))
+    shortlists = contenders.where("NOT crowded").select("query", F.explode("nodes").alias("node"))
+    if not (crowded := contenders.where("crowded")).isEmpty():
+        shortlists = shortlists.union(_exact_shortlists(graph, asked.join(crowded, "query", "left_semi"), k))
+    return _ranked(graph, asked, shortlists, k)
+
+
+def _contenders(graph: NeighbourGraph, beams: DataFrame, k: int, width: int) -> DataFrame:
+    """The `nodes` of each beam that score above the one in place `k` + 1, or within the rounding error of it.
+
+    A query is `crowded` if such near ties run to the end of its beam or could fill a list of neighbours.
+    Rounding has then chosen the beam or the links, so nearer nodes may lie outside the beam.
+    """
+    # Half precision turns each of the four codes behind two scores by a small angle; single precision shifts a score.
+    turn = 4 * (2.0**-11 + math.sqrt(graph.dimensions) * 2.0**-25)
+    shift = (graph.dimensions + 4) * 2.0**-23
+    last = f"coalesce(DOUBLE(get(scores, {k})), -1D)"
+    bounded = beams.selectExpr(
+        "*",
+        f"cos(least(acos(greatest({last} - {shift}D, -1D)) + {turn}D, pi())) - {shift}D AS low",
+        f"cos(greatest(acos(least({last} + {shift}D, 1D)) - {turn}D, 0D)) + {shift}D AS high",
+    )
+    kept, tied = (f"size(filter(scores, score -> score {test}))" for test in (">= low", "BETWEEN low AND high"))
+    return bounded.selectExpr(
+        "query", f"slice(nodes, 1, {kept}) AS nodes", f"{kept} >= {width} OR {tied} >= {graph.degree} AS crowded"
+    )
 
 
 def _exact_shortlists(graph: NeighbourGraph, asked: DataFrame, k: int) -> DataFrame:

@@ -88,6 +88,16 @@ def test_neighbours_that_no_link_leads_to_are_found(spark):
     assert bag(search(unlinked, rows)) == bag(exact_search(graph, rows))
 
 
+def test_near_copies_are_ranked_in_double_precision(spark):
+    rng = np.random.default_rng(9)
+    groups = [(30, 1e-5), (700, 1e-4), (700, 1e-5)]
+    matrix = np.vstack([rng.normal(size=64) / 8 + noise * rng.normal(size=(size, 64)) for size, noise in groups])
+    rows = embeddings(spark, matrix.tolist())
+    found = search(build_graph(rows), rows.where("vec_id % 5 = 0"), min_recall=0)
+    nearest = np.argsort(-cosines(matrix), axis=1)[:, :5]
+    assert bag(found.drop("score")) == bag((q, r + 1, nearest[q, r]) for q in range(0, 1430, 5) for r in range(5))
+
+
 def test_ties_go_to_the_smaller_id_and_unusable_rows_take_no_part(spark):
     rows = [*UNUSABLE, *[[1.0, 0.0], [2.0]] * 20, (6, [1.0, 0.0]), (None, [1.0, 0.0]), (99, [0.0, 1.0])]
     table = with_clashing_columns(embeddings(spark, rows))
