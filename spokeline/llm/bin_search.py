@@ -2,17 +2,14 @@
 
 from bisect import bisect_left, insort
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, groupby, islice
 
 import numpy as np
 
-from spokeline.llm.arrays import mix
+from spokeline.llm.arrays import mix, offsets_of, owners
 
 Bins = list[list[int]]
 
-_ITEMS_IN_PAIRS = 5
-_OFFERS_PER_BIN = 16
-
 
 def pack_shard(sizes: list[int], capacity: int) -> Bins:
     """The positions in `sizes`, grouped into as few bins as the search finds.
@@ -75,18 +72,16 @@ class _Market:
     def __init__(self, bins: Bins, sizes: list[int], capacity: int):
         self._sizes, self._capacity = sizes, capacity
         self._bins = [items for items in bins if self._total(items) < capacity]
-        self._offers: list[dict[int, tuple[int, ...]]] = [{} for _ in self._bins]
-        self._offered = np.zeros((_OFFERS_PER_BIN, len(self._bins)), np.min_scalar_type(2 * capacity))
-        self._accepted = np.zeros_like(self._offered)
-        self.fills = np.zeros(len(self._bins), np.int64)
-        for number in range(len(self._bins)):
-            self._list(number)
+        self._offers = [self._offers_of(items) for items in self._bins]
+        self._offered = np.array([size for offers in self._offers for size in offers], np.int64)
+        self._owners = owners(offsets_of(list(map(len, self._offers))))
+        self.fills = np.array(list(map(self._total, self._bins)), np.int64)
 
     def drain(self, donor: int) -> int:
         """Make the best exchanges that lighten one bin, and count them."""
         exchanges = 0
         while 0 < self.fills[donor] < self._capacity and (best := self._best_exchange(donor)):
-            _, given, taker, returned = best
+            given, taker, returned = best
             for items, source, target in ((given, donor, taker), (returned, taker, donor)):
                 for item in items:
                     self._bins[source].remove(item)
@@ -96,31 +91,34 @@ class _Market:
             exchanges += 1
         return exchanges
 
-    def _best_exchange(self, donor: int) -> tuple[int, tuple[int, ...], int, tuple[int, ...]] | None:
-        found = []
-        for size, given in self._offers[donor].items():
-            fitting = np.flatnonzero((self._offered < size) & (size <= self._accepted)) if size else []
-            if len(fitting):
-                takers, returned = fitting % len(self._bins), self._offered.ravel()[fitting].astype(np.int64)
-                moved = size - returned
-                gains = moved * (self.fills[takers] + moved - self.fills[donor]) * (takers != donor)
-                best = gains.argmax()
-                if gains[best] > 0:
-                    found.append((gains[best], given, takers[best], self._offers[takers[best]][returned[best]]))
-        return max(found, default=None)
+    def _best_exchange(self, donor: int) -> tuple[tuple[int, ...], int, tuple[int, ...]] | None:
+        """A gain grows with the amount moved, so each offer is met with the largest of the donor's that fits."""
+        own, fills = np.sort(list(self._offers[donor])), self.fills[self._owners]
+        given = own[np.searchsorted(own, self._offered + self._capacity - fills, "right") - 1]
+        moved = np.maximum(given - self._offered, 0)
+        gains = moved * (fills + moved - self.fills[donor]) * (self._owners != donor)
+        best = gains.argmax()
+        if gains[best] <= 0:
+            return None
+        taker = self._owners[best]
+        return self._offers[donor][given[best]], taker, self._offers[taker][self._offered[best]]
 
     def _list(self, number: int) -> None:
-        """Offer nothing, each single item and pairs of the smallest items, once for each total size."""
-        items = sorted(self._bins[number], key=self._sizes.__getitem__)
+        """Replace the offers of a bin whose items have changed."""
+        offers = self._offers_of(self._bins[number])
+        self._offers[number], self.fills[number] = offers, self._total(self._bins[number])
+        start, stop = np.searchsorted(self._owners, [number, number + 1])
+        self._offered = np.concatenate([self._offered[:start], list(offers), self._offered[stop:]])
+        self._owners = np.concatenate([self._owners[:start], [number] * len(offers), self._owners[stop:]])
+
+    def _offers_of(self, items: list[int]) -> dict[int, tuple[int, ...]]:
+        """Nothing, each single item and each pair, once for each total size. Two items of a size give all of those."""
+        size_of = self._sizes.__getitem__
+        items = [item for _, alike in groupby(sorted(items, key=size_of), size_of) for item in islice(alike, 2)]
         offers: dict[int, tuple[int, ...]] = {}
-        for subset in ((), *zip(items), *combinations(items[:_ITEMS_IN_PAIRS], 2)):
-            if len(offers) < _OFFERS_PER_BIN:
-                offers.setdefault(self._total(subset), subset)
-        self._offers[number], self.fills[number] = offers, self._total(items)
-        gap = self._capacity - self._total(items)
-        padding = [0] * (_OFFERS_PER_BIN - len(offers))
-        self._offered[:, number] = [*offers, *padding]
-        self._accepted[:, number] = [*(size + gap for size in offers), *padding]
+        for subset in ((), *zip(items), *combinations(items, 2)):
+            offers.setdefault(self._total(subset), subset)
+        return offers
 
     def _total(self, items: list[int] | tuple[int, ...]) -> int:
         return sum(map(self._sizes.__getitem__, items))

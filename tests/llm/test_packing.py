@@ -33,6 +33,16 @@ def test_exchanges_empty_a_bin(sizes, start, expected):
     assert fills(improve(start, sizes, 10), sizes) == expected
 
 
+@pytest.mark.parametrize(
+    "crowded, other",
+    [([*range(20, 170, 10), 693], [698, 1344]), ([100, 110, 120, 130, 140, 600, 843], [745, 1297])],
+    ids=["largest of sixteen", "pair with a large item"],
+)
+def test_any_item_or_pair_of_a_crowded_bin_can_be_exchanged(crowded, other):
+    sizes = [11, *other, *crowded]
+    assert fills(improve([[0], [1, 2], list(range(3, len(sizes)))], sizes, 2048), sizes) == [2048, 2048]
+
+
 def test_the_search_recovers_most_of_what_best_fit_wastes():
     rng = random.Random(1)
     sizes = [rng.randint(450, 900) for _ in range(1500)]
