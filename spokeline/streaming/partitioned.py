@@ -1,7 +1,8 @@
 """The daily results with days that close message by message, and separately in each partition of the date key.
 
 A trip dated far ahead then closes only the days of its own partition. Spark's one watermark cannot say
-that, so each micro-batch goes through the exact batch rule, and the open days are a live table.
+that, so each micro-batch goes through the exact batch rule, and its totals go to a partition of an
+ordinary table. Which days are open follows from that table.
 """
 
 from pyspark.sql import DataFrame
@@ -14,9 +15,8 @@ from spokeline.analytics.results import RESULT_TOPICS, ResultTopics
 from spokeline.analytics.trips import ROUTE
 from spokeline.functions.key_hash import key_partition
 from spokeline.scratch import cached, checkpoint, lookup
-from spokeline.sources.tables import Namespace
+from spokeline.sources.tables import Namespace, Table
 from spokeline.sources.topics import INPUT_TOPIC, Broker, TopicSource
-from spokeline.streaming.increments import IncrementTable
 from spokeline.streaming.runtime import Batch, StreamJob
 
 DATE_PARTITIONS = 2
@@ -28,14 +28,15 @@ class PartitionedDailyMetrics:
     """Publishes a day once, in the batch in which a trip of a later date reaches the same partition.
 
     A trip is dropped if such a trip arrived before it, even in the same batch, so it does not matter how
-    the log is cut into batches. The table of open days belongs to one job and one number of `partitions`.
+    the log is cut into batches. The table `totals` belongs to one job and one number of `partitions`, and
+    keeps a row per batch, day and station, also after the day has closed.
     """
 
     def __init__(self, namespace: Namespace, partitions: int = DATE_PARTITIONS, name: str = "open_days"):
         if partitions < 1:
             raise ValueError("There must be at least one partition")
-        columns = f"date_partition BIGINT, date STRING, {metrics.TOTALS_DDL}"
-        self.open_days = IncrementTable(namespace, name, columns, _of_newest_dates)
+        columns = f"date_partition BIGINT, date STRING, {metrics.TOTALS_DDL}, batch STRING"
+        self.totals = Table(namespace, name, columns, partition_by="batch")
         self._partitions = partitions
 
     def follow(
@@ -48,15 +49,17 @@ class PartitionedDailyMetrics:
         thousands_separator: str = "",
     ) -> StreamingQuery:
         def write(batch: Batch) -> None:
-            still_open = checkpoint(self.open_days.scan(batch.rows.sparkSession))
+            written = [batch.number_of(name) for name in self.totals.partitions()]
+            earlier = self.totals.scan(batch.rows.sparkSession).where(F.col("batch") < batch.name)
+            still_open = checkpoint(_of_newest_dates(earlier))
             added = self._kept_totals(batch.rows, still_open)
             # Results go out before the table takes the batch, so a batch that it holds needs no publishing.
-            if not self.open_days.holds(batch):
+            if batch.number not in written:
                 closed = _with_newest(still_open.unionByName(added)).where("date < newest")
                 sink.publish(results.to_messages(metrics.summarize(metrics.add_up(closed, "date")), topics), batch.name)
-            self.open_days.add(batch._replace(rows=added))
+            self.totals.replace_partitions(added.withColumn("batch", F.lit(batch.name)))
 
-        self.open_days.table.create()
+        self.totals.create()
         trips = parse_trips(source.stream(input_topic), thousands_separator=thousands_separator)
         return job.start(trips.select("date", "tripduration", *ROUTE, *lateness.ARRIVAL), write)
 

@@ -124,6 +124,18 @@ def test_a_far_future_trip_closes_only_the_days_of_its_own_partition(spark, brok
     assert run() == expected
 
 
+def test_a_repeated_batch_leaves_its_kept_totals_in_the_table_once(spark, broker, job, namespace):
+    rows = [("Topic1", "1", event(f"2025-11-0{day} 08:00"), number) for number, day in enumerate([2, 2, 6, 3])]
+    broker.publish(frame(spark, rows, "topic STRING, key STRING, value STRING, sequence_no BIGINT"))
+    stream = PartitionedDailyMetrics(namespace, name="totals")
+    stream.follow(broker, broker, job).awaitTermination()
+    forget_last_commit(spark, job)
+    stream.follow(broker, broker, job).awaitTermination()
+    departures = spark.table(f"{namespace.identifier}.totals").groupBy("date").sum("departures")
+    assert bag(departures) == bag([("2025-11-02", 2), ("2025-11-06", 1)])
+    assert published(broker, RESULT_TOPICS.trip_count, "trip_count") == bag([("2025-11-02", 2)])
+
+
 def test_partitioned_days_follow_the_running_maximum_of_the_sample_log(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     trips = parse_trips(Dataset(spark, data_dir).clock_log.read("Topic1")).orderBy(*lateness.ARRIVAL)
